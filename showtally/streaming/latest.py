@@ -1,0 +1,110 @@
+"""The newest row of every key, kept as a Parquet snapshot and the patches written since.
+
+Rewriting the whole table for every batch would cost as much as the table is large. A batch writes
+only the rows it changes, and every so often the patches are folded into a new snapshot. Unlike a
+streaming aggregation, a merge can say which row a newer one replaced, so that totals can take the
+old contribution back. There is no watermark, so no row is ever too late.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from showtally.operators.versions import latest_rows
+from showtally.sources.folders import Folder
+from showtally.sources.published import PublishedTable
+
+
+class LatestTable:
+    """One row per non-null ``keys``: the one that is greatest in the ``order`` columns."""
+
+    def __init__(
+        self, folder: Folder, keys: Sequence[str], order: Sequence[str], max_patches: int = 16
+    ):
+        self.keys = list(keys)
+        self.order = list(order)
+        self.max_patches = max_patches
+        self._snapshots = PublishedTable(folder.child("snapshots"))
+        self._patches = PublishedTable(folder.child("patches"))
+
+    @property
+    def exists(self) -> bool:
+        """Whether anything has been written yet, even if it had no rows."""
+        return bool(self._patches.versions)
+
+    def has_reached(self, version: int) -> bool:
+        """Whether the patch of that version, or a later one, is complete."""
+        return self._patches.has_reached(version)
+
+    def read(self) -> DataFrame:
+        """The current rows. The snapshot is only filtered; just the patches are grouped."""
+        patches = self._recent_patches()
+        if patches is None:
+            return self._snapshots.read()
+        patched = latest_rows(patches, self.keys, self.order)
+        if not self._snapshots.versions:
+            return patched
+        return self._snapshots.read().join(patches, self.keys, "left_anti").unionByName(patched)
+
+    def known_keys(self) -> DataFrame:
+        """The keys that have a row, each up to once per patch. This is a scan without a shuffle."""
+        return self._history().select(*self.keys)
+
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the keys that occur in ``rows``."""
+        return latest_rows(self._history_of(rows), self.keys, self.order)
+
+    def merge(self, rows: DataFrame, version: int, within: Column | None = None) -> DataFrame:
+        """Store the rows that are newer than what their key holds, and return them.
+
+        Each comes with the row it displaced in the struct ``replaced``, null for a new key. Late
+        and redelivered rows are dropped. Repeating the last merge returns its stored outcome.
+        ``within`` is a condition that the stored rows of these keys are known to meet; it lets the
+        scan skip files.
+        """
+        if self.has_reached(version):
+            last = self._patches.read()
+            return last if version == self._patches.versions[-1] else last.limit(0)
+        others = [column for column in rows.columns if column not in (*self.keys, *self.order)]
+        state = F.struct(*self.order, *others)
+        stored = self._history_of(rows, within) if self.exists else rows.limit(0)
+        newest = (
+            rows.select(*self.keys, state.alias("arrived"))
+            .unionByName(stored.select(*self.keys, state.alias("replaced")), True)
+            .groupBy(*self.keys)
+            .agg(F.max("arrived").alias("arrived"), F.max("replaced").alias("replaced"))
+        )
+        changed = newest.where("replaced IS NULL OR arrived > replaced")
+        return self.put(changed.select(*self.keys, "arrived.*", "replaced"), version)
+
+    def put(self, rows: DataFrame, version: int) -> DataFrame:
+        """Store rows that are known to be the newest of their keys, and return them."""
+        patch = self._patches.write(rows, version)
+        if len(self._recent_versions()) >= self.max_patches:
+            previous = max(self._snapshots.versions, default=0)
+            self._snapshots.replace(self.read(), version)
+            self._patches.discard_own_versions(before=previous)
+        return patch
+
+    def _history_of(self, rows: DataFrame, within: Column | None = None) -> DataFrame:
+        history = self._history() if within is None else self._history().where(within)
+        return history.join(rows.select(*self.keys).distinct(), self.keys, "left_semi")
+
+    def _history(self) -> DataFrame:
+        patches = self._recent_patches()
+        if patches is None:
+            return self._snapshots.read()
+        return patches.unionByName(self._snapshots.read()) if self._snapshots.versions else patches
+
+    def _recent_versions(self) -> list[int]:
+        return [v for v in self._patches.versions if not self._snapshots.has_reached(v)]
+
+    def _recent_patches(self) -> DataFrame | None:
+        versions = self._recent_versions()
+        return self._patches.read(*versions).drop("replaced") if versions else None
+
+
+def replaced_rows(patch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that the outcome of :meth:`LatestTable.merge` displaced."""
+    return patch.where("replaced IS NOT NULL").select(*keys, "replaced.*")
