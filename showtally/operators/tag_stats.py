@@ -138,12 +138,21 @@ def with_composite(
 
 
 def top_tags(
-    stats: DataFrame, measure: str, k: int = CHART_LENGTH, by: Sequence[str] = ()
+    stats: DataFrame,
+    measure: str,
+    k: int = CHART_LENGTH,
+    by: Sequence[str] = (),
+    *,
+    nulls_first: bool = False,
 ) -> DataFrame:
-    """The ``k`` tags that lead by one of ``MEASURES``, nulls last and ties by ascending tag."""
+    """The ``k`` tags that lead by one of ``MEASURES``, with ties going by ascending tag.
+
+    Tags for which the measure is undefined come last, unless ``nulls_first`` is set.
+    """
     if measure == "composite" and measure not in stats.columns:
         stats = with_composite(stats, by)
-    chart = top_k(stats, k, [_sort_key(measure).desc(), "tag"], by)
+    descending = F.desc_nulls_first if nulls_first else F.desc_nulls_last
+    chart = top_k(stats, k, [descending(_sort_key(measure)), "tag"], by)
     return chart.select(*by, "position", "tag", *(c for c in FIGURES if c in stats.columns))
 
 

@@ -7,10 +7,8 @@ which it cannot do while one side of the join ends in an aggregation.
 """
 
 import tempfile
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from showtally.sources.folders import Folder
 
@@ -28,17 +26,16 @@ def stage(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def stage_measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """:func:`stage` a frame and evaluate aggregates over all its rows in the same pass."""
-    observation = Observation()
-    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    return stage(frame.observe(observation, *named)), observation.get
+def stage_measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row]:
+    """:func:`stage` a frame, and evaluate named aggregates over all its rows."""
+    staged = stage(frame)
+    return staged, staged.agg(*(value.alias(name) for name, value in aggregates.items())).first()
 
 
 def stage_counted(frame: DataFrame) -> tuple[DataFrame, int]:
-    """:func:`stage` a frame and count its rows in the same pass."""
-    staged, measured = stage_measured(frame, n_rows=F.count("*"))
-    return staged, measured["n_rows"]
+    """:func:`stage` a frame and count its rows."""
+    staged = stage(frame)
+    return staged, staged.count()
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -59,8 +59,9 @@ class StreamJob(ABC):
 
     def catch_up(self, inbox: str, *, files_per_batch: int | None = None) -> None:
         """Work off the files that have landed so far. Afterwards :meth:`result` can be read."""
-        self.start(inbox, files_per_batch=files_per_batch).awaitTermination()
-        if [folder.name for folder in self.output.children()] == ["checkpoint"]:
+        query = self.start(inbox, files_per_batch=files_per_batch)
+        query.awaitTermination()
+        if not any(progress.numInputRows for progress in query.recentProgress):
             self.apply(self.spark.createDataFrame([], self._stream(inbox).schema), INITIAL_VERSION)
 
     def _stream(self, inbox: str, **options: int) -> DataFrame:

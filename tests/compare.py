@@ -22,9 +22,7 @@ def run_sql(statement: str, data_dir: str) -> pyarrow.Table:
 
 def rows_of(table: DataFrame | pyarrow.Table) -> list[tuple]:
     """The rows as tuples, in an order that depends on nothing but their values."""
-    if isinstance(table, DataFrame):
-        table = table.toArrow()
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
+    return sorted(zip(*(column.to_pylist() for column in _arrow(table).columns)), key=_sort_key)
 
 
 def assert_rows(actual: DataFrame | pyarrow.Table, expected, tolerance: float = 1e-9) -> None:
@@ -36,13 +34,17 @@ def assert_rows(actual: DataFrame | pyarrow.Table, expected, tolerance: float =
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(actual: DataFrame | pyarrow.Table, statement: str, data_dir: str) -> None:
     """Assert the same columns, types and rows as a DuckDB statement gives."""
-    found, wanted = actual.toArrow(), run_sql(statement, data_dir)
+    found, wanted = _arrow(actual), run_sql(statement, data_dir)
     assert _columns(found) == _columns(wanted), f"{_columns(found)} != {_columns(wanted)}"
     assert_rows(found, wanted)
 
 
+def _arrow(table: DataFrame | pyarrow.Table) -> pyarrow.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def _columns(table: pyarrow.Table) -> list[tuple[str, str]]:
     def describe(data_type: pyarrow.DataType) -> str:
         if pyarrow.types.is_list(data_type):
@@ -56,7 +58,8 @@ def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that noise in the last digits of a float cannot reorder rows."""
     flat = [item for value in row for item in (value if isinstance(value, list) else [value])]
     exact = [repr(value) for value in flat if not isinstance(value, float)]
-    return exact, [float(f"{value:.7g}") for value in flat if isinstance(value, float)]
+    floats = [value for value in flat if isinstance(value, float)]
+    return exact, [float(f"{value:.7g}") for value in floats], floats
 
 
 def _close(found, wanted, tolerance: float) -> bool:
