@@ -38,6 +38,11 @@ def mean_score() -> Column:
     )
 
 
+def steady_sum(column: str) -> Column:
+    """The sum of small values, each rounded to twelve decimals so that their order cannot show."""
+    return F.expr(f"sum(rint(`{column}` * 1e12)) / 1e12")
+
+
 def truncated_mean(total: str, count: str) -> Column:
     """A decimal total divided by a positive count, cut toward zero; null beyond 64 bits."""
     return F.expr(f"try_cast((`{total}` - `{total}` % `{count}`) / `{count}` AS BIGINT)")

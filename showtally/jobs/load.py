@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from showtally.errors import RejectedInputError
+from showtally.jobs.rejects import publish_with_rejects
 from showtally.operators import delivery
 from showtally.sources.delivered_files import read_delivery
-from showtally.sources.published import output_folder, publish, publish_all
 from showtally.sources.scratch import stage
 
 
@@ -20,20 +19,10 @@ def load_lines(lines: DataFrame, output: str | None, *, strict: bool = False) ->
     What cannot be loaded is published beside it as ``rejected_files`` and ``unreadable_lines``.
     A strict run stops if there is any, and leaves an earlier catalog in place.
     """
-    output = output_folder(lines.sparkSession, output)
     headers = stage(delivery.file_headers(lines))
     rejects = {
         "rejected_files": delivery.rejected_files(headers),
         "unreadable_lines": delivery.unreadable_lines(lines),
     }
-    set_aside(rejects, output, strict=strict)
-    return publish(delivery.catalog_rows(lines, headers), output, "catalog")
-
-
-def set_aside(rejects: dict[str, DataFrame], output: str, *, strict: bool) -> None:
-    """Publish tables of rejected input. In strict mode, raise afterwards unless all are empty."""
-    for name, table in publish_all(rejects, output).items():
-        if strict and (example := table.first()):
-            raise RejectedInputError(
-                f"{table.count()} in {output}/{name}, such as {example.asDict()}"
-            )
+    tables = {"catalog": delivery.catalog_rows(lines, headers)}
+    return publish_with_rejects(tables, rejects, output, strict=strict)["catalog"]

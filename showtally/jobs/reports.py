@@ -9,13 +9,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showtally.jobs.load import load_files, set_aside
+from showtally.jobs.load import load_files
+from showtally.jobs.rejects import publish_with_rejects
 from showtally.operators import summaries, tag_stats, titles
 from showtally.operators.ranking import CHART_LENGTH
 from showtally.operators.strict import rejected_rows
 from showtally.operators.tag_stats import ANCHOR, MEASURES
 from showtally.schema import AUDIENCE
-from showtally.sources.published import output_folder, publish, publish_all
 from showtally.sources.scratch import stage
 
 # Enough to find a rejected row again and to see what is wrong with it.
@@ -68,37 +68,36 @@ def publish_reports(
     k: int = CHART_LENGTH,
 ) -> dict[str, DataFrame]:
     """Publish the eleven reports and ``rejected_rows`` under ``output``; return them by name."""
-    output = output_folder(catalog.sparkSession, output)
-    _set_rows_aside(catalog, output, "rejected_rows", strict)
-    stats = stage(tag_stats.stats_by_scope(catalog, {"genres": None, "partners": anchor}))
-    partners = tag_stats.only_partners(stats.where("scope = 'partners'"), anchor)
+    stats = tag_stats.stats_by_scope(catalog, {"genres": None, "partners": anchor})
+    competing = stats.where((F.col("scope") == "genres") | tag_stats.can_partner(anchor))
+    charts = stage(tag_stats.rankings(competing, k, by=["scope"]))
     reports = {
         "top_titles": titles.top_titles(catalog, k),
         "episode_buckets": summaries.score_by_episode_bucket(catalog),
         "sources": summaries.score_by_source(catalog),
-        **_ranking_tables("genres", stats.where("scope = 'genres'"), k),
-        **_ranking_tables("partners", partners, k),
     }
-    return publish_all(reports, output)
+    for scope in ("genres", "partners"):
+        reports |= _table_per_measure(scope, charts.where(F.col("scope") == scope).drop("scope"))
+    return publish_with_rejects(reports, {"rejected_rows": _rejects(catalog)}, output, strict=strict)
 
 
 def publish_genre_stats(
     catalog: DataFrame, output: str | None, *, strict: bool = False
 ) -> DataFrame:
     """Publish ``genre_stats`` and the ``rejected_rows`` that it leaves out; return the former."""
-    output = output_folder(catalog.sparkSession, output)
-    _set_rows_aside(catalog, output, "rejected_rows", strict)
-    return publish(tag_stats.with_composite(tag_stats.tag_stats(catalog)), output, "genre_stats")
+    tables = {"genre_stats": tag_stats.with_composite(tag_stats.tag_stats(catalog))}
+    rejects = {"rejected_rows": _rejects(catalog)}
+    return publish_with_rejects(tables, rejects, output, strict=strict)["genre_stats"]
 
 
 def publish_genre_rankings(
     catalog: DataFrame, output: str | None, *, strict: bool = False, k: int = CHART_LENGTH
 ) -> DataFrame:
     """Publish ``genres_by_<measure>`` and ``rejected_rows``; return the rankings as one table."""
-    output = output_folder(catalog.sparkSession, output)
-    _set_rows_aside(catalog, output, "rejected_rows", strict)
-    tables = publish_all(_ranking_tables("genres", tag_stats.tag_stats(catalog), k), output)
-    return reduce(DataFrame.unionByName, tables.values())
+    charts = stage(tag_stats.rankings(tag_stats.tag_stats(catalog), k))
+    rejects = {"rejected_rows": _rejects(catalog)}
+    publish_with_rejects(_table_per_measure("genres", charts), rejects, output, strict=strict)
+    return charts
 
 
 def publish_partner_rankings(
@@ -110,11 +109,10 @@ def publish_partner_rankings(
     k: int = CHART_LENGTH,
 ) -> DataFrame:
     """Publish ``partners_by_<measure>`` and ``rejected_partner_rows``; return the rankings."""
-    output = output_folder(catalog.sparkSession, output)
-    _set_rows_aside(tag_stats.with_tag(catalog, anchor), output, "rejected_partner_rows", strict)
-    stats = tag_stats.partner_stats(catalog, anchor)
-    tables = publish_all(_ranking_tables("partners", stats, k), output)
-    return reduce(DataFrame.unionByName, tables.values())
+    charts = stage(tag_stats.rankings(tag_stats.partner_stats(catalog, anchor), k))
+    rejects = {"rejected_partner_rows": _rejects(tag_stats.with_tag(catalog, anchor))}
+    publish_with_rejects(_table_per_measure("partners", charts), rejects, output, strict=strict)
+    return charts
 
 
 def digest(reports: dict[str, DataFrame]) -> DataFrame:
@@ -129,11 +127,9 @@ def digest(reports: dict[str, DataFrame]) -> DataFrame:
     return stacked.select(*_DIGEST_COLUMNS)
 
 
-def _set_rows_aside(catalog: DataFrame, output: str, name: str, strict: bool) -> None:
-    checked = catalog.select(*(column for column in _REJECT_COLUMNS if column in catalog.columns))
-    set_aside({name: rejected_rows(checked)}, output, strict=strict)
+def _rejects(catalog: DataFrame) -> DataFrame:
+    return rejected_rows(catalog.select(*(c for c in _REJECT_COLUMNS if c in catalog.columns)))
 
 
-def _ranking_tables(subject: str, stats: DataFrame, k: int) -> dict[str, DataFrame]:
-    charts = stage(tag_stats.rankings(stats, k))
+def _table_per_measure(subject: str, charts: DataFrame) -> dict[str, DataFrame]:
     return {f"{subject}_by_{m}": charts.where(F.col("measure") == m) for m in MEASURES}

@@ -9,12 +9,17 @@ from showtally.models.holdout import Evaluated, is_held_out
 from showtally.operators.lists import ENTRY_KEY, current_entries
 from showtally.operators.titles import with_numbers
 from showtally.schema import RATINGS
-from showtally.sources.scratch import stage, stage_measured
+from showtally.sources.scratch import stage, stage_all, stage_measured
 
 # A drop rate from few outcomes is pulled toward the overall rate, as if this many more were known.
 _PRIOR_OUTCOMES = 5.0
-# Counters beyond this are junk, and would overflow when summed.
-_LARGEST_COUNTER = "1e15"
+# The published figures that serve as features, and the limits outside which they are junk.
+_PLAUSIBLE = {
+    "score": (RATINGS[0], RATINGS[-1]),
+    "episodes": (0, 1e6),
+    "dropped": (0, 1e15),
+    "completed": (0, 1e15),
+}
 # Risks that agree to this many decimals count as tied when the area under the curve is taken.
 _RISK_DECIMALS = 4
 
@@ -65,42 +70,39 @@ def _with_features(entries: DataFrame, titles: DataFrame, overall_rate: float) -
         for_drop, against = _PRIOR_OUTCOMES * overall_rate, _PRIOR_OUTCOMES * (1 - overall_rate)
         return F.log((F.expr(dropped) + for_drop) / (F.expr(completed) + against))
 
-    described = entries.join(stage(_published_figures(titles)), "item_id", "left")
-    features = [
+    def others_log_odds(key: str) -> Column:
+        # A training entry must not see its own outcome.
+        return log_odds(f"{key}_drops - int(outcome <=> 1)", f"{key}_ends - int(outcome <=> 0)")
+
+    of_members, of_titles = stage_all(
+        _outcome_counts(entries, "member_id"),
+        _outcome_counts(entries, "item_id").join(_published_figures(titles), "item_id", "left"),
+    )
+    features = F.array(
+        *map(others_log_odds, ENTRY_KEY),
         log_odds("coalesce(dropped, 0D)", "coalesce(completed, 0D)"),
         F.expr("coalesce(score, 0D)"),
         F.expr("double(score IS NULL)"),
         F.expr("log1p(greatest(episodes, 0))"),
-    ]
-    for key in ENTRY_KEY:
-        record = entries.groupBy(key).agg(
-            F.expr(f"count_if(outcome = 1) AS {key}_dropped"),
-            F.expr(f"count_if(outcome = 0) AS {key}_completed"),
-        )
-        described = described.join(stage(record), key)
-        # A training entry must not see its own outcome.
-        features.append(
-            log_odds(f"{key}_dropped - int(outcome <=> 1)", f"{key}_completed - int(outcome <=> 0)")
-        )
-    return described.select(*entries.columns, F.array(*features).alias("features"))
+    )
+    described = entries.join(of_members, "member_id").join(of_titles, "item_id")
+    return described.select(*entries.columns, features.alias("features"))
 
 
-def _published_figures(titles: DataFrame) -> DataFrame:
-    counters = (
-        F.expr(f"avg(IF({c} BETWEEN 0 AND {_LARGEST_COUNTER}, {c}, 0D)) AS {c}")
-        for c in ("dropped", "completed")
+def _outcome_counts(entries: DataFrame, key: str) -> DataFrame:
+    return entries.groupBy(key).agg(
+        F.expr("count_if(outcome = 1)").alias(f"{key}_drops"),
+        F.expr("count_if(outcome = 0)").alias(f"{key}_ends"),
     )
-    return (
-        with_numbers(titles, "score", "episodes", "dropped", "completed")
-        .groupBy("item_id")
-        .agg(
-            *counters,
-            F.avg(F.when(F.col("score").between(RATINGS[0], RATINGS[-1]), F.col("score"))).alias(
-                "score"
-            ),
-            F.max("episodes").alias("episodes"),
-        )
+
+
+def _published_figures(titles: DataFrame) -> DataFrame:
+    """One row per id, with the mean of those of its figures that are plausible."""
+    means = (
+        F.avg(F.when(F.col(column).between(*limits), F.col(column))).alias(column)
+        for column, limits in _PLAUSIBLE.items()
     )
+    return with_numbers(titles, *_PLAUSIBLE).groupBy("item_id").agg(*means)
 
 
 def _area_under_curve(tested: DataFrame) -> DataFrame:

@@ -1,14 +1,14 @@
 """Likely genres of a title, from the words of its names and who made it for whom.
 
-A clue is a word, a firm or a category. Each clue that goes with a genre significantly more often
-than chance raises that genre's log odds, as in naive Bayes. Since clues only ever raise odds, a
-genre without any can make a title's list only if it is among the commonest, so the others need not
-be scored.
+A clue is a word, a firm or a category. Each clue that goes with a genre markedly more often than
+chance raises that genre's log odds, as in naive Bayes. Since clues only ever raise odds, a genre
+without any can make a title's list only if it is among the commonest, so no others are scored.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from showtally.functions.means import steady_sum
 from showtally.functions.tags import known_tags
 from showtally.models.holdout import Evaluated, is_held_out
 from showtally.operators.genres import title_tags
@@ -19,11 +19,13 @@ _NAMES = ("name", "english_name")
 _FIRMS = ("studios", "producers")
 _CATEGORIES = ("source", "media_type", "age_rating")
 
-# A clue counts for a genre if they meet this often, and this many standard deviations above chance.
+# A clue counts for a genre if they meet this often, this many standard deviations above chance,
+# and the clue raises the genre's share of titles by this much.
 _MIN_MEETINGS = 3
-_MIN_DEVIATIONS = 3.0
+_MIN_DEVIATIONS = 3
+_MIN_SHARE_GAINED = 0.05
 # A clue's share of a genre is pulled toward the genre's overall share by this many titles.
-_PRIOR_TITLES = 10.0
+_PRIOR_TITLES = 10
 
 
 def suggest_genres(titles: DataFrame, k: int = 3) -> Evaluated:
@@ -32,75 +34,80 @@ def suggest_genres(titles: DataFrame, k: int = 3) -> Evaluated:
     The evaluation holds how often the first suggestion is one of a held-out title's own genres,
     beside how often the commonest genre is.
     """
-    subset = (
-        F.when(F.size("tags") == 0, "untagged")
-        .when(is_held_out("item_id"), "test")
-        .otherwise("train")
-    )
-    labels, measured = stage_measured(
-        title_tags(titles).withColumn("subset", subset), n_train=F.expr("count_if(subset = 'train')")
+    examples, (n_train,) = stage_measured(
+        _examples(titles), n_train=F.expr("count_if(subset = 'train')")
     )
-    training, targets = labels.where("subset = 'train'"), labels.where("subset != 'train'")
+    training, targets = examples.where("subset = 'train'"), examples.where("subset != 'train'")
     priors = stage(
         training.select(F.explode("tags").alias("tag"))
         .groupBy("tag")
-        .agg((F.count("*") / (measured["n_train"] + 1)).alias("prior"))
+        .agg((F.count("*") / (n_train + 1)).alias("prior"))
     )
     commonest = priors.orderBy(F.desc("prior"), "tag").limit(k)
 
-    clues = stage(_clues(titles))
-    evidence = stage(_evidence(clues.join(training, "item_id"), priors))
-    hinted = clues.join(targets.drop("tags"), "item_id").join(evidence, "clue")
-    fallback = targets.withColumn("common", commonest.agg(F.collect_list(F.struct("*"))).scalar())
+    evidence = stage(_evidence(training, priors))
+    hinted = targets.withColumn("clue", F.explode("clues")).join(evidence, "clue")
+    common = targets.withColumn("common", commonest.agg(F.collect_list(F.struct("*"))).scalar())
     odds = (
-        fallback.selectExpr("item_id", "subset", "inline(common)", "0D AS lift")
-        .unionByName(hinted.drop("clue"))
-        .groupBy("item_id", "subset", "tag")
-        .agg(F.expr("max(ln(prior / (1 - prior))) + sum(lift)").alias("log_odds"))
+        hinted.unionByName(common.select("*", F.inline("common")), allowMissingColumns=True)
+        .groupBy("item_id", "subset", "tag", F.array_contains("tags", F.col("tag")).alias("is_own"))
+        .agg((F.max(_log_odds("prior")) + F.zeroifnull(steady_sum("lift"))).alias("log_odds"))
     )
-    ranked = top_k(odds, k, [F.round("log_odds", 9).desc(), "tag"], by=["item_id"])
-    suggestions = stage(ranked.select("item_id", "position", "subset", "tag"))
+    ranked = stage(top_k(odds, k, [F.desc("log_odds"), "tag"], by=["item_id"]))
 
+    has_commonest = F.array_contains("tags", commonest.limit(1).select("tag").scalar()).cast("int")
+    baseline = targets.where("subset = 'test'").select(has_commonest.alias("hit")).agg(F.avg("hit"))
     evaluation = (
-        suggestions.where("position = 1 AND subset = 'test'")
-        .join(labels.drop("subset"), "item_id")
-        .withColumn("commonest", commonest.limit(1).select("tag").scalar())
-        .selectExpr(
-            "count(*) AS n_test",
-            "avg(int(array_contains(tags, tag))) AS hit_rate",
-            "avg(int(array_contains(tags, commonest))) AS commonest_tag_hit_rate",
-        )
+        ranked.where("position = 1 AND subset = 'test'")
+        .selectExpr("count(*) AS n_test", "avg(int(is_own)) AS hit_rate")
+        .withColumn("commonest_tag_hit_rate", baseline.scalar())
     )
-    return Evaluated(suggestions, evaluation)
+    return Evaluated(ranked.select("item_id", "position", "subset", "tag"), evaluation)
 
 
-def _clues(titles: DataFrame) -> DataFrame:
-    """The distinct clues of every id, each as a hash of its kind and its text."""
-    words = F.regexp_extract_all(F.lower(F.concat_ws(" ", *_NAMES)), F.lit(r"\p{L}+"), 0)
-    kinds = F.array(words, *map(known_tags, _FIRMS), *map(F.array, _CATEGORIES))
-    return (
-        titles.select("item_id", F.posexplode(kinds).alias("kind", "texts"))
-        .select("item_id", "kind", F.explode("texts").alias("text"))
-        .select("item_id", F.xxhash64("kind", "text").alias("clue"))
-        .distinct()
+def _examples(titles: DataFrame) -> DataFrame:
+    """One row per id: the tags of all its rows, and the clues of the row that has the most."""
+    subset = (
+        F.when(F.size("tags") == 0, "untagged")
+        .when(is_held_out("item_id"), "test")
+        .otherwise("train")
     )
+    richest = F.expr("max(struct(size(clues), clues)).clues").alias("clues")
+    return title_tags(titles.withColumn("clues", _clues()), richest).withColumn("subset", subset)
+
 
+def _clues() -> Column:
+    """A row's distinct clues, each as a hash of its kind and its text."""
 
-def _evidence(labelled_clues: DataFrame, priors: DataFrame) -> DataFrame:
-    """The significant pairs of clue and genre, with the ``lift`` they give its log odds."""
-    seen = labelled_clues.groupBy("clue").agg(F.count("*").alias("n_seen"))
-    met = (
-        labelled_clues.select("clue", F.explode("tags").alias("tag"))
+    def hashed(kind: str, texts: Column) -> Column:
+        return F.transform(texts, lambda text: F.xxhash64(F.lit(kind), text))
+
+    words = F.regexp_extract_all(F.lower(F.concat_ws(" ", *_NAMES)), F.lit(r"\p{L}+"), 0)
+    firms = (hashed(column, known_tags(column)) for column in _FIRMS)
+    categories = (hashed(column, F.array(column)) for column in _CATEGORIES)
+    return F.array_distinct(F.concat(hashed("word", words), *firms, *categories))
+
+
+def _evidence(training: DataFrame, priors: DataFrame) -> DataFrame:
+    """The telling pairs of clue and genre, with the ``lift`` that they give its log odds."""
+    # Pairing each clue with a null tag as well counts the titles that have the clue.
+    meetings = (
+        training.selectExpr("explode(clues) AS clue", "tags")
+        .selectExpr("clue", "explode(concat(tags, array(NULL))) AS tag")
         .groupBy("clue", "tag")
         .agg(F.count("*").alias("n_met"))
         .where(F.col("n_met") >= _MIN_MEETINGS)
+        .withColumn("n_seen", F.expr("max(n_met) OVER (PARTITION BY clue)"))
     )
+    n_met, n_seen, prior = map(F.col, ("n_met", "n_seen", "prior"))
     return (
-        met.join(seen, "clue")
-        .join(priors, "tag")
-        .where(f"n_met >= n_seen * prior + {_MIN_DEVIATIONS} * sqrt(n_seen * prior * (1 - prior))")
-        .withColumn("share", F.expr(f"(n_met + {_PRIOR_TITLES} * prior) / (n_seen + {_PRIOR_TITLES})"))
-        .selectExpr(
-            "clue", "tag", "prior", "ln(share / (1 - share)) - ln(prior / (1 - prior)) AS lift"
-        )
+        meetings.join(priors, "tag")
+        .withColumn("share", (n_met + _PRIOR_TITLES * prior) / (n_seen + _PRIOR_TITLES))
+        .where(n_met >= n_seen * prior + _MIN_DEVIATIONS * F.sqrt(n_seen * prior * (1 - prior)))
+        .where(F.col("share") >= prior + _MIN_SHARE_GAINED)
+        .select("clue", "tag", "prior", (_log_odds("share") - _log_odds("prior")).alias("lift"))
     )
+
+
+def _log_odds(chance: str) -> Column:
+    return F.expr(f"ln({chance} / (1 - {chance}))")

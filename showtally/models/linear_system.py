@@ -1,5 +1,6 @@
 """Symmetric, positive definite linear systems whose coefficients Spark has aggregated."""
 
+import itertools
 from collections.abc import Callable
 
 import numpy as np
@@ -14,7 +15,7 @@ from showtally.sources.scratch import stage_measured
 # Up to this many unknowns the matrix takes 32 MB and is factorized directly.
 DENSE_UNKNOWNS = 2048
 
-_WORKING_COLUMNS = ("residual", "direction", "direction_image")
+_WORKING_COLUMNS = ("residual", "image", "direction", "direction_image")
 
 
 def solve(cells: DataFrame, tolerance: Column, dense_unknowns: int = DENSE_UNKNOWNS) -> DataFrame:
@@ -52,7 +53,7 @@ def conjugate_gradient(
     The iteration ends when no row's residual exceeds ``tolerance``, an expression over that row.
 
     This is the form of Chronopoulos and Gear (1989), scaled by the diagonal. It needs both inner
-    products at the same moment, so each step is a single write that measures them in passing.
+    products at the same moment, so each step writes the vectors only once.
     """
     zero = F.lit(0.0)
     state = unknowns.withColumns(
@@ -61,17 +62,17 @@ def conjugate_gradient(
     carried = [F.max(column).alias(column) for column in state.columns if column != "key"]
     image = F.expr("max(residual) + coalesce(sum(value), 0D)").alias("image")
     previous_norm = step = None
-    for _ in range(max_steps):
+    for steps_taken in itertools.count():
+        if state.where(F.abs("residual") > tolerance).isEmpty():
+            return state.drop(*_WORKING_COLUMNS)
+        if steps_taken == max_steps:
+            raise NotConvergedError(f"the residual is still too large after {max_steps} steps")
         terms = couple(state.selectExpr("key", "residual / diagonal AS value"))
-        state, measured = stage_measured(
+        state, (norm, curvature) = stage_measured(
             state.unionByName(terms, allowMissingColumns=True).groupBy("key").agg(*carried, image),
-            n_open=F.count_if(F.abs("residual") > tolerance),
             norm=F.expr("sum(residual * residual / diagonal)"),
             curvature=F.expr("sum(image * residual / diagonal)"),
         )
-        if not measured["n_open"]:
-            return state.drop(*_WORKING_COLUMNS, "image")
-        norm, curvature = measured["norm"], measured["curvature"]
         inertia = norm / previous_norm if previous_norm else 0.0
         step = norm / (curvature - inertia * norm / step if step else curvature)
         previous_norm = norm
@@ -85,7 +86,6 @@ def conjugate_gradient(
                 "residual": F.col("residual") - step * direction_image,
             }
         )
-    raise NotConvergedError(f"{measured['n_open']} unknowns are still open after {max_steps} steps")
 
 
 def symmetric_matrix(

@@ -1,19 +1,23 @@
 """Personal title charts, from the titles that members list together."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from showtally.functions.means import steady_sum
 from showtally.models.holdout import Evaluated, is_held_out
 from showtally.operators.co_listing import top_partners
 from showtally.operators.lists import ENTRY_KEY, current_entries
 from showtally.operators.ordering import numbered
 from showtally.operators.ranking import CHART_LENGTH, top_k
-from showtally.sources.scratch import stage, stage_counted
+from showtally.session import concurrently
+from showtally.sources.scratch import stage, stage_measured
 
-# One shared member is mostly chance, and a title with few members says little about its partners.
+# About one shared member is chance, and a title with few members says little about its partners.
 _CHANCE_MEMBERS = 0.8
 _PRIOR_MEMBERS = 20
-# Long runs of chart places are generated in blocks, so that no single array grows with a list.
+# Chart places are generated in blocks of this many, so that a long list is spread over tasks.
 _BLOCK = 1000
 
 
@@ -29,49 +33,54 @@ def recommend_titles(events: DataFrame, k: int = CHART_LENGTH, neighbors: int =
     entries = stage(listed.select(*ENTRY_KEY, is_held_out("event_id").alias("held_out")))
     training = entries.where("NOT held_out").drop("held_out")
 
-    partners = top_partners(training, neighbors).selectExpr(
-        "item_id",
-        "partner_id",
-        f"(n_members - {_CHANCE_MEMBERS}D) / (n_listings + {_PRIOR_MEMBERS}) AS affinity",
+    nearby, most_listed = concurrently(
+        events.sparkSession, partial(_nearby, training, neighbors), partial(_most_listed, training, k)
     )
-    nearby = training.join(stage(partners), "item_id").selectExpr(
-        "member_id", "partner_id AS item_id", "affinity"
-    )
-    candidates = stage(
-        nearby.unionByName(_most_listed(training, k), allowMissingColumns=True)
-        .unionByName(entries, allowMissingColumns=True)
-        .groupBy(*ENTRY_KEY)
-        .agg(
-            F.expr("round(sum(coalesce(affinity, popularity)), 12)").alias("appeal"),
-            F.max("popularity").alias("popularity"),
-            F.max("held_out").alias("held_out"),
-        )
-        .where("appeal IS NOT NULL AND held_out IS NOT FALSE")
+    charts = stage(_charts(nearby.unionByName(most_listed), entries, k))
+    evaluation = entries.agg(F.count_if("held_out").alias("n_held_out")).withColumns(
+        {"hits": _hits(charts), "most_listed_hits": _hits(_charts(most_listed, entries, k))}
     )
+    return Evaluated(charts.select("member_id", "position", "item_id"), evaluation)
 
-    def charts(merit: str) -> DataFrame:
-        return top_k(candidates, k, [F.desc(merit), "item_id"], by=["member_id"])
 
-    def hits(chart: DataFrame) -> Column:
-        return chart.agg(F.count_if("held_out")).scalar()
-
-    personal = stage(charts("appeal"))
-    evaluation = entries.agg(F.count_if("held_out").alias("n_held_out")).withColumns(
-        {"hits": hits(personal), "most_listed_hits": hits(charts("popularity"))}
+def _nearby(training: DataFrame, neighbors: int) -> DataFrame:
+    """The ``appeal`` that each listed title lends its neighbors, for the member who lists it."""
+    partners = top_partners(training, neighbors, min_members=2).selectExpr(
+        "item_id",
+        "partner_id",
+        f"(n_members - {_CHANCE_MEMBERS}D) / (n_listings + {_PRIOR_MEMBERS}) AS appeal",
     )
-    return Evaluated(personal.select("member_id", "position", "item_id"), evaluation)
+    lent = training.join(stage(partners), "item_id")
+    return lent.selectExpr("member_id", "partner_id AS item_id", "appeal")
 
 
 def _most_listed(training: DataFrame, k: int) -> DataFrame:
-    """For each member, so many of the most listed titles that ``k`` of them are new to the member."""
-    members, n_members = stage_counted(
-        training.groupBy("member_id").agg((F.count("*") + k).alias("depth"))
+    """For each member, so many of the most listed titles that ``k`` are new to the member."""
+    members, (n_members, deepest) = stage_measured(
+        training.groupBy("member_id").agg((F.count("*") + k).alias("depth")),
+        n_members=F.count("*"),
+        deepest=F.max("depth"),
     )
     chart = numbered(training.groupBy("item_id").count(), [F.desc("count"), "item_id"])
-    chart = chart.where(F.col("position") <= members.agg(F.max("depth")).scalar())
-    places = members.selectExpr("*", f"explode(sequence(1L, depth, {_BLOCK}L)) AS start").selectExpr(
-        "member_id", f"explode(sequence(start, least(start + {_BLOCK - 1}, depth))) AS position"
+    return (
+        members.withColumn("start", F.expr(f"explode(sequence(1L, depth, {_BLOCK}L))"))
+        .repartition("member_id", "start")
+        .withColumn("position", F.expr(f"explode(sequence(start, least(start + {_BLOCK - 1}, depth)))"))
+        .join(stage(chart.where(F.col("position") <= deepest)), "position")
+        .select(*ENTRY_KEY, F.try_divide("count", F.lit(n_members)).alias("appeal"))
     )
-    return places.join(stage(chart), "position").selectExpr(
-        *ENTRY_KEY, f"try_divide(count, {n_members}) AS popularity"
+
+
+def _charts(appeals: DataFrame, entries: DataFrame, k: int) -> DataFrame:
+    """Each member's ``k`` titles with the most appeal in all, leaving out their training entries."""
+    candidates = (
+        appeals.unionByName(entries, allowMissingColumns=True)
+        .groupBy(*ENTRY_KEY)
+        .agg(steady_sum("appeal").alias("appeal"), F.max("held_out").alias("held_out"))
+        .where("appeal IS NOT NULL AND held_out IS NOT FALSE")
     )
+    return top_k(candidates, k, [F.desc("appeal"), "item_id"], by=["member_id"])
+
+
+def _hits(charts: DataFrame) -> Column:
+    return charts.agg(F.count_if("held_out")).scalar()

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showtally.functions.dates import premiere_year
+from showtally.functions.means import steady_sum
 from showtally.functions.tags import tag_set
 from showtally.models.holdout import Evaluated, is_held_out
 from showtally.models.linear_system import DENSE_UNKNOWNS, solve
@@ -73,14 +74,13 @@ def predict_scores(titles: DataFrame, penalty: float = PENALTY) -> Evaluated:
     )
     effects = _fit(rows.where("subset = 'train'"), penalty, 1e-4, DENSE_UNKNOWNS)
 
-    # Effects are added as whole billionths, so equal traits give equal sums in any order.
-    lowest, highest = RATINGS[0], RATINGS[-1]
-    estimate = f"coalesce(sum(rint(effect * 1e9)) / 1e9, {(lowest + highest) / 2}D)"
+    lowest, highest = F.lit(float(RATINGS[0])), F.lit(float(RATINGS[-1]))
+    estimate = F.coalesce(steady_sum("effect"), (lowest + highest) / 2)
     predictions = stage(
         rows.withColumn("trait", F.explode("traits"))
         .join(effects, "trait", "left")
         .groupBy("row_id", "item_id", "subset", "score")
-        .agg(F.expr(f"least({highest}D, greatest({lowest}D, {estimate}))").alias("predicted_score"))
+        .agg(F.least(highest, F.greatest(lowest, estimate)).alias("predicted_score"))
         .drop("row_id")
     )
     evaluation = predictions.where("subset = 'test'").agg(

@@ -1,6 +1,8 @@
 """Kinds of reception, from the shapes of vote histograms."""
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,25 +11,27 @@ from showtally.functions.numbers import row_sum
 from showtally.operators.titles import with_vote_counts
 from showtally.operators.totals import add_up
 from showtally.schema import VOTES
-from showtally.sources.scratch import stage_counted
+from showtally.session import concurrently
+from showtally.sources.scratch import stage, stage_measured
 
 
 def vote_shape_clusters(
-    titles: DataFrame, k: int = 5, votes_above: float = 10, seed: int = 0
+    titles: DataFrame, k: int = 5, votes_above: float = 10, attempts: int = 3
 ) -> DataFrame:
     """Cluster the titles with more than ``votes_above`` votes by their shares of votes per rating.
 
     ``distance`` is the squared Euclidean distance from a title's shape to its cluster's mean shape.
+    K-means can settle in a poor optimum, so the best of several seeded ``attempts`` is kept.
     """
     histograms = add_up(["item_id"], with_vote_counts(titles).select("item_id", *VOTES))
     voted = histograms.withColumn("n_votes", row_sum(VOTES)).where(F.col("n_votes") > votes_above)
-    shapes, n_shapes = stage_counted(
-        voted.selectExpr("item_id", "n_votes", *(f"{v} / n_votes AS {v}" for v in VOTES))
+    shapes, (n_shapes,) = stage_measured(
+        voted.selectExpr("item_id", "n_votes", *(f"{v} / n_votes AS {v}" for v in VOTES)),
+        n_shapes=F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*VOTES))),
     )
-    if n_shapes:
+    if min(k, n_shapes) > 1:
         points = shapes.withColumn("features", array_to_vector(F.array(*VOTES)))
-        kmeans = KMeans(k=k, seed=seed, maxIter=30, tol=1e-3, predictionCol="cluster")
-        clustered = kmeans.fit(points).transform(points)
+        clustered = _best_fit(points, min(k, n_shapes), attempts).transform(points)
     else:
         clustered = shapes.withColumn("cluster", F.lit(0))
 
@@ -37,3 +41,9 @@ def vote_shape_clusters(
     return clustered.join(F.broadcast(means), "cluster", "left").selectExpr(
         "item_id", "n_votes", "cluster", f"{distance} AS distance"
     )
+
+
+def _best_fit(points: DataFrame, k: int, attempts: int) -> KMeansModel:
+    settings = {"k": k, "initSteps": 4, "maxIter": 8, "tol": 1e-3, "predictionCol": "cluster"}
+    fits = (partial(KMeans(seed=seed, **settings).fit, points) for seed in range(attempts))
+    return min(concurrently(points.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)

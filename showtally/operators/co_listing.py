@@ -2,20 +2,20 @@
 
 Pairing the titles of a list takes work quadratic in its length, so lists are treated by length:
 
-* A short list is paired directly. That costs at most ``long_list`` pairs per entry.
+* A short list is paired directly, which costs fewer than ``long_list`` pairs per entry.
 * The longest lists, the giants, are not paired at all. Titles that lie on the same giants are
   interchangeable as partners but for their ids, so the lowest few ids stand in for the rest.
 * If there are more long lists than ``max_giants``, the others are paired in tiles of
   ``long_list`` by ``long_list`` titles, which spreads each list over many tasks.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from showtally.operators.lists import ENTRY_KEY, current_entries
 from showtally.operators.ranking import CHART_LENGTH, top_k
 from showtally.session import shuffle_partitions
-from showtally.sources.scratch import stage, stage_counted
+from showtally.sources.scratch import stage
 
 LONG_LIST = 500
 MAX_GIANTS = 1000
@@ -30,21 +30,40 @@ def co_completed_titles(events: DataFrame, k: int = CHART_LENGTH) -> DataFrame:
 
 
 def top_partners(
-    entries: DataFrame, k: int, long_list: int = LONG_LIST, max_giants: int = MAX_GIANTS
+    entries: DataFrame,
+    k: int,
+    long_list: int = LONG_LIST,
+    max_giants: int = MAX_GIANTS,
+    min_members: int = 1,
 ) -> DataFrame:
     """Each title's ``k`` partners with the most shared members, ties by ascending id.
 
     ``entries`` holds distinct pairs of ``member_id`` and ``item_id`` and is read several times.
-    In the result, ``n_members`` counts the shared members and ``n_listings`` all of the title's.
+    In the result, ``n_members`` counts the shared members, at least ``min_members``, and
+    ``n_listings`` all members of the title.
     """
-    long_lists, n_long = stage_counted(
-        entries.groupBy("member_id").count().where(F.col("count") > long_list)
-    )
-    if n_long:
-        shared = _count_with_long_lists(entries, long_lists, k, long_list, max_giants)
+    long_lists = stage(entries.groupBy("member_id").count().where(F.col("count") > long_list))
+    if long_lists.isEmpty():
+        pairs = _pairs_of_short_lists(entries, k)
     else:
-        pairs = _join_widely(entries, entries.toDF("member_id", "partner_id"), ["member_id"])
-        shared = pairs.groupBy("item_id", "partner_id").agg(F.count("*").alias("n_members"))
+        pairs = _pairs_of_any_lists(entries, long_lists, k, long_list, max_giants)
+
+    # Pairs are counted one way around and then mirrored. A partner with a single shared member is
+    # outranked by all lower ids on that member's list, so it is kept only if it leads the list.
+    both_ways = """inline(array(
+        struct(low AS item_id, high AS partner_id, n_members > 1 OR high_leads OR low = high AS kept),
+        struct(high AS item_id, low AS partner_id, (n_members > 1 OR low_leads) AND low < high AS kept)
+    ))"""
+    shared = (
+        pairs.groupBy("low", "high")
+        .agg(
+            F.expr("sum(n_lists) + coalesce(max(n_giants), 0)").alias("n_members"),
+            *(F.max(flag).alias(flag) for flag in ("low_leads", "high_leads")),
+        )
+        .where(F.col("n_members") >= min_members)
+        .selectExpr("n_members", both_ways)
+        .where("kept")
+    )
 
     # A title's pair with itself counts its members. It is ranked first, read and then dropped.
     order = [F.col("item_id") != F.col("partner_id"), F.desc("n_members"), "partner_id"]
@@ -58,10 +77,29 @@ def top_partners(
     return ranked.where("position > 0")
 
 
-def _count_with_long_lists(
+def _pairs_of_short_lists(entries: DataFrame, k: int) -> DataFrame:
+    """One row per list and ``low <= high`` on it. A title leads if at most ``k`` ids are lower."""
+    lists = entries.repartition(shuffle_partitions(entries.sparkSession), "member_id")
+    return (
+        lists.groupBy("member_id")
+        .agg(F.sort_array(F.collect_list("item_id")).alias("titles"))
+        .selectExpr("titles", "posexplode(titles) AS (high_index, high)")
+        .selectExpr("*", "posexplode(slice(titles, 1, high_index + 1)) AS (low_index, low)")
+        .selectExpr(
+            "low",
+            "high",
+            f"low_index <= {k} AS low_leads",
+            f"high_index <= {k} AS high_leads",
+            "1 AS n_lists",
+            "0 AS n_giants",
+        )
+    )
+
+
+def _pairs_of_any_lists(
     entries: DataFrame, long_lists: DataFrame, k: int, tile: int, max_giants: int
 ) -> DataFrame:
-    """Exact ``n_members`` of each title with itself and with every partner that can rank."""
+    """Like :func:`_pairs_of_short_lists`, but giants show only in each pair's ``n_giants``."""
     giants = top_k(long_lists, max_giants, [F.desc("count"), "member_id"])
     giants = F.broadcast(giants.selectExpr("member_id", "position AS giant"))
     on_giants = stage(
@@ -69,65 +107,62 @@ def _count_with_long_lists(
         .groupBy("item_id")
         .agg(F.sort_array(F.collect_list("giant")).alias("giants"))
     )
-    others = entries.join(giants, "member_id", "left_anti").join(on_giants, "item_id", "left")
-    others = stage(others.join(long_lists, "member_id", "left"))
-    partners = others.withColumnsRenamed({"item_id": "partner_id", "giants": "partner_giants"})
-
-    pair = ("item_id", "partner_id", "array_size(array_intersect(giants, partner_giants)) AS n_giants")
-    listed = _join_in_tiles(others, partners, "member_id", tile).selectExpr(*pair, "1 AS n_others")
-    implied = _partners_on_giants(on_giants, k, tile).selectExpr(*pair, "0 AS n_others")
-    own = on_giants.selectExpr("item_id", "item_id", "size(giants)", "0")
+
+    others = entries.join(giants, "member_id", "left_anti").join(long_lists, "member_id", "left")
+    # Whatever leads a list also leads its tile.
+    leads = F.row_number().over(Window.partitionBy("member_id", "tile").orderBy("item_id")) <= k + 1
+    others = stage(
+        _with_tile(others, tile).join(on_giants, "item_id", "left").withColumn("leads", leads)
+    )
+    listed = _join_tiles(others, others, "member_id").where("own.item_id <= partner.item_id")
+    implied = _partners_on_giants(on_giants, k, tile)
+
+    ends = [f"{f}(own.item_id, partner.item_id)" for f in ("least", "greatest")]
+    n_giants = "array_size(array_intersect(own.giants, partner.giants))"
     return (
-        listed.union(implied)
-        .union(own)
-        .groupBy("item_id", "partner_id")
-        .agg(F.expr("sum(n_others) + coalesce(max(n_giants), 0)").alias("n_members"))
+        listed.selectExpr(*ends, "own.leads", "partner.leads", "1", n_giants)
+        .union(implied.selectExpr(*ends, "true", "true", "0", n_giants))
+        .union(on_giants.selectExpr("item_id", "item_id", "true", "true", "0", "size(giants)"))
+        .toDF("low", "high", "low_leads", "high_leads", "n_lists", "n_giants")
     )
 
 
 def _partners_on_giants(on_giants: DataFrame, k: int, tile: int) -> DataFrame:
-    """Pairs that include every partner which can rank through shared giants alone.
+    """Pairs of ``own`` and ``partner`` that include all that can rank through shared giants alone.
 
-    Giants are numbered from the longest. A title's *prefix* at a giant is the set of its giants
-    up to that one. At the last giant that two titles share, their prefixes overlap in all shared
-    giants, so a partner that is not among the best by prefix overlap there cannot be among the best
-    at all. The work depends on the number of distinct prefixes: one on the longest list, two on the
-    next, and never more than the list has titles.
+    Giants are numbered from the longest. A title's *prefix* at a giant is the set of its giants up
+    to that one. At the last giant that two titles share, their prefixes overlap in all shared
+    giants, so a partner that is not among the best by overlap there is not among the best at all.
+    The work depends on the number of distinct prefixes: one on the longest list, two on the next,
+    and never more than the list has titles.
     """
     visits = on_giants.selectExpr("*", "posexplode(giants) AS (index, giant)").selectExpr(
         "item_id", "giants", "giant", "slice(giants, 1, index + 1) AS prefix"
     )
-    # One more than k, since a title may be its own stand-in.
+    # One more than k, since a title may be among its own stand-ins.
     stand_ins = stage(top_k(visits, k + 1, ["item_id"], by=["prefix"]))
-    stand_ins = stand_ins.join(F.broadcast(stand_ins.groupBy("giant").count()), "giant")
-    prefixes = stand_ins.where("position = 1").select("giant", "count", "item_id", "prefix")
-    partners = stand_ins.selectExpr(
-        "giant", "count", "item_id AS partner_id", "giants AS partner_giants"
+    sizes = F.broadcast(stand_ins.groupBy("giant").count())
+    stand_ins = _with_tile(stand_ins.join(sizes, "giant"), tile)
+    overlaps = _join_tiles(stand_ins.where("position = 1"), stand_ins, "giant").selectExpr(
+        "own.prefix", "partner", "size(array_intersect(own.prefix, partner.prefix)) AS overlap"
     )
-    overlaps = _join_in_tiles(prefixes, partners, "giant", tile).selectExpr(
-        "prefix", "partner_id", "partner_giants", "size(array_intersect(prefix, partner_giants)) AS n"
-    )
-    best = top_k(overlaps, k + 1, [F.desc("n"), "partner_id"], by=["prefix"])
-    return visits.join(stage(best), "prefix")
-
+    best = top_k(overlaps, k + 1, [F.desc("overlap"), "partner.item_id"], by=["prefix"])
+    return visits.join(stage(best), "prefix").selectExpr("struct(item_id, giants) AS own", "partner")
 
-def _join_in_tiles(titles: DataFrame, partners: DataFrame, key: str, tile: int) -> DataFrame:
-    """Join on ``key`` with about ``tile`` rows of either side per join key.
 
-    Both sides give the size of their group in ``count``, or null if it fits one tile.
-    """
-    n_tiles = f"coalesce(int(ceil(count / {tile})), 1)"
-    every_tile = f"explode(sequence(0, {n_tiles} - 1))"
-    rows = titles.selectExpr(
-        "* EXCEPT (count)", f"pmod(hash(item_id), {n_tiles}) AS tile_x", f"{every_tile} AS tile_y"
-    )
-    columns = partners.selectExpr(
-        "* EXCEPT (count)", f"{every_tile} AS tile_x", f"pmod(hash(partner_id), {n_tiles}) AS tile_y"
-    )
-    return _join_widely(rows, columns, [key, "tile_x", "tile_y"])
+def _with_tile(titles: DataFrame, tile: int) -> DataFrame:
+    """Deal a group of ``count`` titles out to ``n_tiles`` tiles; a null count means one tile."""
+    sized = titles.withColumn("n_tiles", F.expr(f"coalesce(int(ceil(count / {tile})), 1)"))
+    return sized.withColumn("tile", F.expr("pmod(hash(item_id), n_tiles)")).drop("count")
 
 
-def _join_widely(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Join in a fixed number of tasks. Spark would size them by the input, not the larger output."""
-    tasks = shuffle_partitions(left.sparkSession)
+def _join_tiles(own: DataFrame, partners: DataFrame, group: str) -> DataFrame:
+    """Pair the rows of each group as ``own`` and ``partner``, with a join key for every two tiles."""
+    keys = [group, "own_tile", "partner_tile"]
+    row = f"struct({', '.join(own.drop(group, 'tile', 'n_tiles').columns)})"
+    every_tile = "explode(sequence(0, n_tiles - 1))"
+    left = own.selectExpr(group, "tile", every_tile, row).toDF(*keys, "own")
+    right = partners.selectExpr(group, every_tile, "tile", row).toDF(*keys, "partner")
+    # Left to itself, Spark would size the tasks by their input instead of their far larger output.
+    tasks = shuffle_partitions(own.sparkSession)
     return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), keys)

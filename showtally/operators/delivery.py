@@ -86,7 +86,10 @@ def line_audit(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
     counts = (F.expr(f"count_if(kind = '{kind}') AS n_{kind}") for kind in _LINE_KINDS)
     kinds = lines.join(headers, "file_id").select("file_id", kind.alias("kind"))
-    return kinds.groupBy("file_id").agg(F.count("kind").alias("n_lines"), *counts)
+    # Grouping by the bare join key would tie each file to one task and rule out a skew split.
+    files = kinds.groupBy(F.struct("file_id").alias("file"))
+    audit = files.agg(F.count("kind").alias("n_lines"), *counts)
+    return audit.select("file.file_id", *audit.columns[1:])
 
 
 def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:

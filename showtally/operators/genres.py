@@ -14,7 +14,7 @@ from showtally.functions.tags import elements_after, known_tags, set_label, spli
 from showtally.operators.titles import with_median, with_numbers, with_rating
 from showtally.operators.totals import add_up
 from showtally.schema import COUNTERS, MISSING, VOTES
-from showtally.sources.scratch import stage_counted, stage_measured
+from showtally.sources.scratch import stage, stage_measured
 
 
 def tag_occurrences(titles: DataFrame) -> DataFrame:
@@ -43,7 +43,8 @@ def tag_links(titles: DataFrame) -> DataFrame:
     """The graph of genres: one row per ``tag_a <= tag_b`` that share a title.
 
     ``n_both`` counts the shared titles, so on a tag's link to itself it counts the tag's titles.
-    ``weight`` counts each of them as one divided by its number of tags.
+    ``weight`` counts each of them as one divided by its number of tags. ``n_first`` counts every
+    tagged title exactly once, on the own link of its first tag.
     """
     return (
         title_tags(titles)
@@ -119,10 +120,10 @@ def frequent_genre_sets(
             elements_after("rest", "index").alias("rest"),
             *totals,
         )
-        level, n_sets = stage_counted(add_up(["chosen"], grown.drop("rest")).where(is_frequent))
+        level = stage(add_up(["chosen"], grown.drop("rest")).where(is_frequent))
         levels.append(level)
         # A frequent set of n + 1 tags has n + 1 frequent subsets of n tags.
-        if n_sets <= len(levels):
+        if level.count() <= len(levels):
             break
         branches = grown.join(level, "chosen", "left_semi")
 

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from showtally.sources.scratch import stage, stage_counted, stage_measured
+from showtally.sources.scratch import stage
 
 Order = Sequence[Column | str]
 
@@ -79,18 +79,27 @@ def numbered(rows: DataFrame, order: Order) -> DataFrame:
     return counted.select(*rows.columns, (F.col("total_before") + 1).alias("position"))
 
 
-def with_standing(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """Add how many rows of the group hold a lower, the same and a higher value.
+def with_standings(rows: DataFrame, values: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """For each value column, add how many rows of the group hold a lower, equal or higher value.
 
-    The columns are ``n_below``, ``n_equal`` and ``n_above``. Rows with a null value count for
-    nothing and get nulls. Only distinct values are sorted, so masses of ties cost nothing.
+    The counts are the fields ``below``, ``equal`` and ``above`` of ``<column>_standing``. A null
+    value counts for nothing and has no standing. Only distinct values are sorted, so masses of
+    ties cost nothing. ``rows`` is read twice.
     """
-    key = [*by, value]
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*key).agg(F.count("*").alias("n_equal"))
-    standings = running_total(counts, by, [value], F.col("n_equal")).selectExpr(
-        *key, "total_before AS n_below", "n_equal", "total - total_before - n_equal AS n_above"
+    group = [*by, "_column"]
+    counts = (
+        rows.unpivot(list(by), list(values), "_column", "_value")
+        .where("_value IS NOT NULL")
+        .groupBy(*group, "_value")
+        .agg(F.count("*").alias("equal"))
     )
-    return rows.join(stage(standings), key, "left")
+    standing = "struct(total_before AS below, equal, total - total_before - equal AS above)"
+    totals = running_total(counts, group, ["_value"], F.col("equal"))
+    standings = stage(totals.selectExpr(*group, "_value", f"{standing} AS _standing"))
+    for column in values:
+        lookup = standings.where(F.col("_column") == column).drop("_column")
+        rows = rows.join(lookup.toDF(*by, column, f"{column}_standing"), [*by, column], "left")
+    return rows
 
 
 def walk_groups(
@@ -106,10 +115,8 @@ def walk_groups(
     """
     fraction = min(1.0, _SAMPLED_ROWS_PER_CROWDED_GROUP / crowded_rows)
     sizes = rows.select(*by).sample(fraction, seed=0).groupBy(*by).count()
-    crowded, n_crowded = stage_counted(
-        sizes.where(F.col("count") >= crowded_rows * fraction).drop("count")
-    )
-    if not n_crowded:
+    crowded = stage(sizes.where(F.col("count") >= crowded_rows * fraction).drop("count"))
+    if crowded.isEmpty():
         return walk(rows.repartition(*by), False)
     ordinary = rows.join(crowded, list(by), "left_anti").repartition(*by)
     return walk(ordinary, False).unionByName(walk(rows.join(crowded, list(by), "left_semi"), True))
@@ -121,8 +128,8 @@ def _slice(rows: DataFrame, by: Sequence[str], order: Order) -> tuple[DataFrame,
     Range borders come from a sample, so the slices are written down before anything relies on them.
     """
     ranges = rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
-    slices, measured = stage_measured(ranges, last_slice=F.max("_slice"))
-    return (slices, True) if measured["last_slice"] else (slices.drop("_slice"), False)
+    slices = stage(ranges)
+    return (slices, True) if len(slices.inputFiles()) > 1 else (slices.drop("_slice"), False)
 
 
 def _sum_before(weight: Column, by: Sequence[str], order: Order) -> Column:

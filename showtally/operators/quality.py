@@ -44,7 +44,9 @@ def repeated_ids(titles: DataFrame) -> DataFrame:
     The ids are found first, so that only their rows are shuffled at full width.
     """
     repeated = stage(titles.groupBy("item_id").count().where("count > 1").drop("count"))
-    versions = titles.join(repeated, "item_id", "left_semi").groupBy(*titles.columns).count()
+    # Grouping by the bare join key would tie each id to one task and rule out a skew split.
+    copies = titles.join(repeated, "item_id", "left_semi").groupBy(F.struct("*").alias("row"))
+    versions = copies.count().select("row.*", "count")
     differing = F.array(*map(_name_if_differing, sorted(_text_columns(titles))))
     return versions.groupBy("item_id").agg(
         F.sum("count").alias("n_rows"),

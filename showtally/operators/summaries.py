@@ -13,7 +13,7 @@ from showtally.functions.means import SCORE_TOTALS, mean_score, score_totals
 from showtally.functions.numbers import lenient_int, row_sum
 from showtally.functions.ratings import drop_share
 from showtally.functions.tags import known_tags
-from showtally.operators.ordering import running_total, with_standing
+from showtally.operators.ordering import running_total, with_standings
 from showtally.operators.titles import rated, with_numbers
 from showtally.operators.totals import add_up
 from showtally.schema import AUDIENCE, COUNTERS
@@ -126,14 +126,14 @@ def score_correlations(titles: DataFrame) -> DataFrame:
         F.when(row_sum(COUNTERS) > 0, drop_share()).alias("drop_share"),
     )
     points = stage(factors.unpivot("score", _CORRELATED_FACTORS, "factor", "value").dropna())
-    for column in ("value", "score"):
-        mean_rank = F.expr("n_below + (n_equal + 1) / 2").alias(f"{column}_rank")
-        points = with_standing(points, column, by=["factor"]).select(*points.columns, mean_rank)
+    sides = ("value", "score")
+    mean_ranks = (f"{c}_standing.below + ({c}_standing.equal + 1) / 2 AS {c}_rank" for c in sides)
+    ranked = with_standings(points, sides, by=["factor"]).selectExpr("factor", *sides, *mean_ranks)
     every_factor = titles.sparkSession.range(0, 1, 1, 1).select(
         F.explode(F.lit(list(_CORRELATED_FACTORS))).alias("factor")
     )
     return (
-        points.unionByName(every_factor, allowMissingColumns=True)
+        ranked.unionByName(every_factor, allowMissingColumns=True)
         .groupBy("factor")
         .agg(
             F.count("value").alias("n_items"),

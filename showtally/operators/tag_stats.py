@@ -10,7 +10,7 @@ from functools import reduce
 from typing import NamedTuple
 
 import pyarrow
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showtally.functions.dates import premiere_year
@@ -73,14 +73,14 @@ def co_tag_stats(titles: DataFrame, anchor: str = ANCHOR) -> DataFrame:
     return tag_stats(with_tag(titles, anchor))
 
 
-def only_partners(stats: DataFrame, *anchors: str | Column) -> DataFrame:
-    """The tags that can partner the anchors: all others that have a mean score."""
-    return stats.where(~F.col("tag").isin(*anchors) & F.col("avg_score").isNotNull())
+def can_partner(*anchors: str | Column) -> Column:
+    """Whether a summarized tag can partner the anchors: it is none of them and has a mean score."""
+    return ~F.col("tag").isin(*anchors) & F.col("avg_score").isNotNull()
 
 
 def partner_stats(titles: DataFrame, anchor: str = ANCHOR) -> DataFrame:
     """The figures of the anchor's partners, over the rows that they share with it."""
-    return only_partners(co_tag_stats(titles, anchor), anchor)
+    return co_tag_stats(titles, anchor).where(can_partner(anchor))
 
 
 def stats_by_scope(titles: DataFrame, anchors: Mapping[str, str | None]) -> DataFrame:
@@ -104,12 +104,14 @@ def stack_stats(stats: Mapping[str, DataFrame], label: str) -> DataFrame:
     return reduce(DataFrame.unionByName, labelled)
 
 
-def tag_maxima(stats: DataFrame) -> DataFrame:
-    """One row with the largest size and the largest mean audience."""
+def tag_maxima(stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The largest size and the largest mean audience, of all tags or of each ``by`` group."""
     # Mentioning the score keeps this plan equal to that of the summaries up to their shuffle,
     # so that a query which needs both reuses the shuffle and scans the catalog once.
     largest = F.max(F.struct("n_items", "avg_score"))
-    return stats.agg(largest["n_items"].alias("max_items"), F.max("avg_views").alias("max_views"))
+    return stats.groupBy(*by).agg(
+        largest["n_items"].alias("max_items"), F.max("avg_views").alias("max_views")
+    )
 
 
 def with_composite(
@@ -120,20 +122,17 @@ def with_composite(
     Size and audience count relative to their maxima, and the mean score as it is. The result is
     null for a tag without a score and wherever a maximum is 0.
     """
+    maxima = tag_maxima(stats, by)
     if by:
-        group = Window.partitionBy(*by)
-        maxima = F.struct(
-            F.max("n_items").over(group).alias("max_items"),
-            F.max("avg_views").over(group).alias("max_views"),
-        )
+        scaled = stats.join(maxima, list(by))
     else:
-        maxima = tag_maxima(stats).select(F.struct("*")).scalar()
+        scaled = stats.withColumn("maxima", maxima.select(F.struct("*")).scalar())
+        scaled = scaled.select(*stats.columns, "maxima.*")
     composite = (
         F.try_divide(weights.size * F.col("n_items"), "max_items")
         + F.try_divide(weights.audience * F.col("avg_views"), "max_views")
         + weights.score * F.col("avg_score")
     )
-    scaled = stats.withColumn("maxima", maxima).select(*stats.columns, "maxima.*")
     return scaled.withColumn("composite", composite)
 
 
@@ -192,7 +191,7 @@ def partners_of_every_genre(titles: DataFrame, k: int = CHART_LENGTH) -> DataFra
     """The ``k`` best partners of each genre, from one scan and without joining titles."""
     anchored = _contributions(titles, "genres").withColumn("anchor", F.explode(tag_set("genres")))
     stats = tag_report(_sum_per_tag(anchored, "genres", ["anchor"]))
-    return top_tags(only_partners(stats, F.col("anchor")), "composite", k, by=["anchor"])
+    return top_tags(stats.where(can_partner(F.col("anchor"))), "composite", k, by=["anchor"])
 
 
 def drilldown(titles: DataFrame, depth: int = 5) -> DataFrame:
@@ -203,8 +202,8 @@ def drilldown(titles: DataFrame, depth: int = 5) -> DataFrame:
     genre_lists = stage(add_up(["genres"], _contributions(titles, "genres")))
     picks: dict[str, list] = {column: [] for column in ("round_no", "tag", *FIGURES)}
     for round_no in range(1, depth + 1):
-        candidates = only_partners(tag_report(_sum_per_tag(genre_lists, "genres")), *picks["tag"])
-        winner = top_tags(candidates, "composite", 1).first()
+        stats = tag_report(_sum_per_tag(genre_lists, "genres"))
+        winner = top_tags(stats.where(can_partner(*picks["tag"])), "composite", 1).first()
         if winner is None:
             break
         for column, values in picks.items():

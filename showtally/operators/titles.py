@@ -7,7 +7,7 @@ from showtally.functions import ratings
 from showtally.functions.numbers import lenient_double, lenient_int, row_sum
 from showtally.functions.tags import known_tags
 from showtally.functions.text import normalized_value
-from showtally.operators.ordering import with_standing
+from showtally.operators.ordering import with_standings
 from showtally.operators.ranking import CHART_LENGTH, top_k
 from showtally.schema import COUNTERS, VOTES
 from showtally.sources.scratch import stage
@@ -93,18 +93,23 @@ def top_titles(
 
 def drop_adjusted_ranking(titles: DataFrame, completed_above: float = COMPLETED_ABOVE) -> DataFrame:
     """Every chart entrant's rank by published and by drop-adjusted score. Ties share a rank."""
-    entrants = with_metrics(chart_entrants(titles, completed_above))
-    entrants = stage(entrants.select("item_id", "score", "median_index", "adjusted_score"))
-    for value, rank in (("score", "score_rank"), ("adjusted_score", "adjusted_rank")):
-        standings = with_standing(entrants, value)
-        entrants = standings.select(*entrants.columns, (F.col("n_above") + 1).alias(rank))
-    return entrants.withColumn("places_gained", F.col("score_rank") - F.col("adjusted_rank"))
+    columns = ("item_id", "score", "median_index", "adjusted_score")
+    entrants = stage(with_metrics(chart_entrants(titles, completed_above)).select(*columns))
+    return with_standings(entrants, ["score", "adjusted_score"]).selectExpr(
+        *columns,
+        "score_standing.above + 1 AS score_rank",
+        "adjusted_score_standing.above + 1 AS adjusted_rank",
+        "score_standing.above - adjusted_score_standing.above AS places_gained",
+    )
 
 
 def vote_spread(titles: DataFrame) -> DataFrame:
     """The quartiles, mean, mode and share of extreme votes of every row that has votes."""
-    figures = with_vote_counts(with_numbers(titles, "score")).withColumn("n_votes", row_sum(VOTES))
-    return figures.where(" OR ".join(f"{votes} > 0" for votes in VOTES)).select(
+    figures = with_vote_counts(with_numbers(titles, "score"))
+    # A generator drops the rows without votes. A filter would be pushed below the parsing, and
+    # repeat it in a method too large for the JVM to compile.
+    n_votes = F.explode(F.when(row_sum(VOTES) > 0, F.array(row_sum(VOTES))))
+    return figures.withColumn("n_votes", n_votes).select(
         "item_id",
         "score",
         "n_votes",
@@ -128,14 +133,15 @@ def top_titles_per_genre(
 
 def standing_in_genre(titles: DataFrame) -> DataFrame:
     """Every rated title's rank in each of its genres, and the share of the genre that it beats."""
-    standings = with_standing(stage(_best_score_per_genre(rated(titles))), "score", by=["tag"])
-    return standings.withColumn("n_titles", row_sum(("n_below", "n_equal", "n_above"))).selectExpr(
+    scores = stage(_best_score_per_genre(rated(titles)))
+    standings = with_standings(scores, ["score"], by=["tag"]).select("*", "score_standing.*")
+    return standings.selectExpr(
         "tag",
         "item_id",
         "score",
-        "n_titles",
-        "n_above + 1 AS score_rank",
-        "n_below / n_titles AS share_below",
+        "below + equal + above AS n_titles",
+        "above + 1 AS score_rank",
+        "below / (below + equal + above) AS share_below",
     )
 
 

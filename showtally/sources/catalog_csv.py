@@ -14,6 +14,7 @@ from showtally.schema import CSV_HEADERS, REQUIRED_COLUMNS
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

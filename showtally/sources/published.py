@@ -8,12 +8,12 @@ from the number whether a batch has been applied already.
 
 import re
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from showtally.session import concurrently
 from showtally.sources.folders import Folder
 from showtally.sources.scratch import scratch_folder
 
@@ -91,12 +91,8 @@ def publish_all(frames: Mapping[str, DataFrame], output: str | None) -> dict[str
     """:func:`publish` several frames under their names, as concurrent Spark jobs."""
     spark = next(iter(frames.values())).sparkSession
     output = output_folder(spark, output)
-    with ThreadPoolExecutor(len(frames)) as pool:
-        writes = {
-            name: pool.submit(inheritable_thread_target(spark)(publish), frame, output, name)
-            for name, frame in frames.items()
-        }
-    return {name: write.result() for name, write in writes.items()}
+    writes = (partial(publish, frame, output, name) for name, frame in frames.items())
+    return dict(zip(frames, concurrently(spark, *writes)))
 
 
 def read_published(spark: SparkSession, output: str, name: str) -> DataFrame:

@@ -7,9 +7,11 @@ which it cannot do while one side of the join ends in an aggregation.
 """
 
 import tempfile
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
+from showtally.session import concurrently
 from showtally.sources.folders import Folder
 
 
@@ -26,18 +28,17 @@ def stage(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def stage_all(*frames: DataFrame) -> list[DataFrame]:
+    """:func:`stage` several frames as concurrent Spark jobs."""
+    return concurrently(frames[0].sparkSession, *(partial(stage, frame) for frame in frames))
+
+
 def stage_measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row]:
     """:func:`stage` a frame, and evaluate named aggregates over all its rows."""
     staged = stage(frame)
     return staged, staged.agg(*(value.alias(name) for name, value in aggregates.items())).first()
 
 
-def stage_counted(frame: DataFrame) -> tuple[DataFrame, int]:
-    """:func:`stage` a frame and count its rows."""
-    staged = stage(frame)
-    return staged, staged.count()
-
-
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -1,7 +1,6 @@
 """Jobs on catalog rows that only ever add up: none replaces an earlier one."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from showtally.operators import delivery, summaries, tag_stats
@@ -9,7 +8,6 @@ from showtally.operators.ranking import CHART_LENGTH
 from showtally.schema import TITLES
 from showtally.sources.delivered_files import locate_lines, with_line_order
 from showtally.sources.published import PublishedTable
-from showtally.sources.scratch import stage_measured
 from showtally.streaming.job import StreamJob, SummaryJob
 
 
@@ -25,27 +23,27 @@ class CsvSourceScores(SummaryJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
+        self._headers = PublishedTable(self.output.child("batch_headers"))
         self._rejected = PublishedTable(self.output.child("rejected_files"))
 
     def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
         return locate_lines(reader.text(inbox))
 
     def differences(self, batch: DataFrame, version: int) -> list[DataFrame]:
-        headers, measured = stage_measured(
-            delivery.file_headers(with_line_order(batch)),
-            n_rejected=F.expr("count_if(size(missing_columns) > 0)"),
-        )
-        if measured["n_rejected"] or not self._rejected.versions:
-            self._note_rejected(delivery.rejected_files(headers), version)
+        if not self._headers.has_reached(version):
+            self._headers.replace(delivery.file_headers(with_line_order(batch)), version)
+        headers = self._headers.read()
+        self._note_rejected(delivery.rejected_files(headers), version)
         return [summaries.source_totals(delivery.catalog_rows(batch, headers))]
 
     def report(self, totals: DataFrame) -> DataFrame:
         return summaries.source_report(totals)
 
     def _note_rejected(self, files: DataFrame, version: int) -> None:
-        if not self._rejected.has_reached(version):
-            so_far = files.union(self._rejected.read()) if self._rejected.versions else files
-            self._rejected.replace(so_far, version)
+        if not self._rejected.versions:
+            self._rejected.write(files, version)
+        elif not self._rejected.has_reached(version) and not files.isEmpty():
+            self._rejected.replace(self._rejected.read().union(files), version)
 
 
 class GenreLeaderboard(StreamJob):

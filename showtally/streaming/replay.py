@@ -1,7 +1,4 @@
-"""Feed an archived table to a streaming job in batches, to backfill it or to audit its output.
-
-The job is stopped after every batch and resumes from its checkpoint for the next.
-"""
+"""Feed an archived table to a streaming job in batches, to backfill it or to audit its output."""
 
 from collections.abc import Callable
 
@@ -44,9 +41,14 @@ def _replay(job: StreamJob, write_batches: Callable[[str], None]) -> DataFrame:
     waiting, inbox = work.child("waiting"), work.child("inbox").create()
     write_batches(waiting.path)
     batches = sorted(waiting.children(), key=lambda batch: int(batch.name.removeprefix("batch=")))
-    for batch in batches:
-        batch.move_to(inbox.child(batch.name))
-        job.catch_up(inbox.path)
     if not batches:
         job.catch_up(inbox.path)
+        return job.result()
+    query = job.start(inbox.path, every="0 seconds")
+    try:
+        for batch in batches:
+            batch.move_to(inbox.child(batch.name))
+            query.processAllAvailable()
+    finally:
+        query.stop()
     return job.result()

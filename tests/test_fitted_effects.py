@@ -85,9 +85,15 @@ def test_large_vocabularies_are_solved_on_the_cluster_with_the_same_result(spark
 
 
 def test_an_unfinished_iteration_is_an_error(spark):
-    unknowns = spark.range(1).selectExpr("id AS key", "2D AS diagonal", "1D AS target")
+    def couple(vector):
+        return vector.withColumn("key", 1 - F.col("key"))
+
+    # Two coupled unknowns take two steps.
+    unknowns = spark.range(2).selectExpr("id AS key", "2D AS diagonal", "double(id) AS target")
     with pytest.raises(NotConvergedError):
-        conjugate_gradient(unknowns, lambda vector: vector.limit(0), F.lit(1e-9), max_steps=1)
+        conjugate_gradient(unknowns, couple, F.lit(1e-9), max_steps=1)
+    solved = conjugate_gradient(unknowns, couple, F.lit(1e-9), max_steps=2)
+    assert_rows(solved.select("key", "solution"), [(0, -1 / 3), (1, 2 / 3)])
 
 
 @pytest.mark.parametrize("core_genres", [1000, 6], ids=["all in the core", "with rare genres"])
