@@ -11,7 +11,7 @@ from showtally.operators.co_listing import top_partners
 from showtally.operators.lists import ENTRY_KEY, current_entries
 from showtally.operators.ordering import numbered
 from showtally.operators.ranking import CHART_LENGTH, top_k
-from showtally.session import concurrently
+from showtally.session import concurrently, shuffle_partitions
 from showtally.sources.scratch import stage, stage_measured
 
 # About one shared member is chance, and a title with few members says little about its partners.
@@ -64,7 +64,7 @@ def _most_listed(training: DataFrame, k: int) -> DataFrame:
     chart = numbered(training.groupBy("item_id").count(), [F.desc("count"), "item_id"])
     return (
         members.withColumn("start", F.expr(f"explode(sequence(1L, depth, {_BLOCK}L))"))
-        .repartition("member_id", "start")
+        .repartition(shuffle_partitions(training.sparkSession), "member_id", "start")
         .withColumn("position", F.expr(f"explode(sequence(start, least(start + {_BLOCK - 1}, depth)))"))
         .join(stage(chart.where(F.col("position") <= deepest)), "position")
         .select(*ENTRY_KEY, F.try_divide("count", F.lit(n_members)).alias("appeal"))

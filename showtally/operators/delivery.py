@@ -12,51 +12,42 @@ from showtally.functions import text
 from showtally.functions.numbers import id_or_null
 from showtally.schema import CSV_HEADERS, REQUIRED_COLUMNS
 
+_HEADERS = list(CSV_HEADERS.values())
+_REQUIRED_HEADERS = [CSV_HEADERS[column] for column in REQUIRED_COLUMNS]
 _LINE_KINDS = ("blank", "unpaired", "headers", "short", "long", "regular")
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file that describes its first line. Stage it before joining it to the lines.
 
-    ``slots`` holds the 0-based field of each catalog column, or null where the header lacks it;
+    ``slots`` lists the 0-based field of each catalog column, or null where the header lacks it;
     ``missing_columns`` names the required ones among those. A header with an unpaired quote binds
     nothing.
     """
-    fields = F.when(~F.col("header_unpaired"), text.line_fields("header_text"))
-    slots = (
-        F.expr(f"int(nullifzero(array_position(fields, '{header}')) - 1) AS {column}")
-        for column, header in CSV_HEADERS.items()
-    )
-    missing = (f"IF(slots.{c} IS NULL, '{CSV_HEADERS[c]}', NULL)" for c in REQUIRED_COLUMNS)
+    unpaired = text.has_unpaired_quote("header")
+    fields = F.when(unpaired, F.array()).otherwise(text.line_fields("header"))
     return (
         lines.groupBy("file_id")
-        .agg(
-            F.min("line_no").alias("header_line_no"),
-            F.min_by("line_text", "line_no").alias("header_text"),
-        )
-        .withColumn("header_unpaired", text.has_unpaired_quote("header_text"))
-        .withColumn("fields", fields)
-        .withColumns(
-            {
-                "header_first_field": F.get("fields", 0),
-                "header_width": F.array_size("fields"),
-                "slots": F.struct(*slots),
-            }
+        .agg(F.min("line_no").alias("line_no"), F.min_by("line_text", "line_no").alias("header"))
+        .withColumns({"fields": fields, "expected": F.lit(_HEADERS)})
+        .select(
+            "file_id",
+            F.col("line_no").alias("header_line_no"),
+            unpaired.alias("header_unpaired"),
+            F.get("fields", 0).alias("header_first_field"),
+            F.size("fields").alias("header_width"),
+            F.expr("transform(expected, h -> nullif(int(array_position(fields, h)) - 1, -1)) AS slots"),
+            F.array_except(F.lit(_REQUIRED_HEADERS), "fields").alias("missing_columns"),
         )
-        .withColumn("missing_columns", F.expr(f"array_compact(array({', '.join(missing)}))"))
-        .drop("fields")
     )
 
 
 def header_binding(headers: DataFrame) -> DataFrame:
     """One row per file and expected column, with the field that holds it, if any."""
-    bindings = ", ".join(
-        f"'{header}', {column in REQUIRED_COLUMNS}, slots.{column}"
-        for column, header in CSV_HEADERS.items()
-    )
-    return headers.selectExpr(
-        "file_id", f"stack({len(CSV_HEADERS)}, {bindings}) AS (column_name, required, field_index)"
-    )
+    slots = F.map_from_arrays(F.lit(_HEADERS), "slots")
+    bindings = headers.select("file_id", F.explode(slots).alias("column_name", "field_index"))
+    required = F.col("column_name").isin(_REQUIRED_HEADERS).alias("required")
+    return bindings.select("file_id", "column_name", required, "field_index")
 
 
 def rejected_files(headers: DataFrame) -> DataFrame:
@@ -108,9 +99,10 @@ def catalog_rows(lines: DataFrame, headers: DataFrame) -> DataFrame:
     Empty and missing fields are null, surplus fields are ignored, and so are unknown columns.
     """
     records = data_lines(lines, headers.where("size(missing_columns) = 0"))
-    values = (f"nullif(get(fields, slots.{column}), '') AS {column}" for column in CSV_HEADERS)
+    values = F.transform(text.line_fields("line_text"), lambda field: F.when(field != "", field))
+    columns = (f"get(values, get(slots, {n})) AS {column}" for n, column in enumerate(CSV_HEADERS))
     return (
-        records.withColumn("fields", text.line_fields("line_text"))
-        .selectExpr(*lines.drop("line_text").columns, *values)
+        records.withColumn("values", values)
+        .selectExpr(*lines.drop("line_text").columns, *columns)
         .withColumn("item_id", id_or_null("item_id"))
     )

@@ -45,7 +45,8 @@ def repeated_ids(titles: DataFrame) -> DataFrame:
     """
     repeated = stage(titles.groupBy("item_id").count().where("count > 1").drop("count"))
     # Grouping by the bare join key would tie each id to one task and rule out a skew split.
-    copies = titles.join(repeated, "item_id", "left_semi").groupBy(F.struct("*").alias("row"))
+    whole_row = F.struct(*titles.columns).alias("row")
+    copies = titles.join(repeated, "item_id", "left_semi").groupBy(whole_row)
     versions = copies.count().select("row.*", "count")
     differing = F.array(*map(_name_if_differing, sorted(_text_columns(titles))))
     return versions.groupBy("item_id").agg(

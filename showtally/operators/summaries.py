@@ -14,7 +14,7 @@ from showtally.functions.numbers import lenient_int, row_sum
 from showtally.functions.ratings import drop_share
 from showtally.functions.tags import known_tags
 from showtally.operators.ordering import running_total, with_standings
-from showtally.operators.titles import rated, with_numbers
+from showtally.operators.titles import rated, with_numbers, with_rating
 from showtally.operators.totals import add_up
 from showtally.schema import AUDIENCE, COUNTERS
 from showtally.sources.scratch import stage
@@ -32,7 +32,7 @@ def with_bucket(titles: DataFrame, edges: Sequence[int] = BUCKET_EDGES) -> DataF
 
 def bucket_totals(titles: DataFrame, edges: Sequence[int] = BUCKET_EDGES) -> DataFrame:
     """Score totals of the length classes that have rated rows."""
-    return with_bucket(rated(titles), edges).groupBy("bucket").agg(*score_totals())
+    return _rated_totals(with_bucket(titles, edges), "bucket")
 
 
 def bucket_report(totals: DataFrame, edges: Sequence[int] = BUCKET_EDGES) -> DataFrame:
@@ -50,7 +50,7 @@ def score_by_episode_bucket(titles: DataFrame, edges: Sequence[int] = BUCKET_EDG
 
 def source_totals(titles: DataFrame) -> DataFrame:
     """Score totals per source as stored. Unknown and null are sources like any other."""
-    return rated(titles).groupBy("source").agg(*score_totals())
+    return _rated_totals(titles, "source")
 
 
 def source_report(totals: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def episode_score_curve(titles: DataFrame, ceiling: int = LONG_RUNNER_EPISODES)
     The median is exact. It is read off the counts of distinct scores, so no group is collected.
     """
     key = F.least(lenient_int("episodes"), F.lit(ceiling)).alias("episode_key")
-    histogram = rated(titles).groupBy(key, "score").agg(*score_totals())
+    histogram = _rated_totals(titles, key, "score")
     points = (
         running_total(histogram, ["episode_key"], ["score"], F.col("n_scored"))
         .groupBy("episode_key")
@@ -91,7 +91,7 @@ def episode_score_curve(titles: DataFrame, ceiling: int = LONG_RUNNER_EPISODES)
 
 def source_length_breakdown(titles: DataFrame, edges: Sequence[int] = BUCKET_EDGES) -> DataFrame:
     """Count and mean score per source and length class, with both subtotals and the total."""
-    cells = with_bucket(rated(titles), edges).groupBy("source", "bucket").agg(*score_totals())
+    cells = _rated_totals(with_bucket(titles, edges), "source", "bucket")
     level = F.lit(["cell", "source", "bucket", "total"])[F.grouping_id()].alias("level")
     cube = cells.cube("source", "bucket").agg(level, *(F.sum(c).alias(c) for c in SCORE_TOTALS))
     return cube.select("level", "source", "bucket", *_count_and_mean())
@@ -143,6 +143,11 @@ def score_correlations(titles: DataFrame) -> DataFrame:
     )
 
 
+def _rated_totals(titles: DataFrame, *keys: Column | str) -> DataFrame:
+    """Score totals of the groups with rated rows. Filtering groups, not rows, parses scores once."""
+    return with_rating(titles).groupBy(*keys).agg(*score_totals()).where("n_scored > 0")
+
+
 def _count_and_mean() -> tuple[Column, Column]:
     return F.col("n_scored").alias("n_items"), mean_score().alias("avg_score")
 

@@ -9,7 +9,7 @@ from showtally.operators import delivery, summaries, tag_stats, titles
 from showtally.plans.listing import named_queries
 from showtally.schema import AUDIENCE
 from showtally.sources.scratch import stage
-from showtally.sources.tables import read_titles
+from showtally.sources.tables import read_catalog_lines, read_titles
 
 GENRE_COLUMNS = {"genres", "score", *AUDIENCE}
 # HotSpot interprets any method with more bytecode than this.
@@ -78,8 +78,14 @@ def test_the_anchor_filter_reaches_the_scan(spark, small_tables, explain):
     assert "StringContains(genres,Comedy)" in plan
 
 
+def test_a_report_straight_from_csv_lines_splits_each_line_once(spark, small_tables, explain):
+    lines = read_catalog_lines(spark, small_tables)
+    catalog = delivery.catalog_rows(lines, stage(delivery.file_headers(lines)))
+    assert explain(summaries.score_by_source(catalog)).count("array_join") == 1
+
+
 @pytest.mark.parametrize(
-    "name", ["title_metrics", "title_vote_spread", "top_items", "tag_stats", "genre_pooled_ratings"]
+    "name", ["title_metrics", "title_vote_spread", "top_items", "tag_stats", "bind_columns"]
 )
 def test_generated_code_stays_small_enough_to_be_compiled(
     spark, small_tables, configure, explain, name
