@@ -1,29 +1,36 @@
 """Members' watch lists, from the feed of their changes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from showtally.functions import ratings
+from showtally.functions.dates import utc_date
+from showtally.functions.episodes import episode_bucket
+from showtally.functions.numbers import lenient_int
 from showtally.operators.ordering import CROWDED_GROUP_ROWS, walk_groups, with_previous
 from showtally.operators.totals import add_up
 from showtally.operators.versions import latest_rows
 from showtally.schema import COUNTERS, RATINGS, REMOVED, VOTES
+from showtally.sources.scratch import stage, stage_measured
 
 # An entry is one title on one member's list. Of two changes to it, the greater is the newer.
 ENTRY_KEY = ("member_id", "item_id")
 EVENT_ORDER = ("changed_at", "event_id")
 
+_USUAL_STATE = ("status", "vote")
 _MICROS_PER_SECOND = 1_000_000
 
 
-def entry_changes(events: DataFrame) -> DataFrame:
-    """The status and vote that each event gives an entry. Events without a member have no entry."""
-    return events.where("member_id IS NOT NULL").select(*ENTRY_KEY, *EVENT_ORDER, "status", "vote")
+def entry_changes(events: DataFrame, state: Sequence[str] = _USUAL_STATE) -> DataFrame:
+    """The ``state`` columns that each event gives an entry. Events without a member have none."""
+    return events.where("member_id IS NOT NULL").select(*ENTRY_KEY, *EVENT_ORDER, *state)
 
 
-def current_entries(events: DataFrame) -> DataFrame:
+def current_entries(events: DataFrame, state: Sequence[str] = _USUAL_STATE) -> DataFrame:
     """Every entry as its latest change left it."""
-    return latest_rows(entry_changes(events), ENTRY_KEY, EVENT_ORDER)
+    return latest_rows(entry_changes(events, state), ENTRY_KEY, EVENT_ORDER)
 
 
 def entry_totals(entries: DataFrame) -> DataFrame:
@@ -51,7 +58,7 @@ def catalog_figures(events: DataFrame) -> DataFrame:
 
 def status_transitions(events: DataFrame, crowded_rows: int = CROWDED_GROUP_ROWS) -> DataFrame:
     """How often entries move from one status to the next, and how long they take on average."""
-    changes = entry_changes(events).drop("vote").where(F.col("status").isin(*COUNTERS, REMOVED))
+    changes = entry_changes(events, ["status"]).where(F.col("status").isin(*COUNTERS, REMOVED))
     moves = walk_groups(changes, ENTRY_KEY, _moves, crowded_rows)
     totals = moves.groupBy("from_status", "to_status").agg(
         F.count("*").alias("n_moves"), F.sum(F.col("micros").cast("decimal(20, 0)")).alias("micros")
@@ -66,6 +73,40 @@ def status_transitions(events: DataFrame, crowded_rows: int = CROWDED_GROUP_ROWS
     )
 
 
+def drop_off_points(events: DataFrame, titles: DataFrame) -> DataFrame:
+    """In which tenth of a title, 0 to 9, members drop it, for each length class.
+
+    Drops count if the progress and the title's length are known. A repeated id has its greatest.
+    """
+    lengths = titles.groupBy("item_id").agg(F.max(lenient_int("episodes")).alias("episodes"))
+    tenth = F.expr("int(least(9, bigint(episodes_seen) * 10 DIV episodes))")
+    return (
+        current_entries(events, ["status", "episodes_seen"])
+        .where("status = 'dropped' AND episodes_seen >= 0")
+        .join(stage(lengths.where("episodes > 0")), "item_id")
+        .groupBy(episode_bucket("episodes").alias("bucket"), tenth.alias("tenth"))
+        .agg(F.count("*").alias("n_drops"))
+        .withColumn("share", F.expr("n_drops / sum(n_drops) OVER (PARTITION BY bucket)"))
+    )
+
+
+def activity_spikes(events: DataFrame, factor: float = 5, min_events: int = 10) -> DataFrame:
+    """The days on which a title drew at least ``factor`` times its mean of all other days.
+
+    Redelivered events count once, and days without events count as 0 within the feed's span.
+    """
+    daily, (n_other_days,) = stage_measured(
+        events.groupBy("item_id", utc_date("changed_at").alias("activity_date")).agg(
+            F.count_distinct("event_id").alias("n_events")
+        ),
+        n_other_days=F.date_diff(F.max("activity_date"), F.min("activity_date")),
+    )
+    on_other_days = F.expr("sum(n_events) OVER (PARTITION BY item_id) - n_events")
+    compared = daily.withColumn("usual_events", F.try_divide(on_other_days, F.lit(n_other_days or 0)))
+    n_events = F.col("n_events")
+    return compared.where((n_events >= min_events) & (n_events >= factor * F.col("usual_events")))
+
+
 def activity_totals(events: DataFrame, tags_by_title: DataFrame) -> DataFrame:
     """Events, completions, drops and votes per ``activity_date`` and genre.
 

@@ -7,6 +7,7 @@ rows to one per tag before the shuffle, so a tag on most of the catalog is no he
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from statistics import NormalDist
 from typing import NamedTuple
 
 import pyarrow
@@ -14,7 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showtally.functions.dates import premiere_year
-from showtally.functions.means import SCORE_TOTALS, mean_score, score_parts, truncated_mean
+from showtally.functions.means import (
+    SCORE_TOTALS,
+    mean_score,
+    score_parts,
+    score_totals,
+    truncated_mean,
+)
 from showtally.functions.tags import known_tags, tag_set
 from showtally.operators.ordering import numbered
 from showtally.operators.ranking import CHART_LENGTH, top_k
@@ -179,6 +186,20 @@ def full_ranking(stats: DataFrame) -> DataFrame:
     return ranking.select("tag", "position", *FIGURES)
 
 
+def score_intervals(titles: DataFrame, confidence: float = 0.95) -> DataFrame:
+    """Each genre's mean score with a normal confidence interval, null below two scores."""
+    scores = accepted_rows(titles).select(F.explode(known_tags("genres")).alias("tag"), "score")
+    spreads = scores.groupBy("tag").agg(*score_totals(), F.stddev("score").alias("deviation"))
+    margin = NormalDist().inv_cdf((1 + confidence) / 2) * F.expr("deviation / sqrt(n_scored)")
+    return spreads.where("n_scored > 0").select(
+        "tag",
+        "n_scored",
+        mean_score().alias("avg_score"),
+        (mean_score() - margin).alias("lower_score"),
+        (mean_score() + margin).alias("upper_score"),
+    )
+
+
 def leading_genre_partners(titles: DataFrame, k: int = CHART_LENGTH) -> DataFrame:
     """The ``k`` best partners of whichever genre has the best combined score."""
     leader = top_tags(tag_stats(titles), "composite", 1).first()

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showtally.functions import ratings
+from showtally.functions.means import mean_score, score_totals
 from showtally.functions.numbers import lenient_double, lenient_int, row_sum
 from showtally.functions.tags import known_tags
 from showtally.functions.text import normalized_value
 from showtally.operators.ordering import with_standings
 from showtally.operators.ranking import CHART_LENGTH, top_k
+from showtally.operators.versions import latest_rows
 from showtally.schema import COUNTERS, VOTES
 from showtally.sources.scratch import stage
 
@@ -91,6 +93,24 @@ def top_titles(
     return top_k(entrants, k, order).select("position", *columns)
 
 
+def vote_weighted_top_titles(
+    titles: DataFrame, k: int = CHART_LENGTH, prior_votes: float = 100
+) -> DataFrame:
+    """The ``k`` best rated titles, with each score pulled toward the mean by ``prior_votes`` votes.
+
+    An id competes once, with the row that has the most votes.
+    """
+    rows = with_vote_counts(rated(titles)).select("item_id", row_sum(VOTES).alias("n_votes"), "score", "name")
+    entrants = stage(latest_rows(rows, ["item_id"], ["n_votes", "score"]))
+    mean = entrants.agg(*score_totals()).select(mean_score()).scalar()
+    n_votes = F.col("n_votes")
+    weighted = entrants.withColumn(
+        "weighted_score", F.try_divide(n_votes * F.col("score") + prior_votes * mean, n_votes + prior_votes)
+    )
+    chart = top_k(weighted, k, [F.desc("weighted_score"), "item_id"])
+    return chart.select("position", "item_id", "name", "score", "n_votes", "weighted_score")
+
+
 def drop_adjusted_ranking(titles: DataFrame, completed_above: float = COMPLETED_ABOVE) -> DataFrame:
     """Every chart entrant's rank by published and by drop-adjusted score. Ties share a rank."""
     columns = ("item_id", "score", "median_index", "adjusted_score")

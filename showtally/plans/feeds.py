@@ -32,6 +32,16 @@ def list_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.status_transitions(read_list_events(spark, data_dir))
 
 
+def drop_off_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far into short and long titles members get before they drop them."""
+    return lists.drop_off_points(read_list_events(spark, data_dir), read_titles(spark, data_dir))
+
+
+def title_activity_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a title suddenly drew five times its usual list activity."""
+    return lists.activity_spikes(read_list_events(spark, data_dir))
+
+
 def co_completed_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each title, the ten others that its completers most often completed too."""
     return co_listing.co_completed_titles(read_list_events(spark, data_dir))

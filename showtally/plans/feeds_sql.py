@@ -51,6 +51,22 @@ LIST_STATUS_TRANSITIONS = """
           WINDOW entry AS (PARTITION BY member_id, item_id ORDER BY changed_at, event_id))
     WHERE from_status IS NOT NULL GROUP BY from_status, to_status"""
 
+DROP_OFF_POINTS = f"""
+    SELECT bucket, least(9, floor(10e0 * episodes_seen / episodes))::INT AS tenth,
+           count(*) AS n_drops, count(*) / sum(count(*)) OVER (PARTITION BY bucket) AS share
+    FROM {sql.ENTRIES}
+    JOIN (SELECT item_id, max(episodes) AS episodes, max(bucket) AS bucket
+          FROM {sql.TYPED} WHERE episodes > 0 GROUP BY item_id) USING (item_id)
+    WHERE status = 'dropped' AND episodes_seen >= 0 GROUP BY bucket, tenth"""
+
+TITLE_ACTIVITY_SPIKES = """
+    SELECT *, (sum(n_events) OVER (PARTITION BY item_id) - n_events)
+              / nullif(max(activity_date) OVER () - min(activity_date) OVER (), 0) AS usual_events
+    FROM (SELECT item_id, make_timestamp(epoch_us(changed_at))::DATE AS activity_date,
+                 count(*) AS n_events
+          FROM (SELECT DISTINCT * FROM list_events) GROUP BY ALL)
+    QUALIFY n_events >= 10 AND n_events >= 5 * usual_events"""
+
 CO_COMPLETED_TITLES = f"""
     WITH done AS (
         SELECT member_id, item_id, count(*) OVER (PARTITION BY item_id) AS n

@@ -34,6 +34,11 @@ def genre_stats_by_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     return tag_stats.stats_by_scope(read_titles(spark, data_dir), {"all": None, "comedy": ANCHOR})
 
 
+def genre_score_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How sure each genre's mean score is, since rare genres often lead by chance."""
+    return tag_stats.score_intervals(read_titles(spark, data_dir))
+
+
 def leading_genre_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best partners of the genre that leads in the data, whichever that is."""
     return tag_stats.leading_genre_partners(read_titles(spark, data_dir))

@@ -29,6 +29,12 @@ GENRE_STATS_BY_SCOPE = f"""
     SELECT 'all' AS scope, * FROM {sql.GENRE_FIGURES}
     UNION ALL SELECT 'comedy', * FROM {sql.comedy_stats("titles")}"""
 
+GENRE_SCORE_INTERVALS = f"""
+    SELECT tag, count(*) AS n_scored, favg(score) AS avg_score,
+           avg_score - 1.959963984540054 * stddev(score) / sqrt(n_scored) AS lower_score,
+           2 * avg_score - lower_score AS upper_score
+    FROM (SELECT unnest(tags) AS tag, score FROM {sql.ACCEPTED}) WHERE score NOT NULL GROUP BY tag"""
+
 PARTNERS_OF_EVERY_GENRE = f"FROM {sql.ranked(_PARTNERS, 'composite', 'anchor')} WHERE position <= 10"
 
 LEADING_GENRE_PARTNERS = f"""

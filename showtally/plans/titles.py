@@ -32,6 +32,11 @@ def title_vote_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return titles.vote_spread(read_titles(spark, data_dir))
 
 
+def vote_weighted_top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A title chart that a dozen keen voters cannot top, as they can the plain one."""
+    return titles.vote_weighted_top_titles(read_titles(spark, data_dir))
+
+
 def drop_adjusted_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many places each title gains when the drop-adjusted score replaces the published one."""
     return titles.drop_adjusted_ranking(read_titles(spark, data_dir))

@@ -30,6 +30,17 @@ TITLE_VOTE_SPREAD = f"""
     FROM (SELECT *, [greatest(n, 0) FOR n IN votes] AS counts FROM {sql.TYPED})
     WHERE n_votes > 0"""
 
+VOTE_WEIGHTED_TOP_TITLES = f"""
+    WITH entrants AS (
+        SELECT item_id, name, score, list_sum([greatest(n, 0) FOR n IN votes]) AS n_votes
+        FROM {sql.RATED}
+        QUALIFY row_number() OVER (
+            PARTITION BY item_id ORDER BY n_votes DESC, score DESC, name DESC NULLS LAST) = 1)
+    SELECT (row_number() OVER (ORDER BY weighted_score DESC, item_id))::INT AS position, *
+    FROM (SELECT *, (n_votes * score + 100 * avg(score) OVER ()) / (n_votes + 100) AS weighted_score
+          FROM entrants)
+    QUALIFY position <= 10"""
+
 DROP_ADJUSTED_RANKING = f"""
     SELECT item_id, score, median_index, adjusted_score,
            rank() OVER (ORDER BY score DESC) AS score_rank,
