@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
 
@@ -33,6 +34,8 @@ STREAM_JOBS = {
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("showtally").setLevel(logging.INFO)
     try:
         options.command(options)
     except (RejectedInputError, FileNotFoundError) as error:
@@ -57,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
         csv_command.add_argument("source", help="a CSV file or a folder of them")
         csv_command.add_argument("output", help="the folder to publish under")
         csv_command.add_argument("--strict", action="store_true", help="fail on any rejected input")
+        csv_command.add_argument("--verbatim", action="store_true", help="do not normalize text")
     reports.add_argument("--anchor", default=ANCHOR, help="the genre whose partners are ranked")
     reports.add_argument("--top", type=int, default=CHART_LENGTH, help="places per ranking")
 
@@ -89,6 +93,7 @@ def _reports(options: argparse.Namespace) -> None:
         options.source,
         options.output,
         strict=options.strict,
+        verbatim=options.verbatim,
         anchor=options.anchor,
         k=options.top,
     )
@@ -98,7 +103,13 @@ def _reports(options: argparse.Namespace) -> None:
 
 def _load(options: argparse.Namespace) -> None:
     """Load CSV files into the catalog table."""
-    catalog = load_files(_session(options), options.source, options.output, strict=options.strict)
+    catalog = load_files(
+        _session(options),
+        options.source,
+        options.output,
+        strict=options.strict,
+        verbatim=options.verbatim,
+    )
     print(f"{catalog.count()} rows in {options.output}/catalog")
 
 
@@ -131,8 +142,9 @@ def _stream(options: argparse.Namespace) -> None:
     titles = {"titles": read_titles(spark, options.data_dir)} if needs_titles else {}
     job = job_class(spark, options.output, **titles)
     if options.every:
-        query = job.start(options.inbox, every=options.every, files_per_batch=options.files_per_batch)
-        query.awaitTermination()
+        job.start(
+            options.inbox, every=options.every, files_per_batch=options.files_per_batch
+        ).awaitTermination()
     else:
         job.catch_up(options.inbox, files_per_batch=options.files_per_batch)
         _print(options.job, job.result(), options)

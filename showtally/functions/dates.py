@@ -20,4 +20,4 @@ def week_start(timestamp: str) -> Column:
 
 def premiere_year(premiered: str) -> Column:
     """The year of text that is exactly a season and a year, as ``Fall 2013``; else null."""
-    return F.expr(f"IF(`{premiered}` RLIKE r'{_SEASON_AND_YEAR}', int(right(`{premiered}`, 4)), NULL)")
+    return F.when(F.col(premiered).rlike(_SEASON_AND_YEAR), F.expr(f"int(right(`{premiered}`, 4))"))

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 SCORE_TOTALS = ("n_scored", "score_ticks", "score_rest")
 
 _TICKS_PER_POINT = "10000D"
-_LARGEST_TICKED_SCORE = "1000000D"
+_MAX_TICKED_SCORE = "1000000D"
 
 
 def score_parts(score: str = "score") -> dict[str, Column]:
     """What one numeric score adds to each of ``SCORE_TOTALS``. A null score adds nothing."""
     ticks = f"rint(`{score}` * {_TICKS_PER_POINT})"
-    whole = f"abs(`{score}`) <= {_LARGEST_TICKED_SCORE} AND {ticks} / {_TICKS_PER_POINT} = `{score}`"
+    whole = f"abs(`{score}`) <= {_MAX_TICKED_SCORE} AND {ticks} / {_TICKS_PER_POINT} = `{score}`"
     return {
         "n_scored": F.expr(f"bigint(`{score}` IS NOT NULL)"),
         "score_ticks": F.expr(f"IF({whole}, {ticks}, 0D)"),

@@ -58,7 +58,7 @@ def is_strict_score(column: str) -> Column:
 
 
 def strict_score(column: str) -> Column:
-    """The value of a score that passed :func:`is_strict_score`. Here 0 is a score like any other."""
+    """The value of a score that passed :func:`is_strict_score`. Here 0 is a real score."""
     return F.expr(f"try_cast(nullif(`{column}`, '{MISSING}') AS DOUBLE)")
 
 

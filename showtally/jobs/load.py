@@ -4,12 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from showtally.jobs.rejects import publish_with_rejects
 from showtally.operators import delivery
+from showtally.sources.catalog_csv import read_catalog_csv
 from showtally.sources.delivered_files import read_delivery
+from showtally.sources.published import publish
 from showtally.sources.scratch import stage
 
 
-def load_files(spark: SparkSession, source: str, output: str, *, strict: bool = False) -> DataFrame:
-    """:func:`load_lines` for a CSV file or a folder of them."""
+def load_files(
+    spark: SparkSession, source: str, output: str, *, strict: bool = False, verbatim: bool = False
+) -> DataFrame:
+    """:func:`load_lines` for a CSV file or a folder of them.
+
+    With ``verbatim``, text is not normalized and values may span lines, but all files must have
+    the same header.
+    """
+    if verbatim:
+        return publish(read_catalog_csv(spark, source), output, "catalog")
     return load_lines(read_delivery(spark, source), output, strict=strict)
 
 

@@ -20,6 +20,8 @@ def publish_with_rejects(
     A strict run publishes the rejects first. Unless all are empty it then raises
     :class:`RejectedInputError`, which leaves any earlier results in place.
     """
+    # A few rejects from each of very many scan tasks would otherwise make as many tiny files.
+    rejects = {name: rejected.hint("rebalance") for name, rejected in rejects.items()}
     if not strict:
         published = publish_all({**rejects, **tables}, output)
         return {name: published[name] for name in tables}

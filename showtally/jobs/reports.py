@@ -47,6 +47,7 @@ def report_on_files(
     output: str,
     *,
     strict: bool = False,
+    verbatim: bool = False,
     anchor: str = ANCHOR,
     k: int = CHART_LENGTH,
 ) -> dict[str, DataFrame]:
@@ -55,7 +56,7 @@ def report_on_files(
     Every report reads the one version of the catalog that the load published. A strict run stops
     before the first report if any file, line or row was rejected.
     """
-    catalog = load_files(spark, source, output, strict=strict)
+    catalog = load_files(spark, source, output, strict=strict, verbatim=verbatim)
     return publish_reports(catalog, output, strict=strict, anchor=anchor, k=k)
 
 
@@ -78,7 +79,8 @@ def publish_reports(
     }
     for scope in ("genres", "partners"):
         reports |= _table_per_measure(scope, charts.where(F.col("scope") == scope).drop("scope"))
-    return publish_with_rejects(reports, {"rejected_rows": _rejects(catalog)}, output, strict=strict)
+    rejects = {"rejected_rows": _rejects(catalog)}
+    return publish_with_rejects(reports, rejects, output, strict=strict)
 
 
 def publish_genre_stats(

@@ -106,7 +106,7 @@ def _published_figures(titles: DataFrame) -> DataFrame:
 
 
 def _area_under_curve(tested: DataFrame) -> DataFrame:
-    """The chance that a dropped entry got a higher risk than a completed one, ties counting half."""
+    """The chance that a dropped entry got a higher risk than a completed one; ties count half."""
     levels = tested.groupBy(F.round("risk", _RISK_DECIMALS).alias("level")).agg(
         F.expr("double(count_if(was_dropped)) AS dropped"),
         F.expr("double(count_if(NOT was_dropped)) AS completed"),

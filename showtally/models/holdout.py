@@ -1,5 +1,6 @@
 """How models are checked: a fixed fifth of the examples is kept out of training."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,8 @@ from showtally.sources.published import publish
 
 _FOLDS = 5
 
+log = logging.getLogger(__name__)
+
 
 class Evaluated(NamedTuple):
     """A model's output for all rows, and one row on how it fares on the held-out ones."""
@@ -17,8 +20,8 @@ class Evaluated(NamedTuple):
     evaluation: DataFrame
 
     def reported(self, output: str | None, name: str) -> DataFrame:
-        """Publish the evaluation as ``<output>/<name>`` and return the predictions."""
-        publish(self.evaluation, output, name)
+        """Publish the evaluation as ``<output>/<name>``, log it, and return the predictions."""
+        log.info("%s: %s", name, publish(self.evaluation, output, name).first().asDict())
         return self.predictions
 
 

@@ -27,7 +27,8 @@ def solve(cells: DataFrame, tolerance: Column, dense_unknowns: int = DENSE_UNKNO
     """
     on_diagonal = F.col("key") == F.col("other_key")
     cells, measured = stage_measured(cells, n_unknowns=F.count_if(on_diagonal))
-    unknowns = cells.where(on_diagonal).drop("other_key").withColumnRenamed("coefficient", "diagonal")
+    unknowns = cells.where(on_diagonal).drop("other_key")
+    unknowns = unknowns.withColumnRenamed("coefficient", "diagonal")
     couplings = cells.where(~on_diagonal).select("key", "other_key", "coefficient")
     if measured["n_unknowns"] <= dense_unknowns:
         return _factorize(unknowns, couplings)
@@ -49,7 +50,7 @@ def conjugate_gradient(
 ) -> DataFrame:
     """Solve ``diagonal * solution + couple(solution) = target`` for every ``key`` of ``unknowns``.
 
-    ``couple`` maps a vector of ``(key, value)`` to rows of the same shape, which are summed per key.
+    ``couple`` maps a vector of ``(key, value)`` to like rows, which are summed per key.
     The iteration ends when no row's residual exceeds ``tolerance``, an expression over that row.
 
     This is the form of Chronopoulos and Gear (1989), scaled by the diagonal. It needs both inner

@@ -34,7 +34,9 @@ def recommend_titles(events: DataFrame, k: int = CHART_LENGTH, neighbors: int =
     training = entries.where("NOT held_out").drop("held_out")
 
     nearby, most_listed = concurrently(
-        events.sparkSession, partial(_nearby, training, neighbors), partial(_most_listed, training, k)
+        events.sparkSession,
+        partial(_nearby, training, neighbors),
+        partial(_most_listed, training, k),
     )
     charts = stage(_charts(nearby.unionByName(most_listed), entries, k))
     evaluation = entries.agg(F.count_if("held_out").alias("n_held_out")).withColumns(
@@ -62,17 +64,18 @@ def _most_listed(training: DataFrame, k: int) -> DataFrame:
         deepest=F.max("depth"),
     )
     chart = numbered(training.groupBy("item_id").count(), [F.desc("count"), "item_id"])
+    places = F.expr(f"sequence(start, least(start + {_BLOCK - 1}, depth))")
     return (
         members.withColumn("start", F.expr(f"explode(sequence(1L, depth, {_BLOCK}L))"))
         .repartition(shuffle_partitions(training.sparkSession), "member_id", "start")
-        .withColumn("position", F.expr(f"explode(sequence(start, least(start + {_BLOCK - 1}, depth)))"))
+        .withColumn("position", F.explode(places))
         .join(stage(chart.where(F.col("position") <= deepest)), "position")
         .select(*ENTRY_KEY, F.try_divide("count", F.lit(n_members)).alias("appeal"))
     )
 
 
 def _charts(appeals: DataFrame, entries: DataFrame, k: int) -> DataFrame:
-    """Each member's ``k`` titles with the most appeal in all, leaving out their training entries."""
+    """Each member's ``k`` titles with the most appeal in all, but for their training entries."""
     candidates = (
         appeals.unionByName(entries, allowMissingColumns=True)
         .groupBy(*ENTRY_KEY)

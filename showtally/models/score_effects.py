@@ -27,7 +27,7 @@ _BASELINE = "baseline"
 def factor_effects(
     titles: DataFrame, penalty: float = PENALTY, dense_unknowns: int = DENSE_UNKNOWNS
 ) -> DataFrame:
-    """What each length class, source and genre adds to the score once the others are allowed for."""
+    """What each length class, source and genre adds to the score, the others held fixed."""
     traits = F.concat(_one_each(bucket="bucket", source="source"), _listed("tag", "genres"))
     examples = with_bucket(rated(titles)).select(traits.alias("traits"), "score")
     effects = _fit(examples, penalty, 1e-11, dense_unknowns)
@@ -51,8 +51,9 @@ def predict_scores(titles: DataFrame, penalty: float = PENALTY) -> Evaluated:
     The evaluation holds the root mean squared error on the held-out rows, beside that of always
     predicting the mean training score.
     """
+    year = premiere_year("premiered")
     traits = F.concat(
-        _one_each(bucket="bucket", source="source", kind="media_type", year=premiere_year("premiered")),
+        _one_each(bucket="bucket", source="source", kind="media_type", year=year),
         _listed("tag", "genres"),
         _listed("studio", "studios"),
     )

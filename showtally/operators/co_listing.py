@@ -50,10 +50,10 @@ def top_partners(
 
     # Pairs are counted one way around and then mirrored. A partner with a single shared member is
     # outranked by all lower ids on that member's list, so it is kept only if it leads the list.
-    both_ways = """inline(array(
-        struct(low AS item_id, high AS partner_id, n_members > 1 OR high_leads OR low = high AS kept),
-        struct(high AS item_id, low AS partner_id, (n_members > 1 OR low_leads) AND low < high AS kept)
-    ))"""
+    both_ways = """stack(2,
+        low, high, n_members > 1 OR high_leads OR low = high,
+        high, low, (n_members > 1 OR low_leads) AND low < high
+    ) AS (item_id, partner_id, kept)"""
     shared = (
         pairs.groupBy("low", "high")
         .agg(
@@ -147,7 +147,7 @@ def _partners_on_giants(on_giants: DataFrame, k: int, tile: int) -> DataFrame:
         "own.prefix", "partner", "size(array_intersect(own.prefix, partner.prefix)) AS overlap"
     )
     best = top_k(overlaps, k + 1, [F.desc("overlap"), "partner.item_id"], by=["prefix"])
-    return visits.join(stage(best), "prefix").selectExpr("struct(item_id, giants) AS own", "partner")
+    return visits.selectExpr("prefix", "struct(item_id, giants) AS own").join(stage(best), "prefix")
 
 
 def _with_tile(titles: DataFrame, tile: int) -> DataFrame:
@@ -157,7 +157,7 @@ def _with_tile(titles: DataFrame, tile: int) -> DataFrame:
 
 
 def _join_tiles(own: DataFrame, partners: DataFrame, group: str) -> DataFrame:
-    """Pair the rows of each group as ``own`` and ``partner``, with a join key for every two tiles."""
+    """Pair the rows of each group as ``own`` and ``partner``, one join key per two tiles."""
     keys = [group, "own_tile", "partner_tile"]
     row = f"struct({', '.join(own.drop(group, 'tile', 'n_tiles').columns)})"
     every_tile = "explode(sequence(0, n_tiles - 1))"

@@ -5,7 +5,7 @@ These operators work on a table of ``(file_id, line_no, line_text)`` instead and
 its file's header, so a file of any length is parsed by as many tasks as hold its lines.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showtally.functions import text
@@ -29,14 +29,14 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return (
         lines.groupBy("file_id")
         .agg(F.min("line_no").alias("line_no"), F.min_by("line_text", "line_no").alias("header"))
-        .withColumns({"fields": fields, "expected": F.lit(_HEADERS)})
+        .withColumn("fields", fields)
         .select(
             "file_id",
             F.col("line_no").alias("header_line_no"),
             unpaired.alias("header_unpaired"),
             F.get("fields", 0).alias("header_first_field"),
             F.size("fields").alias("header_width"),
-            F.expr("transform(expected, h -> nullif(int(array_position(fields, h)) - 1, -1)) AS slots"),
+            F.transform(F.lit(_HEADERS), _field_index).alias("slots"),
             F.array_except(F.lit(_REQUIRED_HEADERS), "fields").alias("missing_columns"),
         )
     )
@@ -62,7 +62,7 @@ def rejected_files(headers: DataFrame) -> DataFrame:
 def unreadable_lines(lines: DataFrame) -> DataFrame:
     """The lines that cannot be split into fields."""
     unpaired = lines.where(text.has_unpaired_quote("line_text"))
-    return unpaired.select("file_id", "line_no", F.lit("unpaired quote").alias("reason"), "line_text")
+    return unpaired.selectExpr("file_id", "line_no", "'unpaired quote' AS reason", "line_text")
 
 
 def line_audit(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -106,3 +106,7 @@ def catalog_rows(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .selectExpr(*lines.drop("line_text").columns, *columns)
         .withColumn("item_id", id_or_null("item_id"))
     )
+
+
+def _field_index(header: Column) -> Column:
+    return (F.nullifzero(F.array_position("fields", header)) - 1).cast("int")

@@ -102,9 +102,11 @@ def activity_spikes(events: DataFrame, factor: float = 5, min_events: int = 10)
         n_other_days=F.date_diff(F.max("activity_date"), F.min("activity_date")),
     )
     on_other_days = F.expr("sum(n_events) OVER (PARTITION BY item_id) - n_events")
-    compared = daily.withColumn("usual_events", F.try_divide(on_other_days, F.lit(n_other_days or 0)))
-    n_events = F.col("n_events")
-    return compared.where((n_events >= min_events) & (n_events >= factor * F.col("usual_events")))
+    return (
+        daily.withColumn("usual_events", F.try_divide(on_other_days, F.lit(n_other_days or 0)))
+        .where(F.col("n_events") >= min_events)
+        .where(F.col("n_events") >= factor * F.col("usual_events"))
+    )
 
 
 def activity_totals(events: DataFrame, tags_by_title: DataFrame) -> DataFrame:

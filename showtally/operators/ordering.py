@@ -17,6 +17,8 @@ Order = Sequence[Column | str]
 # A group of about this many rows is no longer given to a single task.
 CROWDED_GROUP_ROWS = 50_000
 _SAMPLED_ROWS_PER_CROWDED_GROUP = 100
+# Only the largest so many are singled out. None of the rest can exceed 1/100,000 of the rows.
+_MAX_CROWDED_GROUPS = 100_000
 
 
 def running_total(
@@ -115,7 +117,8 @@ def walk_groups(
     """
     fraction = min(1.0, _SAMPLED_ROWS_PER_CROWDED_GROUP / crowded_rows)
     sizes = rows.select(*by).sample(fraction, seed=0).groupBy(*by).count()
-    crowded = stage(sizes.where(F.col("count") >= crowded_rows * fraction).drop("count"))
+    largest = sizes.where(F.col("count") >= crowded_rows * fraction).orderBy(F.desc("count"))
+    crowded = F.broadcast(stage(largest.limit(_MAX_CROWDED_GROUPS).drop("count")))
     if crowded.isEmpty():
         return walk(rows.repartition(*by), False)
     ordinary = rows.join(crowded, list(by), "left_anti").repartition(*by)

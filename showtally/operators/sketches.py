@@ -11,7 +11,6 @@ from showtally.functions.tags import known_tags
 from showtally.operators.genres import title_tags
 from showtally.operators.titles import with_numbers, with_rating
 from showtally.schema import AUDIENCE
-from showtally.sources.scratch import stage
 
 
 def genre_quantiles(
@@ -45,17 +44,20 @@ def genre_quantiles(
 def genre_reach(events: DataFrame, titles: DataFrame, precision_bits: int = 14) -> DataFrame:
     """Distinct members who touched each genre, per week and, with a null week, overall.
 
-    HyperLogLog sketches of 14 bits have a standard error of 0.8%. The overall figure merges the
-    weekly sketches, so the events are read once.
+    HyperLogLog sketches of 14 bits have a standard error of 0.8%. Events are sketched per title and
+    week before they meet the tags, so a title in the news joins as one row, and all other figures
+    are unions of those sketches.
     """
-    touches = events.where("member_id IS NOT NULL").select(
-        "item_id", "member_id", week_start("changed_at").alias("week_start")
+    per_title = (
+        events.where("member_id IS NOT NULL")
+        .groupBy("item_id", week_start("changed_at").alias("week_start"))
+        .agg(F.hll_sketch_agg("member_id", precision_bits).alias("members"))
     )
     weekly = (
-        touches.join(stage(title_tags(titles)), "item_id")
-        .select(F.explode("tags").alias("tag"), "week_start", "member_id")
+        per_title.join(title_tags(titles), "item_id")
+        .select(F.explode("tags").alias("tag"), "week_start", "members")
         .groupBy("tag", "week_start")
-        .agg(F.hll_sketch_agg("member_id", precision_bits).alias("members"))
+        .agg(F.hll_union_agg("members").alias("members"))
     )
     return weekly.groupingSets([("tag", "week_start"), ("tag",)], "tag", "week_start").agg(
         F.hll_sketch_estimate(F.hll_union_agg("members")).alias("n_members")
@@ -77,6 +79,6 @@ def busiest_titles(events: DataFrame, share: float = 0.005, error: float = 0.001
             F.expr(f"approx_top_k(item_id, {longest_answer}, {tracked})").alias("leaders"),
         )
         .selectExpr("week_start", "week_events", "inline(leaders) AS (item_id, n_events)")
-        .where(F.col("n_events") >= (share - error / 4) * F.col("week_events"))
+        .where(F.expr("n_events / week_events") >= share)
         .select("week_start", "item_id", "week_events", "n_events")
     )

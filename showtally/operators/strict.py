@@ -48,8 +48,8 @@ def number_violations(titles: DataFrame) -> DataFrame:
 def tagged_titles(titles: DataFrame) -> DataFrame:
     """Every row's tags as written and its audience, which is null if a counter is malformed."""
     well_formed = reduce(and_, map(numbers.is_strict_counter, AUDIENCE))
-    views = F.when(well_formed, numbers.strict_views().try_cast("bigint"))
-    return titles.select("item_id", "score", split_tags("genres").alias("tags"), views.alias("views"))
+    views = F.when(well_formed, numbers.strict_views().try_cast("bigint")).alias("views")
+    return titles.select("item_id", "score", split_tags("genres").alias("tags"), views)
 
 
 def _checks() -> dict[str, Column]:

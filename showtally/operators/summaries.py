@@ -86,7 +86,9 @@ def episode_score_curve(titles: DataFrame, ceiling: int = LONG_RUNNER_EPISODES)
             F.max("score").alias("max_score"),
         )
     )
-    return points.select("episode_key", *_count_and_mean(), "min_score", "median_score", "max_score")
+    return points.select(
+        "episode_key", *_count_and_mean(), "min_score", "median_score", "max_score"
+    )
 
 
 def source_length_breakdown(titles: DataFrame, edges: Sequence[int] = BUCKET_EDGES) -> DataFrame:
@@ -144,7 +146,7 @@ def score_correlations(titles: DataFrame) -> DataFrame:
 
 
 def _rated_totals(titles: DataFrame, *keys: Column | str) -> DataFrame:
-    """Score totals of the groups with rated rows. Filtering groups, not rows, parses scores once."""
+    """Score totals of the groups with rated rows. A filter on rows would parse scores twice."""
     return with_rating(titles).groupBy(*keys).agg(*score_totals()).where("n_scored > 0")
 
 

@@ -33,7 +33,12 @@ from showtally.sources.scratch import stage
 ANCHOR = "Comedy"
 
 # The rankings of tags, and the column that each one sorts by.
-MEASURES = {"score": "avg_score", "count": "n_items", "views": "avg_views", "composite": "composite"}
+MEASURES = {
+    "score": "avg_score",
+    "count": "n_items",
+    "views": "avg_views",
+    "composite": "composite",
+}
 
 FIGURES = ("n_items", "avg_views", "avg_score", "composite")
 TAG_TOTALS = ("n_items", "views", *SCORE_TOTALS)
@@ -232,7 +237,8 @@ def drilldown(titles: DataFrame, depth: int = 5) -> DataFrame:
         genre_lists = with_tag(genre_lists, winner["tag"])
     return titles.sparkSession.createDataFrame(
         pyarrow.table(picks),
-        "round_no int, tag string, n_items long, avg_views long, avg_score double, composite double",
+        "round_no int, tag string, "
+        "n_items long, avg_views long, avg_score double, composite double",
     )
 
 

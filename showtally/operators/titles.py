@@ -100,15 +100,14 @@ def vote_weighted_top_titles(
 
     An id competes once, with the row that has the most votes.
     """
-    rows = with_vote_counts(rated(titles)).select("item_id", row_sum(VOTES).alias("n_votes"), "score", "name")
+    rows = with_vote_counts(rated(titles)).withColumn("n_votes", row_sum(VOTES))
+    rows = rows.select("item_id", "name", "score", "n_votes")
     entrants = stage(latest_rows(rows, ["item_id"], ["n_votes", "score"]))
     mean = entrants.agg(*score_totals()).select(mean_score()).scalar()
-    n_votes = F.col("n_votes")
-    weighted = entrants.withColumn(
-        "weighted_score", F.try_divide(n_votes * F.col("score") + prior_votes * mean, n_votes + prior_votes)
-    )
+    points, votes = F.expr("n_votes * score") + prior_votes * mean, F.col("n_votes") + prior_votes
+    weighted = entrants.withColumn("weighted_score", F.try_divide(points, votes))
     chart = top_k(weighted, k, [F.desc("weighted_score"), "item_id"])
-    return chart.select("position", "item_id", "name", "score", "n_votes", "weighted_score")
+    return chart.select("position", *rows.columns, "weighted_score")
 
 
 def drop_adjusted_ranking(titles: DataFrame, completed_above: float = COMPLETED_ABOVE) -> DataFrame:

@@ -41,19 +41,21 @@ def weekly_top_titles(
     No week's catalog is built. Every version of a title holds for a span of weeks, and only the
     best ``k`` versions of a span can reach a chart, so only those are spread over their weeks.
     """
-    figures = ("item_id", "score", "completed", "removed")
-    captures = updates.select(*figures, *UPDATE_ORDER, week_start("captured_at").alias("since"))
+    figures = ("item_id", "score", "completed")
+    since = week_start("captured_at").alias("since")
+    captures = updates.select(*figures, "removed", *UPDATE_ORDER, since)
     weekly = Window.partitionBy("item_id").orderBy("since")
     captured = stage(
         latest_rows(captures, ["item_id", "since"], UPDATE_ORDER).select(
             *figures,
+            "removed",
             "since",
             F.lead("since").over(weekly).alias("until"),
             F.lag("since").over(weekly).isNull().alias("is_first"),
         )
     )
     first_captures = captured.where("is_first").selectExpr("item_id", "since AS until")
-    original = titles.select("item_id", "score", "completed").join(first_captures, "item_id", "left")
+    original = titles.select(*figures).join(first_captures, "item_id", "left")
     versions = captured.where("NOT removed").unionByName(original, allowMissingColumns=True)
 
     order = [F.desc("score"), "item_id"]

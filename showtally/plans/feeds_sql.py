@@ -10,7 +10,8 @@ TITLE_SCORE_HISTORY = f"""
         QUALIFY row_number() OVER (PARTITION BY item_id, captured_at ORDER BY update_id DESC) = 1),
     runs AS (
         SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY captured_at)
-                - row_number() OVER (PARTITION BY item_id, removed, score ORDER BY captured_at) AS run
+                - row_number() OVER (PARTITION BY item_id, removed, score ORDER BY captured_at)
+                  AS run
         FROM kept)
     SELECT item_id, min(captured_at) AS valid_from,
            lead(min(captured_at)) OVER (PARTITION BY item_id ORDER BY min(captured_at)) AS valid_to,
@@ -33,7 +34,8 @@ WEEKLY_TOP_TITLES = f"""
         FROM (SELECT *, unnest((FROM weeks)) AS week_start FROM {sql.TYPED})
         ANTI JOIN captured USING (week_start, item_id))
     SELECT week_start,
-           (row_number() OVER (PARTITION BY week_start ORDER BY score DESC, item_id))::INT AS position,
+           (row_number() OVER (PARTITION BY week_start ORDER BY score DESC, item_id))::INT
+               AS position,
            item_id, score
     FROM catalogs WHERE completed > 10 QUALIFY position <= 10"""
 

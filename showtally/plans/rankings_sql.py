@@ -3,7 +3,8 @@
 from showtally.plans import sql_parts as sql
 
 _ANCHORED = f"(SELECT *, unnest(list_distinct(tags)) AS anchor FROM {sql.ACCEPTED})"
-_PARTNERS = f"(FROM {sql.tag_stats(_ANCHORED, 'anchor')} WHERE tag <> anchor AND avg_score NOT NULL)"
+_PARTNERS = f"""(
+    FROM {sql.tag_stats(_ANCHORED, "anchor")} WHERE tag <> anchor AND avg_score NOT NULL)"""
 
 _DATED = f"""(
     SELECT *, premiered[-4:]::INT AS premiere_year FROM {sql.ACCEPTED}
@@ -16,7 +17,8 @@ def _pick(step: int) -> str:
     candidates = f"(FROM {stats} WHERE avg_score NOT NULL AND NOT list_contains({earlier}, tag))"
     return f"""picks_{step} AS MATERIALIZED (
         FROM picks_{step - 1} UNION ALL BY NAME
-        SELECT {step} AS round_no, * FROM {sql.ranked(candidates, "composite")} WHERE position = 1)"""
+        SELECT {step} AS round_no, *
+        FROM {sql.ranked(candidates, "composite")} WHERE position = 1)"""
 
 
 GENRE_STATS = f"FROM {sql.with_composite(sql.GENRE_FIGURES)}"
@@ -33,13 +35,16 @@ GENRE_SCORE_INTERVALS = f"""
     SELECT tag, count(*) AS n_scored, favg(score) AS avg_score,
            avg_score - 1.959963984540054 * stddev(score) / sqrt(n_scored) AS lower_score,
            2 * avg_score - lower_score AS upper_score
-    FROM (SELECT unnest(tags) AS tag, score FROM {sql.ACCEPTED}) WHERE score NOT NULL GROUP BY tag"""
+    FROM (SELECT unnest(tags) AS tag, score FROM {sql.ACCEPTED})
+    WHERE score NOT NULL GROUP BY tag"""
 
-PARTNERS_OF_EVERY_GENRE = f"FROM {sql.ranked(_PARTNERS, 'composite', 'anchor')} WHERE position <= 10"
+PARTNERS_OF_EVERY_GENRE = f"""
+    FROM {sql.ranked(_PARTNERS, "composite", "anchor")} WHERE position <= 10"""
 
 LEADING_GENRE_PARTNERS = f"""
     {PARTNERS_OF_EVERY_GENRE}
-    AND anchor = (SELECT tag FROM {sql.ranked(sql.GENRE_FIGURES, "composite")} WHERE position = 1)"""
+    AND anchor = (
+        SELECT tag FROM {sql.ranked(sql.GENRE_FIGURES, "composite")} WHERE position = 1)"""
 
 GENRE_RANKINGS_BY_YEAR = f"""
     FROM {sql.ranked(sql.tag_stats(_DATED, "premiere_year"), "composite", "premiere_year")}

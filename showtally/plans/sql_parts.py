@@ -43,7 +43,8 @@ def tags(column: str) -> str:
 
 def rating_above(votes: str, share: float) -> str:
     """The first rating whose running total exceeds a share of the votes, else null."""
-    return f"[r FOR r IN range(1, 11) IF list_sum({votes}[1:r]) > list_sum({votes}) * {share}][1]::INT"
+    exceeds = f"list_sum({votes}[1:r]) > list_sum({votes}) * {share}"
+    return f"[r FOR r IN range(1, 11) IF {exceeds}][1]::INT"
 
 
 def with_median(table: str) -> str:
@@ -111,7 +112,12 @@ def ranked(stats: str, column: str, *by: str) -> str:
 
 def four_rankings(stats: str) -> str:
     """The ten leading tags by each of the four measures."""
-    columns = {"score": "avg_score", "count": "n_items", "views": "avg_views", "composite": "composite"}
+    columns = {
+        "score": "avg_score",
+        "count": "n_items",
+        "views": "avg_views",
+        "composite": "composite",
+    }
     charts = " UNION ALL ".join(
         f"SELECT '{measure}' AS measure, * FROM {ranked('figures', column)} WHERE position <= 10"
         for measure, column in columns.items()
@@ -164,7 +170,8 @@ TITLE_TAGS = f"(SELECT DISTINCT item_id, unnest({tags('genres')}) AS tag FROM ti
 
 LATEST_UPDATES = """(
     FROM title_updates
-    QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY captured_at DESC, update_id DESC) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY item_id ORDER BY captured_at DESC, update_id DESC) = 1)"""
 
 ENTRIES = """(
     FROM list_events WHERE member_id IS NOT NULL

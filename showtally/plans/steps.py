@@ -1,4 +1,4 @@
-"""Each step of the standard reports as a query of its own, for tracing where a figure comes from."""
+"""Each step of the standard reports as a query of its own, to trace where a figure comes from."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +54,7 @@ def coerce_double(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coerce_int(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episode counts as the length report reads them."""
-    return titles.with_numbers(read_titles(spark, data_dir), "episodes").select("item_id", "episodes")
+    return titles.typed_catalog(read_titles(spark, data_dir)).select("item_id", "episodes")
 
 
 def cast_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ def drop_adjusted_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def episode_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's length class."""
-    return summaries.with_bucket(read_titles(spark, data_dir)).select("item_id", "episodes", "bucket")
+    return summaries.with_bucket(read_titles(spark, data_dir).select("item_id", "episodes"))
 
 
 def split_tags(spark: SparkSession, data_dir: str) -> DataFrame:

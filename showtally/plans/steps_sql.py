@@ -33,7 +33,8 @@ TAGGED_ITEMS = f"SELECT item_id, score, {_PIECES} AS tags, {', '.join(AUDIENCE)}
 
 FILTER_MIN_COMPLETED = f"SELECT item_id, name, completed FROM {sql.TYPED} WHERE completed > 10"
 FILTER_RATED = f"SELECT item_id, name, score FROM {sql.RATED}"
-FILTER_HAS_TAG = f"SELECT item_id, name, genres FROM titles WHERE list_contains({_PIECES}, 'Comedy')"
+FILTER_HAS_TAG = f"""
+    SELECT item_id, name, genres FROM titles WHERE list_contains({_PIECES}, 'Comedy')"""
 FILTER_PARTNER_TAGS = f"FROM {_PARTNERS}"
 
 VOTE_HISTOGRAM = f"SELECT item_id, votes FROM {sql.TYPED}"

@@ -2,58 +2,63 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from showtally.sources import tables
 from showtally.sources.scratch import scratch_folder
+from showtally.sources.tables import (
+    read_catalog_lines,
+    read_list_events,
+    read_title_updates,
+    read_titles,
+)
 from showtally.streaming import activity, captures, deliveries
 from showtally.streaming.replay import replay_delivery, replay_feed, replay_titles
 
 
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog after all later captures have been merged into it, batch by batch."""
-    job = captures.CatalogUpsert(spark, _new_output(spark), tables.read_titles(spark, data_dir))
-    return replay_feed(job, tables.read_title_updates(spark, data_dir))
+    job = captures.CatalogUpsert(spark, _new_output(spark), read_titles(spark, data_dir))
+    return replay_feed(job, read_title_updates(spark, data_dir))
 
 
 def genre_stats_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genre summary, kept current as titles are added, rescored, retagged and removed."""
-    job = captures.GenreStatsRefresh(spark, _new_output(spark), tables.read_titles(spark, data_dir))
-    return replay_feed(job, tables.read_title_updates(spark, data_dir))
+    job = captures.GenreStatsRefresh(spark, _new_output(spark), read_titles(spark, data_dir))
+    return replay_feed(job, read_title_updates(spark, data_dir))
 
 
 def stream_current_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each captured title's current score, median and drop-adjusted score."""
     job = captures.CurrentTitles(spark, _new_output(spark))
-    return replay_feed(job, tables.read_title_updates(spark, data_dir))
+    return replay_feed(job, read_title_updates(spark, data_dir))
 
 
 def stream_episode_bucket_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score by length class, kept current as titles change score or length or vanish."""
     job = captures.EpisodeBucketScores(spark, _new_output(spark))
-    return replay_feed(job, tables.read_title_updates(spark, data_dir))
+    return replay_feed(job, read_title_updates(spark, data_dir))
 
 
 def stream_csv_source_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score by source, kept current as CSV files land in a folder."""
     job = deliveries.CsvSourceScores(spark, _new_output(spark))
-    return replay_delivery(job, tables.read_catalog_lines(spark, data_dir))
+    return replay_delivery(job, read_catalog_lines(spark, data_dir))
 
 
 def stream_genre_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best genres by combined score, kept current as catalog rows arrive."""
     job = deliveries.GenreLeaderboard(spark, _new_output(spark))
-    return replay_titles(job, tables.read_titles(spark, data_dir))
+    return replay_titles(job, read_titles(spark, data_dir))
 
 
 def stream_title_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title's median and drop-adjusted score, kept current as members revise their lists."""
     job = activity.TitleMedians(spark, _new_output(spark))
-    return replay_feed(job, tables.read_list_events(spark, data_dir))
+    return replay_feed(job, read_list_events(spark, data_dir))
 
 
 def stream_daily_genre_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's list activity per day, corrected as late events arrive."""
-    job = activity.DailyGenreActivity(spark, _new_output(spark), tables.read_titles(spark, data_dir))
-    return replay_feed(job, tables.read_list_events(spark, data_dir))
+    job = activity.DailyGenreActivity(spark, _new_output(spark), read_titles(spark, data_dir))
+    return replay_feed(job, read_list_events(spark, data_dir))
 
 
 def _new_output(spark: SparkSession) -> str:

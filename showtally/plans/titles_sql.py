@@ -50,7 +50,8 @@ DROP_ADJUSTED_RANKING = f"""
     FROM {sql.TYPED} WHERE completed > 10"""
 
 TOP_TITLES_PER_GENRE = f"""
-    SELECT tag, (row_number() OVER (PARTITION BY tag ORDER BY score DESC, item_id))::INT AS position,
+    SELECT tag,
+           (row_number() OVER (PARTITION BY tag ORDER BY score DESC, item_id))::INT AS position,
            item_id, score
     FROM (SELECT tag, item_id, max(score) AS score
           FROM (SELECT *, unnest(tags) AS tag FROM {sql.TYPED} WHERE completed > 10) GROUP BY ALL)

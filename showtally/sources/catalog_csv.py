@@ -15,7 +15,6 @@ _DIALECT = {
     "header": True,
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -27,40 +26,49 @@ def write_catalog_csv(titles: DataFrame, path: str, rows_per_file: int = 500_000
     Quoted line breaks keep a file from being split between tasks, so files are kept short.
     """
     renamed = titles.select(*CSV_HEADERS).toDF(*CSV_HEADERS.values())
-    renamed.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=rows_per_file).csv(path)
+    writer = renamed.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file)
+    writer.csv(path, lineSep="\n", emptyValue="")
 
 
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read files that share one header, in any column order, leaving their text as it is.
 
-    Optional columns that the files lack are null. Raises :class:`RejectedInputError` if a file
-    lacks a required column or the headers differ.
+    Optional columns that the files lack are null, and repeated headers are dropped. Raises
+    :class:`RejectedInputError` if a file lacks a required column or the headers differ.
     """
-    headers = _common_header(spark, path)
-    layout = StructType([StructField(header, StringType()) for header in headers])
-    rows = spark.read.options(**_DIALECT, multiLine=True).schema(layout).csv(path)
+    header_line = _common_header(spark, path)
+    headers = _fields(header_line)
+    rows = spark.read.options(**_DIALECT).csv(
+        path,
+        StructType([StructField(header, StringType()) for header in headers]),
+        multiLine=True,
+        lineSep="\r\n" if header_line.endswith("\r") else "\n",
+    )
     columns = (
         f"`{header}` AS {column}" if header in headers else f"string(NULL) AS {column}"
         for column, header in CSV_HEADERS.items()
     )
-    return rows.selectExpr(*columns).withColumn("item_id", id_or_null("item_id"))
+    records = rows.selectExpr(*columns).where(~F.col("item_id").eqNullSafe(CSV_HEADERS["item_id"]))
+    return records.withColumn("item_id", id_or_null("item_id"))
 
 
-def _common_header(spark: SparkSession, path: str) -> list[str]:
-    lines = spark.read.text(path).where("_metadata.file_block_start = 0")
+def _common_header(spark: SparkSession, path: str) -> str:
+    lines = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
     first_lines = (
         lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
         .groupBy("file_path")
         .agg(F.min_by("value", "place").alias("line"))
     )
-    # A second layout is an error already, so two are enough to look at.
-    layouts = first_lines.groupBy("line").agg(F.min("file_path")).take(2)
-    headers = list(CSV_HEADERS.values())
+    # A second layout is an error already, so a few are enough to name the fault.
+    layouts = first_lines.groupBy("line").agg(F.min("file_path").alias("file")).take(100)
     for line, file in layouts:
-        headers = next(csv.reader([line]), [])
-        missing = [CSV_HEADERS[c] for c in REQUIRED_COLUMNS if CSV_HEADERS[c] not in headers]
+        missing = [CSV_HEADERS[c] for c in REQUIRED_COLUMNS if CSV_HEADERS[c] not in _fields(line)]
         if missing:
             raise RejectedInputError(f"{file} lacks required columns: {', '.join(missing)}")
     if len(layouts) > 1:
-        raise RejectedInputError(f"headers differ between {layouts[0][1]} and {layouts[1][1]}")
-    return headers
+        raise RejectedInputError(f"headers differ between {layouts[0].file} and {layouts[1].file}")
+    return layouts[0].line if layouts else ",".join(CSV_HEADERS.values())
+
+
+def _fields(header_line: str) -> list[str]:
+    return next(csv.reader([header_line]), [])

@@ -63,7 +63,7 @@ class PublishedTable:
         return self.read(version)
 
     def replace(self, frame: DataFrame, version: int) -> DataFrame:
-        """:meth:`write` for jobs that do so often. The version before stays, for current readers."""
+        """:meth:`write`, then discard this object's older versions but one, for its readers."""
         previous = max(self._versions, default=version)
         written = self.write(frame, version)
         self.discard_own_versions(before=previous)

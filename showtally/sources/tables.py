@@ -1,4 +1,4 @@
-"""The four stored tables, read from ``<data_dir>/<name>.parquet`` against their declared schemas."""
+"""The four stored tables, read from ``<data_dir>/<name>.parquet`` with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -33,7 +33,7 @@ class CatalogUpsert(StreamJob):
         self._captures.merge(batch.select(*_CAPTURE_COLUMNS, *REPORT_COLUMNS), version)
 
     def result(self) -> DataFrame:
-        """Captured titles as last seen, and all original rows of the others with no ``update_id``."""
+        """Captured titles as last seen, and the others' original rows with no ``update_id``."""
         untouched = self._original.join(self._captures.known_keys(), _TITLE_KEY, "left_anti")
         catalog = _present(self._captures.read()).unionByName(untouched, allowMissingColumns=True)
         return catalog.select("item_id", "update_id", *REPORT_COLUMNS)

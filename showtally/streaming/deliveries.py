@@ -50,13 +50,17 @@ class GenreLeaderboard(StreamJob):
     """Keeps the table ``leaderboard`` of the ``k`` best genres by combined score.
 
     Nothing is ever taken back here, so Spark's own state store holds the totals, one row per tag.
+    Every batch commits every state partition, so their number suits the tags, not the catalog.
     """
 
     schema = TITLES
     output_mode = "complete"
 
-    def __init__(self, spark: SparkSession, output: str, k: int = CHART_LENGTH):
-        super().__init__(spark, output)
+    def __init__(
+        self, spark: SparkSession, output: str, k: int = CHART_LENGTH, state_partitions: int = 8
+    ):
+        super().__init__(spark.newSession(), output)
+        self.spark.conf.set("spark.sql.shuffle.partitions", state_partitions)
         self.k = k
         self._leaderboard = PublishedTable(self.output.child("leaderboard"))
 

@@ -31,7 +31,7 @@ class StreamJob(ABC):
         self.output = Folder(spark, output)
 
     def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
-        """The stream whose batches :meth:`apply` receives: by default Parquet files of ``schema``."""
+        """The stream that :meth:`apply` receives; by default Parquet files of ``schema``."""
         return reader.schema(self.schema).parquet(inbox)
 
     @abstractmethod
@@ -65,7 +65,8 @@ class StreamJob(ABC):
             self.apply(self.spark.createDataFrame([], self._stream(inbox).schema), INITIAL_VERSION)
 
     def _stream(self, inbox: str, **options: int) -> DataFrame:
-        return self.source(self.spark.readStream.options(recursiveFileLookup=True, **options), inbox)
+        reader = self.spark.readStream.options(recursiveFileLookup=True, **options)
+        return self.source(reader, inbox)
 
 
 class SummaryJob(StreamJob):

@@ -1,6 +1,7 @@
 """Feed an archived table to a streaming job in batches, to backfill it or to audit its output."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,29 +18,33 @@ def replay_feed(job: StreamJob, feed: DataFrame, batches: int = BATCHES) -> Data
     arrival = F.unix_seconds("received_at")
     span = feed.agg(F.struct(F.min(arrival).alias("first"), F.max(arrival).alias("last"))).scalar()
     batch = F.width_bucket(arrival, span["first"], span["last"] + 1, batches)
-    return _replay(job, feed.withColumn("batch", batch).write.partitionBy("batch").parquet)
+    return _replay(job, feed.withColumn("batch", batch), _write_parquet)
 
 
 def replay_titles(job: StreamJob, titles: DataFrame, batches: int = BATCHES) -> DataFrame:
     """Replay catalog rows, which have no order of arrival."""
-    rows = titles.withColumn("batch", _dealt_by("item_id", batches))
-    return _replay(job, rows.write.partitionBy("batch").parquet)
+    return _replay(job, titles.withColumn("batch", _dealt_by("item_id", batches)), _write_parquet)
 
 
 def replay_delivery(job: StreamJob, lines: DataFrame, batches: int = BATCHES) -> DataFrame:
     """Replay archived lines as the CSV files they came from."""
     files = lines.withColumn("batch", _dealt_by("file_id", batches))
-    return _replay(job, lambda path: write_delivery(files, path, by=("batch",)))
+    return _replay(job, files, partial(write_delivery, by=("batch",)))
 
 
 def _dealt_by(column: str, batches: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(batches))
 
 
-def _replay(job: StreamJob, write_batches: Callable[[str], None]) -> DataFrame:
-    work = scratch_folder(job.spark, "replay")
+def _write_parquet(rows: DataFrame, path: str) -> None:
+    rows.write.partitionBy("batch").parquet(path)
+
+
+def _replay(job: StreamJob, rows: DataFrame, write: Callable[[DataFrame, str], None]) -> DataFrame:
+    """Write all batches in one pass, then let their folders land in the inbox one at a time."""
+    work = scratch_folder(rows.sparkSession, "replay")
     waiting, inbox = work.child("waiting"), work.child("inbox").create()
-    write_batches(waiting.path)
+    write(rows, waiting.path)
     batches = sorted(waiting.children(), key=lambda batch: int(batch.name.removeprefix("batch=")))
     if not batches:
         job.catch_up(inbox.path)

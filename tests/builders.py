@@ -24,15 +24,17 @@ SCHEMAS = {
     "list_events": schema.LIST_EVENTS,
 }
 
-_NAMES = [None, "", " ", "A, B", "A;B", 'Say "Hi"', "back\\slash\\", "two\nlines", "Étoile 🌙", "x" * 5000]
-_SCORES = [None, "", "Unknown", " Unknown ", "n/a", "7,45", "0", "0.00", "-0", " 7.5\t", "75e-1", "NaN"]
-_SCORES += ["Infinity", "1e999", "7d", "0x1p3", "+8.", ".5", "-2", "7.123456789", "７"]
+_NAMES = [None, "", " ", "A, B", "A;B", 'Say "Hi"', "back\\slash\\", "two\nlines"]
+_NAMES += ["Étoile 🌙", "x" * 5000]
+_SCORES = [None, "", "Unknown", " Unknown ", "n/a", "7,45", "0", "0.00", "-0", " 7.5\t", "75e-1"]
+_SCORES += ["NaN", "Infinity", "1e999", "7d", "0x1p3", "+8.", ".5", "-2", "7.123456789", "７"]
 _COUNTS = [None, "", "Unknown", "12.0", "1,234", " 40 ", "+11", "-3", "1e2", "0", "4000000000"]
 _EPISODES = [None, "", "Unknown", "12.0", " 12", "12\n", "+26", "-1", "12+1", "99999999999"]
 _TAGS = ["Comedy"] * 6 + ["Action", "Drama"] * 3 + ["Music", "comedy", " Drama", "Unknown", ""]
-_TAGS += ["A=B", "Café", "Café", "～", "🌙"]
+_TAGS += ["A=B", "Café", "Cafe\u0301", "～", "🌙"]
 _SOURCES = [None, "", "Manga", "Manga", "manga", "Original", "Original ", "Unknown"]
-_PREMIERES = [None, "Fall 2013", "Winter 2013", "Spring 1999", "fall 2013", "Fall 2013\n", "Fall 13"]
+_PREMIERES = [None, "Fall 2013", "Winter 2013", "Spring 1999"]
+_PREMIERES += ["fall 2013", "Fall 2013\n", "Fall 13"]
 _STATUSES = [*COUNTERS, "completed", "completed", "dropped", "removed", "Completed", "", None]
 
 
@@ -52,7 +54,7 @@ def update(update_id: int, item_id: int, day: float, removed: bool = False, **fi
 
 
 def event(
-    event_id: int, member_id: int | None, item_id: int, status: str | None, vote=None, day: float = 0
+    event_id: int, member_id: int | None, item_id: int, status: str | None, vote=None, day=0.0
 ) -> dict:
     """A list change made, and received, so many days after the first Monday."""
     moment = MONDAY + timedelta(days=day)
@@ -146,14 +148,15 @@ def _odd_day(dice: random.Random) -> float:
 
 def _odd_update(dice: random.Random, number: int) -> dict:
     fields = _odd_title(dice) | {"item_id": _skewed_id(dice, 200)}
-    return update(number, day=_odd_day(dice), removed=dice.random() < 0.15, **fields) | _arrival(dice)
+    capture = update(number, day=_odd_day(dice), removed=dice.random() < 0.15, **fields)
+    return capture | _arrival(dice)
 
 
 def _odd_event(dice: random.Random, number: int) -> dict:
     member = None if dice.random() < 0.05 else _skewed_id(dice, 25)
     vote = dice.choice([None, 0, 11, -1, *range(1, 11)])
-    change = event(number, member, _skewed_id(dice, 170), dice.choice(_STATUSES), vote, _odd_day(dice))
-    return change | _arrival(dice)
+    item, status = _skewed_id(dice, 170), dice.choice(_STATUSES)
+    return event(number, member, item, status, vote, _odd_day(dice)) | _arrival(dice)
 
 
 def _odd_lines(dice: random.Random) -> list[dict]:
@@ -167,7 +170,8 @@ def _odd_lines(dice: random.Random) -> list[dict]:
     files = []
     for columns in layouts:
         header, *body = csv_text([_odd_title(dice) for _ in range(40)], columns).split("\n")
-        body += [header, "   ", "\t", body[0], body[1][:25], f"{body[2]},1,2", f'"{body[3]}', "x1,,"]
+        body += [header, "   ", "\t", body[0], body[1][:25]]
+        body += [f"{body[2]},1,2", f'"{body[3]}', "x1,,"]
         files.append([header, *dice.sample(body, len(body))])
     files += [files[0][:1], [f'"{files[0][0]}', *files[0][1:5]], ["", *files[0][:3]]]
     return [

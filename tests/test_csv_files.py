@@ -42,6 +42,20 @@ def test_files_load_whatever_their_layout_and_encoding_marks(spark, tmp_path):
     assert_rows(catalog.select("item_id", "studios", "votes_10"), expected)
 
 
+def test_a_verbatim_load_keeps_text_and_line_breaks(spark, tmp_path):
+    name = 'A, "B";\nC'
+    (tmp_path / "in.csv").write_text(csv_text([title(1, name=name)]))
+    catalog = load_files(spark, f"{tmp_path}/in.csv", f"{tmp_path}/out", verbatim=True)
+    assert_rows(catalog.select("item_id", "name"), [(1, name)])
+
+
+def test_the_exchange_reads_windows_files_with_repeated_headers(spark, tmp_path):
+    rows = [title(1), title(2, votes_10="1,234"), title(3, votes_10=None)]
+    text = csv_text(rows[:1]) + csv_text(rows[1:])
+    (tmp_path / "a.csv").write_bytes(text.replace("\n", "\r\n").encode("utf-8-sig"))
+    assert_rows(read_catalog_csv(spark, str(tmp_path)), frame(spark, TITLES, rows))
+
+
 def test_a_long_file_is_restored_in_parts_that_each_start_with_the_header(spark, tmp_path):
     texts = ["header", *(f"line {number:02}" for number in range(25))]
     lines = [{"file_id": 1, "line_no": 5 + n, "line_text": text} for n, text in enumerate(texts)]
@@ -55,7 +69,8 @@ def test_a_long_file_is_restored_in_parts_that_each_start_with_the_header(spark,
 def test_any_text_survives_the_exchange(spark, tmp_path):
     dice = random.Random(3)
     # Made-up values built from everything that CSV readers tend to mangle.
-    pieces = [",", ";", '"', '""', "\\", "\n", "\r", "\r\n", " ", "\t", "#", "\x00", "a", "🌙", "﻿"]
+    pieces = [",", ";", '"', '""', "\\", "\n", "\r", "\r\n", " ", "\t"]
+    pieces += ["#", "\x00", "a", "🌙", "\ufeff"]
     texts = ["".join(dice.choices(pieces, k=dice.randint(1, 6))) for _ in range(1500)]
     texts += [*pieces, "null", "Name", "x" * 100_000, None]
     rows = [title(n, name=text, votes_10=text) for n, text in enumerate(texts)]

@@ -40,8 +40,11 @@ def test_quantiles_are_values_close_to_their_rank(spark, tables):
 
 
 def test_quantiles_of_a_large_genre(spark):
-    counters = (f"string(id * 7919 % 200003) AS {AUDIENCE[0]}", *(f"'' AS {c}" for c in AUDIENCE[1:]))
-    titles = spark.range(0, 200_003, 1, 32).selectExpr("'Comedy' AS genres", "'' AS score", *counters)
+    titles = spark.range(0, 200_003, 1, 32).selectExpr(
+        "'Comedy' AS genres",
+        "string(id * 7919 % 200003) AS watching",
+        *(f"'' AS {column}" for column in ("score", "completed", "on_hold", "dropped")),
+    )
     found = sketches.genre_quantiles(titles).collect()
     assert len(found) == 4
     for row in found:

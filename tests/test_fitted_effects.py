@@ -31,7 +31,8 @@ def ridge(rows: list[set], targets: list[float], unpenalized=None) -> dict:
 
 
 def test_factor_effects(spark, tables):
-    rated = rows_of(run_sql(f"SELECT bucket::VARCHAR, source, tags, score FROM {sql.RATED}", tables))
+    statement = f"SELECT bucket::VARCHAR, source, tags, score FROM {sql.RATED}"
+    rated = rows_of(run_sql(statement, tables))
     rows = [
         {"baseline", ("bucket", bucket), ("source", source), *(("tag", tag) for tag in tags)}
         for bucket, source, tags, _ in rated
@@ -48,11 +49,14 @@ def test_voter_adjusted_scores(spark, tables):
         WHERE vote BETWEEN 1 AND 10 AND status IS DISTINCT FROM 'removed'"""
     votes = rows_of(run_sql(statement, tables))
     mean = np.mean([vote for _, _, vote in votes])
-    offsets = ridge([{("member", m), item} for m, item, _ in votes], [v - mean for _, _, v in votes])
+    parties = [{("member", member), item} for member, item, _ in votes]
+    offsets = ridge(parties, [vote - mean for _, _, vote in votes])
     by_title = defaultdict(list)
     for _, item, vote in votes:
         by_title[item].append(vote)
-    expected = [(item, len(own), np.mean(own), mean + offsets[item]) for item, own in by_title.items()]
+    expected = [
+        (item, len(own), np.mean(own), mean + offsets[item]) for item, own in by_title.items()
+    ]
     assert_rows(models.voter_adjusted_scores(spark, tables), expected, tolerance=2e-5)
 
 

@@ -51,7 +51,8 @@ def test_strict_counters(spark, either_cast_mode):
 
 
 def test_strict_scores(spark, either_cast_mode):
-    accepted, refused = [None, "Unknown", "0", " 7.5 "], ["", " Unknown ", "unknown", "NaN", "1e999"]
+    accepted = [None, "Unknown", "0", " 7.5 "]
+    refused = ["", " Unknown ", "unknown", "NaN", "1e999"]
     cases = dict.fromkeys(accepted, True) | dict.fromkeys(refused, False)
     assert_maps(spark, numbers.is_strict_score, cases)
 
@@ -134,7 +135,9 @@ def test_premiere_year_needs_the_exact_form(spark):
 @given(st.lists(st.text('ab ,;"\\é', max_size=12), min_size=150, max_size=150))
 def test_lines_split_like_a_plain_substitution(spark, lines):
     def parts(line):
-        return F.struct(text.has_unpaired_quote(line), text.first_field(line), text.line_fields(line))
+        return F.struct(
+            text.has_unpaired_quote(line), text.first_field(line), text.line_fields(line)
+        )
 
     for line, found in zip(lines, evaluate(spark, parts, lines)):
         unpaired, first, fields = found.values()

@@ -22,12 +22,13 @@ def statement_of(name: str) -> str | None:
 
 @pytest.fixture(scope="module")
 def results(spark, request):
-    """The selected queries' results. One small query leaves most cores idle, so several run at once."""
+    """The selected queries' results. Several run at once, since one leaves most cores idle."""
 
     def run(name: str, data_dir: str):
         return QUERIES[name](spark, data_dir).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(6)
     yield {
         (case["name"], case["tables"]): pool.submit(

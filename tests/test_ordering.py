@@ -17,7 +17,9 @@ pytestmark = pytest.mark.usefixtures("uncoalesced")
 def rows(spark):
     """Half of the rows are in group 0, so it spans several slices."""
     return spark.range(600).selectExpr(
-        "IF(id % 2 = 0, 0, id % 41) AS group", "id * 37 % 601 AS place", "nullif(id % 5, 4) AS value"
+        "IF(id % 2 = 0, 0, id % 41) AS group",
+        "id * 37 % 601 AS place",
+        "nullif(id % 5, 4) AS value",
     )
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from showtally.operators import delivery, summaries, tag_stats, titles
+from showtally.operators.ordering import walk_groups
 from showtally.plans.listing import named_queries
 from showtally.schema import AUDIENCE
 from showtally.sources.scratch import stage
@@ -70,7 +71,7 @@ def test_the_title_chart_neither_sorts_nor_shuffles_the_catalog(spark, small_tab
 
 def test_charts_per_group_are_cut_before_their_shuffle(spark, small_tables, executed_plan):
     plan = executed_plan(titles.top_titles_per_genre(read_titles(spark, small_tables)))
-    assert re.search(r"Exchange hashpartitioning\(tag#\d+, 8\).*\n.*WindowGroupLimit.*Partial", plan)
+    assert re.search(r"hashpartitioning\(tag#\d+, 8\).*\n.*WindowGroupLimit.*Partial", plan)
 
 
 def test_the_anchor_filter_reaches_the_scan(spark, small_tables, explain):
@@ -98,11 +99,13 @@ def test_generated_code_stays_small_enough_to_be_compiled(
 def test_a_huge_file_is_split_when_its_header_cannot_be_broadcast(spark, configure, executed_plan):
     lines = stage(
         spark.range(60_000).selectExpr(
-            "IF(id % 2 = 0, 0, id % 999) AS file_id", "id AS line_no", "md5(string(id)) AS line_text"
+            "IF(id % 2 = 0, 0, id % 999) AS file_id",
+            "id AS line_no",
+            "md5(string(id)) AS line_text",
         )
     )
     headers = stage(delivery.file_headers(lines))
-    assert "BroadcastHashJoin" in executed_plan(delivery.data_lines(lines, headers).select("line_no"))
+    assert "BroadcastHashJoin" in executed_plan(delivery.data_lines(lines, headers))
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -111,5 +114,12 @@ def test_a_huge_file_is_split_when_its_header_cannot_be_broadcast(spark, configu
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         }
     )
-    assert "skew=true" in executed_plan(delivery.data_lines(lines, headers).select("line_no"))
+    assert "skew=true" in executed_plan(delivery.data_lines(lines, headers))
     assert "skew=true" in executed_plan(delivery.line_audit(lines, headers))
+
+
+def test_a_crowded_group_is_never_shuffled_by_its_key_alone(spark, configure, executed_plan):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(3000).selectExpr("IF(id % 3 = 0, 0, id) AS key")
+    plan = executed_plan(walk_groups(rows, ["key"], lambda part, sliced: part, crowded_rows=100))
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan

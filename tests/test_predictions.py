@@ -33,7 +33,8 @@ def learnable(tables, medium_tables) -> bool:
 def test_score_prediction(spark, tables, learnable, tmp_path):
     found = models.score_prediction(spark, tables, str(tmp_path))
     statement = f"""
-        SELECT item_id, IF(score = 0, 'unrated', IF(item_id % 5 = 0, 'test', 'train')), nullif(score, 0)
+        SELECT item_id, IF(score = 0, 'unrated', IF(item_id % 5 = 0, 'test', 'train')),
+               nullif(score, 0)
         FROM {sql.TYPED}"""
     assert_rows(found.drop("predicted_score"), run_sql(statement, tables))
     rows = found.toPandas()
@@ -62,9 +63,9 @@ def test_score_prediction_without_training_rows(spark):
 def test_drop_risk(spark, tables, learnable, tmp_path):
     found = models.drop_risk_prediction(spark, tables, str(tmp_path))
     statement = f"""
-        SELECT member_id, item_id, IF(dropped IS NULL, 'open', IF(event_id % 5 = 0, 'test', 'train')),
-               dropped
-        FROM (SELECT *, CASE status WHEN 'dropped' THEN true WHEN 'completed' THEN false END AS dropped
+        SELECT member_id, item_id,
+               IF(dropped IS NULL, 'open', IF(event_id % 5 = 0, 'test', 'train')), dropped
+        FROM (SELECT *, IF(status IN ('dropped', 'completed'), status = 'dropped', NULL) AS dropped
               FROM {sql.ENTRIES} WHERE status IN ('dropped', 'completed', 'watching', 'on_hold'))"""
     assert_rows(found.drop("risk"), run_sql(statement, tables))
     rows = found.toPandas()
@@ -72,10 +73,11 @@ def test_drop_risk(spark, tables, learnable, tmp_path):
 
     test = rows[rows.subset == "test"]
     dropped = test.was_dropped.astype(bool)
-    area = (np.sign(np.subtract.outer(test.risk[dropped].values, test.risk[~dropped].values)) + 1) / 2
+    margins = np.subtract.outer(test.risk[dropped].values, test.risk[~dropped].values)
+    area = (np.sign(margins).mean() + 1) / 2
     evaluation = read_published(spark, str(tmp_path), "drop_risk_evaluation")
-    assert_rows(evaluation, [(len(test), area.mean())], tolerance=1e-2)
-    assert area.mean() > 0.65 or not learnable
+    assert_rows(evaluation, [(len(test), area)], tolerance=1e-2)
+    assert area > 0.65 or not learnable
 
 
 def test_drop_risk_does_not_see_held_out_outcomes(spark):

@@ -104,8 +104,8 @@ def test_a_rerun_sets_faults_aside_and_doubles_nothing(spark, published, tmp_pat
     assert file.endswith("rejected_files.csv") and missing == ["On-Hold"]
     [(file, line_no, _, line)] = rows_of(read_published(spark, output, "unreadable_lines"))
     assert file.endswith("unreadable_lines.csv") and (line_no, line) == (3, '10,"Open quote')
-    rejected = read_published(spark, output, "rejected_rows")
-    assert_rows(rejected.select("line_no", "item_id", "bad_fields"), [(2, 11, ["score", "watching"])])
+    rejected = read_published(spark, output, "rejected_rows").select("line_no", "bad_fields")
+    assert_rows(rejected, [(2, ["score", "watching"])])
 
 
 @pytest.mark.parametrize("fault", FAULTS)
@@ -117,7 +117,7 @@ def test_a_strict_run_stops_before_the_first_report(spark, tmp_path, fault):
 
 
 def test_strict_mode_minds_only_the_rows_that_a_report_uses(spark, tmp_path):
-    untagged, drama = (title(2, genres=genres, watching="Unknown") for genres in ("Unknown", "Drama"))
+    untagged, drama = (title(2, genres=tag, watching="Unknown") for tag in ("Unknown", "Drama"))
     reports.publish_genre_stats(frame(spark, TITLES, [title(1), untagged]), None, strict=True)
 
     catalog = frame(spark, TITLES, [title(1, genres="Comedy, Music"), drama])

@@ -1,5 +1,6 @@
 """Streaming jobs under late rows, repeated batches and stops at the worst moment."""
 
+import inspect
 import random
 
 import pytest
@@ -12,7 +13,7 @@ from showtally.sources.published import PublishedTable, read_published
 from showtally.sources.tables import read_titles
 from showtally.streaming import activity, captures, deliveries
 from showtally.streaming.latest import LatestTable
-from tests.builders import csv_text, event, frame, title, update, write_file
+from tests.builders import SCHEMAS, csv_text, event, frame, title, update, write_file
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 
 
@@ -42,23 +43,25 @@ def stop_after_writing(monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("job_class", "feed", "last_written", "statement"),
+    ("job_class", "last_written", "statement"),
     [
-        (captures.CatalogUpsert, "title_updates", "captures/patches", "CATALOG_UPSERT"),
-        (captures.CurrentTitles, "title_updates", "captures/patches", "STREAM_CURRENT_TITLES"),
-        (captures.GenreStatsRefresh, "title_updates", "captures/patches", "GENRE_STATS_REFRESH"),
-        (captures.EpisodeBucketScores, "title_updates", "totals", "STREAM_EPISODE_BUCKET_SCORES"),
-        (deliveries.GenreLeaderboard, "titles", "leaderboard", "STREAM_GENRE_LEADERBOARD"),
-        (activity.TitleMedians, "list_events", "entries/patches", "STREAM_TITLE_MEDIANS"),
-        (activity.DailyGenreActivity, "list_events", "events/patches", "STREAM_DAILY_GENRE_ACTIVITY"),
+        (captures.CatalogUpsert, "captures/patches", "CATALOG_UPSERT"),
+        (captures.CurrentTitles, "captures/patches", "STREAM_CURRENT_TITLES"),
+        (captures.GenreStatsRefresh, "captures/patches", "GENRE_STATS_REFRESH"),
+        (captures.EpisodeBucketScores, "totals", "STREAM_EPISODE_BUCKET_SCORES"),
+        (deliveries.GenreLeaderboard, "leaderboard", "STREAM_GENRE_LEADERBOARD"),
+        (activity.TitleMedians, "entries/patches", "STREAM_TITLE_MEDIANS"),
+        (activity.DailyGenreActivity, "events/patches", "STREAM_DAILY_GENRE_ACTIVITY"),
     ],
 )
 def test_a_job_resumes_after_a_stop_in_mid_batch(
-    spark, odd_tables, tmp_path, stop_after_writing, job_class, feed, last_written, statement
+    spark, odd_tables, tmp_path, stop_after_writing, job_class, last_written, statement
 ):
+    [feed] = [table for table, layout in SCHEMAS.items() if layout == job_class.schema]
+    needs_titles = "titles" in inspect.signature(job_class).parameters
+
     def run():
-        needs_titles = (captures.CatalogUpsert, captures.GenreStatsRefresh, activity.DailyGenreActivity)
-        titles = [read_titles(spark, odd_tables)] if job_class in needs_titles else []
+        titles = [read_titles(spark, odd_tables)] if needs_titles else []
         job = job_class(spark, str(tmp_path), *titles)
         job.catch_up(f"{odd_tables}/{feed}.parquet", files_per_batch=1)
         return job.result()
