@@ -51,15 +51,16 @@ def predict_drop_risk(events: DataFrame, titles: DataFrame) -> Evaluated:
 
 def _started_entries(events: DataFrame) -> DataFrame:
     """Entries with their subset. ``outcome`` is 1 or 0 in training and hidden everywhere else."""
+    was_dropped = F.expr("CASE status WHEN 'dropped' THEN true WHEN 'completed' THEN false END")
     subset = (
         F.when(F.col("was_dropped").isNull(), "open")
         .when(is_held_out("event_id"), "test")
         .otherwise("train")
     )
     return (
-        current_entries(events)
+        current_entries(events, ["status"])
         .where("status IN ('dropped', 'completed', 'watching', 'on_hold')")
-        .withColumn("was_dropped", F.expr("decode(status, 'dropped', true, 'completed', false)"))
+        .withColumn("was_dropped", was_dropped)
         .select(*ENTRY_KEY, subset.alias("subset"), "was_dropped")
         .withColumn("outcome", F.expr("IF(subset = 'train', int(was_dropped), NULL)"))
     )

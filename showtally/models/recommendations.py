@@ -29,7 +29,7 @@ def recommend_titles(events: DataFrame, k: int = CHART_LENGTH, neighbors: int =
     a chart is short only if the member has listed nearly everything. The evaluation counts the
     held-out entries that were recommended, beside the count for the most listed titles alone.
     """
-    listed = current_entries(events).where("status IN ('watching', 'completed')")
+    listed = current_entries(events, ["status"]).where("status IN ('watching', 'completed')")
     entries = stage(listed.select(*ENTRY_KEY, is_held_out("event_id").alias("held_out")))
     training = entries.where("NOT held_out").drop("held_out")
 

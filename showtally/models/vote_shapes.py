@@ -1,5 +1,6 @@
 """Kinds of reception, from the shapes of vote histograms."""
 
+import math
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -24,7 +25,10 @@ def vote_shape_clusters(
     K-means can settle in a poor optimum, so the best of several seeded ``attempts`` is kept.
     """
     histograms = add_up(["item_id"], with_vote_counts(titles).select("item_id", *VOTES))
-    voted = histograms.withColumn("n_votes", row_sum(VOTES)).where(F.col("n_votes") > votes_above)
+    n_votes = row_sum(VOTES)
+    voted = histograms.withColumn("n_votes", n_votes).where(
+        (n_votes > votes_above) & (n_votes < math.inf)
+    )
     shapes, (n_shapes,) = stage_measured(
         voted.selectExpr("item_id", "n_votes", *(f"{v} / n_votes AS {v}" for v in VOTES)),
         n_shapes=F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*VOTES))),

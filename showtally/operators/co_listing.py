@@ -23,8 +23,8 @@ MAX_GIANTS = 1000
 
 def co_completed_titles(events: DataFrame, k: int = CHART_LENGTH) -> DataFrame:
     """The ``k`` titles most often completed by the members who completed each title."""
-    entries = stage(current_entries(events).where("status = 'completed'").select(*ENTRY_KEY))
-    return top_partners(entries, k).selectExpr(
+    completed = current_entries(events, ["status"]).where("status = 'completed'")
+    return top_partners(stage(completed.select(*ENTRY_KEY)), k).selectExpr(
         "item_id", "position", "partner_id", "n_members", "n_members / n_listings AS share"
     )
 
