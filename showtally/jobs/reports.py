@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from showtally.jobs.load import load_files
 from showtally.jobs.rejects import publish_with_rejects
-from showtally.operators import summaries, tag_stats, titles
+from showtally.operators import summaries, tag_rankings, tag_stats, titles
 from showtally.operators.ranking import CHART_LENGTH
 from showtally.operators.strict import rejected_rows
-from showtally.operators.tag_stats import ANCHOR, MEASURES
+from showtally.operators.tag_rankings import MEASURES
+from showtally.operators.tag_stats import ANCHOR
 from showtally.schema import AUDIENCE
 from showtally.sources.scratch import stage
 
@@ -71,7 +72,7 @@ def publish_reports(
     """Publish the eleven reports and ``rejected_rows`` under ``output``; return them by name."""
     stats = tag_stats.stats_by_scope(catalog, {"genres": None, "partners": anchor})
     competing = stats.where((F.col("scope") == "genres") | tag_stats.can_partner(anchor))
-    charts = stage(tag_stats.rankings(competing, k, by=["scope"]))
+    charts = stage(tag_rankings.rankings(competing, k, by=["scope"]))
     reports = {
         "top_titles": titles.top_titles(catalog, k),
         "episode_buckets": summaries.score_by_episode_bucket(catalog),
@@ -87,7 +88,7 @@ def publish_genre_stats(
     catalog: DataFrame, output: str | None, *, strict: bool = False
 ) -> DataFrame:
     """Publish ``genre_stats`` and the ``rejected_rows`` that it leaves out; return the former."""
-    tables = {"genre_stats": tag_stats.with_composite(tag_stats.tag_stats(catalog))}
+    tables = {"genre_stats": tag_rankings.with_composite(tag_stats.tag_stats(catalog))}
     rejects = {"rejected_rows": _rejects(catalog)}
     return publish_with_rejects(tables, rejects, output, strict=strict)["genre_stats"]
 
@@ -96,7 +97,7 @@ def publish_genre_rankings(
     catalog: DataFrame, output: str | None, *, strict: bool = False, k: int = CHART_LENGTH
 ) -> DataFrame:
     """Publish ``genres_by_<measure>`` and ``rejected_rows``; return the rankings as one table."""
-    charts = stage(tag_stats.rankings(tag_stats.tag_stats(catalog), k))
+    charts = stage(tag_rankings.rankings(tag_stats.tag_stats(catalog), k))
     rejects = {"rejected_rows": _rejects(catalog)}
     publish_with_rejects(_table_per_measure("genres", charts), rejects, output, strict=strict)
     return charts
@@ -111,7 +112,7 @@ def publish_partner_rankings(
     k: int = CHART_LENGTH,
 ) -> DataFrame:
     """Publish ``partners_by_<measure>`` and ``rejected_partner_rows``; return the rankings."""
-    charts = stage(tag_stats.rankings(tag_stats.partner_stats(catalog, anchor), k))
+    charts = stage(tag_rankings.rankings(tag_stats.partner_stats(catalog, anchor), k))
     rejects = {"rejected_partner_rows": _rejects(tag_stats.with_tag(catalog, anchor))}
     publish_with_rejects(_table_per_measure("partners", charts), rejects, output, strict=strict)
     return charts

@@ -5,9 +5,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from showtally.functions.numbers import decimal_or_null
 from showtally.models.holdout import Evaluated, is_held_out
 from showtally.operators.lists import ENTRY_KEY, current_entries
-from showtally.operators.titles import with_numbers
 from showtally.schema import RATINGS
 from showtally.sources.scratch import stage, stage_all, stage_measured
 
@@ -81,7 +81,7 @@ def _with_features(entries: DataFrame, titles: DataFrame, overall_rate: float) -
     )
     features = F.array(
         *map(others_log_odds, ENTRY_KEY),
-        log_odds("coalesce(dropped, 0D)", "coalesce(completed, 0D)"),
+        F.coalesce(log_odds("dropped", "completed"), log_odds("0D", "0D")),
         F.expr("coalesce(score, 0D)"),
         F.expr("double(score IS NULL)"),
         F.expr("log1p(greatest(episodes, 0))"),
@@ -103,7 +103,8 @@ def _published_figures(titles: DataFrame) -> DataFrame:
         F.avg(F.when(F.col(column).between(*limits), F.col(column))).alias(column)
         for column, limits in _PLAUSIBLE.items()
     )
-    return with_numbers(titles, *_PLAUSIBLE).groupBy("item_id").agg(*means)
+    figures = titles.withColumns({column: decimal_or_null(column) for column in _PLAUSIBLE})
+    return figures.groupBy("item_id").agg(*means)
 
 
 def _area_under_curve(tested: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Size, audience and score of genres and other tags, and the rankings built on them.
+"""Size, audience and score of genres and other tags.
 
 Every occurrence of a tag counts, so a tag that a row repeats counts twice. A missing score is left
 out of the mean score only; the row still adds to the tag's size and audience. Each task reduces its
@@ -8,61 +8,41 @@ rows to one per tag before the shuffle, so a tag on most of the catalog is no he
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from statistics import NormalDist
-from typing import NamedTuple
 
-import pyarrow
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showtally.functions.dates import premiere_year
-from showtally.functions.means import (
-    SCORE_TOTALS,
-    mean_score,
-    score_parts,
-    score_totals,
-    truncated_mean,
-)
+from showtally.functions import means
 from showtally.functions.tags import known_tags, tag_set
-from showtally.operators.ordering import numbered
-from showtally.operators.ranking import CHART_LENGTH, top_k
 from showtally.operators.strict import accepted_rows
 from showtally.operators.totals import add_up
-from showtally.sources.scratch import stage
 
 # The genre whose partners the standard reports rank.
 ANCHOR = "Comedy"
 
-# The rankings of tags, and the column that each one sorts by.
-MEASURES = {
-    "score": "avg_score",
-    "count": "n_items",
-    "views": "avg_views",
-    "composite": "composite",
-}
+TAG_TOTALS = ("n_items", "views", *means.SCORE_TOTALS)
 
-FIGURES = ("n_items", "avg_views", "avg_score", "composite")
-TAG_TOTALS = ("n_items", "views", *SCORE_TOTALS)
-
-# Composites that agree to this many decimals differ only by floating-point noise, and tie.
-_COMPOSITE_DECIMALS = 12
 
+def with_tag(titles: DataFrame, tag: str) -> DataFrame:
+    """The rows that carry exactly that genre."""
+    return titles.where(_carries(tag))
 
-class Weights(NamedTuple):
-    """What the largest size, the largest audience and one point of score add to a composite."""
 
-    size: float = 10.0
-    audience: float = 10.0
-    score: float = 1.0
+def contributions(titles: DataFrame, *keep: str) -> DataFrame:
+    """What each accepted row adds to the totals of any tag it carries."""
+    parts = {"n_items": F.lit(1), **means.score_parts()}
+    return accepted_rows(titles).withColumns(parts).select(*keep, *TAG_TOTALS)
 
 
-def with_tag(titles: DataFrame, tag: str) -> DataFrame:
-    """The rows that carry exactly that genre."""
-    return titles.where(_carries(tag))
+def sum_per_tag(rows: DataFrame, tag_column: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add :func:`contributions` up under every known tag of their rows."""
+    tag = F.explode(known_tags(tag_column)).alias("tag")
+    return add_up([*by, "tag"], rows.select(*by, tag, *TAG_TOTALS))
 
 
 def tag_totals(titles: DataFrame, tag_column: str = "genres", by: Sequence[str] = ()) -> DataFrame:
     """``TAG_TOTALS`` of the accepted rows, per tag and optional further columns."""
-    return _sum_per_tag(_contributions(titles, tag_column, *by), tag_column, by)
+    return sum_per_tag(contributions(titles, tag_column, *by), tag_column, by)
 
 
 def tag_report(totals: DataFrame) -> DataFrame:
@@ -70,8 +50,8 @@ def tag_report(totals: DataFrame) -> DataFrame:
     return totals.select(
         *(column for column in totals.columns if column not in TAG_TOTALS),
         "n_items",
-        truncated_mean("views", "n_items").alias("avg_views"),
-        mean_score().alias("avg_score"),
+        means.truncated_mean("views", "n_items").alias("avg_views"),
+        means.mean_score().alias("avg_score"),
     )
 
 
@@ -95,6 +75,13 @@ def partner_stats(titles: DataFrame, anchor: str = ANCHOR) -> DataFrame:
     return co_tag_stats(titles, anchor).where(can_partner(anchor))
 
 
+def all_partner_stats(titles: DataFrame) -> DataFrame:
+    """:func:`partner_stats` with every genre as ``anchor``, from one scan and without a join."""
+    anchored = contributions(titles, "genres").withColumn("anchor", F.explode(tag_set("genres")))
+    stats = tag_report(sum_per_tag(anchored, "genres", ["anchor"]))
+    return stats.where(can_partner(F.col("anchor")))
+
+
 def stats_by_scope(titles: DataFrame, anchors: Mapping[str, str | None]) -> DataFrame:
     """:func:`tag_stats` of several named scopes, from one scan.
 
@@ -106,8 +93,8 @@ def stats_by_scope(titles: DataFrame, anchors: Mapping[str, str | None]) -> Data
             for scope, anchor in anchors.items()
         )
     )
-    scoped = _contributions(titles, "genres").withColumn("scope", F.explode(scopes))
-    return tag_report(_sum_per_tag(scoped.dropna(subset="scope"), "genres", ["scope"]))
+    scoped = contributions(titles, "genres").withColumn("scope", F.explode(scopes))
+    return tag_report(sum_per_tag(scoped.dropna(subset="scope"), "genres", ["scope"]))
 
 
 def stack_stats(stats: Mapping[str, DataFrame], label: str) -> DataFrame:
@@ -116,148 +103,20 @@ def stack_stats(stats: Mapping[str, DataFrame], label: str) -> DataFrame:
     return reduce(DataFrame.unionByName, labelled)
 
 
-def tag_maxima(stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The largest size and the largest mean audience, of all tags or of each ``by`` group."""
-    # Mentioning the score keeps this plan equal to that of the summaries up to their shuffle,
-    # so that a query which needs both reuses the shuffle and scans the catalog once.
-    largest = F.max(F.struct("n_items", "avg_score"))
-    return stats.groupBy(*by).agg(
-        largest["n_items"].alias("max_items"), F.max("avg_views").alias("max_views")
-    )
-
-
-def with_composite(
-    stats: DataFrame, by: Sequence[str] = (), weights: Weights = Weights()
-) -> DataFrame:
-    """Add ``max_items``, ``max_views`` and the combined score, within each ``by`` group if given.
-
-    Size and audience count relative to their maxima, and the mean score as it is. The result is
-    null for a tag without a score and wherever a maximum is 0.
-    """
-    maxima = tag_maxima(stats, by)
-    if by:
-        scaled = stats.join(maxima, list(by))
-    else:
-        scaled = stats.withColumn("maxima", maxima.select(F.struct("*")).scalar())
-        scaled = scaled.select(*stats.columns, "maxima.*")
-    composite = (
-        F.try_divide(weights.size * F.col("n_items"), "max_items")
-        + F.try_divide(weights.audience * F.col("avg_views"), "max_views")
-        + weights.score * F.col("avg_score")
-    )
-    return scaled.withColumn("composite", composite)
-
-
-def top_tags(
-    stats: DataFrame,
-    measure: str,
-    k: int = CHART_LENGTH,
-    by: Sequence[str] = (),
-    *,
-    nulls_first: bool = False,
-) -> DataFrame:
-    """The ``k`` tags that lead by one of ``MEASURES``, with ties going by ascending tag.
-
-    Tags for which the measure is undefined come last, unless ``nulls_first`` is set.
-    """
-    if measure == "composite" and measure not in stats.columns:
-        stats = with_composite(stats, by)
-    descending = F.desc_nulls_first if nulls_first else F.desc_nulls_last
-    chart = top_k(stats, k, [descending(_sort_key(measure)), "tag"], by)
-    return chart.select(*by, "position", "tag", *(c for c in FIGURES if c in stats.columns))
-
-
-def rankings(stats: DataFrame, k: int = CHART_LENGTH, by: Sequence[str] = ()) -> DataFrame:
-    """:func:`top_tags` by all of ``MEASURES`` in one pass, told apart by ``measure``."""
-    if "composite" not in stats.columns:
-        stats = with_composite(stats, by)
-    entries = stats.withColumn("measure", F.explode(F.lit(list(MEASURES))))
-    order = [F.when(F.col("measure") == measure, _sort_key(measure)).desc() for measure in MEASURES]
-    charts = top_k(entries, k, [*order, "tag"], by=[*by, "measure"])
-    return charts.select(*by, "measure", "position", "tag", *FIGURES)
-
-
-def rankings_by_year(titles: DataFrame, k: int = CHART_LENGTH) -> DataFrame:
-    """The ``k`` best genres by combined score among the titles of each premiere year."""
-    dated = titles.withColumn("premiere_year", premiere_year("premiered"))
-    stats = tag_stats(dated.dropna(subset="premiere_year"), by=["premiere_year"])
-    return top_tags(stats, "composite", k, by=["premiere_year"])
-
-
-def full_ranking(stats: DataFrame) -> DataFrame:
-    """All tags numbered by combined score, for vocabularies that grow with the catalog."""
-    scored = with_composite(stats).select("tag", *FIGURES)
-    ranking = numbered(scored, [_sort_key("composite").desc(), "tag"])
-    return ranking.select("tag", "position", *FIGURES)
-
-
 def score_intervals(titles: DataFrame, confidence: float = 0.95) -> DataFrame:
     """Each genre's mean score with a normal confidence interval, null below two scores."""
     scores = accepted_rows(titles).select(F.explode(known_tags("genres")).alias("tag"), "score")
-    spreads = scores.groupBy("tag").agg(*score_totals(), F.stddev("score").alias("deviation"))
+    spreads = scores.groupBy("tag").agg(*means.score_totals(), F.stddev("score").alias("deviation"))
     margin = NormalDist().inv_cdf((1 + confidence) / 2) * F.expr("deviation / sqrt(n_scored)")
     return spreads.where("n_scored > 0").select(
         "tag",
         "n_scored",
-        mean_score().alias("avg_score"),
-        (mean_score() - margin).alias("lower_score"),
-        (mean_score() + margin).alias("upper_score"),
-    )
-
-
-def leading_genre_partners(titles: DataFrame, k: int = CHART_LENGTH) -> DataFrame:
-    """The ``k`` best partners of whichever genre has the best combined score."""
-    leader = top_tags(tag_stats(titles), "composite", 1).first()
-    anchor = leader["tag"] if leader else ""
-    partners = top_tags(partner_stats(titles, anchor), "composite", k)
-    return partners.select(F.lit(anchor).alias("anchor"), "*")
-
-
-def partners_of_every_genre(titles: DataFrame, k: int = CHART_LENGTH) -> DataFrame:
-    """The ``k`` best partners of each genre, from one scan and without joining titles."""
-    anchored = _contributions(titles, "genres").withColumn("anchor", F.explode(tag_set("genres")))
-    stats = tag_report(_sum_per_tag(anchored, "genres", ["anchor"]))
-    return top_tags(stats.where(can_partner(F.col("anchor"))), "composite", k, by=["anchor"])
-
-
-def drilldown(titles: DataFrame, depth: int = 5) -> DataFrame:
-    """Pick the best genre, then the best partner of all picks so far, up to ``depth`` times.
-
-    The catalog is scanned once. Each pick works on the totals of its distinct genre lists.
-    """
-    genre_lists = stage(add_up(["genres"], _contributions(titles, "genres")))
-    picks: dict[str, list] = {column: [] for column in ("round_no", "tag", *FIGURES)}
-    for round_no in range(1, depth + 1):
-        stats = tag_report(_sum_per_tag(genre_lists, "genres"))
-        winner = top_tags(stats.where(can_partner(*picks["tag"])), "composite", 1).first()
-        if winner is None:
-            break
-        for column, values in picks.items():
-            values.append(round_no if column == "round_no" else winner[column])
-        genre_lists = with_tag(genre_lists, winner["tag"])
-    return titles.sparkSession.createDataFrame(
-        pyarrow.table(picks),
-        "round_no int, tag string, "
-        "n_items long, avg_views long, avg_score double, composite double",
+        means.mean_score().alias("avg_score"),
+        (means.mean_score() - margin).alias("lower_score"),
+        (means.mean_score() + margin).alias("upper_score"),
     )
 
 
 def _carries(tag: str) -> Column:
     # The substring test reaches the scan and spares most rows the split.
     return F.col("genres").contains(tag) & F.array_contains(known_tags("genres"), tag)
-
-
-def _contributions(titles: DataFrame, *keep: str) -> DataFrame:
-    """What each accepted row adds to the totals of any tag it carries."""
-    parts = {"n_items": F.lit(1), **score_parts()}
-    return accepted_rows(titles).withColumns(parts).select(*keep, *TAG_TOTALS)
-
-
-def _sum_per_tag(contributions: DataFrame, tag_column: str, by: Sequence[str] = ()) -> DataFrame:
-    tag = F.explode(known_tags(tag_column)).alias("tag")
-    return add_up([*by, "tag"], contributions.select(*by, tag, *TAG_TOTALS))
-
-
-def _sort_key(measure: str) -> Column:
-    column = MEASURES[measure]
-    return F.round(column, _COMPOSITE_DECIMALS) if measure == "composite" else F.col(column)

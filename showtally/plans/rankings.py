@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from showtally.jobs import reports
-from showtally.operators import tag_stats
+from showtally.operators import tag_rankings, tag_stats
 from showtally.operators.tag_stats import ANCHOR
 from showtally.sources.tables import read_titles
 
@@ -41,25 +41,25 @@ def genre_score_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leading_genre_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best partners of the genre that leads in the data, whichever that is."""
-    return tag_stats.leading_genre_partners(read_titles(spark, data_dir))
+    return tag_rankings.leading_genre_partners(read_titles(spark, data_dir))
 
 
 def partners_of_every_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best partners of each genre."""
-    return tag_stats.partners_of_every_genre(read_titles(spark, data_dir))
+    return tag_rankings.partners_of_every_genre(read_titles(spark, data_dir))
 
 
 def genre_rankings_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten leading genres of each premiere year."""
-    return tag_stats.rankings_by_year(read_titles(spark, data_dir))
+    return tag_rankings.rankings_by_year(read_titles(spark, data_dir))
 
 
 def genre_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """A winning combination of up to five genres, built one best partner at a time."""
-    return tag_stats.drilldown(read_titles(spark, data_dir))
+    return tag_rankings.drilldown(read_titles(spark, data_dir))
 
 
 def studio_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All studios in order of the combined score. A joint work counts fully for each."""
     stats = tag_stats.tag_stats(read_titles(spark, data_dir), "studios")
-    return tag_stats.full_ranking(stats).withColumnRenamed("tag", "studio")
+    return tag_rankings.full_ranking(stats).withColumnRenamed("tag", "studio")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from showtally.functions import tags
 from showtally.jobs.reports import digest, publish_reports
-from showtally.operators import delivery, genres, strict, summaries, titles
+from showtally.operators import delivery, genres, strict, summaries, tag_rankings, titles
 from showtally.operators import tag_stats as stats
 from showtally.schema import AUDIENCE, COUNTERS, CSV_HEADERS, MISSING
 from showtally.sources.delivered_files import read_delivery, write_delivery
@@ -161,12 +161,12 @@ def union_tag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest size and mean audience of any genre, which scale the combined score."""
-    return stats.tag_maxima(tag_stats(spark, data_dir))
+    return tag_rankings.tag_maxima(tag_stats(spark, data_dir))
 
 
 def composite_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every genre's combined score."""
-    return stats.with_composite(tag_stats(spark, data_dir)).select("tag", "composite")
+    return tag_rankings.with_composite(tag_stats(spark, data_dir)).select("tag", "composite")
 
 
 def top_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,39 +176,39 @@ def top_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_tags_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten genres with the best mean score."""
-    return stats.top_tags(tag_stats(spark, data_dir), "score")
+    return tag_rankings.top_tags(tag_stats(spark, data_dir), "score")
 
 
 def top_tags_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten genres with the most titles."""
-    return stats.top_tags(tag_stats(spark, data_dir), "count")
+    return tag_rankings.top_tags(tag_stats(spark, data_dir), "count")
 
 
 def top_tags_by_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten genres with the largest mean audience."""
-    return stats.top_tags(tag_stats(spark, data_dir), "views")
+    return tag_rankings.top_tags(tag_stats(spark, data_dir), "views")
 
 
 def top_tags_by_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten genres with the best combined score."""
-    return stats.top_tags(tag_stats(spark, data_dir), "composite")
+    return tag_rankings.top_tags(tag_stats(spark, data_dir), "composite")
 
 
 def top_co_tags_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anchor genre's ten partners with the best mean score."""
-    return stats.top_tags(filter_partner_tags(spark, data_dir), "score")
+    return tag_rankings.top_tags(filter_partner_tags(spark, data_dir), "score")
 
 
 def top_co_tags_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anchor genre's ten partners with the most shared titles."""
-    return stats.top_tags(filter_partner_tags(spark, data_dir), "count")
+    return tag_rankings.top_tags(filter_partner_tags(spark, data_dir), "count")
 
 
 def top_co_tags_by_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anchor genre's ten partners with the largest mean audience."""
-    return stats.top_tags(filter_partner_tags(spark, data_dir), "views")
+    return tag_rankings.top_tags(filter_partner_tags(spark, data_dir), "views")
 
 
 def top_co_tags_by_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anchor genre's ten partners with the best combined score."""
-    return stats.top_tags(filter_partner_tags(spark, data_dir), "composite")
+    return tag_rankings.top_tags(filter_partner_tags(spark, data_dir), "composite")

@@ -29,8 +29,11 @@ class TitleMedians(StreamJob):
         self._entries = LatestTable(self.output.child("entries"), ENTRY_KEY, EVENT_ORDER)
         self._titles = LatestTable(self.output.child("titles"), ["item_id"], ["version"])
 
+    def has_reached(self, version: int) -> bool:
+        return self._titles.has_reached(version)
+
     def apply(self, batch: DataFrame, version: int) -> None:
-        if self._titles.has_reached(version):
+        if self.has_reached(version):
             return
         key = self._titles.keys
         patch = self._entries.merge(lists.entry_changes(batch), version)

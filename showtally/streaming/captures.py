@@ -29,6 +29,9 @@ class CatalogUpsert(StreamJob):
         self._original = _store_once(titles.select(*REQUIRED_COLUMNS), self.output)
         self._captures = _capture_table(self.output)
 
+    def has_reached(self, version: int) -> bool:
+        return self._captures.has_reached(version)
+
     def apply(self, batch: DataFrame, version: int) -> None:
         self._captures.merge(batch.select(*_CAPTURE_COLUMNS, *REPORT_COLUMNS), version)
 
@@ -49,6 +52,9 @@ class CurrentTitles(StreamJob):
         super().__init__(spark, output)
         self._captures = _capture_table(self.output)
 
+    def has_reached(self, version: int) -> bool:
+        return self._captures.has_reached(version)
+
     def apply(self, batch: DataFrame, version: int) -> None:
         self._captures.merge(with_metrics(batch).select(*_CAPTURE_COLUMNS, *self._FIGURES), version)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from showtally.operators import delivery, summaries, tag_stats
+from showtally.operators import delivery, summaries, tag_rankings, tag_stats
 from showtally.operators.ranking import CHART_LENGTH
 from showtally.schema import TITLES
 from showtally.sources.delivered_files import locate_lines, with_line_order
@@ -67,12 +67,16 @@ class GenreLeaderboard(StreamJob):
     def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
         return tag_stats.tag_stats(super().source(reader, inbox))
 
+    def has_reached(self, version: int) -> bool:
+        return self._leaderboard.has_reached(version)
+
     def apply(self, batch: DataFrame, version: int) -> None:
         # Reading the batch is what commits the state, so even a repeated one is read, exactly once.
         batch.persist().count()
         try:
-            if not self._leaderboard.has_reached(version):
-                self._leaderboard.replace(tag_stats.top_tags(batch, "composite", self.k), version)
+            if not self.has_reached(version):
+                chart = tag_rankings.top_tags(batch, "composite", self.k)
+                self._leaderboard.replace(chart, version)
         finally:
             batch.unpersist()
 

@@ -19,6 +19,8 @@ from showtally.sources.published import PublishedTable
 # The version of a table before the first batch.
 INITIAL_VERSION = 0
 
+_CHECKPOINT = "checkpoint"
+
 
 class StreamJob(ABC):
     """A job that follows the files landing in a folder and keeps its tables under ``output``."""
@@ -34,6 +36,10 @@ class StreamJob(ABC):
         """The stream that :meth:`apply` receives; by default Parquet files of ``schema``."""
         return reader.schema(self.schema).parquet(inbox)
 
+    @abstractmethod
+    def has_reached(self, version: int) -> bool:
+        """Whether every table of the job has that version or a later one."""
+
     @abstractmethod
     def apply(self, batch: DataFrame, version: int) -> None:
         """Bring every table of the job to ``version``."""
@@ -46,12 +52,15 @@ class StreamJob(ABC):
         self, inbox: str, *, every: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
         """Start or resume the job. Without an interval, it ends when the inbox is worked off."""
+        # Without its checkpoint the job would number batches from 0 again, and skip them as done.
+        if self.has_reached(INITIAL_VERSION + 1) and not self.output.holds(_CHECKPOINT):
+            raise FileNotFoundError(f"{self.output.path} has lost its checkpoint; use a new folder")
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self._stream(inbox, **limit)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.output.child("checkpoint").path)
+            .option("checkpointLocation", self.output.child(_CHECKPOINT).path)
             .foreachBatch(lambda batch, batch_id: self.apply(batch, batch_id + 1))
             .trigger(**trigger)
             .start()
@@ -59,9 +68,8 @@ class StreamJob(ABC):
 
     def catch_up(self, inbox: str, *, files_per_batch: int | None = None) -> None:
         """Work off the files that have landed so far. Afterwards :meth:`result` can be read."""
-        query = self.start(inbox, files_per_batch=files_per_batch)
-        query.awaitTermination()
-        if not any(progress.numInputRows for progress in query.recentProgress):
+        self.start(inbox, files_per_batch=files_per_batch).awaitTermination()
+        if not self.has_reached(INITIAL_VERSION):
             self.apply(self.spark.createDataFrame([], self._stream(inbox).schema), INITIAL_VERSION)
 
     def _stream(self, inbox: str, **options: int) -> DataFrame:
@@ -93,6 +101,9 @@ class SummaryJob(StreamJob):
     def report(self, totals: DataFrame) -> DataFrame:
         """The report that the totals amount to."""
 
+    def has_reached(self, version: int) -> bool:
+        return self._report.has_reached(version)
+
     def apply(self, batch: DataFrame, version: int) -> None:
         if not self._totals.has_reached(version):
             self._add(self.differences(batch, version), version)
@@ -107,5 +118,5 @@ class SummaryJob(StreamJob):
         self._totals.replace(totals.where(F.col(self.count_column) > 0), version)
 
     def _publish(self, version: int) -> None:
-        if not self._report.has_reached(version):
+        if not self.has_reached(version):
             self._report.replace(self.report(self._totals.read()), version)

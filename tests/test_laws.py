@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from showtally.functions.numbers import lenient_double
-from showtally.operators import genres, lists, summaries, tag_stats, titles
+from showtally.operators import genres, lists, summaries, tag_rankings, tag_stats, titles
 from showtally.schema import VOTES
 from showtally.sources.tables import read_list_events, read_titles
 from tests.compare import rows_of
@@ -22,7 +22,7 @@ def catalog(spark, odd_tables):
         summaries.score_by_episode_bucket,
         summaries.score_by_source,
         tag_stats.tag_stats,
-        tag_stats.partners_of_every_genre,
+        tag_rankings.partners_of_every_genre,
     ],
 )
 def test_reports_are_identical_to_the_last_bit_in_any_layout(spark, medium_tables, report):

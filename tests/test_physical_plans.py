@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from showtally.operators import delivery, summaries, tag_stats, titles
+from showtally.operators import delivery, summaries, tag_rankings, tag_stats, titles
 from showtally.operators.ordering import walk_groups
 from showtally.plans.listing import named_queries
 from showtally.schema import AUDIENCE
@@ -49,12 +49,13 @@ def executed_plan(explain):
     [
         (summaries.score_by_episode_bucket, {"score", "episodes"}),
         (summaries.score_by_source, {"score", "source"}),
-        (lambda catalog: tag_stats.with_composite(tag_stats.tag_stats(catalog)), GENRE_COLUMNS),
-        (lambda catalog: tag_stats.rankings(tag_stats.tag_stats(catalog)), GENRE_COLUMNS),
-        (lambda catalog: tag_stats.rankings(tag_stats.partner_stats(catalog)), GENRE_COLUMNS),
-        (tag_stats.partners_of_every_genre, GENRE_COLUMNS),
+        (lambda catalog: tag_rankings.with_composite(tag_stats.tag_stats(catalog)), GENRE_COLUMNS),
+        (lambda catalog: tag_rankings.rankings(tag_stats.tag_stats(catalog)), GENRE_COLUMNS),
+        (lambda catalog: tag_rankings.rankings(tag_stats.partner_stats(catalog)), GENRE_COLUMNS),
+        (tag_rankings.partners_of_every_genre, GENRE_COLUMNS),
+        (tag_rankings.rankings_by_year, {"premiered", *GENRE_COLUMNS}),
     ],
-    ids=["lengths", "sources", "genres", "genre rankings", "partner rankings", "all partners"],
+    ids=["lengths", "sources", "genres", "rankings", "partners", "all partners", "years"],
 )
 def test_a_report_scans_only_its_columns_once(spark, small_tables, executed_plan, report, columns):
     plan = executed_plan(report(read_titles(spark, small_tables)))

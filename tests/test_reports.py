@@ -4,7 +4,7 @@ import pytest
 
 from showtally.errors import RejectedInputError
 from showtally.jobs import reports
-from showtally.operators import tag_stats
+from showtally.operators import tag_rankings, tag_stats
 from showtally.schema import REQUIRED_COLUMNS, TITLES
 from showtally.sources.published import read_published
 from tests.builders import csv_text, frame, title
@@ -133,19 +133,19 @@ def test_audience_totals_may_exceed_64_bits(spark):
 
 def test_the_combined_score_is_null_without_any_audience(spark):
     unseen = tag_stats.tag_stats(frame(spark, TITLES, [title(completed="0")]))
-    assert tag_stats.with_composite(unseen).first()["composite"] is None
+    assert tag_rankings.with_composite(unseen).first()["composite"] is None
 
 
 def test_unscored_genres_can_be_ranked_first(spark):
     rows = [title(1), title(2, genres="Teaser", score="Unknown")]
     stats = tag_stats.tag_stats(frame(spark, TITLES, rows))
-    assert order_of(tag_stats.top_tags(stats, "score")) == ["Comedy", "Teaser"]
-    assert order_of(tag_stats.top_tags(stats, "score", nulls_first=True)) == ["Teaser", "Comedy"]
+    assert order_of(tag_rankings.top_tags(stats, "score")) == ["Comedy", "Teaser"]
+    assert order_of(tag_rankings.top_tags(stats, "score", nulls_first=True)) == ["Teaser", "Comedy"]
 
 
 def test_weights_change_the_winner(spark):
     rows = [title(1), title(2), title(3, genres="Drama", score="9")]
     stats = tag_stats.tag_stats(frame(spark, TITLES, rows))
-    assert order_of(tag_stats.top_tags(stats, "composite")) == ["Comedy", "Drama"]
-    by_merit = tag_stats.with_composite(stats, weights=tag_stats.Weights(size=1))
-    assert order_of(tag_stats.top_tags(by_merit, "composite")) == ["Drama", "Comedy"]
+    assert order_of(tag_rankings.top_tags(stats, "composite")) == ["Comedy", "Drama"]
+    by_merit = tag_rankings.with_composite(stats, weights=tag_rankings.Weights(size=1))
+    assert order_of(tag_rankings.top_tags(by_merit, "composite")) == ["Drama", "Comedy"]

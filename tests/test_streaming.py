@@ -136,6 +136,22 @@ def test_applying_an_old_batch_again_changes_nothing(spark, tmp_path):
     assert_rows(job.result().where("n_items > 0"), [(0, 1, 7.0)])
 
 
+def test_a_job_that_lost_its_checkpoint_refuses_to_start(spark, tmp_path):
+    job = captures.CurrentTitles(spark, f"{tmp_path}/out")
+    job.apply(frame(spark, TITLE_UPDATES, [update(1, 1, day=1)]), 1)
+    with pytest.raises(FileNotFoundError, match="lost its checkpoint"):
+        job.catch_up(str(tmp_path))
+
+
+def test_a_job_started_on_an_empty_inbox_takes_later_files(spark, tmp_path):
+    job, inbox = captures.EpisodeBucketScores(spark, f"{tmp_path}/out"), tmp_path / "in"
+    inbox.mkdir()
+    job.catch_up(str(inbox))
+    assert_rows(job.result(), [(bucket, 0, None) for bucket in range(5)])
+    deliver(job, inbox, [update(1, 1, day=1)])
+    assert_rows(job.result().where("n_items > 0"), [(1, 1, 7.0)])
+
+
 def test_patches_fold_into_snapshots_without_changing_the_table(spark, tmp_path):
     def open_table() -> LatestTable:
         return LatestTable(Folder(spark, str(tmp_path)), ["item_id"], ["event_id"], max_patches=2)
