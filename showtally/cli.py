@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from showtally.errors import RejectedInputError
@@ -38,7 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("showtally").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (RejectedInputError, FileNotFoundError) as error:
+    except (RejectedInputError, FileNotFoundError, AnalysisException) as error:
         print(f"showtally: {error}", file=sys.stderr)
         return 1
     return 0

@@ -2,6 +2,7 @@
 
 import uuid
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -18,15 +19,15 @@ class Folder:
         """The last part of the path."""
         return self.path.rstrip("/").rpartition("/")[2]
 
-    def child(self, name: str) -> "Folder":
+    def child(self, name: str) -> Self:
         """The folder of that name inside this one. Nothing is created."""
-        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return type(self)(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    def new_child(self, prefix: str) -> "Folder":
+    def new_child(self, prefix: str) -> "OwnFolder":
         """A folder inside this one whose name nobody has used. Nothing is created."""
-        return self.child(f"{prefix}-{uuid.uuid4().hex}")
+        return OwnFolder(self.spark, self.child(f"{prefix}-{uuid.uuid4().hex}").path)
 
-    def children(self) -> list["Folder"]:
+    def children(self) -> list[Self]:
         """The folders inside this one; none if it does not exist."""
         file_system, path = self._resolve()
         if not file_system.exists(path):
@@ -39,7 +40,15 @@ class Folder:
         file_system, path = self.child(name)._resolve()
         return file_system.exists(path)
 
-    def create(self, *, temporary: bool = False) -> "Folder":
+    def _resolve(self):
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class OwnFolder(Folder):
+    """A folder that this run named itself. Only such a folder can be moved or removed."""
+
+    def create(self, *, temporary: bool = False) -> Self:
         """Create the folder. A temporary one is removed when the application ends."""
         file_system, path = self._resolve()
         file_system.mkdirs(path)
@@ -47,17 +56,13 @@ class Folder:
             file_system.deleteOnExit(path)
         return self
 
-    def move_to(self, target: "Folder") -> None:
+    def move_to(self, target: "OwnFolder") -> None:
         """Rename the folder within its file system."""
         file_system, path = self._resolve()
         if not file_system.rename(path, target._resolve()[1]):
             raise OSError(f"could not move {self.path} to {target.path}")
 
     def remove(self) -> None:
-        """Remove a folder that this run obtained from :meth:`new_child`, with its content."""
+        """Remove the folder with its content."""
         file_system, path = self._resolve()
         file_system.delete(path, True)
-
-    def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

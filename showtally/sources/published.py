@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from showtally.session import concurrently
-from showtally.sources.folders import Folder
+from showtally.sources.folders import Folder, OwnFolder
 from showtally.sources.scratch import scratch_folder
 
 _VERSION_FOLDER = re.compile(r"v([0-9]+)-[0-9a-f]+")
@@ -28,7 +28,7 @@ class PublishedTable:
     def __init__(self, folder: Folder):
         self.folder = folder
         self._schema: StructType | None = None
-        self._written: dict[int, Folder] = {}
+        self._written: dict[int, OwnFolder] = {}
         self._versions = {
             int(match[1]): child
             for child in folder.children()

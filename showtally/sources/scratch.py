@@ -12,10 +12,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from showtally.session import concurrently
-from showtally.sources.folders import Folder
+from showtally.sources.folders import Folder, OwnFolder
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new folder that all executors can reach, removed when the application ends."""
     return Folder(spark, _shared_root(spark)).new_child(purpose).create(temporary=True)
 

@@ -24,6 +24,11 @@ def test_a_strict_load_fails_with_the_reason(tmp_path, capsys):
     assert "Plan to Watch" in capsys.readouterr().err
 
 
+def test_a_missing_source_is_named(tmp_path, capsys):
+    assert main(["load", f"{tmp_path}/nowhere", f"{tmp_path}/out"]) == 1
+    assert "nowhere" in capsys.readouterr().err
+
+
 def test_queries_are_listed_and_run_by_name(small_tables, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "genre_vocabulary" in capsys.readouterr().out
