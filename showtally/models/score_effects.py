@@ -5,6 +5,8 @@ Traits are either present or absent, so the fit needs only how often every two o
 together, which one aggregation over the catalog yields.
 """
 
+import statistics
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,10 @@ from showtally.sources.scratch import stage, stage_measured
 
 PENALTY = 10.0
 
+# An iterative fit stops when no trait's rows are off by more than this on average.
+_EFFECT_TOLERANCE = 1e-11
+_PREDICTION_TOLERANCE = 0.005
+
 # The trait that every row has. All others are written "factor=level", or "factor" for a null level.
 _BASELINE = "baseline"
 
@@ -30,7 +36,7 @@ def factor_effects(
     """What each length class, source and genre adds to the score, the others held fixed."""
     traits = F.concat(_one_each(bucket="bucket", source="source"), _listed("tag", "genres"))
     examples = with_bucket(rated(titles)).select(traits.alias("traits"), "score")
-    effects = _fit(examples, penalty, 1e-11, dense_unknowns)
+    effects = _fit(examples, penalty, _EFFECT_TOLERANCE, dense_unknowns)
     is_baseline = F.col("trait") == _BASELINE
     return (
         effects.where(~is_baseline)
@@ -73,15 +79,15 @@ def predict_scores(titles: DataFrame, penalty: float = PENALTY) -> Evaluated:
         ),
         mean_score=F.expr("avg(IF(subset = 'train', score, NULL))"),
     )
-    effects = _fit(rows.where("subset = 'train'"), penalty, 1e-4, DENSE_UNKNOWNS)
+    training = rows.where("subset = 'train'").withColumn("score", _on_scale(F.col("score")))
+    effects = _fit(training, penalty, _PREDICTION_TOLERANCE, DENSE_UNKNOWNS)
 
-    lowest, highest = F.lit(float(RATINGS[0])), F.lit(float(RATINGS[-1]))
-    estimate = F.coalesce(steady_sum("effect"), (lowest + highest) / 2)
+    estimate = F.coalesce(steady_sum("effect"), F.lit(statistics.fmean(RATINGS)))
     predictions = stage(
         rows.withColumn("trait", F.explode("traits"))
         .join(effects, "trait", "left")
         .groupBy("row_id", "item_id", "subset", "score")
-        .agg(F.least(highest, F.greatest(lowest, estimate)).alias("predicted_score"))
+        .agg(_on_scale(estimate).alias("predicted_score"))
         .drop("row_id")
     )
     evaluation = predictions.where("subset = 'test'").agg(
@@ -118,5 +124,9 @@ def _listed(factor: str, column: str) -> Column:
     return F.transform(tag_set(column), lambda tag: F.concat(F.lit(f"{factor}="), tag))
 
 
+def _on_scale(score: Column) -> Column:
+    return F.least(F.lit(RATINGS[-1]), F.greatest(F.lit(RATINGS[0]), score))
+
+
 def _error(prediction: Column) -> Column:
     return F.sqrt(F.avg(F.pow(prediction - F.col("score"), 2)))

@@ -20,6 +20,8 @@ from showtally.sources.published import PublishedTable
 INITIAL_VERSION = 0
 
 _CHECKPOINT = "checkpoint"
+# By default Spark ignores a file that was last modified a week before the newest one it has seen.
+_INBOX_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
 
 class StreamJob(ABC):
@@ -73,15 +75,11 @@ class StreamJob(ABC):
             self.apply(self.spark.createDataFrame([], self._stream(inbox).schema), INITIAL_VERSION)
 
     def _stream(self, inbox: str, **options: int) -> DataFrame:
-        reader = self.spark.readStream.options(recursiveFileLookup=True, **options)
-        return self.source(reader, inbox)
+        return self.source(self.spark.readStream.options(**_INBOX_OPTIONS, **options), inbox)
 
 
 class SummaryJob(StreamJob):
-    """A job that keeps running totals per ``keys`` and republishes the report ``name`` from them.
-
-    A batch costs its own rows plus one row per key, however much has been read before.
-    """
+    """A job that keeps running totals per ``keys`` and republishes the report ``name``."""
 
     name: str
     keys: tuple[str, ...]

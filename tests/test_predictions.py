@@ -55,6 +55,12 @@ def test_score_prediction_sees_only_what_is_known_before_release(spark):
     assert set(found[found.item_id != 2].predicted_score) == {alone.predicted_score.max()}
 
 
+def test_one_absurd_score_does_not_spoil_the_predictions(spark):
+    rows = [title(1, score="6")] * 99 + [title(2, score="1e9")]
+    found = predict_scores(frame(spark, TITLES, rows)).predictions
+    assert_rows(found.select("predicted_score").distinct(), [(6.04,)])
+
+
 def test_score_prediction_without_training_rows(spark):
     found = predict_scores(frame(spark, TITLES, [title(5)])).predictions
     assert_rows(found, [(5, "test", 7.0, 5.5)])

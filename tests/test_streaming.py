@@ -1,6 +1,7 @@
 """Streaming jobs under late rows, repeated batches and stops at the worst moment."""
 
 import inspect
+import os
 import random
 
 import pytest
@@ -92,6 +93,17 @@ def test_csv_files_count_once_and_rejected_ones_are_listed(spark, tmp_path, stop
     assert file.endswith("c.csv") and missing == ["MAL_ID"]
 
 
+def test_a_file_with_an_old_date_is_not_overlooked(spark, tmp_path):
+    job, inbox = deliveries.CsvSourceScores(spark, f"{tmp_path}/out"), tmp_path / "in"
+    inbox.mkdir()
+    (inbox / "new.csv").write_text(csv_text([title(1)]))
+    job.catch_up(str(inbox))
+    (inbox / "old.csv").write_text(csv_text([title(2)]))
+    os.utime(inbox / "old.csv", (1e9, 1e9))
+    job.catch_up(str(inbox))
+    assert_rows(job.result(), [("Manga", 2, 7.0)])
+
+
 def test_a_late_capture_neither_overwrites_nor_revives(spark, tmp_path):
     original = frame(spark, TITLES, [title(1), title(1), title(2), title(3), title(3)])
     job, inbox = captures.CatalogUpsert(spark, f"{tmp_path}/out", original), tmp_path / "in"
