@@ -16,11 +16,11 @@ from showtally.operators.ranking import CHART_LENGTH
 from showtally.operators.strict import rejected_rows
 from showtally.operators.tag_rankings import MEASURES
 from showtally.operators.tag_stats import ANCHOR
-from showtally.schema import AUDIENCE
+from showtally.schema import GENRE_COLUMNS
 from showtally.sources.scratch import stage
 
 # Enough to find a rejected row again and to see what is wrong with it.
-_REJECT_COLUMNS = ("file_id", "line_no", "item_id", "genres", "score", *AUDIENCE)
+_REJECT_COLUMNS = ("file_id", "line_no", "item_id", *GENRE_COLUMNS)
 
 _DIGEST_NAMES = {
     "name": "label",

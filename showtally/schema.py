@@ -56,6 +56,9 @@ REPORT_COLUMNS = ("name", "score", "genres", "episodes", "source", *COUNTERS, *V
 REQUIRED_COLUMNS = ("item_id", *REPORT_COLUMNS)
 TEXT_COLUMNS = tuple(column for column in CSV_HEADERS if column != "item_id")
 
+# All that the genre summaries read.
+GENRE_COLUMNS = ("genres", "score", *AUDIENCE)
+
 TITLES = StructType(
     [
         StructField("item_id", LongType()),

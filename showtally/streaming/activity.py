@@ -23,6 +23,7 @@ class TitleMedians(StreamJob):
     """
 
     schema = LIST_EVENTS
+    columns = (*ENTRY_KEY, *EVENT_ORDER, "status", "vote")
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
@@ -59,6 +60,7 @@ class DailyGenreActivity(SummaryJob):
     """
 
     schema = LIST_EVENTS
+    columns = ("event_id", "changed_at", "item_id", "status", "vote")
     name = "daily_genre_activity"
     keys = ("activity_date", "tag")
     count_column = "n_events"
@@ -69,8 +71,7 @@ class DailyGenreActivity(SummaryJob):
         self._seen = LatestTable(self.output.child("events"), ["event_id"], ["activity_date"])
 
     def differences(self, batch: DataFrame, version: int) -> list[DataFrame]:
-        day = utc_date("changed_at").alias("activity_date")
-        events = batch.select("event_id", day, "item_id", "status", "vote")
+        events = batch.withColumn("activity_date", utc_date("changed_at")).drop("changed_at")
         recent = F.col("activity_date") >= events.agg(F.min("activity_date")).scalar()
         return [lists.activity_totals(self._seen.merge(events, version, recent), self._tags)]
 

@@ -9,7 +9,7 @@ from showtally.operators import summaries, tag_stats
 from showtally.operators.titles import with_metrics
 from showtally.operators.totals import negated
 from showtally.operators.updates import UPDATE_ORDER
-from showtally.schema import AUDIENCE, REPORT_COLUMNS, REQUIRED_COLUMNS, TITLE_UPDATES
+from showtally.schema import COUNTERS, GENRE_COLUMNS, REPORT_COLUMNS, TITLE_UPDATES, VOTES
 from showtally.sources.folders import Folder
 from showtally.sources.published import PublishedTable
 from showtally.streaming.job import INITIAL_VERSION, StreamJob, SummaryJob
@@ -23,17 +23,18 @@ class CatalogUpsert(StreamJob):
     """Keeps the catalog current. ``titles`` is stored on the first start and ignored afterwards."""
 
     schema = TITLE_UPDATES
+    columns = (*_CAPTURE_COLUMNS, *REPORT_COLUMNS)
 
     def __init__(self, spark: SparkSession, output: str, titles: DataFrame):
         super().__init__(spark, output)
-        self._original = _store_once(titles.select(*REQUIRED_COLUMNS), self.output)
+        self._original = _store_once(titles.select(*_TITLE_KEY, *REPORT_COLUMNS), self.output)
         self._captures = _capture_table(self.output)
 
     def has_reached(self, version: int) -> bool:
         return self._captures.has_reached(version)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self._captures.merge(batch.select(*_CAPTURE_COLUMNS, *REPORT_COLUMNS), version)
+        self._captures.merge(batch, version)
 
     def result(self) -> DataFrame:
         """Captured titles as last seen, and the others' original rows with no ``update_id``."""
@@ -46,6 +47,7 @@ class CurrentTitles(StreamJob):
     """Keeps each captured title's current score, median and drop-adjusted score."""
 
     schema = TITLE_UPDATES
+    columns = (*_CAPTURE_COLUMNS, "name", "score", *COUNTERS, *VOTES)
     _FIGURES = ("name", "score", "median_index", "adjusted_score")
 
     def __init__(self, spark: SparkSession, output: str):
@@ -67,6 +69,7 @@ class EpisodeBucketScores(SummaryJob):
     """Keeps the report of score by length class current over the captured titles."""
 
     schema = TITLE_UPDATES
+    columns = (*_CAPTURE_COLUMNS, "score", "episodes")
     name = "episode_buckets"
     keys = ("bucket",)
     count_column = "n_scored"
@@ -76,7 +79,7 @@ class EpisodeBucketScores(SummaryJob):
         self._captures = _capture_table(self.output)
 
     def differences(self, batch: DataFrame, version: int) -> list[DataFrame]:
-        patch = self._captures.merge(batch.select(*_CAPTURE_COLUMNS, "score", "episodes"), version)
+        patch = self._captures.merge(batch, version)
         withdrawn = summaries.bucket_totals(_present(replaced_rows(patch, _TITLE_KEY)))
         return [summaries.bucket_totals(_present(patch)), negated(self.keys, withdrawn)]
 
@@ -88,21 +91,21 @@ class GenreStatsRefresh(SummaryJob):
     """Keeps the genre summary of the whole catalog current, starting from that of ``titles``."""
 
     schema = TITLE_UPDATES
+    columns = (*_CAPTURE_COLUMNS, *GENRE_COLUMNS)
     name = "genre_stats"
     keys = ("tag",)
     count_column = "n_items"
-    _FIGURES = ("genres", "score", *AUDIENCE)
 
     def __init__(self, spark: SparkSession, output: str, titles: DataFrame):
         super().__init__(spark, output)
-        self._original = _store_once(titles.select(*_TITLE_KEY, *self._FIGURES), self.output)
+        self._original = _store_once(titles.select(*_TITLE_KEY, *GENRE_COLUMNS), self.output)
         self._captures = _capture_table(self.output)
         if not self._totals.has_reached(INITIAL_VERSION):
             self._add([tag_stats.tag_totals(self._original)], INITIAL_VERSION)
         self._publish(INITIAL_VERSION)
 
     def differences(self, batch: DataFrame, version: int) -> list[DataFrame]:
-        patch = self._captures.merge(batch.select(*_CAPTURE_COLUMNS, *self._FIGURES), version)
+        patch = self._captures.merge(batch, version)
         # A title's first capture displaces all its original rows, a later one the capture before.
         originals = self._original.join(patch.where("replaced IS NULL"), _TITLE_KEY, "left_semi")
         captures = _present(replaced_rows(patch, _TITLE_KEY)).select(*originals.columns)

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from showtally.operators import delivery, summaries, tag_rankings, tag_stats
 from showtally.operators.ranking import CHART_LENGTH
-from showtally.schema import TITLES
+from showtally.schema import GENRE_COLUMNS, TITLES
 from showtally.sources.delivered_files import locate_lines, with_line_order
 from showtally.sources.published import PublishedTable
 from showtally.streaming.job import StreamJob, SummaryJob
@@ -54,6 +54,7 @@ class GenreLeaderboard(StreamJob):
     """
 
     schema = TITLES
+    columns = GENRE_COLUMNS
     output_mode = "complete"
 
     def __init__(

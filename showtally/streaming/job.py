@@ -28,6 +28,8 @@ class StreamJob(ABC):
     """A job that follows the files landing in a folder and keeps its tables under ``output``."""
 
     schema: StructType
+    # The columns that the job needs. Spark cannot prune the scan by what happens inside a batch.
+    columns: tuple[str, ...]
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, output: str):
@@ -36,7 +38,7 @@ class StreamJob(ABC):
 
     def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
         """The stream that :meth:`apply` receives; by default Parquet files of ``schema``."""
-        return reader.schema(self.schema).parquet(inbox)
+        return reader.schema(self.schema).parquet(inbox).select(*self.columns)
 
     @abstractmethod
     def has_reached(self, version: int) -> bool:

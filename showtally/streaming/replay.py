@@ -18,12 +18,13 @@ def replay_feed(job: StreamJob, feed: DataFrame, batches: int = BATCHES) -> Data
     arrival = F.unix_seconds("received_at")
     span = feed.agg(F.struct(F.min(arrival).alias("first"), F.max(arrival).alias("last"))).scalar()
     batch = F.width_bucket(arrival, span["first"], span["last"] + 1, batches)
-    return _replay(job, feed.withColumn("batch", batch), _write_parquet)
+    return _replay(job, feed.select(*job.columns, batch.alias("batch")), _write_parquet)
 
 
 def replay_titles(job: StreamJob, titles: DataFrame, batches: int = BATCHES) -> DataFrame:
     """Replay catalog rows, which have no order of arrival."""
-    return _replay(job, titles.withColumn("batch", _dealt_by("item_id", batches)), _write_parquet)
+    batch = _dealt_by("item_id", batches)
+    return _replay(job, titles.select(*job.columns, batch.alias("batch")), _write_parquet)
 
 
 def replay_delivery(job: StreamJob, lines: DataFrame, batches: int = BATCHES) -> DataFrame:
