@@ -1,0 +1,25 @@
+"""Narrowing a large table down to the keys of a smaller one, without shuffling it."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Words of 64 bits. This many let under 1% of other rows through for three million keys.
+FILTER_WORDS = 1 << 20
+
+
+def possibly_among(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS
+) -> DataFrame:
+    """All rows whose ``keys`` occur in ``others``, and a few more. Key types must agree.
+
+    This is a Bloom filter with three bits per key, all in one word. Unlike the keys themselves it
+    can always be broadcast: it has at most ``words`` rows, and too many keys only blunt it.
+    """
+    digest = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    word = f"pmod({digest} >> 18, {words})"
+    bits = " | ".join(f"(1L << int(({digest} >> {shift}) & 63))" for shift in (0, 6, 12))
+    marks = others.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _marks"))
+    is_marked = F.expr(f"{word} = _word AND (({bits}) & ~_marks) = 0")
+    return rows.join(F.broadcast(marks), is_marked, "left_semi")

@@ -41,7 +41,7 @@ def field_profile(titles: DataFrame) -> DataFrame:
 def repeated_ids(titles: DataFrame) -> DataFrame:
     """The ids with several rows, how many of those differ, and in which columns.
 
-    The ids are found first, so that only their rows are shuffled at full width.
+    The ids are found first, so that only their rows are compared column by column.
     """
     repeated = stage(titles.groupBy("item_id").count().where("count > 1").drop("count"))
     # Grouping by the bare join key would tie each id to one task and rule out a skew split.

@@ -6,6 +6,7 @@ A removal is stored like any other capture, so a late, older capture cannot revi
 from pyspark.sql import DataFrame, SparkSession
 
 from showtally.operators import summaries, tag_stats
+from showtally.operators.prefilter import possibly_among
 from showtally.operators.titles import with_metrics
 from showtally.operators.totals import negated
 from showtally.operators.updates import UPDATE_ORDER
@@ -107,7 +108,9 @@ class GenreStatsRefresh(SummaryJob):
     def differences(self, batch: DataFrame, version: int) -> list[DataFrame]:
         patch = self._captures.merge(batch, version)
         # A title's first capture displaces all its original rows, a later one the capture before.
-        originals = self._original.join(patch.where("replaced IS NULL"), _TITLE_KEY, "left_semi")
+        first_captures = patch.where("replaced IS NULL")
+        originals = possibly_among(self._original, first_captures, _TITLE_KEY)
+        originals = originals.join(first_captures, _TITLE_KEY, "left_semi")
         captures = _present(replaced_rows(patch, _TITLE_KEY)).select(*originals.columns)
         withdrawn = tag_stats.tag_totals(originals.union(captures))
         return [tag_stats.tag_totals(_present(patch)), negated(self.keys, withdrawn)]

@@ -1,9 +1,10 @@
 """The newest row of every key, kept as a Parquet snapshot and the patches written since.
 
-Rewriting the whole table for every batch would cost as much as the table is large. A batch writes
-only the rows it changes, and every so often the patches are folded into a new snapshot. Unlike a
-streaming aggregation, a merge can say which row a newer one replaced, so that totals can take the
-old contribution back. There is no watermark, so no row is ever too late.
+Rewriting or shuffling the whole table for every batch would cost as much as the table is large. A
+batch scans it for the rows it may replace and writes only those it changes, and every so often the
+patches are folded into a new snapshot. Unlike a streaming aggregation, a merge can say which row a
+newer one replaced, so that totals can take the old contribution back. There is no watermark, so no
+row is ever too late.
 """
 
 from collections.abc import Sequence
@@ -11,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from showtally.operators.prefilter import possibly_among
 from showtally.operators.versions import latest_rows
 from showtally.sources.folders import Folder
 from showtally.sources.published import PublishedTable
@@ -52,7 +54,7 @@ class LatestTable:
         return self._history().select(*self.keys)
 
     def look_up(self, rows: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in ``rows``."""
+        """The current rows of the keys that occur in ``rows``, and perhaps of a few others."""
         return latest_rows(self._history_of(rows), self.keys, self.order)
 
     def merge(self, rows: DataFrame, version: int, within: Column | None = None) -> DataFrame:
@@ -89,7 +91,7 @@ class LatestTable:
 
     def _history_of(self, rows: DataFrame, within: Column | None = None) -> DataFrame:
         history = self._history() if within is None else self._history().where(within)
-        return history.join(rows.select(*self.keys).distinct(), self.keys, "left_semi")
+        return possibly_among(history, rows, self.keys)
 
     def _history(self) -> DataFrame:
         patches = self._recent_patches()

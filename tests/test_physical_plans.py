@@ -9,8 +9,10 @@ from showtally.operators import delivery, summaries, tag_rankings, tag_stats, ti
 from showtally.operators.ordering import walk_groups
 from showtally.plans.listing import named_queries
 from showtally.schema import AUDIENCE
+from showtally.sources.folders import Folder
 from showtally.sources.scratch import stage
 from showtally.sources.tables import read_catalog_lines, read_titles
+from showtally.streaming.latest import LatestTable
 
 GENRE_COLUMNS = {"genres", "score", *AUDIENCE}
 # HotSpot interprets any method with more bytecode than this.
@@ -124,3 +126,11 @@ def test_a_crowded_group_is_never_shuffled_by_its_key_alone(spark, configure, ex
     rows = spark.range(3000).selectExpr("IF(id % 3 = 0, 0, id) AS key")
     plan = executed_plan(walk_groups(rows, ["key"], lambda part, sliced: part, crowded_rows=100))
     assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
+
+
+def test_stored_state_is_filtered_before_any_shuffle(spark, configure, executed_plan, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = LatestTable(Folder(spark, str(tmp_path)), ["id"], ["version"])
+    table.put(spark.range(1000).selectExpr("id", "1 AS version"), 1)
+    plan = executed_plan(table.look_up(spark.range(10)))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

@@ -1,0 +1,18 @@
+"""The Bloom filter that spares stored tables a shuffle."""
+
+import pytest
+
+from showtally.operators.prefilter import possibly_among
+
+
+@pytest.mark.parametrize(
+    ("words", "most_others"),
+    [(1 << 20, 0), (700, 1000), (1, 98_000)],
+    ids=["roomy", "tight", "full"],
+)
+def test_no_wanted_row_is_lost_and_few_others_pass(spark, words, most_others):
+    rows = spark.range(-50_000, 50_000).selectExpr("id", "id % 7 AS part", "id % 50 = 0 AS wanted")
+    passed = possibly_among(rows, rows.where("wanted"), ["id", "part"], words)
+    counts = dict(passed.groupBy("wanted").count().collect())
+    assert counts[True] == 2000
+    assert counts.get(False, 0) <= most_others

@@ -73,6 +73,13 @@ def test_a_job_resumes_after_a_stop_in_mid_batch(
     assert_matches_sql(run(), getattr(streams_sql, statement), odd_tables)
 
 
+def test_rows_that_pass_the_filter_by_chance_do_no_harm(spark, odd_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr("showtally.streaming.latest.possibly_among", lambda rows, *_: rows)
+    job = activity.TitleMedians(spark, str(tmp_path))
+    job.catch_up(f"{odd_tables}/list_events.parquet", files_per_batch=1)
+    assert_matches_sql(job.result(), streams_sql.STREAM_TITLE_MEDIANS, odd_tables)
+
+
 def test_csv_files_count_once_and_rejected_ones_are_listed(spark, tmp_path, stop_after_writing):
     inbox, output = tmp_path / "in", f"{tmp_path}/out"
     inbox.mkdir()
