@@ -117,7 +117,7 @@ def _load(options: argparse.Namespace) -> None:
 def _list(options: argparse.Namespace) -> None:
     """List the named queries."""
     for name, query in named_queries().items():
-        print(f"{name:30}{query.__doc__}")
+        print(f"{name:30}{query.__doc__.splitlines()[0]}")
 
 
 def _query(options: argparse.Namespace) -> None:

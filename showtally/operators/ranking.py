@@ -13,8 +13,8 @@ def top_k(
 ) -> DataFrame:
     """The first ``k`` rows of the table or of each ``by`` group, numbered from 1 in ``position``.
 
-    Spark cuts every partition down to its own best ``k`` rows per group before the shuffle, so
-    even a group that holds most of the table sends only a few rows to the task that finishes it.
+    For ``k`` up to 1,000, Spark cuts every partition down to its own best rows per group before the
+    shuffle, so even a group that holds most of the table sends few rows to the task that ends it.
     """
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     if not by:

@@ -14,7 +14,10 @@ from showtally.sources.tables import read_catalog_lines, read_titles
 def catalog_report_run(
     spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Load the archived delivery, publish all eleven reports, and return them in one table."""
+    """Load the archived delivery, publish all eleven reports, and return them in one table.
+
+    :func:`showtally.jobs.reports.report_on_files` is the same run for CSV files on disk.
+    """
     catalog = load_lines(read_catalog_lines(spark, data_dir), output, strict=strict)
     return digest(publish_reports(catalog, output, strict=strict))
 
@@ -22,7 +25,10 @@ def catalog_report_run(
 def catalog_csv_load(
     spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Publish the archived delivery as one catalog table, and return its required columns."""
+    """Publish the archived delivery as one catalog table, and return its required columns.
+
+    :func:`showtally.jobs.load.load_files` is the same load for CSV files on disk.
+    """
     catalog = load_lines(read_catalog_lines(spark, data_dir), output, strict=strict)
     return catalog.select("file_id", "line_no", *REQUIRED_COLUMNS)
 
