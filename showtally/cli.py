@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from showtally.errors import RejectedInputError
+from showtally.jobs.housekeeping import superseded_versions
 from showtally.jobs.load import load_files
 from showtally.jobs.reports import report_on_files
 from showtally.operators.ranking import CHART_LENGTH
@@ -84,6 +85,8 @@ def _parser() -> argparse.ArgumentParser:
     show = command("show", _show)
     show.add_argument("output", help="the folder that was published under")
     show.add_argument("table")
+
+    command("superseded", _superseded).add_argument("output", help="the folder to look through")
     return parser
 
 
@@ -156,6 +159,12 @@ def _show(options: argparse.Namespace) -> None:
     _print(options.table, read_published(_session(options), options.output, options.table), options)
 
 
+def _superseded(options: argparse.Namespace) -> None:
+    """List the table versions that have been replaced and may be removed."""
+    for path in superseded_versions(_session(options), options.output):
+        print(path)
+
+
 def _session(options: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(options.master)
 

@@ -44,6 +44,10 @@ class PublishedTable:
         """Whether that version or a later one is complete."""
         return any(complete >= version for complete in self._versions)
 
+    def folders_before(self, version: int) -> list[Folder]:
+        """The folders of the complete versions that are older than the given one."""
+        return [folder for number, folder in self._versions.items() if number < version]
+
     def read(self, *versions: int) -> DataFrame:
         """The newest version, or the rows of the given versions together."""
         if not self._versions:

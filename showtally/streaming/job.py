@@ -19,7 +19,8 @@ from showtally.sources.published import PublishedTable
 # The version of a table before the first batch.
 INITIAL_VERSION = 0
 
-_CHECKPOINT = "checkpoint"
+CHECKPOINT = "checkpoint"
+
 # By default Spark ignores a file that was last modified a week before the newest one it has seen.
 _INBOX_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
@@ -57,14 +58,14 @@ class StreamJob(ABC):
     ) -> StreamingQuery:
         """Start or resume the job. Without an interval, it ends when the inbox is worked off."""
         # Without its checkpoint the job would number batches from 0 again, and skip them as done.
-        if self.has_reached(INITIAL_VERSION + 1) and not self.output.holds(_CHECKPOINT):
+        if self.has_reached(INITIAL_VERSION + 1) and not self.output.holds(CHECKPOINT):
             raise FileNotFoundError(f"{self.output.path} has lost its checkpoint; use a new folder")
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self._stream(inbox, **limit)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.output.child(_CHECKPOINT).path)
+            .option("checkpointLocation", self.output.child(CHECKPOINT).path)
             .foreachBatch(lambda batch, batch_id: self.apply(batch, batch_id + 1))
             .trigger(**trigger)
             .start()

@@ -17,6 +17,9 @@ from showtally.operators.versions import latest_rows
 from showtally.sources.folders import Folder
 from showtally.sources.published import PublishedTable
 
+SNAPSHOTS = "snapshots"
+PATCHES = "patches"
+
 
 class LatestTable:
     """One row per non-null ``keys``: the one that is greatest in the ``order`` columns."""
@@ -27,8 +30,8 @@ class LatestTable:
         self.keys = list(keys)
         self.order = list(order)
         self.max_patches = max_patches
-        self._snapshots = PublishedTable(folder.child("snapshots"))
-        self._patches = PublishedTable(folder.child("patches"))
+        self._snapshots = PublishedTable(folder.child(SNAPSHOTS))
+        self._patches = PublishedTable(folder.child(PATCHES))
 
     @property
     def exists(self) -> bool:
