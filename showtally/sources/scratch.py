@@ -7,13 +7,19 @@ which it cannot do while one side of the join ends in an aggregation.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from showtally.session import concurrently
 from showtally.sources.folders import Folder, OwnFolder
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_staged_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new folder that all executors can reach, removed when the application ends."""
@@ -23,9 +29,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
 def stage(frame: DataFrame) -> DataFrame:
     """Compute a frame now and return it as a scan of a written table."""
     spark = frame.sparkSession
-    path = scratch_folder(spark, "stage").path
-    frame.write.mode("append").parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    folder = scratch_folder(spark, "stage")
+    with _freeing_shuffle_files(spark):
+        frame.write.mode("append").parquet(folder.path)
+    staged = spark.read.schema(frame.schema).parquet(folder.path)
+    _staged_folders[staged] = folder
+    return staged
+
+
+def release(*staged: DataFrame) -> None:
+    """Remove tables that :func:`stage` returned, once nothing will read them again."""
+    for frame in staged:
+        _staged_folders.pop(frame).remove()
 
 
 def stage_all(*frames: DataFrame) -> list[DataFrame]:
@@ -39,6 +54,19 @@ def stage_measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, R
     return staged, staged.agg(*(value.alias(name) for name, value in aggregates.items())).first()
 
 
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files when it ends, not at some later garbage collection."""
+    if spark.conf.get(_FREE_SHUFFLE_FILES) == "true":
+        yield
+        return
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, "false")
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
