@@ -22,16 +22,22 @@ from showtally.session import shuffle_partitions
 from showtally.sources.scratch import release, stage, stage_measured
 
 Weights = Mapping[str, float]
+Verdict = tuple[float, int, str | None]
 
 # The chance that a text is toxic in a way that no clause shows.
 UNMATCHED = "unmatched text"
+# A learned stem also turns up by chance, the sooner the longer a text is. This factor applies to it
+# once for each doubling of the characters per match from _DILUTE_CHARACTERS on.
+DILUTED = "diluted term"
 PRIOR_WEIGHTS = {
     UNMATCHED: 0.01,
+    DILUTED: 0.8,
     **grammar.PRIOR_FACTORS,
     **dict.fromkeys(grammar.BUILT_IN_TERMS, 0.9),
 }
 
-_PRIOR_OF_NEW_TERMS = 0.5
+_DILUTE_CHARACTERS = 1000
+_PRIOR_OF_NEW_TERMS = 0.7
 # A prior weight counts as much as so many labeled matches.
 _PRIOR_MATCHES = 2
 _TOLERANCE = 1e-5
@@ -87,18 +93,26 @@ def drop_toxic(
     return documents.where(_verdict(weights)["score"] < threshold)
 
 
-def judge(text: str, matcher: grammar.ClauseMatcher, weights: Weights) -> tuple[float, int, str | None]:
+def judge(text: str, matcher: grammar.ClauseMatcher, weights: Weights) -> Verdict:
     """A text's score, its number of matched clauses, and the tokens of the first worst one."""
 
-    def harmless(matches) -> float:
-        forces = (math.prod(weights[name] for name in (term, *factors)) for term, factors in matches)
-        return math.prod(sorted(1 - force for force in forces))
+    def harmless(clauses: list[grammar.Clause], length: int = 0) -> float:
+        matches = _distinct_matches(clauses, length)
+        return math.prod(1 - math.prod(weights[name] for name in names) for names in matches)
 
     clauses = list(matcher.clauses(text))
-    distinct = {match for clause in clauses for match in clause.matches}
-    worst = min(clauses, key=lambda clause: harmless(set(clause.matches)), default=None)
-    score = 1 - (1 - weights[UNMATCHED]) * harmless(distinct)
-    return score, len(clauses), worst and " ".join(worst.tokens)
+    worst = min(clauses, key=lambda clause: harmless([clause]), default=None)
+    return 1 - harmless(clauses, len(text)), len(clauses), worst and " ".join(worst.tokens)
+
+
+def _distinct_matches(clauses: list[grammar.Clause], length: int) -> list[list[str]]:
+    """Each way in which a text of that length may offend, as the names of the weights it takes."""
+    matches = [match for clause in clauses for match in clause.matches]
+    dilution = [DILUTED] * (length // (_DILUTE_CHARACTERS * max(len(matches), 1))).bit_length()
+    return [[UNMATCHED]] + [
+        [term, *factors, *([] if term in PRIOR_WEIGHTS else dilution)]
+        for term, factors in sorted(set(matches))
+    ]
 
 
 def _readable_text() -> Column:
@@ -107,7 +121,7 @@ def _readable_text() -> Column:
 
 def _verdict(weights: Weights) -> Column:
     weights = dict(weights)
-    terms = weights.keys() - grammar.PRIOR_FACTORS.keys() - {UNMATCHED}
+    terms = weights.keys() - grammar.PRIOR_FACTORS.keys() - {UNMATCHED, DILUTED}
     fields = pa.struct({"score": pa.float64(), "n_clauses": pa.int64(), "worst_clause": pa.string()})
 
     @F.arrow_udf("score double, n_clauses long, worst_clause string")
@@ -171,13 +185,10 @@ def _count_terms(batches: Batches) -> Batches:
 
 
 def _list_matches(terms: list[str], batches: Batches) -> Batches:
-    """Each example's distinct matches, as the names of the weights that each multiplies."""
     matcher = grammar.ClauseMatcher(terms)
     for batch in batches:
-        rows = []
-        for text in batch["text"]:
-            found = {match for clause in matcher.clauses(text.as_py()) for match in clause.matches}
-            rows.append([[UNMATCHED], *sorted([term, *factors] for term, factors in found)])
+        texts = (text.as_py() for text in batch["text"])
+        rows = [_distinct_matches(list(matcher.clauses(text)), len(text)) for text in texts]
         matches = pa.array(rows, pa.list_(pa.list_(pa.string())))
         yield pa.record_batch({"toxic": batch["toxic"].cast(pa.bool_()), "matches": matches})
 
