@@ -81,22 +81,11 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     repeated. Other columns are ignored, and no rows give no rows.
     """
     vocabulary, smoothing = model.vocabulary, model.vocabulary.smoothing
-    chain, log_mass = model.chain, np.log10(model.vocabulary.symbol_mass)
-
-    @F.arrow_udf("double")
-    def chain_score(symbols: pa.Array) -> pa.Array:
-        parts = bounded([pa.record_batch({"symbols": symbols})], "symbols", _SYMBOL_BYTES_AT_ONCE)
-        return pa.array(np.concatenate([_score(chain, log_mass, part) for part in parts]))
-
+    chain_score = partial(_score, model.chain, np.log10(vocabulary.symbol_mass))
     rows = stage(
-        vocabulary.encode(documents)
-        .withColumns(
-            {
-                "row_id": F.monotonically_increasing_id(),
-                "n_tokens": F.expr(f"length(symbols) DIV {_SYMBOL_BYTES}"),
-                "chain_score": chain_score("symbols"),
-            }
-        )
+        vocabulary.encode(documents, chain_score=chain_score)
+        .withColumn("n_tokens", F.expr(f"length(symbols) DIV {_SYMBOL_BYTES}"))
+        .withColumn("row_id", F.monotonically_increasing_id())
         .drop("symbols")
     )
     other_words = rows.select("row_id", F.explode("other_words").alias("word"))
@@ -154,9 +143,9 @@ def _count_partition(chain: hmm.Hmm, columns: list[str], batches: Batches) -> Ba
     yield pa.record_batch([events, *counts[events].T], names=["event", *columns])
 
 
-def _score(chain: hmm.Hmm, log_mass: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+def _score(chain: hmm.Hmm, log_mass: np.ndarray, sequences: pa.Array) -> np.ndarray:
     """Each text's log10 probability, but for the smoothed counts of its words."""
-    symbols, lengths = _end_to_end(batch["symbols"])
+    symbols, lengths = _end_to_end(sequences)
     masses = np.add.reduceat(log_mass[symbols], np.cumsum(lengths) - lengths)
     return hmm.log10_likelihoods(chain, symbols, lengths) - masses
 

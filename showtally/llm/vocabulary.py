@@ -4,6 +4,7 @@ Words are lower-cased in A-Z. The most frequent ones are symbols of their own. A
 represented by the class of its last two bytes, which tell much about language and inflection.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,6 +24,8 @@ ENDINGS = 251
 END = ENDINGS
 SYMBOL = np.uint16
 
+Measure = Callable[[pa.Array], np.ndarray]
+
 _MIN_SYMBOL_COUNT = 5
 _MAX_COMMON_WORD_BYTES = 64
 _TEXT_BYTES_AT_ONCE = 4 << 20
@@ -47,15 +50,15 @@ class Vocabulary:
     n_tokens: int
     n_types: int
 
-    def encode(self, documents: DataFrame) -> DataFrame:
+    def encode(self, documents: DataFrame, **measures: Measure) -> DataFrame:
         """Each text's ``symbols``, and its words split into the common and the ``other_words``.
 
         The common ones are summed up as ``n_common`` and, over log10 of their smoothed counts,
-        ``common_log_counts``.
+        ``common_log_counts``. Each of the ``measures`` adds a number computed from the symbols.
         """
-        encode = partial(_encode, self.common, len(self.symbol_mass), self.smoothing)
+        encode = partial(_encode, self.common, len(self.symbol_mass), self.smoothing, measures)
         texts = documents.select(F.col("doc_id").cast("long"), whole_text())
-        return texts.mapInArrow(encode, _ENCODED)
+        return texts.mapInArrow(encode, _ENCODED + "".join(f", {name} double" for name in measures))
 
 
 def count_words(
@@ -123,7 +126,13 @@ def _count(batches: Batches) -> Batches:
         yield pa.record_batch({"word": distinct, "ending": _endings(distinct), "count": counts})
 
 
-def _encode(common: Broadcast, n_symbols: int, smoothing: float, batches: Batches) -> Batches:
+def _encode(
+    common: Broadcast,
+    n_symbols: int,
+    smoothing: float,
+    measures: dict[str, Measure],
+    batches: Batches,
+) -> Batches:
     common_words = common.value["word"].combine_chunks()
     log_counts = np.append(np.log10(common.value["count"].to_numpy() + smoothing), 0.0)
     for batch in bounded(batches, "text", _TEXT_BYTES_AT_ONCE):
@@ -135,14 +144,16 @@ def _encode(common: Broadcast, n_symbols: int, smoothing: float, batches: Batche
         is_other = (rank == len(common_words))[which]
         n_words, n_other = per_text(owners), per_text(owners[is_other])
         symbols = np.insert(symbol.astype(SYMBOL)[which], np.cumsum(n_words), END)
+        runs = pa.array([run.tobytes() for run in np.split(symbols, np.cumsum(n_words + 1)[:-1])])
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
-                "symbols": [run.tobytes() for run in np.split(symbols, np.cumsum(n_words + 1)[:-1])],
+                "symbols": runs,
                 "n_common": n_words - n_other,
                 "common_log_counts": per_text(owners, log_counts[rank][which]).astype(float),
                 "other_words": pa.ListArray.from_arrays(
                     offsets_of(n_other), words.dictionary.take(which[is_other])
                 ),
+                **{name: measure(runs) for name, measure in measures.items()},
             }
         )
