@@ -1,4 +1,4 @@
-"""Moving between Arrow batches and NumPy arrays inside a task."""
+"""The Arrow batches that tasks receive: their size, and reading them as NumPy arrays."""
 
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
@@ -6,9 +6,22 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """Have Spark send Python 4 MB at a time, unless the session has chosen a size itself.
+
+    A batch is copied several times on its way, outside the heap. At the default of 64 MB, the copies
+    of a few tasks exceed an executor's memory overhead.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4000000b")
+
 
 def bounded(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Batches:
     """Cut batches so that a text or binary column holds at most ``max_bytes``, or a single row."""

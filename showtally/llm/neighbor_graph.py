@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from showtally.errors import NotConvergedError
-from showtally.llm.batches import Batches, groups_in, lists_of
+from showtally.llm.batches import Batches, groups_in, keep_batches_small, lists_of
 from showtally.llm.components import spanning_stars
 from showtally.operators.skew import split_groups
 from showtally.session import shuffle_partitions
@@ -72,6 +72,7 @@ def build_neighbor_graph(points: DataFrame, search: Descent) -> NeighborGraph:
 
     A list is rows of ``node``, ``neighbor``, ``cosine`` and the node's ``crowded``.
     """
+    keep_batches_small(points.sparkSession)
     is_link = F.col("cosine") >= search.threshold
     truth = stage(_true_link_counts(points, search))
     lists, connections, n_links, recall = None, [], 0, 0.0

@@ -17,7 +17,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showtally.llm.batches import Batches, bounded
+from showtally.llm.batches import Batches, bounded, keep_batches_small
 from showtally.llm.corpus import whole_text
 from showtally.llm.token_ids import BatchEncoder
 
@@ -53,6 +53,7 @@ def pack_sequences(
     """
     if max_length.bit_count() != 1 or batch_tokens % max_length:
         raise ValueError("max_length must be a power of two that divides batch_tokens")
+    keep_batches_small(documents.sparkSession)
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text("utf-8"))
     texts = documents.select(
         F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showtally.llm import chaining
-from showtally.llm.batches import Batches, bounded, groups_in, lists_of
+from showtally.llm.batches import Batches, bounded, groups_in, keep_batches_small, lists_of
 from showtally.llm.corpus import WORD, enclose, one_per_id, restore, whole_text
 from showtally.operators.skew import lookup, split_groups
 from showtally.sources.scratch import release, stage
@@ -47,6 +47,7 @@ def find_repeated_passages(
     Null, empty and short texts have no passages. Rows without an id are left out, and of rows that
     share one, the greatest text counts. Other columns are ignored, and no rows give no rows.
     """
+    keep_batches_small(documents.sparkSession)
     texts = documents.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text")
     )
@@ -92,6 +93,7 @@ def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
         fields = pa.struct({"text": pa.string(), "spans": pa.list_(span), "removed_words": pa.int64()})
         return pa.array((_cut(a.as_py(), b.as_py()) for a, b in zip(texts, ranges)), fields)
 
+    keep_batches_small(documents.sparkSession)
     found = passages.groupBy("doc_id").agg(
         F.collect_set(F.array("start", "end")).alias("ranges"),
         F.sort_array(F.collect_set("source_id")).alias("source_ids"),

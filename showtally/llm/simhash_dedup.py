@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showtally.llm import bk_tree
-from showtally.llm.batches import Batches, lists_of
+from showtally.llm.batches import Batches, keep_batches_small, lists_of
 from showtally.llm.components import connected_components, spanning_stars
 from showtally.llm.corpus import enclose, one_per_id, restore, whole_text
 from showtally.operators.skew import lookup, split_groups
@@ -55,6 +55,7 @@ def find_near_copies(
     def fingerprint(texts: pa.Array) -> pa.Array:
         return pa.array([simhash(text.as_py(), shingle_words) for text in texts], pa.int64())
 
+    keep_batches_small(documents.sparkSession)
     rows = stage(
         documents.where("doc_id IS NOT NULL").select(
             "doc_id", fingerprint(whole_text().cast("binary")).alias("fingerprint")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showtally.llm import toxicity_grammar as grammar
-from showtally.llm.batches import Batches, bounded
+from showtally.llm.batches import Batches, bounded, keep_batches_small
 from showtally.llm.corpus import whole_text
 from showtally.session import shuffle_partitions
 from showtally.sources.scratch import release, stage, stage_measured
@@ -54,6 +54,7 @@ def fit_toxicity(
     are skipped. Equal texts count once, as toxic if any label says so. Without labels, the result is
     :data:`PRIOR_WEIGHTS`.
     """
+    keep_batches_small(documents.sparkSession)
     chosen = (
         labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
         .select("doc_id", "toxic")
@@ -83,13 +84,16 @@ def score_toxicity(documents: DataFrame, weights: Weights = PRIOR_WEIGHTS) -> Da
     the score of any unmatched text. Every row is scored by itself, whether its id is null or
     repeated. Other columns are ignored, and no rows give no rows.
     """
-    return documents.select("doc_id", _verdict(weights).alias("verdict")).select("doc_id", "verdict.*")
+    keep_batches_small(documents.sparkSession)
+    judged = documents.select("doc_id", _verdict(weights).alias("verdict"))
+    return judged.select("doc_id", "verdict.*")
 
 
 def drop_toxic(
     documents: DataFrame, weights: Weights = PRIOR_WEIGHTS, threshold: float = 0.5
 ) -> DataFrame:
     """The rows, unchanged, that :func:`score_toxicity` scores below the threshold."""
+    keep_batches_small(documents.sparkSession)
     return documents.where(_verdict(weights)["score"] < threshold)
 
 

@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showtally.llm.batches import Batches, bounded, offsets_of
+from showtally.llm.batches import Batches, bounded, keep_batches_small, offsets_of
 from showtally.llm.corpus import whole_text
 from showtally.sources.scratch import stage
 
@@ -70,6 +70,7 @@ def count_words(
     """
     if not word_symbols <= min(common_words, np.iinfo(SYMBOL).max - END):
         raise ValueError("word_symbols must fit in 16 bits and not exceed common_words")
+    keep_batches_small(documents.sparkSession)
     counts = stage(
         documents.select(whole_text())
         .mapInArrow(_count, "word string, ending long, count long")
