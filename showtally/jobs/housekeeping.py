@@ -10,7 +10,6 @@ from pyspark.sql import SparkSession
 from showtally.sources.folders import Folder
 from showtally.sources.published import PublishedTable
 from showtally.streaming.job import CHECKPOINT
-from showtally.streaming.latest import PATCHES, SNAPSHOTS
 
 
 def superseded_versions(spark: SparkSession, output: str) -> list[str]:
@@ -22,8 +21,6 @@ def _superseded_below(parent: Folder) -> Iterator[Folder]:
     for folder in parent.children():
         table = PublishedTable(folder)
         if table.versions:
-            # A patch is replaced by a later snapshot, not by a later patch.
-            successor = PublishedTable(parent.child(SNAPSHOTS)) if folder.name == PATCHES else table
-            yield from table.folders_before(max(successor.versions, default=0))
+            yield from table.folders_before(table.versions[-1])
         elif folder.name != CHECKPOINT:
             yield from _superseded_below(folder)

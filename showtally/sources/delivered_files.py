@@ -11,15 +11,18 @@ from showtally.sources.scratch import stage
 
 def read_delivery(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of a CSV file, or of all files in and below a folder."""
-    return number_lines(locate_lines(spark.read.text(path, recursiveFileLookup=True)))
+    return number_lines(locate_lines(spark.read.text(path, lineSep="\n", recursiveFileLookup=True)))
 
 
 def locate_lines(text: DataFrame) -> DataFrame:
-    """Give each line of a batch or streaming text scan its file and the start of its split."""
+    """Give each line of a batch or streaming text scan its file and the start of its split.
+
+    The scan must end lines at line feeds only. One carriage return before the line feed is dropped.
+    """
     return text.selectExpr(
         "_metadata.file_path AS file_id",
         "_metadata.file_block_start AS split_start",
-        "value AS line_text",
+        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
     )
 
 
@@ -67,5 +70,5 @@ def write_delivery(
         .sortWithinPartitions(*place, "line_no")
         .drop("line_no")
         .write.partitionBy(*place)
-        .text(path)
+        .text(path, lineSep="\r\n")
     )

@@ -1,7 +1,7 @@
 """Jobs on the feed of changes to members' watch lists."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from showtally.functions.dates import utc_date
 from showtally.functions.numbers import row_sum
@@ -9,58 +9,45 @@ from showtally.operators import lists
 from showtally.operators.genres import title_tags
 from showtally.operators.lists import ENTRY_KEY, EVENT_ORDER
 from showtally.operators.titles import with_median
-from showtally.operators.totals import add_up, negated
 from showtally.schema import LIST_EVENTS, VOTES
 from showtally.sources.scratch import stage
-from showtally.streaming.job import StreamJob, SummaryJob
-from showtally.streaming.latest import LatestTable, replaced_rows
+from showtally.streaming.current import TakeBackJob
+from showtally.streaming.job import SummaryJob
 
 
-class TitleMedians(StreamJob):
-    """Keeps each title's median and drop-adjusted score over the current list entries.
-
-    A batch rewrites the counts of only the titles it touches.
-    """
+class TitleMedians(TakeBackJob):
+    """Keeps each title's median and drop-adjusted score over the current list entries."""
 
     schema = LIST_EVENTS
     columns = (*ENTRY_KEY, *EVENT_ORDER, "status", "vote")
+    table_name = "entries"
+    row_key = ENTRY_KEY
+    order = EVENT_ORDER
+    name = "title_medians"
+    keys = ("item_id",)
+    count_column = "n_entries"
 
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        self._entries = LatestTable(self.output.child("entries"), ENTRY_KEY, EVENT_ORDER)
-        self._titles = LatestTable(self.output.child("titles"), ["item_id"], ["version"])
-
-    def has_reached(self, version: int) -> bool:
-        return self._titles.has_reached(version)
-
-    def apply(self, batch: DataFrame, version: int) -> None:
-        if self.has_reached(version):
-            return
-        key = self._titles.keys
-        patch = self._entries.merge(lists.entry_changes(batch), version)
-        added = lists.entry_totals(patch)
-        parts = [added, negated(key, lists.entry_totals(replaced_rows(patch, ENTRY_KEY)))]
-        if self._titles.exists:
-            parts.append(self._titles.look_up(patch).select(*added.columns))
-        figures = with_median(add_up(key, *parts)).withColumns(
-            {"n_votes": row_sum(VOTES), "version": F.lit(version).cast("long")}
-        )
-        self._titles.put(figures, version)
-
-    def result(self) -> DataFrame:
-        listed = self._titles.read().where("n_entries > 0")
-        return listed.select("item_id", "n_entries", "n_votes", "median_index", "adjusted_score")
+    def table_rows(self, newest: DataFrame) -> DataFrame:
+        return newest.select(*ENTRY_KEY, "status", "vote")
+
+    def totals(self, rows: DataFrame) -> DataFrame:
+        return lists.entry_totals(rows)
+
+    def report(self, totals: DataFrame) -> DataFrame:
+        figures = with_median(totals).withColumn("n_votes", row_sum(VOTES))
+        return figures.select("item_id", "n_entries", "n_votes", "median_index", "adjusted_score")
 
 
 class DailyGenreActivity(SummaryJob):
     """Keeps each genre's events, completions, drops and mean vote per day.
 
-    A late event corrects the day on which it happened. Redelivered events are recognized however
-    late they come; a copy has its original's date, so older days need not be searched.
+    A late event corrects the day on which it happened. Spark's state store remembers every event id,
+    so a redelivered event is recognized however late it comes.
     """
 
     schema = LIST_EVENTS
     columns = ("event_id", "changed_at", "item_id", "status", "vote")
+    stateful = True
     name = "daily_genre_activity"
     keys = ("activity_date", "tag")
     count_column = "n_events"
@@ -68,12 +55,13 @@ class DailyGenreActivity(SummaryJob):
     def __init__(self, spark: SparkSession, output: str, titles: DataFrame):
         super().__init__(spark, output)
         self._tags = stage(title_tags(titles))
-        self._seen = LatestTable(self.output.child("events"), ["event_id"], ["activity_date"])
+
+    def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+        return super().source(reader, inbox).dropDuplicates(["event_id"])
 
     def differences(self, batch: DataFrame, version: int) -> list[DataFrame]:
-        events = batch.withColumn("activity_date", utc_date("changed_at")).drop("changed_at")
-        recent = F.col("activity_date") >= events.agg(F.min("activity_date")).scalar()
-        return [lists.activity_totals(self._seen.merge(events, version, recent), self._tags)]
+        events = batch.withColumn("activity_date", utc_date("changed_at"))
+        return [lists.activity_totals(events, self._tags)]
 
     def report(self, totals: DataFrame) -> DataFrame:
         return lists.activity_report(totals)

@@ -1,132 +1,115 @@
-"""Jobs on the feed of title captures, in which a newer capture replaces a title's whole state.
-
-A removal is stored like any other capture, so a late, older capture cannot revive the title.
-"""
+"""Jobs on the feed of title captures, in which a newer capture replaces a title's whole state."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from showtally.functions.means import score_parts, score_totals
+from showtally.functions.numbers import lenient_double
 from showtally.operators import summaries, tag_stats
-from showtally.operators.prefilter import possibly_among
-from showtally.operators.titles import with_metrics
-from showtally.operators.totals import negated
+from showtally.operators.titles import rated, with_metrics
+from showtally.operators.totals import add_up
 from showtally.operators.updates import UPDATE_ORDER
 from showtally.schema import COUNTERS, GENRE_COLUMNS, REPORT_COLUMNS, TITLE_UPDATES, VOTES
-from showtally.sources.folders import Folder
-from showtally.sources.published import PublishedTable
-from showtally.streaming.job import INITIAL_VERSION, StreamJob, SummaryJob
-from showtally.streaming.latest import LatestTable, replaced_rows
-
-_TITLE_KEY = ["item_id"]
-_CAPTURE_COLUMNS = (*_TITLE_KEY, *UPDATE_ORDER, "removed")
+from showtally.streaming.current import TakeBackJob, UpsertJob
+from showtally.streaming.job import INITIAL_VERSION
 
+_CAPTURE_COLUMNS = ("item_id", *UPDATE_ORDER, "removed")
 
-class CatalogUpsert(StreamJob):
-    """Keeps the catalog current. ``titles`` is stored on the first start and ignored afterwards."""
 
+class _CaptureJob(UpsertJob):
     schema = TITLE_UPDATES
+    row_key = ("item_id",)
+    order = UPDATE_ORDER
+
+
+class CatalogUpsert(_CaptureJob):
+    """Keeps the catalog current. ``titles`` is stored on the first start and ignored afterwards.
+
+    Titles that were never captured keep their original rows, with no ``update_id``.
+    """
+
     columns = (*_CAPTURE_COLUMNS, *REPORT_COLUMNS)
+    table_name = "catalog"
 
     def __init__(self, spark: SparkSession, output: str, titles: DataFrame):
         super().__init__(spark, output)
-        self._original = _store_once(titles.select(*_TITLE_KEY, *REPORT_COLUMNS), self.output)
-        self._captures = _capture_table(self.output)
+        if not self._table.versions:
+            original = titles.selectExpr("item_id", "bigint(NULL) AS update_id", *REPORT_COLUMNS)
+            self._table.write(original, INITIAL_VERSION)
 
-    def has_reached(self, version: int) -> bool:
-        return self._captures.has_reached(version)
+    def table_rows(self, newest: DataFrame) -> DataFrame:
+        return _present(newest).select("item_id", "update_id", *REPORT_COLUMNS)
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        self._captures.merge(batch, version)
 
-    def result(self) -> DataFrame:
-        """Captured titles as last seen, and the others' original rows with no ``update_id``."""
-        untouched = self._original.join(self._captures.known_keys(), _TITLE_KEY, "left_anti")
-        catalog = _present(self._captures.read()).unionByName(untouched, allowMissingColumns=True)
-        return catalog.select("item_id", "update_id", *REPORT_COLUMNS)
-
-
-class CurrentTitles(StreamJob):
+class CurrentTitles(_CaptureJob):
     """Keeps each captured title's current score, median and drop-adjusted score."""
 
-    schema = TITLE_UPDATES
     columns = (*_CAPTURE_COLUMNS, "name", "score", *COUNTERS, *VOTES)
-    _FIGURES = ("name", "score", "median_index", "adjusted_score")
-
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        self._captures = _capture_table(self.output)
+    table_name = "current_titles"
 
-    def has_reached(self, version: int) -> bool:
-        return self._captures.has_reached(version)
+    def table_rows(self, newest: DataFrame) -> DataFrame:
+        return with_metrics(_present(newest)).select(
+            "item_id", "update_id", "captured_at", "name", "score", "median_index", "adjusted_score"
+        )
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        self._captures.merge(with_metrics(batch).select(*_CAPTURE_COLUMNS, *self._FIGURES), version)
 
-    def result(self) -> DataFrame:
-        titles = _present(self._captures.read())
-        return titles.select("item_id", "update_id", "captured_at", *self._FIGURES)
-
-
-class EpisodeBucketScores(SummaryJob):
+class EpisodeBucketScores(TakeBackJob, _CaptureJob):
     """Keeps the report of score by length class current over the captured titles."""
 
-    schema = TITLE_UPDATES
     columns = (*_CAPTURE_COLUMNS, "score", "episodes")
+    table_name = "titles"
     name = "episode_buckets"
-    keys = ("bucket",)
+    keys = ("bucket", "odd_score")
     count_column = "n_scored"
 
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        self._captures = _capture_table(self.output)
+    def table_rows(self, newest: DataFrame) -> DataFrame:
+        return _present(newest).select("item_id", "score", "episodes")
 
-    def differences(self, batch: DataFrame, version: int) -> list[DataFrame]:
-        patch = self._captures.merge(batch, version)
-        withdrawn = summaries.bucket_totals(_present(replaced_rows(patch, _TITLE_KEY)))
-        return [summaries.bucket_totals(_present(patch)), negated(self.keys, withdrawn)]
+    def totals(self, rows: DataFrame) -> DataFrame:
+        scored = summaries.with_bucket(rated(_with_odd_score(rows)))
+        return scored.groupBy(*self.keys).agg(*score_totals()).drop("score_rest")
 
     def report(self, totals: DataFrame) -> DataFrame:
-        return summaries.bucket_report(totals)
+        return summaries.bucket_report(_sum_odd_scores(totals, "bucket"))
 
 
-class GenreStatsRefresh(SummaryJob):
+class GenreStatsRefresh(TakeBackJob, _CaptureJob):
     """Keeps the genre summary of the whole catalog current, starting from that of ``titles``."""
 
-    schema = TITLE_UPDATES
     columns = (*_CAPTURE_COLUMNS, *GENRE_COLUMNS)
+    table_name = "titles"
     name = "genre_stats"
-    keys = ("tag",)
+    keys = ("tag", "odd_score")
     count_column = "n_items"
 
     def __init__(self, spark: SparkSession, output: str, titles: DataFrame):
         super().__init__(spark, output)
-        self._original = _store_once(titles.select(*_TITLE_KEY, *GENRE_COLUMNS), self.output)
-        self._captures = _capture_table(self.output)
-        if not self._totals.has_reached(INITIAL_VERSION):
-            self._add([tag_stats.tag_totals(self._original)], INITIAL_VERSION)
+        if not self._table.versions:
+            self._table.write(titles.select("item_id", *GENRE_COLUMNS), INITIAL_VERSION)
+        if not self._totals.versions:
+            self._add([self.totals(self._table.read())], INITIAL_VERSION)
         self._publish(INITIAL_VERSION)
 
-    def differences(self, batch: DataFrame, version: int) -> list[DataFrame]:
-        patch = self._captures.merge(batch, version)
-        # A title's first capture displaces all its original rows, a later one the capture before.
-        first_captures = patch.where("replaced IS NULL")
-        originals = possibly_among(self._original, first_captures, _TITLE_KEY)
-        originals = originals.join(first_captures, _TITLE_KEY, "left_semi")
-        captures = _present(replaced_rows(patch, _TITLE_KEY)).select(*originals.columns)
-        withdrawn = tag_stats.tag_totals(originals.union(captures))
-        return [tag_stats.tag_totals(_present(patch)), negated(self.keys, withdrawn)]
+    def table_rows(self, newest: DataFrame) -> DataFrame:
+        return _present(newest).select("item_id", *GENRE_COLUMNS)
+
+    def totals(self, rows: DataFrame) -> DataFrame:
+        return tag_stats.tag_totals(_with_odd_score(rows), by=["odd_score"]).drop("score_rest")
 
     def report(self, totals: DataFrame) -> DataFrame:
-        return tag_stats.tag_report(totals)
+        return tag_stats.tag_report(_sum_odd_scores(totals, "tag"))
 
 
-def _capture_table(output: Folder) -> LatestTable:
-    return LatestTable(output.child("captures"), _TITLE_KEY, UPDATE_ORDER)
+def _present(captures: DataFrame) -> DataFrame:
+    return captures.where("NOT removed")
 
 
-def _store_once(titles: DataFrame, output: Folder) -> DataFrame:
-    table = PublishedTable(output.child("original_titles"))
-    return table.read() if table.versions else table.write(titles, INITIAL_VERSION)
+def _with_odd_score(titles: DataFrame) -> DataFrame:
+    """Add the score if no sum could give it back exactly, else 0. Such scores are counted instead."""
+    numeric = titles.withColumn("odd_score", lenient_double("score"))
+    return numeric.withColumn("odd_score", score_parts("odd_score")["score_rest"])
 
 
-def _present(captures: DataFrame) -> DataFrame:
-    return captures.where("NOT removed")
+def _sum_odd_scores(totals: DataFrame, key: str) -> DataFrame:
+    with_rest = totals.withColumn("score_rest", F.col("odd_score") * F.col("n_scored"))
+    return add_up([key], with_rest.drop("odd_score"))

@@ -27,7 +27,7 @@ class CsvSourceScores(SummaryJob):
         self._rejected = PublishedTable(self.output.child("rejected_files"))
 
     def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
-        return locate_lines(reader.text(inbox))
+        return locate_lines(reader.text(inbox, lineSep="\n"))
 
     def differences(self, batch: DataFrame, version: int) -> list[DataFrame]:
         if not self._headers.has_reached(version):
@@ -56,6 +56,7 @@ class GenreLeaderboard(StreamJob):
     schema = TITLES
     columns = GENRE_COLUMNS
     output_mode = "complete"
+    stateful = True
 
     def __init__(
         self, spark: SparkSession, output: str, k: int = CHART_LENGTH, state_partitions: int = 8
@@ -72,14 +73,8 @@ class GenreLeaderboard(StreamJob):
         return self._leaderboard.has_reached(version)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        # Reading the batch is what commits the state, so even a repeated one is read, exactly once.
-        batch.persist().count()
-        try:
-            if not self.has_reached(version):
-                chart = tag_rankings.top_tags(batch, "composite", self.k)
-                self._leaderboard.replace(chart, version)
-        finally:
-            batch.unpersist()
+        if not self.has_reached(version):
+            self._leaderboard.replace(tag_rankings.top_tags(batch, "composite", self.k), version)
 
     def result(self) -> DataFrame:
         return self._leaderboard.read()

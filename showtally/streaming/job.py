@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from showtally.operators.totals import add_up
 from showtally.sources.folders import Folder
 from showtally.sources.published import PublishedTable
+from showtally.sources.scratch import release, stage
 
 # The version of a table before the first batch.
 INITIAL_VERSION = 0
@@ -32,6 +33,8 @@ class StreamJob(ABC):
     # The columns that the job needs. Spark cannot prune the scan by what happens inside a batch.
     columns: tuple[str, ...]
     output_mode = "append"
+    # Whether the source uses Spark's state store.
+    stateful = False
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
@@ -66,7 +69,7 @@ class StreamJob(ABC):
             self._stream(inbox, **limit)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.output.child(CHECKPOINT).path)
-            .foreachBatch(lambda batch, batch_id: self.apply(batch, batch_id + 1))
+            .foreachBatch(self._take)
             .trigger(**trigger)
             .start()
         )
@@ -77,6 +80,13 @@ class StreamJob(ABC):
         if not self.has_reached(INITIAL_VERSION):
             self.apply(self.spark.createDataFrame([], self._stream(inbox).schema), INITIAL_VERSION)
 
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
+        # Reading a batch is what commits the state, so even a repeated one is read, exactly once.
+        rows = stage(batch) if self.stateful else batch
+        self.apply(rows, batch_id + 1)
+        if self.stateful:
+            release(rows)
+
     def _stream(self, inbox: str, **options: int) -> DataFrame:
         return self.source(self.spark.readStream.options(**_INBOX_OPTIONS, **options), inbox)
 

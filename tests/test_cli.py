@@ -3,9 +3,7 @@
 import pytest
 
 from showtally.cli import main
-from showtally.sources.folders import Folder
 from showtally.sources.published import publish
-from showtally.streaming.latest import LatestTable
 from tests.builders import csv_text, title
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -53,13 +51,10 @@ def test_a_stream_that_needs_the_catalog_asks_for_it(tmp_path):
 
 
 def test_only_versions_that_nothing_reads_are_listed_as_superseded(spark, tmp_path, capsys):
-    state = LatestTable(Folder(spark, f"{tmp_path}/state"), ["id"], ["version"], max_patches=3)
-    for version in range(1, 6):
-        state.put(spark.range(version).selectExpr("id", f"{version} AS version"), version)
-    for name in ("report", "report", "other"):
+    for name in ("report", "report", "other", *["job/totals"] * 3):
         publish(spark.range(1), str(tmp_path), name)
 
     assert main(["superseded", str(tmp_path)]) == 0
     listed = [path.rpartition("-")[0] for path in capsys.readouterr().out.splitlines()]
-    expected = ["report/v00000001", "state/patches/v00000001", "state/patches/v00000002"]
+    expected = ["report/v00000001", "job/totals/v00000001", "job/totals/v00000002"]
     assert listed == [f"{tmp_path}/{folder}" for folder in expected]

@@ -2,18 +2,16 @@
 
 import inspect
 import os
-import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from showtally.plans import streams_sql
-from showtally.schema import LIST_EVENTS, REQUIRED_COLUMNS, TITLE_UPDATES, TITLES
-from showtally.sources.folders import Folder
+from showtally.schema import CATALOG_LINES, REQUIRED_COLUMNS, TITLE_UPDATES, TITLES
 from showtally.sources.published import PublishedTable, read_published
 from showtally.sources.tables import read_titles
 from showtally.streaming import activity, captures, deliveries
-from showtally.streaming.latest import LatestTable
+from showtally.streaming.replay import replay_delivery
 from tests.builders import SCHEMAS, csv_text, event, frame, title, update, write_file
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 
@@ -46,13 +44,13 @@ def stop_after_writing(monkeypatch):
 @pytest.mark.parametrize(
     ("job_class", "last_written", "statement"),
     [
-        (captures.CatalogUpsert, "captures/patches", "CATALOG_UPSERT"),
-        (captures.CurrentTitles, "captures/patches", "STREAM_CURRENT_TITLES"),
-        (captures.GenreStatsRefresh, "captures/patches", "GENRE_STATS_REFRESH"),
+        (captures.CatalogUpsert, "catalog", "CATALOG_UPSERT"),
+        (captures.CurrentTitles, "current_titles", "STREAM_CURRENT_TITLES"),
+        (captures.GenreStatsRefresh, "titles", "GENRE_STATS_REFRESH"),
         (captures.EpisodeBucketScores, "totals", "STREAM_EPISODE_BUCKET_SCORES"),
         (deliveries.GenreLeaderboard, "leaderboard", "STREAM_GENRE_LEADERBOARD"),
-        (activity.TitleMedians, "entries/patches", "STREAM_TITLE_MEDIANS"),
-        (activity.DailyGenreActivity, "events/patches", "STREAM_DAILY_GENRE_ACTIVITY"),
+        (activity.TitleMedians, "title_medians", "STREAM_TITLE_MEDIANS"),
+        (activity.DailyGenreActivity, "totals", "STREAM_DAILY_GENRE_ACTIVITY"),
     ],
 )
 def test_a_job_resumes_after_a_stop_in_mid_batch(
@@ -73,13 +71,6 @@ def test_a_job_resumes_after_a_stop_in_mid_batch(
     assert_matches_sql(run(), getattr(streams_sql, statement), odd_tables)
 
 
-def test_rows_that_pass_the_filter_by_chance_do_no_harm(spark, odd_tables, tmp_path, monkeypatch):
-    monkeypatch.setattr("showtally.streaming.latest.possibly_among", lambda rows, *_: rows)
-    job = activity.TitleMedians(spark, str(tmp_path))
-    job.catch_up(f"{odd_tables}/list_events.parquet", files_per_batch=1)
-    assert_matches_sql(job.result(), streams_sql.STREAM_TITLE_MEDIANS, odd_tables)
-
-
 def test_csv_files_count_once_and_rejected_ones_are_listed(spark, tmp_path, stop_after_writing):
     inbox, output = tmp_path / "in", f"{tmp_path}/out"
     inbox.mkdir()
@@ -116,7 +107,7 @@ def test_a_late_capture_neither_overwrites_nor_revives(spark, tmp_path):
     job, inbox = captures.CatalogUpsert(spark, f"{tmp_path}/out", original), tmp_path / "in"
     deliver(job, inbox, [update(10, 1, day=5), update(11, 2, day=5, removed=True)])
     deliver(job, inbox, [update(20, 1, day=4), update(21, 2, day=4), update(22, 4, day=1)])
-    ids = job.result().select("item_id", "update_id")
+    ids = read_published(spark, f"{tmp_path}/out", "catalog").select("item_id", "update_id")
     assert_rows(ids, [(1, 10), (3, None), (3, None), (4, 22)])
 
 
@@ -135,7 +126,7 @@ def test_revised_and_withdrawn_votes_are_taken_back(spark, tmp_path):
     deliver(job, inbox, [event(1, 1, 7, "completed", 9), event(2, 1, 8, "watching", 5)])
     assert_rows(job.result(), [(7, 1, 1, 8, 8.0), (8, 1, 1, 4, 4.0)])
     deliver(job, inbox, [event(3, 1, 7, "dropped", 3, day=1), event(4, 1, 8, "removed", day=1)])
-    assert_rows(job.result(), [(7, 1, 1, 2, 0.0)])
+    assert_rows(read_published(spark, f"{tmp_path}/out", "title_medians"), [(7, 1, 1, 2, 0.0)])
 
 
 def test_an_event_counts_once_however_late_it_comes_again(spark, tmp_path):
@@ -171,19 +162,19 @@ def test_a_job_started_on_an_empty_inbox_takes_later_files(spark, tmp_path):
     assert_rows(job.result().where("n_items > 0"), [(1, 1, 7.0)])
 
 
-def test_patches_fold_into_snapshots_without_changing_the_table(spark, tmp_path):
-    def open_table() -> LatestTable:
-        return LatestTable(Folder(spark, str(tmp_path)), ["item_id"], ["event_id"], max_patches=2)
+@pytest.mark.parametrize("job_class", [captures.EpisodeBucketScores, captures.GenreStatsRefresh])
+def test_junk_scores_are_taken_back_without_a_trace(spark, tmp_path, job_class):
+    titles = [frame(spark, TITLES, [])] if job_class is captures.GenreStatsRefresh else []
+    job, inbox = job_class(spark, f"{tmp_path}/out", *titles), tmp_path / "in"
+    scores = ["7.12345", "1e18", "1e308", "1e308"]
+    deliver(job, inbox, [update(n, n, day=1, score=score) for n, score in enumerate(scores)])
+    removals = [update(10 + n, n, day=2, removed=True) for n in (2, 3)]
+    deliver(job, inbox, [update(11, 1, day=2, score="8"), *removals])
+    assert_rows(job.result().where("n_items > 0").select("n_items", "avg_score"), [(2, 7.561725)])
 
-    dice, table, newest = random.Random(4), open_table(), {}
-    for version in range(1, 6):
-        rows = [event(dice.randrange(50), 1, dice.randrange(12), None) for _ in range(10)]
-        before = dict(newest)
-        for row in rows:
-            newest[row["item_id"]] = max(row["event_id"], newest.get(row["item_id"], -1))
 
-        patch = table.merge(frame(spark, LIST_EVENTS, rows).select("item_id", "event_id"), version)
-        changes = [(key, new, before.get(key)) for key, new in newest.items() - before.items()]
-        assert_rows(patch.select("item_id", "event_id", "replaced.event_id"), changes)
-        assert_rows(open_table().read(), list(newest.items()))
-    assert len(list(tmp_path.glob("patches/*"))) < 5
+def test_a_carriage_return_within_a_line_does_not_end_it(spark, tmp_path):
+    texts = csv_text([title(1, name="A\rB"), title(2)]).split("\n")
+    lines = [{"file_id": 1, "line_no": n, "line_text": text} for n, text in enumerate(texts, 1)]
+    job = deliveries.CsvSourceScores(spark, str(tmp_path))
+    assert_rows(replay_delivery(job, frame(spark, CATALOG_LINES, lines)), [("Manga", 2, 7.0)])
