@@ -1,17 +1,26 @@
 """Load a delivery of CSV files into the catalog table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from showtally.jobs.rejects import publish_with_rejects
 from showtally.operators import delivery
 from showtally.sources.catalog_csv import read_catalog_csv
 from showtally.sources.delivered_files import read_delivery
-from showtally.sources.published import publish
 from showtally.sources.scratch import stage
 
+RowCheck = Callable[[DataFrame], DataFrame]
+
 
 def load_files(
-    spark: SparkSession, source: str, output: str, *, strict: bool = False, verbatim: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    strict: bool = False,
+    verbatim: bool = False,
+    bad_rows: RowCheck | None = None,
 ) -> DataFrame:
     """:func:`load_lines` for a CSV file or a folder of them.
 
@@ -19,20 +28,34 @@ def load_files(
     the same header.
     """
     if verbatim:
-        return publish(read_catalog_csv(spark, source), output, "catalog")
-    return load_lines(read_delivery(spark, source), output, strict=strict)
+        return _publish(read_catalog_csv(spark, source), {}, output, strict, bad_rows)
+    return load_lines(read_delivery(spark, source), output, strict=strict, bad_rows=bad_rows)
 
 
-def load_lines(lines: DataFrame, output: str | None, *, strict: bool = False) -> DataFrame:
+def load_lines(
+    lines: DataFrame, output: str | None, *, strict: bool = False, bad_rows: RowCheck | None = None
+) -> DataFrame:
     """Publish the table ``catalog`` under ``output`` and return it.
 
     What cannot be loaded is published beside it as ``rejected_files`` and ``unreadable_lines``.
-    A strict run stops if there is any, and leaves an earlier catalog in place.
+    A strict run stops if there is any, or if ``bad_rows`` finds any in the new catalog, and leaves
+    an earlier catalog in place.
     """
     headers = stage(delivery.file_headers(lines))
     rejects = {
         "rejected_files": delivery.rejected_files(headers),
         "unreadable_lines": delivery.unreadable_lines(lines),
     }
-    tables = {"catalog": delivery.catalog_rows(lines, headers)}
-    return publish_with_rejects(tables, rejects, output, strict=strict)["catalog"]
+    return _publish(delivery.catalog_rows(lines, headers), rejects, output, strict, bad_rows)
+
+
+def _publish(
+    catalog: DataFrame,
+    rejects: dict[str, DataFrame],
+    output: str | None,
+    strict: bool,
+    bad_rows: RowCheck | None,
+) -> DataFrame:
+    if strict and bad_rows:
+        rejects = rejects | {"rejected_rows": bad_rows(catalog)}
+    return publish_with_rejects({"catalog": catalog}, rejects, output, strict=strict)["catalog"]

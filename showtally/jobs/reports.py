@@ -55,9 +55,11 @@ def report_on_files(
     """The whole run: load a CSV file or folder, then :func:`publish_reports` on it.
 
     Every report reads the one version of the catalog that the load published. A strict run stops
-    before the first report if any file, line or row was rejected.
+    before it replaces anything if any file, line or row was rejected.
     """
-    catalog = load_files(spark, source, output, strict=strict, verbatim=verbatim)
+    catalog = load_files(
+        spark, source, output, strict=strict, verbatim=verbatim, bad_rows=malformed_rows
+    )
     return publish_reports(catalog, output, strict=strict, anchor=anchor, k=k)
 
 
@@ -80,7 +82,7 @@ def publish_reports(
     }
     for scope in ("genres", "partners"):
         reports |= _table_per_measure(scope, charts.where(F.col("scope") == scope).drop("scope"))
-    rejects = {"rejected_rows": _rejects(catalog)}
+    rejects = {"rejected_rows": malformed_rows(catalog)}
     return publish_with_rejects(reports, rejects, output, strict=strict)
 
 
@@ -89,7 +91,7 @@ def publish_genre_stats(
 ) -> DataFrame:
     """Publish ``genre_stats`` and the ``rejected_rows`` that it leaves out; return the former."""
     tables = {"genre_stats": tag_rankings.with_composite(tag_stats.tag_stats(catalog))}
-    rejects = {"rejected_rows": _rejects(catalog)}
+    rejects = {"rejected_rows": malformed_rows(catalog)}
     return publish_with_rejects(tables, rejects, output, strict=strict)["genre_stats"]
 
 
@@ -98,7 +100,7 @@ def publish_genre_rankings(
 ) -> DataFrame:
     """Publish ``genres_by_<measure>`` and ``rejected_rows``; return the rankings as one table."""
     charts = stage(tag_rankings.rankings(tag_stats.tag_stats(catalog), k))
-    rejects = {"rejected_rows": _rejects(catalog)}
+    rejects = {"rejected_rows": malformed_rows(catalog)}
     publish_with_rejects(_table_per_measure("genres", charts), rejects, output, strict=strict)
     return charts
 
@@ -113,7 +115,7 @@ def publish_partner_rankings(
 ) -> DataFrame:
     """Publish ``partners_by_<measure>`` and ``rejected_partner_rows``; return the rankings."""
     charts = stage(tag_rankings.rankings(tag_stats.partner_stats(catalog, anchor), k))
-    rejects = {"rejected_partner_rows": _rejects(tag_stats.with_tag(catalog, anchor))}
+    rejects = {"rejected_partner_rows": malformed_rows(tag_stats.with_tag(catalog, anchor))}
     publish_with_rejects(_table_per_measure("partners", charts), rejects, output, strict=strict)
     return charts
 
@@ -130,7 +132,8 @@ def digest(reports: dict[str, DataFrame]) -> DataFrame:
     return stacked.select(*_DIGEST_COLUMNS)
 
 
-def _rejects(catalog: DataFrame) -> DataFrame:
+def malformed_rows(catalog: DataFrame) -> DataFrame:
+    """The rows that the genre reports reject, with enough columns to find and mend them."""
     return rejected_rows(catalog.select(*(c for c in _REJECT_COLUMNS if c in catalog.columns)))
 
 

@@ -26,8 +26,11 @@ def file_headers(lines: DataFrame) -> DataFrame:
     """
     unpaired = text.has_unpaired_quote("header")
     fields = F.when(unpaired, F.array()).otherwise(text.line_fields("header"))
+    # The line numbers alone show how far down a header can be, so no other line's text is sorted.
+    firsts = lines.groupBy("file_id").agg(F.min("line_no").alias("first"))
     return (
-        lines.groupBy("file_id")
+        lines.where(F.col("line_no") <= firsts.agg(F.max("first")).scalar())
+        .groupBy("file_id")
         .agg(F.min("line_no").alias("line_no"), F.min_by("line_text", "line_no").alias("header"))
         .withColumn("fields", fields)
         .select(

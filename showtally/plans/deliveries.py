@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from showtally.jobs.load import load_lines
-from showtally.jobs.reports import digest, publish_reports
+from showtally.jobs.reports import digest, malformed_rows, publish_reports
 from showtally.operators import delivery
 from showtally.schema import REQUIRED_COLUMNS
 from showtally.sources.catalog_csv import read_catalog_csv, write_catalog_csv
@@ -18,7 +18,8 @@ def catalog_report_run(
 
     :func:`showtally.jobs.reports.report_on_files` is the same run for CSV files on disk.
     """
-    catalog = load_lines(read_catalog_lines(spark, data_dir), output, strict=strict)
+    lines = read_catalog_lines(spark, data_dir)
+    catalog = load_lines(lines, output, strict=strict, bad_rows=malformed_rows)
     return digest(publish_reports(catalog, output, strict=strict))
 
 

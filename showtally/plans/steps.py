@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showtally.functions import tags
-from showtally.jobs.reports import digest, publish_reports
-from showtally.operators import delivery, genres, strict, summaries, tag_rankings, titles
+from showtally.jobs.rejects import publish_with_rejects
+from showtally.jobs.reports import digest, malformed_rows, publish_reports
+from showtally.operators import delivery, genres, summaries, tag_rankings, titles
 from showtally.operators import tag_stats as stats
+from showtally.operators.strict import accepted_rows, tagged_titles
 from showtally.schema import AUDIENCE, COUNTERS, CSV_HEADERS, MISSING
 from showtally.sources.delivered_files import read_delivery, write_delivery
 from showtally.sources.scratch import scratch_folder, stage
@@ -57,10 +59,18 @@ def coerce_int(spark: SparkSession, data_dir: str) -> DataFrame:
     return titles.typed_catalog(read_titles(spark, data_dir)).select("item_id", "episodes")
 
 
-def cast_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores and counters as the genre reports read them, for the rows they accept."""
+def cast_strict(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Publish scores and counters as the genre reports read them, beside the rows they reject.
+
+    A strict run fails on any tagged row with a malformed number.
+    """
+    catalog = read_titles(spark, data_dir)
     counters = (F.col(counter).cast("long") for counter in AUDIENCE)
-    return strict.accepted_rows(read_titles(spark, data_dir)).select("item_id", "score", *counters)
+    tables = {"strict_numbers": accepted_rows(catalog).select("item_id", "score", *counters)}
+    rejects = {"rejected_rows": malformed_rows(catalog)}
+    return publish_with_rejects(tables, rejects, output, strict=strict)["strict_numbers"]
 
 
 def item_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +140,7 @@ def explode_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audience_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of members who started each title."""
-    return strict.tagged_titles(read_titles(spark, data_dir)).select("item_id", "views")
+    return tagged_titles(read_titles(spark, data_dir)).select("item_id", "views")
 
 
 def distinct_tags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 from showtally.errors import RejectedInputError
 from showtally.jobs import reports
 from showtally.operators import tag_rankings, tag_stats
+from showtally.plans.steps import cast_strict
 from showtally.schema import REQUIRED_COLUMNS, TITLES
 from showtally.sources.published import read_published
 from tests.builders import csv_text, frame, title
@@ -114,6 +115,7 @@ def test_a_strict_run_stops_before_the_first_report(spark, tmp_path, fault):
     with pytest.raises(RejectedInputError, match=f"1 in .*{fault}"):
         reports.report_on_files(spark, f"{tmp_path}/faulty.csv", f"{tmp_path}/out", strict=True)
     assert not (tmp_path / "out" / "top_titles").exists()
+    assert not (tmp_path / "out" / "catalog").exists()
 
 
 def test_strict_mode_minds_only_the_rows_that_a_report_uses(spark, tmp_path):
@@ -149,3 +151,8 @@ def test_weights_change_the_winner(spark):
     assert order_of(tag_rankings.top_tags(stats, "composite")) == ["Comedy", "Drama"]
     by_merit = tag_rankings.with_composite(stats, weights=tag_rankings.Weights(size=1))
     assert order_of(tag_rankings.top_tags(by_merit, "composite")) == ["Drama", "Comedy"]
+
+
+def test_strict_casts_fail_on_a_malformed_tagged_row(spark, odd_tables):
+    with pytest.raises(RejectedInputError, match="rejected_rows"):
+        cast_strict(spark, odd_tables, strict=True)
