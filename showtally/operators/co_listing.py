@@ -3,10 +3,11 @@
 Pairing the titles of a list takes work quadratic in its length, so lists are treated by length:
 
 * A short list is paired directly, which costs fewer than ``long_list`` pairs per entry.
-* The longest lists, the giants, are not paired at all. Titles that lie on the same giants are
-  interchangeable as partners but for their ids, so the lowest few ids stand in for the rest.
-* If there are more long lists than ``max_giants``, the others are paired in tiles of
-  ``long_list`` by ``long_list`` titles, which spreads each list over many tasks.
+* The very longest few, the giants, are not paired. Titles that lie on the same giants are
+  interchangeable as partners but for their ids, so the lowest few ids stand in for the rest. Each
+  further giant may double the stand-ins, so a list is one only if it is longer than they could be.
+* Any other long list is paired in tiles of ``long_list`` by ``long_list`` titles, which spreads it
+  over many tasks.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -18,7 +19,8 @@ from showtally.session import shuffle_partitions
 from showtally.sources.scratch import stage
 
 LONG_LIST = 500
-MAX_GIANTS = 1000
+# A title's giants are the bits of one integer.
+MAX_GIANTS = 62
 
 
 def co_completed_titles(events: DataFrame, k: int = CHART_LENGTH) -> DataFrame:
@@ -101,24 +103,27 @@ def _pairs_of_any_lists(
 ) -> DataFrame:
     """Like :func:`_pairs_of_short_lists`, but giants show only in each pair's ``n_giants``."""
     giants = top_k(long_lists, max_giants, [F.desc("count"), "member_id"])
+    giants = giants.where(f"count >= {k + 1} * pow(2, position)")
     giants = F.broadcast(giants.selectExpr("member_id", "position AS giant"))
     on_giants = stage(
         entries.join(giants, "member_id")
         .groupBy("item_id")
-        .agg(F.sort_array(F.collect_list("giant")).alias("giants"))
+        .agg(
+            F.sort_array(F.collect_list("giant")).alias("giants"),
+            F.expr("bit_or(shiftleft(1L, giant))").alias("mask"),
+        )
     )
 
     others = entries.join(giants, "member_id", "left_anti").join(long_lists, "member_id", "left")
     # Whatever leads a list also leads its tile.
     leads = F.row_number().over(Window.partitionBy("member_id", "tile").orderBy("item_id")) <= k + 1
-    others = stage(
-        _with_tile(others, tile).join(on_giants, "item_id", "left").withColumn("leads", leads)
-    )
+    others = _with_tile(others, tile).join(on_giants.drop("giants"), "item_id", "left")
+    others = stage(others.withColumn("leads", leads))
     listed = _join_tiles(others, others, "member_id").where("own.item_id <= partner.item_id")
     implied = _partners_on_giants(on_giants, k, tile)
 
     ends = [f"{f}(own.item_id, partner.item_id)" for f in ("least", "greatest")]
-    n_giants = "array_size(array_intersect(own.giants, partner.giants))"
+    n_giants = "bit_count(own.mask & partner.mask)"
     return (
         listed.selectExpr(*ends, "own.leads", "partner.leads", "1", n_giants)
         .union(implied.selectExpr(*ends, "true", "true", "0", n_giants))
@@ -137,7 +142,7 @@ def _partners_on_giants(on_giants: DataFrame, k: int, tile: int) -> DataFrame:
     and never more than the list has titles.
     """
     visits = on_giants.selectExpr("*", "posexplode(giants) AS (index, giant)").selectExpr(
-        "item_id", "giants", "giant", "slice(giants, 1, index + 1) AS prefix"
+        "item_id", "mask", "giant", "slice(giants, 1, index + 1) AS prefix"
     )
     # One more than k, since a title may be among its own stand-ins.
     stand_ins = stage(top_k(visits, k + 1, ["item_id"], by=["prefix"]))
@@ -147,7 +152,7 @@ def _partners_on_giants(on_giants: DataFrame, k: int, tile: int) -> DataFrame:
         "own.prefix", "partner", "size(array_intersect(own.prefix, partner.prefix)) AS overlap"
     )
     best = top_k(overlaps, k + 1, [F.desc("overlap"), "partner.item_id"], by=["prefix"])
-    return visits.selectExpr("prefix", "struct(item_id, giants) AS own").join(stage(best), "prefix")
+    return visits.selectExpr("prefix", "struct(item_id, mask) AS own").join(stage(best), "prefix")
 
 
 def _with_tile(titles: DataFrame, tile: int) -> DataFrame:
