@@ -7,7 +7,7 @@ Spark interprets them instead of generating code.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from showtally.schema import RATINGS, VOTES
+from showtally.schema import COUNTERS, RATINGS, VOTES
 
 _ALL_VOTES = f"({' + '.join(VOTES)})"
 _STAYED = "(watching + completed + on_hold + plan_to_watch)"
@@ -51,6 +51,27 @@ def drop_adjusted(score: str) -> Column:
     return F.expr(f"try_divide(`{score}` * {_STAYED}, {_STAYED} + dropped)")
 
 
+def drop_adjusted_order(score: str) -> Column:
+    """A key that sorts like :func:`drop_adjusted` of a whole score, and is equal for equal fractions.
+
+    It is the quotient to 36 decimals, by long division of the counters in millionths, which tells
+    any two such fractions apart. Counters with more decimals, or from 10^11 on, divide as doubles.
+    """
+    exact = {name: f"try_cast({name} AS DECIMAL(17, 6))" for name in COUNTERS}
+    units = {name: f"bigint({value} * 1000000)" for name, value in exact.items()}
+    total = f"nullif({' + '.join(units.values())}, 0)"
+    rest, digits = f"CAST(`{score}` * ({total} - {units['dropped']}) AS DECIMAL(19, 0))", []
+    for _ in range(3):
+        digits.append(f"{rest} DIV {total}")
+        rest = f"(CAST({rest} % {total} AS DECIMAL(18, 0)) * {10**18}BD)"
+    rough = f"(`{score}` * try_divide({_STAYED}, {_STAYED} + dropped))"
+    fits = " AND ".join(f"double({value}) = {name}" for name, value in exact.items())
+    key = "named_struct('whole', double({}), 'high', {}, 'low', {})".format
+    rough_key = key(f"{rough} - {rough} % 1", f"try_cast({rough} % 1 * 1e18 AS BIGINT)", "0L")
+    return F.expr(f"""CASE WHEN {rough} IS NULL THEN NULL
+        WHEN {fits} AND {total} IS NOT NULL THEN {key(*digits)} ELSE {rough_key} END""")
+
+
 def drop_share() -> Column:
     """The share of listing members who dropped the title."""
     return F.expr(f"try_divide(dropped, {_STAYED} + dropped)")

@@ -13,7 +13,7 @@ from showtally.operators.ordering import CROWDED_GROUP_ROWS, walk_groups, with_p
 from showtally.operators.totals import add_up
 from showtally.operators.versions import latest_rows
 from showtally.schema import COUNTERS, RATINGS, REMOVED, VOTES
-from showtally.sources.scratch import stage, stage_measured
+from showtally.sources.scratch import stage
 
 # An entry is one title on one member's list. Of two changes to it, the greater is the newer.
 ENTRY_KEY = ("member_id", "item_id")
@@ -90,20 +90,23 @@ def drop_off_points(events: DataFrame, titles: DataFrame) -> DataFrame:
     )
 
 
-def activity_spikes(events: DataFrame, factor: float = 5, min_events: int = 10) -> DataFrame:
-    """The days on which a title drew at least ``factor`` times its mean of all other days.
+def activity_spikes(
+    events: DataFrame, factor: float = 5, min_events: int = 10, days: int = 28
+) -> DataFrame:
+    """The days on which a title drew at least ``factor`` times its mean of the ``days`` before.
 
-    Redelivered events count once, and days without events count as 0 within the feed's span.
+    Only days since the title's first event count, those without events as 0, so a first day is no
+    spike and no title affects another. Redelivered events count once.
     """
-    daily, (n_other_days,) = stage_measured(
-        events.groupBy("item_id", utc_date("changed_at").alias("activity_date")).agg(
-            F.count_distinct("event_id").alias("n_events")
-        ),
-        n_other_days=F.date_diff(F.max("activity_date"), F.min("activity_date")),
+    daily = events.groupBy("item_id", utc_date("changed_at").alias("activity_date")).agg(
+        F.count_distinct("event_id").alias("n_events")
     )
-    on_other_days = F.expr("sum(n_events) OVER (PARTITION BY item_id) - n_events")
+    day = F.unix_date("activity_date")
+    history = Window.partitionBy("item_id").orderBy(day)
+    earlier_events = F.coalesce(F.sum("n_events").over(history.rangeBetween(-days, -1)), F.lit(0))
+    earlier_days = F.least(day - F.min(day).over(history), F.lit(days))
     return (
-        daily.withColumn("usual_events", F.try_divide(on_other_days, F.lit(n_other_days or 0)))
+        daily.withColumn("usual_events", F.try_divide(earlier_events, earlier_days))
         .where(F.col("n_events") >= min_events)
         .where(F.col("n_events") >= factor * F.col("usual_events"))
     )

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from showtally.operators.skew import lookup
 from showtally.sources.scratch import stage
 
 Order = Sequence[Column | str]
@@ -86,7 +87,7 @@ def with_standings(rows: DataFrame, values: Sequence[str], by: Sequence[str] = (
 
     The counts are the fields ``below``, ``equal`` and ``above`` of ``<column>_standing``. A null
     value counts for nothing and has no standing. Only distinct values are sorted, so masses of
-    ties cost nothing. ``rows`` is read twice.
+    ties cost nothing. ``rows`` is read several times.
     """
     group = [*by, "_column"]
     counts = (
@@ -98,9 +99,11 @@ def with_standings(rows: DataFrame, values: Sequence[str], by: Sequence[str] = (
     standing = "struct(total_before AS below, equal, total - total_before - equal AS above)"
     totals = running_total(counts, group, ["_value"], F.col("equal"))
     standings = stage(totals.selectExpr(*group, "_value", f"{standing} AS _standing"))
+    spread = F.struct(*rows.columns)
     for column in values:
-        lookup = standings.where(F.col("_column") == column).drop("_column")
-        rows = rows.join(lookup.toDF(*by, column, f"{column}_standing"), [*by, column], "left")
+        own = standings.where(F.col("_column") == column).drop("_column")
+        own = own.toDF(*by, column, f"{column}_standing")
+        rows = lookup(rows, own, [*by, column], spread, "left")
     return rows
 
 

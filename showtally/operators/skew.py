@@ -24,7 +24,7 @@ def lookup(
     table's rows are repeated for each salt. A sample finds the hot keys; it decides only where rows
     meet, never the result. ``rows`` is read twice. ``how`` is an inner or any left join.
     """
-    key_hash = F.xxhash64(*keys)
+    key_hash = F.xxhash64(*(F.col(key).cast(dict(rows.dtypes)[key]) for key in keys))
     sampled = rows.select(key_hash.alias("_key")).sample(_SAMPLE_FRACTION, seed=0)
     salts = F.floor(F.count("*") / (_SAMPLE_FRACTION * _ROWS_PER_SALT))
     frequent = sampled.groupBy("_key").agg(salts.alias("_salts")).where("_salts > 1")

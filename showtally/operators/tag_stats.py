@@ -7,12 +7,12 @@ rows to one per tag before the shuffle, so a tag on most of the catalog is no he
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showtally.functions import means
+from showtally.functions.student import critical_value_sql
 from showtally.functions.tags import known_tags, tag_set
 from showtally.operators.strict import accepted_rows
 from showtally.operators.totals import add_up
@@ -104,10 +104,11 @@ def stack_stats(stats: Mapping[str, DataFrame], label: str) -> DataFrame:
 
 
 def score_intervals(titles: DataFrame, confidence: float = 0.95) -> DataFrame:
-    """Each genre's mean score with a normal confidence interval, null below two scores."""
+    """Each genre's mean score with Student's confidence interval, null below two scores."""
     scores = accepted_rows(titles).select(F.explode(known_tags("genres")).alias("tag"), "score")
     spreads = scores.groupBy("tag").agg(*means.score_totals(), F.stddev("score").alias("deviation"))
-    margin = NormalDist().inv_cdf((1 + confidence) / 2) * F.expr("deviation / sqrt(n_scored)")
+    critical = critical_value_sql("n_scored - 1", confidence)
+    margin = F.expr(f"{critical} * deviation / sqrt(n_scored)")
     return spreads.where("n_scored > 0").select(
         "tag",
         "n_scored",

@@ -113,12 +113,14 @@ def vote_weighted_top_titles(
 def drop_adjusted_ranking(titles: DataFrame, completed_above: float = COMPLETED_ABOVE) -> DataFrame:
     """Every chart entrant's rank by published and by drop-adjusted score. Ties share a rank."""
     columns = ("item_id", "score", "median_index", "adjusted_score")
-    entrants = stage(with_metrics(chart_entrants(titles, completed_above)).select(*columns))
-    return with_standings(entrants, ["score", "adjusted_score"]).selectExpr(
+    figures = stage(with_metrics(chart_entrants(titles, completed_above)).select(*columns, *COUNTERS))
+    order = ratings.drop_adjusted_order("median_index").alias("adjusted")
+    by_score = stage(with_standings(figures, ["score"]).select(*columns, "score_standing", order))
+    return with_standings(by_score, ["adjusted"]).selectExpr(
         *columns,
         "score_standing.above + 1 AS score_rank",
-        "adjusted_score_standing.above + 1 AS adjusted_rank",
-        "score_standing.above - adjusted_score_standing.above AS places_gained",
+        "adjusted_standing.above + 1 AS adjusted_rank",
+        "score_standing.above - adjusted_standing.above AS places_gained",
     )
 
 

@@ -62,8 +62,10 @@ DROP_OFF_POINTS = f"""
     WHERE status = 'dropped' AND episodes_seen >= 0 GROUP BY bucket, tenth"""
 
 TITLE_ACTIVITY_SPIKES = """
-    SELECT *, (sum(n_events) OVER (PARTITION BY item_id) - n_events)
-              / nullif(max(activity_date) OVER () - min(activity_date) OVER (), 0) AS usual_events
+    SELECT *, coalesce(sum(n_events) OVER (PARTITION BY item_id ORDER BY activity_date
+                  RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING), 0)
+              / nullif(least(activity_date - min(activity_date) OVER (PARTITION BY item_id), 28), 0)
+              AS usual_events
     FROM (SELECT item_id, make_timestamp(epoch_us(changed_at))::DATE AS activity_date,
                  count(*) AS n_events
           FROM (SELECT DISTINCT * FROM list_events) GROUP BY ALL)

@@ -1,5 +1,6 @@
 """The results of :mod:`showtally.plans.rankings`, stated in DuckDB's SQL."""
 
+from showtally.functions.student import critical_value_sql
 from showtally.plans import sql_parts as sql
 
 _ANCHORED = f"(SELECT *, unnest(list_distinct(tags)) AS anchor FROM {sql.ACCEPTED})"
@@ -33,7 +34,8 @@ GENRE_STATS_BY_SCOPE = f"""
 
 GENRE_SCORE_INTERVALS = f"""
     SELECT tag, count(*) AS n_scored, favg(score) AS avg_score,
-           avg_score - 1.959963984540054 * stddev(score) / sqrt(n_scored) AS lower_score,
+           avg_score - {critical_value_sql("n_scored - 1", 0.95)}
+               * stddev(score) / sqrt(n_scored) AS lower_score,
            2 * avg_score - lower_score AS upper_score
     FROM (SELECT unnest(tags) AS tag, score FROM {sql.ACCEPTED})
     WHERE score NOT NULL GROUP BY tag"""

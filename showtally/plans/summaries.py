@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from showtally.operators import summaries
+from showtally.operators import airing, summaries
 from showtally.sources.published import publish
 from showtally.sources.tables import read_titles
 
@@ -43,3 +43,8 @@ def genre_scores_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely the score follows length, audience and drop-off, by value and by rank."""
     return summaries.score_correlations(read_titles(spark, data_dir))
+
+
+def airing_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The titles that start, end and are on air in every quarter, and how well they score."""
+    return airing.airing_calendar(read_titles(spark, data_dir))

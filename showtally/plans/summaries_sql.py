@@ -47,3 +47,23 @@ SCORE_CORRELATIONS = f"""
            nullif(corr(x_rank, score_rank), 'NaN') AS spearman
     FROM (VALUES ('episodes'), ('views'), ('drop_share')) factors(factor)
     LEFT JOIN ranks USING (factor) GROUP BY factor"""
+
+_DAY = "[A-Z][a-z][a-z] [1-9][0-9]?, [1-9][0-9][0-9][0-9]"
+
+AIRING_CALENDAR = f"""
+    WITH runs AS (
+        SELECT nullif(score, 0) AS score, year(began) * 4 + quarter(began) - 1 AS first_quarter,
+               year(ended) * 4 + quarter(ended) - 1 AS last_quarter
+        FROM (SELECT *, try_strptime(string_split(aired, ' to ')[1], '%b %d, %Y') AS began,
+                     try_strptime(string_split(aired, ' to ')[-1], '%b %d, %Y') AS ended
+              FROM {sql.TYPED} WHERE regexp_full_match(aired, '{_DAY}( to ({_DAY}|[?]))?'))
+        WHERE began <= ended OR began NOT NULL AND ends_with(aired, '?')
+    ), quarters AS (
+        SELECT unnest(range(min(first_quarter), max(greatest(first_quarter, last_quarter)) + 1)) AS q
+        FROM runs)
+    SELECT (q // 4)::INT AS air_year, (q % 4 + 1)::INT AS air_quarter,
+           count(*) FILTER (q = first_quarter) AS n_starts,
+           count(*) FILTER (q = last_quarter) AS n_ends,
+           count(first_quarter) AS n_on_air, favg(score) AS avg_score
+    FROM quarters LEFT JOIN runs ON q BETWEEN first_quarter AND coalesce(last_quarter, 99999)
+    GROUP BY q"""

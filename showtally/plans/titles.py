@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from showtally.operators import strict, titles
+from showtally.operators.similar import similar_titles as closest_in_genres
 from showtally.sources.published import publish
 from showtally.sources.tables import read_titles
 
@@ -50,3 +51,8 @@ def top_titles_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_standing_in_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every rated title stands in each of its genres."""
     return titles.standing_in_genre(read_titles(spark, data_dir))
+
+
+def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every title, the ten closest to it in genres, even if nobody has watched it yet."""
+    return closest_in_genres(read_titles(spark, data_dir))

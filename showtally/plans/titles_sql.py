@@ -63,3 +63,20 @@ TITLE_STANDING_IN_GENRE = f"""
            (rank() OVER (PARTITION BY tag ORDER BY score) - 1) / n_titles AS share_below
     FROM (SELECT tag, item_id, max(score) AS score
           FROM (SELECT *, unnest(tags) AS tag FROM {sql.RATED}) GROUP BY ALL)"""
+
+SIMILAR_TITLES = f"""
+    WITH tagged AS (
+        SELECT item_id, tag, score, count(*) OVER (PARTITION BY item_id) AS n_tags
+        FROM {sql.TITLE_TAGS}
+        JOIN (SELECT item_id, max(nullif(score, 0)) AS score FROM {sql.TYPED} GROUP BY ALL)
+        USING (item_id)
+    ), pairs AS (
+        SELECT a.item_id, b.item_id AS similar_id, count(*)::INT AS n_shared,
+               count(*) / (a.n_tags + b.n_tags - count(*)) AS similarity, b.score AS similar_score
+        FROM tagged a JOIN tagged b ON a.tag = b.tag AND a.item_id <> b.item_id
+        GROUP BY a.item_id, a.n_tags, b.item_id, b.n_tags, b.score)
+    SELECT item_id,
+           (row_number() OVER (PARTITION BY item_id
+               ORDER BY similarity DESC, similar_score DESC NULLS LAST, similar_id))::INT AS position,
+           similar_id, n_shared, similarity, similar_score
+    FROM pairs QUALIFY position <= 10"""

@@ -1,10 +1,14 @@
 """Operators on a handful of rows each, against values worked out by hand."""
 
+import random
 from datetime import date, timedelta
 
 import pytest
 
+from showtally.functions.student import critical_value_sql
 from showtally.operators import genres, lists, quality, summaries, tag_rankings, titles, updates
+from showtally.operators.airing import airing_calendar
+from showtally.operators.similar import similar_titles
 from showtally.operators.tag_stats import score_intervals
 from showtally.schema import LIST_EVENTS, TITLE_UPDATES, TITLES
 from tests.builders import MONDAY, event, frame, title, update
@@ -58,7 +62,7 @@ def test_a_constant_factor_has_no_correlation(catalog):
 
 def test_one_score_gives_no_interval(catalog):
     intervals = score_intervals(catalog(title(score="6"), title(score="8", genres="Comedy, Drama")))
-    expected = [("Comedy", 2, 7.0, 5.04, 8.96), ("Drama", 1, 8.0, None, None)]
+    expected = [("Comedy", 2, 7.0, 7 - 12.7062, 7 + 12.7062), ("Drama", 1, 8.0, None, None)]
     assert_rows(intervals, expected, tolerance=1e-4)
 
 
@@ -124,6 +128,49 @@ def test_drops_at_or_past_the_end_fall_in_the_last_tenth(spark, catalog):
 
 def test_a_steadily_busy_title_does_not_spike(spark):
     days = [(1, day) for day in (0, 1, 2) for _ in range(20)] + [(2, 0)] * 2 + [(2, 1)] * 10
+    days.append((3, -60))
     changes = [event(n, 1, item, "watching", day=day) for n, (item, day) in enumerate(days)]
     spikes = lists.activity_spikes(frame(spark, LIST_EVENTS, changes * 2))
-    assert_rows(spikes, [(2, date(2025, 1, 7), 10, 1.0)])
+    assert_rows(spikes, [(2, date(2025, 1, 7), 10, 2.0)])
+
+
+def test_ranks_follow_the_exact_fractions(catalog):
+    counters = [(done, "0") for done in ("11", "10.7", "10.8", "11.2", "11.3", "12.3", "1e30")]
+    # The first two differ by less than a double can show. The last two are both two thirds.
+    counters += [("4000000001", "1"), ("4000000000", "1"), ("20.2", "10.1"), ("22", "11")]
+    rows = (title(n, completed=done, dropped=gone) for n, (done, gone) in enumerate(counters))
+    ranks = titles.drop_adjusted_ranking(catalog(*rows)).select("item_id", "adjusted_rank")
+    assert_rows(ranks, list(enumerate([1] * 7 + [8, 9, 10, 10])))
+
+
+def test_critical_values_match_the_printed_table(spark):
+    table = {0: None, 1: 12.7062, 2: 4.30265, 5: 2.57058, 30: 2.04227, 200: 1.97190, 1000: 1.96234}
+    degrees = spark.range(1001).where(f"id IN {tuple(table)}")
+    assert_rows(degrees.selectExpr("id", critical_value_sql("id", 0.95)), list(table.items()), 1e-5)
+
+
+def test_the_calendar_has_empty_quarters_and_runs_without_end(catalog):
+    runs = {"Mar 31, 2000 to Apr 1, 2000": "6", "Feb 29, 2000": "8", "Oct 1, 2000 to ?": "Unknown"}
+    runs["Jan 1, 2001"] = "5"
+    junk = ["Feb 29, 1999", "Apr 03, 1998", "1998", "May 2, 1998 to May 1, 1998", "apr 3, 1998", None]
+    junk += ["Apr 3, 1998 to Apr 31, 1998", "Apr 3, 1998\n"]
+    rows = [title(aired=aired, score=runs.get(aired)) for aired in (*runs, *junk)]
+    expected = [(2000, 1, 2, 1, 2, 7.0), (2000, 2, 0, 1, 1, 6.0), (2000, 3, 0, 0, 0, None)]
+    expected += [(2000, 4, 1, 0, 1, None), (2001, 1, 1, 1, 2, 5.0)]
+    assert_rows(airing_calendar(catalog(*rows)), expected)
+
+
+def test_similar_titles_equal_those_of_all_pairs(catalog):
+    dice = random.Random(5)
+    tags = [set(dice.sample("ABCDEFG", dice.choice([0, 1, 1, 2, 3, 4, 6]))) for _ in range(200)]
+    scores = [dice.randrange(4) for _ in tags]
+    expected = []
+    for item, own in enumerate(tags):
+        others = (n for n, other in enumerate(tags) if n != item and own & other)
+        ranked = sorted((-len(own & tags[n]) / len(own | tags[n]), -scores[n], n) for n in others)
+        expected += [
+            (item, position, n, len(own & tags[n]), -similarity, float(scores[n]) or None)
+            for position, (similarity, _, n) in enumerate(ranked[:3], 1)
+        ]
+    rows = (title(n, genres=", ".join(own), score=str(scores[n])) for n, own in enumerate(tags))
+    assert_rows(similar_titles(catalog(*rows), k=3, many_tags=3), expected)

@@ -20,7 +20,7 @@ def rows(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_equals_the_plain_join(spark, rows, how):
-    table = spark.range(0, 1000, 2).selectExpr("id AS key", "id * 7 AS value")
+    table = spark.range(0, 1000, 2).selectExpr("int(id) AS key", "id * 7 AS value")
     assert_rows(lookup(rows, table, ["key"], "id", how), rows.join(table, "key", how))
 
 
