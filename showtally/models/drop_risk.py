@@ -2,12 +2,14 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showtally.functions.numbers import decimal_or_null
 from showtally.models.holdout import Evaluated, is_held_out
 from showtally.operators.lists import ENTRY_KEY, current_entries
+from showtally.operators.ordering import running_total
+from showtally.operators.skew import lookup
 from showtally.schema import RATINGS
 from showtally.sources.scratch import stage, stage_all, stage_measured
 
@@ -20,8 +22,6 @@ _PLAUSIBLE = {
     "dropped": (0, 1e15),
     "completed": (0, 1e15),
 }
-# Risks that agree to this many decimals count as tied when the area under the curve is taken.
-_RISK_DECIMALS = 4
 
 
 def predict_drop_risk(events: DataFrame, titles: DataFrame) -> Evaluated:
@@ -86,7 +86,8 @@ def _with_features(entries: DataFrame, titles: DataFrame, overall_rate: float) -
         F.expr("double(score IS NULL)"),
         F.expr("log1p(greatest(episodes, 0))"),
     )
-    described = entries.join(of_members, "member_id").join(of_titles, "item_id")
+    described = stage(lookup(entries, of_titles, ["item_id"], "member_id"))
+    described = lookup(described, of_members, ["member_id"], "item_id")
     return described.select(*entries.columns, features.alias("features"))
 
 
@@ -109,11 +110,12 @@ def _published_figures(titles: DataFrame) -> DataFrame:
 
 def _area_under_curve(tested: DataFrame) -> DataFrame:
     """The chance that a dropped entry got a higher risk than a completed one; ties count half."""
-    levels = tested.groupBy(F.round("risk", _RISK_DECIMALS).alias("level")).agg(
+    levels = tested.groupBy("risk").agg(
         F.expr("double(count_if(was_dropped)) AS dropped"),
         F.expr("double(count_if(NOT was_dropped)) AS completed"),
     )
-    beaten = F.sum("completed").over(Window.orderBy("level")) - F.col("completed") / 2
+    levels = running_total(levels, [], ["risk"], F.col("completed"))
+    beaten = F.col("total_before") + F.col("completed") / 2
     return levels.withColumn("beaten", beaten).selectExpr(
         "bigint(coalesce(sum(dropped + completed), 0D)) AS n_test",
         "try_divide(sum(dropped * beaten), sum(dropped) * sum(completed)) AS area_under_roc",

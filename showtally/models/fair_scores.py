@@ -1,14 +1,46 @@
 """Scores that separate a title's merit from the leniency of the members who voted on it."""
 
+from contextlib import closing
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showtally.functions.ratings import valid_vote
 from showtally.models.linear_system import conjugate_gradient
 from showtally.operators.lists import ENTRY_KEY, current_entries
+from showtally.operators.skew import split_groups
 from showtally.schema import REMOVED
+from showtally.session import shuffle_partitions
 from showtally.sources.scratch import stage, stage_measured
 
+_VOTES_PER_PART = 10_000
+
+
+class PlacedVotes:
+    """Votes partitioned once by a key, hot keys in parts, so that a join moves only its other side.
+
+    They are cached on the executors, and rebuilt from the written votes if one is lost.
+    """
+
+    def __init__(self, votes: DataFrame, key: str):
+        self._key, self._tasks = key, shuffle_partitions(votes.sparkSession)
+        parts = split_groups(votes, [key], F.xxhash64(*ENTRY_KEY), _VOTES_PER_PART)
+        self._votes = self._place(parts).sortWithinPartitions(key, "part").persist()
+        self._split = stage(self._votes.where("parts > 1").select(key, "parts").distinct())
+
+    def join(self, vector: DataFrame) -> DataFrame:
+        """Each vote with the row that the vector has for its key."""
+        every_part = F.expr("explode(sequence(0L, coalesce(parts, 1) - 1))")
+        spread = vector.join(self._split, self._key, "left").withColumn("part", every_part)
+        return self._votes.join(self._place(spread.drop("parts")).hint("merge"), [self._key, "part"])
+
+    def close(self) -> None:
+        """Free the cache."""
+        self._votes.unpersist()
+
+    def _place(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self._tasks, self._key, "part")
+
 
 def voter_adjusted_scores(
     events: DataFrame, penalty: float = 10.0, max_error: float = 1e-4
@@ -25,13 +57,14 @@ def voter_adjusted_scores(
     votes, measured = stage_measured(voted.select(*ENTRY_KEY, "vote"), mean=F.avg("vote"))
     mean = F.lit(measured["mean"]).cast("double")
     excess, damped_count = F.col("vote") - mean, F.count("*") + penalty
+    by_member, by_title = (PlacedVotes(votes, key) for key in ENTRY_KEY)
 
     def with_leniency(rows: DataFrame, value: Column) -> DataFrame:
         members = rows.groupBy("member_id").agg((F.sum(value) / damped_count).alias("leniency"))
-        return votes.join(stage(members), "member_id")
+        return by_member.join(members)
 
     def couple(offsets: DataFrame) -> DataFrame:
-        offset_votes = votes.join(offsets.withColumnRenamed("key", "item_id"), "item_id")
+        offset_votes = by_title.join(offsets.withColumnRenamed("key", "item_id"))
         absorbed = with_leniency(offset_votes, F.col("value"))
         return absorbed.selectExpr("item_id AS key", "-leniency AS value")
 
@@ -45,7 +78,9 @@ def voter_adjusted_scores(
             F.sum(excess - F.col("leniency")).alias("target"),
         )
     )
-    return conjugate_gradient(stage(titles), couple, F.lit(penalty * max_error)).select(
+    with closing(by_member), closing(by_title):
+        solved = conjugate_gradient(stage(titles), couple, F.lit(penalty * max_error))
+    return solved.select(
         F.col("key").alias("item_id"),
         "n_votes",
         "mean_vote",

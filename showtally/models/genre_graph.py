@@ -1,17 +1,12 @@
 """Genres as a graph in which shared titles are the links."""
 
-import numpy as np
-import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showtally.models.linear_system import DENSE_UNKNOWNS, solve, symmetric_matrix
+from showtally.models.linear_system import DENSE_UNKNOWNS, solve
 from showtally.operators.genres import tag_links
 from showtally.operators.tag_stats import ANCHOR
-from showtally.sources.scratch import stage, stage_measured
-
-# Families are formed among this many of the most used genres; their links take 8 MB at most.
-CORE_GENRES = 1000
+from showtally.sources.scratch import release, stage, stage_all, stage_measured
 
 
 def closeness(
@@ -40,99 +35,64 @@ def closeness(
     return reached.selectExpr("key AS tag", "n_titles", "solution * n_titles AS closeness")
 
 
-def communities(titles: DataFrame, core_genres: int = CORE_GENRES) -> DataFrame:
+def communities(titles: DataFrame) -> DataFrame:
     """Put every genre into a family, which is named after its most used genre.
 
-    The ``core_genres`` most used ones are grouped so that links within families most exceed what
-    chance would give (modularity). Any rarer genre joins the family of the more used genre to which
-    it is linked most strongly, or founds one. ``inside_share`` is the part of a genre's links that
-    stay in its family, null for a genre that never shares a title.
+    Every genre starts alone. Round by round, families join the neighbor to which their links most
+    exceed what chance would give (modularity), until no two exceed it. ``inside_share`` is the part
+    of a genre's links that stay in its family, null for a genre that never shares a title.
     """
-    # Rounding removes the noise of summation order, which could otherwise decide ties.
-    links, measured = stage_measured(
-        tag_links(titles).withColumn("weight", F.round("weight", 6)),
-        n_genres=F.expr("count_if(tag_a = tag_b)"),
+    # Whole millionths add up exactly, so the order of summation cannot decide a tie.
+    links, (total,) = stage_measured(
+        tag_links(titles).withColumn("weight", F.expr("rint(weight * 1e6)")),
+        total=F.expr("2 * sum(IF(tag_a != tag_b, weight, 0D))"),
     )
-    genres = links.where("tag_a = tag_b").selectExpr("tag_a AS tag", "n_both AS n_titles")
     between = links.where("tag_a != tag_b").selectExpr("tag_a AS tag", "tag_b AS other", "weight")
     neighbors = between.union(between.select("other", "tag", "weight"))
+    graph, members = stage_all(
+        neighbors.withColumnRenamed("tag", "family"),
+        links.where("tag_a = tag_b").selectExpr("tag_a AS tag", "n_both", "tag_a AS family"),
+    )
+    while not (moves := stage(_best_moves(graph, total or 1.0))).isEmpty():
+        merged = _moved(_moved(graph, moves, "family"), moves, "other")
+        replaced = graph, members, moves
+        graph, members = stage_all(
+            merged.groupBy("family", "other").agg(F.sum("weight").alias("weight")),
+            _moved(members, moves, "family"),
+        )
+        release(*replaced)
 
-    families = _core_families(genres.orderBy(F.desc("n_titles"), "tag").limit(core_genres), between)
-    if measured["n_genres"] > core_genres:
-        families = _with_rare_genres(families, genres, neighbors)
-
+    name = F.expr("min_by(tag, struct(-n_both, tag))").alias("community")
+    families = stage(members.join(stage(members.groupBy("family").agg(name)), "family"))
     reached = neighbors.join(families.selectExpr("tag AS other", "community AS reached"), "other")
     return (
         families.join(reached, "tag", "left")
-        .groupBy("tag", "community", "n_titles")
+        .groupBy("tag", "community", F.col("n_both").alias("n_titles"))
         .agg(F.expr("sum(IF(reached = community, weight, 0D)) / sum(weight)").alias("inside_share"))
     )
 
 
-def _core_families(core: DataFrame, links: DataFrame) -> DataFrame:
-    spark = core.sparkSession
-    genres = core.toArrow()
-    tags = F.broadcast(spark.createDataFrame(genres).select("tag"))
-    cells = links.join(tags, "tag").join(tags.toDF("other"), "other").toArrow()
-    family = _modular_groups(
-        symmetric_matrix(genres["tag"], cells["tag"], cells["other"], cells["weight"])
-    )
-    most_used = np.unique(family, return_index=True)[1]
-    names = pyarrow.compute.take(genres["tag"], most_used[family])
-    return spark.createDataFrame(genres.append_column("community", names))
-
-
-def _modular_groups(weights: np.ndarray) -> np.ndarray:
-    """A group number per node by the Louvain method: move nodes, merge groups, and repeat."""
-    groups = np.arange(len(weights))
-    while weights.any():
-        merged = _move_nodes(weights)
-        if merged.max() + 1 == len(weights):
-            break
-        membership = np.eye(merged.max() + 1)[merged]
-        groups, weights = merged[groups], membership.T @ weights @ membership
-    return groups
+def _best_moves(graph: DataFrame, total: float) -> DataFrame:
+    """The families whose best partner, their ``host``, is larger and is itself staying.
 
-
-def _move_nodes(weights: np.ndarray) -> np.ndarray:
-    """Move single nodes to the neighboring group that gains most, until no move gains."""
-    shares = weights / weights.sum()
-    degrees = shares.sum(axis=1)
-    np.fill_diagonal(shares, 0.0)
-    groups, volumes = np.arange(len(shares)), degrees.copy()
-    settled = False
-    while not settled:
-        settled = True
-        for node, degree in enumerate(degrees):
-            volumes[groups[node]] -= degree
-            linked = np.bincount(groups, shares[node], minlength=len(shares))
-            gains = linked - degree * volumes
-            if gains.max() > gains[groups[node]] + 1e-12:
-                groups[node], settled = gains.argmax(), False
-            volumes[groups[node]] += degree
-    return np.unique(groups, return_inverse=True)[1]
+    The best pair of all choose each other, so some family moves as long as any merger gains.
+    """
+    volumes = graph.groupBy("family").agg(F.sum("weight").alias("volume"))
+    gain = F.col("weight") - F.col("volume") * F.col("other_volume") / total
+    # Ties go by hash. By name, they could line families up in a chain that takes a round per link.
+    partner = F.expr("struct(other_volume, xxhash64(other), other) AS partner")
+    wishes = (
+        graph.where("family != other")
+        .join(volumes, "family")
+        .join(volumes.toDF("other", "other_volume"), "other")
+        .groupBy("family", "volume")
+        .agg(F.max(F.struct(gain.alias("gain"), partner)).alias("best"))
+        .where("best.gain > 0 AND best.partner > (volume, xxhash64(family), family)")
+        .selectExpr("family AS mover", "best.partner.other AS host")
+    )
+    return wishes.join(wishes.selectExpr("mover AS host"), "host", "left_anti")
 
 
-def _with_rare_genres(core: DataFrame, genres: DataFrame, neighbors: DataFrame) -> DataFrame:
-    """All genres with a ``community``, found by following each one's strongest upward link."""
-    upward = (
-        neighbors.join(genres, "tag")
-        .join(genres.toDF("other", "other_titles"), "other")
-        .where("other_titles > n_titles OR (other_titles = n_titles AND other < tag)")
-        .groupBy("tag")
-        .agg(F.expr("min_by(other, struct(-weight, other))").alias("parent"))
-    )
-    families = stage(
-        genres.join(core.drop("n_titles"), "tag", "left")
-        .join(upward, "tag", "left")
-        .selectExpr("tag", "n_titles", "coalesce(community, parent, tag) AS community")
-    )
-    # Every pass skips to the parent's parent, so chains of any length take only a few.
-    while True:
-        parents = families.selectExpr("tag AS community", "community AS above")
-        climbed, measured = stage_measured(
-            families.join(parents, "community"), n_moved=F.expr("count_if(above != community)")
-        )
-        families = climbed.selectExpr("tag", "n_titles", "above AS community")
-        if not measured["n_moved"]:
-            return families
+def _moved(rows: DataFrame, moves: DataFrame, column: str) -> DataFrame:
+    hosted = rows.join(moves.withColumnRenamed("mover", column), column, "left")
+    return hosted.withColumn(column, F.coalesce("host", column)).drop("host")

@@ -13,6 +13,7 @@ from showtally.functions.tags import known_tags
 from showtally.models.holdout import Evaluated, is_held_out
 from showtally.operators.genres import title_tags
 from showtally.operators.ranking import top_k
+from showtally.operators.skew import lookup
 from showtally.sources.scratch import stage, stage_measured
 
 _NAMES = ("name", "english_name")
@@ -46,7 +47,7 @@ def suggest_genres(titles: DataFrame, k: int = 3) -> Evaluated:
     commonest = priors.orderBy(F.desc("prior"), "tag").limit(k)
 
     evidence = stage(_evidence(training, priors))
-    hinted = targets.withColumn("clue", F.explode("clues")).join(evidence, "clue")
+    hinted = lookup(targets.withColumn("clue", F.explode("clues")), evidence, ["clue"], "item_id")
     common = targets.withColumn("common", commonest.agg(F.collect_list(F.struct("*"))).scalar())
     odds = (
         hinted.unionByName(common.select("*", F.inline("common")), allowMissingColumns=True)
@@ -66,14 +67,14 @@ def suggest_genres(titles: DataFrame, k: int = 3) -> Evaluated:
 
 
 def _examples(titles: DataFrame) -> DataFrame:
-    """One row per id: the tags of all its rows, and the clues of the row that has the most."""
+    """One row per id: the tags and the clues of all its rows."""
     subset = (
         F.when(F.size("tags") == 0, "untagged")
         .when(is_held_out("item_id"), "test")
         .otherwise("train")
     )
-    richest = F.expr("max(struct(size(clues), clues)).clues").alias("clues")
-    return title_tags(titles.withColumn("clues", _clues()), richest).withColumn("subset", subset)
+    pooled = F.expr("array_distinct(flatten(collect_set(clues)))").alias("clues")
+    return title_tags(titles.withColumn("clues", _clues()), pooled).withColumn("subset", subset)
 
 
 def _clues() -> Column:

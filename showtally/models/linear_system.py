@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showtally.errors import NotConvergedError
-from showtally.sources.scratch import stage_measured
+from showtally.sources.scratch import release, stage_measured
 
 # Up to this many unknowns the matrix takes 32 MB and is factorized directly.
 DENSE_UNKNOWNS = 2048
@@ -18,19 +18,19 @@ DENSE_UNKNOWNS = 2048
 _WORKING_COLUMNS = ("residual", "image", "direction", "direction_image")
 
 
-def solve(cells: DataFrame, tolerance: Column, dense_unknowns: int = DENSE_UNKNOWNS) -> DataFrame:
+def solve(cells: DataFrame, tolerance: Column, dense_unknowns: int = 0) -> DataFrame:
     """Solve a system given as one row per unordered pair of ``key`` and ``other_key``.
 
     Each row has a ``coefficient``; those on the diagonal also have the right-hand side, ``target``.
-    They are returned with ``solution`` added and ``coefficient`` renamed to ``diagonal``. Systems
-    beyond ``dense_unknowns`` stay on the cluster and are solved to the given ``tolerance``.
+    They are returned with ``solution`` added and ``coefficient`` renamed to ``diagonal``. The system
+    is iterated on the cluster to ``tolerance``, unless it has at most ``dense_unknowns`` unknowns.
     """
     on_diagonal = F.col("key") == F.col("other_key")
     cells, measured = stage_measured(cells, n_unknowns=F.count_if(on_diagonal))
     unknowns = cells.where(on_diagonal).drop("other_key")
     unknowns = unknowns.withColumnRenamed("coefficient", "diagonal")
     couplings = cells.where(~on_diagonal).select("key", "other_key", "coefficient")
-    if measured["n_unknowns"] <= dense_unknowns:
+    if 0 < measured["n_unknowns"] <= dense_unknowns:
         return _factorize(unknowns, couplings)
 
     both_ways = couplings.union(couplings.select("other_key", "key", "coefficient"))
@@ -62,7 +62,7 @@ def conjugate_gradient(
     )
     carried = [F.max(column).alias(column) for column in state.columns if column != "key"]
     image = F.expr("max(residual) + coalesce(sum(value), 0D)").alias("image")
-    previous_norm = step = None
+    previous_norm = step = written = None
     for steps_taken in itertools.count():
         if state.where(F.abs("residual") > tolerance).isEmpty():
             return state.drop(*_WORKING_COLUMNS)
@@ -74,6 +74,9 @@ def conjugate_gradient(
             norm=F.expr("sum(residual * residual / diagonal)"),
             curvature=F.expr("sum(image * residual / diagonal)"),
         )
+        if written is not None:
+            release(written)
+        written = state
         inertia = norm / previous_norm if previous_norm else 0.0
         step = norm / (curvature - inertia * norm / step if step else curvature)
         previous_norm = norm
@@ -89,7 +92,7 @@ def conjugate_gradient(
         )
 
 
-def symmetric_matrix(
+def _symmetric_matrix(
     keys: pyarrow.ChunkedArray,
     first: pyarrow.ChunkedArray,
     second: pyarrow.ChunkedArray,
@@ -104,7 +107,7 @@ def symmetric_matrix(
 
 def _factorize(unknowns: DataFrame, couplings: DataFrame) -> DataFrame:
     rows = unknowns.toArrow().sort_by("key")
-    matrix = symmetric_matrix(rows["key"], *couplings.toArrow().columns)
+    matrix = _symmetric_matrix(rows["key"], *couplings.toArrow().columns)
     np.fill_diagonal(matrix, rows["diagonal"].to_numpy())
     solution = np.linalg.solve(matrix, rows["target"].to_numpy())
     return unknowns.sparkSession.createDataFrame(rows.append_column("solution", [solution]))

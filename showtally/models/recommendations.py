@@ -1,85 +1,78 @@
-"""Personal title charts, from the titles that members list together."""
-
-from functools import partial
+"""Personal title charts, from what members of the same taste list."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showtally.functions.means import steady_sum
 from showtally.models.holdout import Evaluated, is_held_out
-from showtally.operators.co_listing import top_partners
+from showtally.models.tastes import taste_groups
 from showtally.operators.lists import ENTRY_KEY, current_entries
-from showtally.operators.ordering import numbered
+from showtally.operators.ordering import running_total
 from showtally.operators.ranking import CHART_LENGTH, top_k
-from showtally.session import concurrently, shuffle_partitions
+from showtally.operators.skew import lookup
+from showtally.session import shuffle_partitions
 from showtally.sources.scratch import stage, stage_measured
 
-# About one shared member is chance, and a title with few members says little about its partners.
-_CHANCE_MEMBERS = 0.8
-_PRIOR_MEMBERS = 20
+# A taste's chart is pulled toward everyone's, as if so many average members shared the taste.
+_PRIOR_MEMBERS = 50
+# Real tastes are numbered from 1.
+_EVERYONE = 0
 # Chart places are generated in blocks of this many, so that a long list is spread over tasks.
 _BLOCK = 1000
 
 
-def recommend_titles(events: DataFrame, k: int = CHART_LENGTH, neighbors: int = 20) -> Evaluated:
+def recommend_titles(events: DataFrame, k: int = CHART_LENGTH, n_tastes: int = 16) -> Evaluated:
     """For every member, the ``k`` best titles that they are not watching and have not completed.
 
-    Each title on a member's list speaks for its closest ``neighbors`` with the share of its members
-    who list them too. The most listed titles always take part with their share of all members, so
-    a chart is short only if the member has listed nearly everything. The evaluation counts the
-    held-out entries that were recommended, beside the count for the most listed titles alone.
+    These are the titles most listed within the member's taste group. Everyone's most listed titles
+    take part too, so a chart is short only if the member has listed nearly everything. The
+    evaluation counts the held-out entries that were recommended, beside the count for the most
+    listed titles alone.
     """
     listed = current_entries(events, ["status"]).where("status IN ('watching', 'completed')")
     entries = stage(listed.select(*ENTRY_KEY, is_held_out("event_id").alias("held_out")))
     training = entries.where("NOT held_out").drop("held_out")
 
-    nearby, most_listed = concurrently(
-        events.sparkSession,
-        partial(_nearby, training, neighbors),
-        partial(_most_listed, training, k),
+    # So far down a chart, ``k`` titles are sure to be new to the member.
+    depths = training.groupBy("member_id").agg((F.count("*") + k).alias("depth"))
+    members, (n_members,) = stage_measured(
+        depths.join(taste_groups(training, n_tastes), "member_id"), n_members=F.count("*")
     )
-    charts = stage(_charts(nearby.unionByName(most_listed), entries, k))
+    rankings = stage(_rankings(training, members, n_members))
+    most_listed = _offers(members.withColumn("taste", F.lit(_EVERYONE).cast("long")), rankings)
+    charts = stage(_charts(_offers(members, rankings).union(most_listed), entries, k))
     evaluation = entries.agg(F.count_if("held_out").alias("n_held_out")).withColumns(
         {"hits": _hits(charts), "most_listed_hits": _hits(_charts(most_listed, entries, k))}
     )
     return Evaluated(charts.select("member_id", "position", "item_id"), evaluation)
 
 
-def _nearby(training: DataFrame, neighbors: int) -> DataFrame:
-    """The ``appeal`` that each listed title lends its neighbors, for the member who lists it."""
-    partners = top_partners(training, neighbors, min_members=2).selectExpr(
-        "item_id",
-        "partner_id",
-        f"(n_members - {_CHANCE_MEMBERS}D) / (n_listings + {_PRIOR_MEMBERS}) AS appeal",
+def _rankings(training: DataFrame, members: DataFrame, n_members: int) -> DataFrame:
+    """The ``appeal`` and ``position`` of each title with everyone and with each taste that lists it."""
+    counts = training.join(members, "member_id").groupBy("item_id", "taste").count()
+    prior = f"sum(count) OVER (PARTITION BY item_id) * {_PRIOR_MEMBERS} / {max(n_members, 1)}"
+    appeals = counts.withColumn("prior", F.expr(prior)).selectExpr(
+        "item_id", f"stack(2, taste, count + prior, {_EVERYONE}L, prior) AS (taste, appeal)"
     )
-    lent = training.join(stage(partners), "item_id")
-    return lent.selectExpr("member_id", "partner_id AS item_id", "appeal")
+    ranked = running_total(appeals.distinct(), ["taste"], [F.desc("appeal"), "item_id"], F.lit(1))
+    return ranked.selectExpr("taste", "total_before + 1 AS position", "item_id", "appeal")
 
 
-def _most_listed(training: DataFrame, k: int) -> DataFrame:
-    """For each member, so many of the most listed titles that ``k`` are new to the member."""
-    members, (n_members, deepest) = stage_measured(
-        training.groupBy("member_id").agg((F.count("*") + k).alias("depth")),
-        n_members=F.count("*"),
-        deepest=F.max("depth"),
-    )
-    chart = numbered(training.groupBy("item_id").count(), [F.desc("count"), "item_id"])
-    places = F.expr(f"sequence(start, least(start + {_BLOCK - 1}, depth))")
-    return (
+def _offers(members: DataFrame, rankings: DataFrame) -> DataFrame:
+    """For each member, the ranking of their taste down to their ``depth``."""
+    places = (
         members.withColumn("start", F.expr(f"explode(sequence(1L, depth, {_BLOCK}L))"))
-        .repartition(shuffle_partitions(training.sparkSession), "member_id", "start")
-        .withColumn("position", F.explode(places))
-        .join(stage(chart.where(F.col("position") <= deepest)), "position")
-        .select(*ENTRY_KEY, F.try_divide("count", F.lit(n_members)).alias("appeal"))
+        .repartition(shuffle_partitions(members.sparkSession), "member_id", "start")
+        .withColumn("position", F.expr(f"explode(sequence(start, least(start + {_BLOCK - 1}, depth)))"))
     )
+    return lookup(places, rankings, ["taste", "position"], "member_id").select(*ENTRY_KEY, "appeal")
 
 
-def _charts(appeals: DataFrame, entries: DataFrame, k: int) -> DataFrame:
-    """Each member's ``k`` titles with the most appeal in all, but for their training entries."""
+def _charts(offers: DataFrame, entries: DataFrame, k: int) -> DataFrame:
+    """Each member's ``k`` offers with the most appeal, but for their training entries."""
     candidates = (
-        appeals.unionByName(entries, allowMissingColumns=True)
+        offers.unionByName(entries, allowMissingColumns=True)
         .groupBy(*ENTRY_KEY)
-        .agg(steady_sum("appeal").alias("appeal"), F.max("held_out").alias("held_out"))
+        .agg(F.max("appeal").alias("appeal"), F.max("held_out").alias("held_out"))
         .where("appeal IS NOT NULL AND held_out IS NOT FALSE")
     )
     return top_k(candidates, k, [F.desc("appeal"), "item_id"], by=["member_id"])

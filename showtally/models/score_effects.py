@@ -15,6 +15,7 @@ from showtally.functions.means import steady_sum
 from showtally.functions.tags import tag_set
 from showtally.models.holdout import Evaluated, is_held_out
 from showtally.models.linear_system import DENSE_UNKNOWNS, solve
+from showtally.operators.skew import lookup
 from showtally.operators.summaries import with_bucket
 from showtally.operators.titles import rated, with_rating
 from showtally.schema import RATINGS
@@ -24,7 +25,7 @@ PENALTY = 10.0
 
 # An iterative fit stops when no trait's rows are off by more than this on average.
 _EFFECT_TOLERANCE = 1e-11
-_PREDICTION_TOLERANCE = 0.005
+_PREDICTION_TOLERANCE = 0.001
 
 # The trait that every row has. All others are written "factor=level", or "factor" for a null level.
 _BASELINE = "baseline"
@@ -54,6 +55,7 @@ def factor_effects(
 def predict_scores(titles: DataFrame, penalty: float = PENALTY) -> Evaluated:
     """Predict every row's score from what is known before release.
 
+    The effects are found by conjugate gradient on the cluster, to one accuracy at every size.
     The evaluation holds the root mean squared error on the held-out rows, beside that of always
     predicting the mean training score.
     """
@@ -80,12 +82,15 @@ def predict_scores(titles: DataFrame, penalty: float = PENALTY) -> Evaluated:
         mean_score=F.expr("avg(IF(subset = 'train', score, NULL))"),
     )
     training = rows.where("subset = 'train'").withColumn("score", _on_scale(F.col("score")))
-    effects = _fit(training, penalty, _PREDICTION_TOLERANCE, DENSE_UNKNOWNS)
+    effects = _fit(training, penalty, _PREDICTION_TOLERANCE, dense_unknowns=0)
 
-    estimate = F.coalesce(steady_sum("effect"), F.lit(statistics.fmean(RATINGS)))
+    is_baseline = F.col("trait") == _BASELINE
+    fitted = effects.where(is_baseline).first()
+    baseline = fitted["effect"] if fitted else statistics.fmean(RATINGS)
+    estimate = baseline + F.coalesce(steady_sum("effect"), F.lit(0.0))
+    own_traits = rows.withColumn("trait", F.explode("traits")).where(~is_baseline)
     predictions = stage(
-        rows.withColumn("trait", F.explode("traits"))
-        .join(effects, "trait", "left")
+        lookup(own_traits, effects, ["trait"], "row_id", "left")
         .groupBy("row_id", "item_id", "subset", "score")
         .agg(_on_scale(estimate).alias("predicted_score"))
         .drop("row_id")

@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from showtally.errors import NotConvergedError
 from showtally.functions.numbers import row_sum
 from showtally.operators.titles import with_vote_counts
 from showtally.operators.totals import add_up
@@ -15,6 +16,8 @@ from showtally.schema import VOTES
 from showtally.session import concurrently
 from showtally.sources.scratch import stage_measured
 
+_MAX_STEPS = 10_000
+
 
 def vote_shape_clusters(
     titles: DataFrame, k: int = 5, votes_above: float = 10, attempts: int = 3
@@ -48,6 +51,10 @@ def vote_shape_clusters(
 
 
 def _best_fit(points: DataFrame, k: int, attempts: int) -> KMeansModel:
-    settings = {"k": k, "initSteps": 4, "maxIter": 8, "tol": 1e-3, "predictionCol": "cluster"}
-    fits = (partial(KMeans(seed=seed, **settings).fit, points) for seed in range(attempts))
-    return min(concurrently(points.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
+    """Every attempt runs until no center moves by more than 0.0001."""
+    k_means = partial(KMeans, k=k, initSteps=4, maxIter=_MAX_STEPS, tol=1e-4, predictionCol="cluster")
+    fits = (partial(k_means(seed=seed).fit, points) for seed in range(attempts))
+    best = min(concurrently(points.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
+    if best.summary.numIter == _MAX_STEPS:
+        raise NotConvergedError(f"the clusters still move after {_MAX_STEPS} steps")
+    return best

@@ -100,12 +100,11 @@ def test_an_unfinished_iteration_is_an_error(spark):
     assert_rows(solved.select("key", "solution"), [(0, -1 / 3), (1, 2 / 3)])
 
 
-@pytest.mark.parametrize("core_genres", [1000, 6], ids=["all in the core", "with rare genres"])
-def test_planted_families_are_found(spark, core_genres):
+def test_planted_families_are_found(spark):
     lists = ["A1, A2, A3"] * 9 + ["A1"] + ["B1, B2, B3"] * 9 + ["B2, B2", "B2", "A1, B3"]
     lists += ["A2, Rare"] * 3 + ["Rare, Rarer", "Alone", "Isle, Islet", "Isle", "Unknown"]
     titles = frame(spark, TITLES, [title(n, genres=genres) for n, genres in enumerate(lists)])
-    found = {row["tag"]: row for row in genre_graph.communities(titles, core_genres).collect()}
+    found = {row["tag"]: row for row in genre_graph.communities(titles).collect()}
 
     families = defaultdict(set)
     for tag, row in found.items():
@@ -117,3 +116,20 @@ def test_planted_families_are_found(spark, core_genres):
     assert found["Rarer"]["community"] == found["Rare"]["community"]
     assert found["B1"]["inside_share"] == 1 and found["Alone"]["inside_share"] is None
     assert found["B3"]["inside_share"] == pytest.approx(6 / 6.5)
+
+
+def test_families_are_found_among_more_than_a_thousand_genres(spark):
+    families = [", ".join(f"{family} {n}" for n in range(4)) for family in range(300)]
+    bridges = [f"{family} 0, {(family + 1) % 300} 1" for family in range(300)]
+    # A bridge weighs 0.5, and chance would give two families 301 x 301 / 90,300, about 1.
+    rows = [title(n, genres=genres) for n, genres in enumerate(families * 100 + bridges)]
+    found = genre_graph.communities(frame(spark, TITLES, rows)).select("tag", "community")
+    assert_rows(found, [(f"{family} {n}", f"{family} 0") for family in range(300) for n in range(4)])
+
+
+def test_predictions_with_thousands_of_studios(spark):
+    # A studio's effect is its two rows' excess over the mean of 7, divided by 2 plus the penalty.
+    rows = [title(1, studios=f"S{n}", score=str(4 + n % 2 * 6)) for n in range(2500)] * 2
+    found = score_effects.predict_scores(frame(spark, TITLES, rows)).predictions
+    extremes = found.groupBy("score").agg(F.min("predicted_score"), F.max("predicted_score"))
+    assert_rows(extremes, [(4.0, 6.5, 6.5), (10.0, 7.5, 7.5)], tolerance=1e-3)

@@ -1,18 +1,18 @@
 """Properties of the plans that decide whether they hold on a large cluster."""
 
 import re
+from contextlib import closing
 
 import pytest
 from pyspark.sql import DataFrame
 
+from showtally.models.fair_scores import PlacedVotes
 from showtally.operators import delivery, summaries, tag_rankings, tag_stats, titles
 from showtally.operators.ordering import walk_groups
 from showtally.plans.listing import named_queries
 from showtally.schema import AUDIENCE
-from showtally.sources.folders import Folder
 from showtally.sources.scratch import stage
 from showtally.sources.tables import read_catalog_lines, read_titles
-from showtally.streaming.latest import LatestTable
 
 GENRE_COLUMNS = {"genres", "score", *AUDIENCE}
 # HotSpot interprets any method with more bytecode than this.
@@ -128,9 +128,16 @@ def test_a_crowded_group_is_never_shuffled_by_its_key_alone(spark, configure, ex
     assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
 
 
-def test_stored_state_is_filtered_before_any_shuffle(spark, configure, executed_plan, tmp_path):
+def test_placed_votes_stay_where_they_are(spark, configure, explain):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    table = LatestTable(Folder(spark, str(tmp_path)), ["id"], ["version"])
-    table.put(spark.range(1000).selectExpr("id", "1 AS version"), 1)
-    plan = executed_plan(table.look_up(spark.range(10)))
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    votes = stage(spark.range(40_000).selectExpr("id AS member_id", "id % 2 * id AS item_id"))
+    with closing(PlacedVotes(votes, "item_id")) as placed:
+        joined = placed.join(spark.range(40_000).selectExpr("id AS item_id", "1 AS value"))
+        assert joined.count() == 40_000
+        assert "Exchange" not in explain(joined).partition("InMemoryTableScan")[0]
+
+
+def test_headers_are_located_without_reading_any_text(spark, small_tables, explain):
+    plan = explain(delivery.file_headers(read_catalog_lines(spark, small_tables)))
+    assert "ReadSchema: struct<file_id:bigint,line_no:bigint>" in plan
+    assert re.search(r"Sort .*\n.*Filter .*line_no#\d+L <= Subquery", plan)

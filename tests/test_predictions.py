@@ -82,7 +82,7 @@ def test_drop_risk(spark, tables, learnable, tmp_path):
     margins = np.subtract.outer(test.risk[dropped].values, test.risk[~dropped].values)
     area = (np.sign(margins).mean() + 1) / 2
     evaluation = read_published(spark, str(tmp_path), "drop_risk_evaluation")
-    assert_rows(evaluation, [(len(test), area)], tolerance=1e-2)
+    assert_rows(evaluation, [(len(test), area)])
     assert area > 0.65 or not learnable
 
 
@@ -154,6 +154,14 @@ def test_genre_suggestion_with_fewer_genres_than_places(spark):
     assert_rows(suggest_genres(titles).predictions, expected)
 
 
+def test_clues_come_from_all_rows_of_an_id(spark):
+    rows = [title(5 * n + 1, name="Plain") for n in range(100)]
+    rows += [title(5 * n + 2, name="Robot", genres="Mecha") for n in range(40)]
+    rows += [title(5, name="Robot", genres=None), title(5, name="A much longer name", genres=None)]
+    found = suggest_genres(frame(spark, TITLES, rows), k=2).predictions
+    assert_rows(found.where("tag = 'Mecha'").select("position"), [(1,)])
+
+
 def test_recommendations(spark, tables, learnable, tmp_path):
     statement = f"""
         SELECT member_id, item_id, event_id % 5 = 0 FROM {sql.ENTRIES}
