@@ -16,8 +16,8 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 def keep_batches_small(spark: SparkSession) -> None:
     """Have Spark send Python 4 MB at a time, unless the session has chosen a size itself.
 
-    A batch is copied several times on its way, outside the heap. At the default of 64 MB, the copies
-    of a few tasks exceed an executor's memory overhead.
+    A batch is copied several times on its way, outside the heap. At the default of 64 MB, the
+    copies of a few tasks exceed an executor's memory overhead.
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, "4000000b")

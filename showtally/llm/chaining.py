@@ -54,10 +54,10 @@ def minimizers(words: np.ndarray, k: int, window: int) -> tuple[np.ndarray, np.n
 def chain_scores(anchors: list[Anchor], gap_cost: float) -> tuple[list[float], list[int]]:
     """For each anchor, the score of the best chain that ends in it, and its predecessor or -1.
 
-    A chain ascends strictly in both texts. It gains 1 per anchor and pays ``gap_cost`` per word that
-    it advances in either text. That cost splits into a term for each of the two anchors, so the best
-    predecessor is a prefix maximum, kept in a Fenwick tree over source positions. Anchors must be
-    ordered by position, and then by descending source position.
+    A chain ascends strictly in both texts. It gains 1 per anchor and pays ``gap_cost`` per word
+    that it advances in either text. That cost splits into a term for each of the two anchors, so
+    the best predecessor is a prefix maximum, kept in a Fenwick tree over source positions. Anchors
+    must be ordered by position, and then by descending source position.
     """
     source_positions = sorted({source for _, source in anchors})
     nothing = (-np.inf, -1)
@@ -110,7 +110,9 @@ def align(
     blocks = [
         (start + offset, source_start + source_offset, size)
         for (start, source_start), (end, source_end) in pairwise(corners)
-        for offset, source_offset, size in _equal_runs(copy[start:end], source[source_start:source_end])
+        for offset, source_offset, size in _equal_runs(
+            copy[start:end], source[source_start:source_end]
+        )
         if size
     ]
     edit_cost = min_identity / max(1 - min_identity, 1e-12)
@@ -141,12 +143,15 @@ def _common_prefix(left: list, right: list) -> int:
     return next(differences, min(len(left), len(right)))
 
 
-def _best_stretch(blocks: list[tuple[int, int, int]], first: int, edit_cost: float) -> tuple[int, float]:
+def _best_stretch(
+    blocks: list[tuple[int, int, int]], first: int, edit_cost: float
+) -> tuple[int, float]:
     """The block at which the stretch from ``first`` scores highest, and its identity there."""
     matches, edits = blocks[first][2], 0
     best_score, best = matches, (first, 1.0)
     for index in range(first + 1, len(blocks)):
-        (start, source_start, size), (next_start, next_source, next_size) = blocks[index - 1 : index + 1]
+        start, source_start, size = blocks[index - 1]
+        next_start, next_source, next_size = blocks[index]
         edits += max(next_start - start, next_source - source_start) - size
         if matches - edit_cost * edits < max(0, best_score - edit_cost * _MAX_EDITS_IN_A_ROW):
             break

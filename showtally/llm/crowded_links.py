@@ -1,8 +1,8 @@
 """Exact link counts for points that have more links than a neighbor list holds.
 
-No pair is ever listed. Crowded points within half the threshold angle of their component's center, its
-core, are all linked with each other, so those links follow from the core's size. The other pairs that
-involve a crowded point are compared in tiles of bounded size, which report only counts.
+No pair is ever listed. Crowded points within half the threshold angle of their component's center,
+its core, are all linked with each other, so those links follow from the core's size. The other
+pairs that involve a crowded point are compared in tiles of bounded size, which report only counts.
 """
 
 import math

@@ -1,7 +1,8 @@
 """Near-duplicates by the cosine of their embeddings, from a graph refined by NN-descent.
 
-Identical vectors are searched once. The graph's edges at or above the threshold are the links. Where
-a point has more of them than a list holds, its links within its component are counted exactly.
+Identical vectors are searched once. The graph's edges at or above the threshold are the links.
+Where a point has more of them than a list holds, its links within its component are counted
+exactly.
 """
 
 from pyspark.sql import DataFrame
@@ -21,15 +22,15 @@ _IS_USABLE = """coalesce(
 def find_similar_vectors(
     embeddings: DataFrame, search: Descent = Descent(), tile_size: int = 1024
 ) -> DataFrame:
-    """For each ``vec_id``: its ``n_links``, the smallest id it reaches, ``component_id``, and ``kept``.
+    """Per ``vec_id``: ``n_links``, the smallest id it reaches, ``component_id``, and ``kept``.
 
     No pair below ``search.threshold`` is ever linked. ``audited_recall`` is the share of links that
     the search was measured to find.
 
     An ``embedding`` that is null, empty or zero, or holds a null or non-finite value, links with
     nothing, and so do vectors of different lengths. Rows without an id are left out, and of rows
-    that share one, the greatest usable vector counts. Other columns are ignored, and no rows give no
-    rows.
+    that share one, the greatest usable vector counts. Other columns are ignored, and no rows give
+    no rows.
     """
     rows = stage(
         embeddings.where("vec_id IS NOT NULL")

@@ -3,7 +3,8 @@
 Every partition sorts its digests into a run. In each round it splits the run by the next digit of
 the digest and trades the pieces with the partners whose number differs in just that digit, and each
 merges what it gets. A digest so climbs a binomial tree to the partition that owns its range. No
-partition ever holds more than its share, and a text with a billion copies moves as one entry per run.
+partition ever holds more than its share, and a text with a billion copies moves as one entry per
+run.
 
 The tree is climbed twice. The first climb moves only digests and shows which of them repeat. The
 second carries those few texts along, so that at every level ids merge only if the texts are equal.
@@ -65,14 +66,16 @@ def find_exact_copies(
     )
 
 
-def _merge_runs(rows: DataFrame, key: Sequence[str], rank: Column, bits_per_round: int) -> DataFrame:
+def _merge_runs(
+    rows: DataFrame, key: Sequence[str], rank: Column, bits_per_round: int
+) -> DataFrame:
     """One entry per key, with its ``group_size`` and the id of ``smallest`` rank."""
     depth = max(1, (shuffle_partitions(rows.sparkSession) - 1).bit_length())
     leading_bits = F.conv(F.hex(F.substring("digest", 1, 4)), 16, 10).cast("long")
     owner = F.shiftright(leading_bits, 32 - depth).cast("int")
 
     def merge(entries: DataFrame) -> DataFrame:
-        # Spark takes the minimum of a struct by sorting and merging, so each run stays in key order.
+        # Spark takes the minimum of a struct by sorting and merging, so runs stay in key order.
         return entries.groupBy("run", *key).agg(
             F.min("smallest").alias("smallest"), F.sum("group_size").alias("group_size")
         )

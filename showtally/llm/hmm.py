@@ -14,7 +14,7 @@ from showtally.llm.batches import offsets_of
 
 
 class Hmm(NamedTuple):
-    """The probabilities ``start[state]``, ``moves[state, next]`` and ``emissions[symbol, state]``."""
+    """The chances ``start[state]``, ``moves[state, next]`` and ``emissions[symbol, state]``."""
 
     start: np.ndarray
     moves: np.ndarray
@@ -53,7 +53,7 @@ def expected_counts(model: Hmm, symbols: np.ndarray, lengths: np.ndarray) -> np.
 
 
 def from_counts(counts: np.ndarray, symbol_prior: np.ndarray) -> Hmm:
-    """The model that best explains :func:`expected_counts`, smoothed so that nothing is impossible."""
+    """The model that best explains :func:`expected_counts`, smoothed to rule nothing out."""
     states = counts.shape[1]
     paths = counts[: states + 1] + 1 / states
     paths /= paths.sum(axis=1, keepdims=True)
@@ -78,7 +78,9 @@ def random_model(symbol_shares: np.ndarray, states: int, seed: int) -> Hmm:
     )
 
 
-def _arrange(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[slice]]:
+def _arrange(
+    symbols: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, list[slice]]:
     """Each symbol's new place, the symbols in those places, and the places of each time step."""
     running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
     borders = offsets_of(running)

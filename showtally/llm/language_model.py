@@ -115,7 +115,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _sum_counts(chain: hmm.Hmm, sequences: DataFrame) -> np.ndarray:
-    """The expectation step. Its result is as large as the chain, whatever the size of the corpus."""
+    """The expectation step. Its result is as large as the chain, however large the corpus."""
     states = len(chain.start)
     columns = [f"state_{state}" for state in range(states)]
     single_precision = hmm.Hmm(*(table.astype(np.float32) for table in chain))

@@ -1,8 +1,9 @@
 """Removing boilerplate: the lines that are spread over many different sites.
 
 How often a line occurs says little, since one large site repeats its own lines. What counts is the
-number of distinct sites. Every task folds a line's sites into a HyperLogLog sketch of fixed size, and
-the aggregation merges these. Only lines whose estimate is too close to call are counted exactly.
+number of distinct sites. Every task folds a line's sites into a HyperLogLog sketch of fixed size,
+and the aggregation merges these. Only lines whose estimate is too close to call are counted
+exactly.
 """
 
 import math
@@ -27,15 +28,15 @@ def remove_boilerplate(
     keep_first: bool = False,
     sketch_bits: int = 10,
 ) -> DataFrame:
-    """All rows and columns, with the lines that ``min_sites`` or more sites share cut from ``text``.
+    """All rows and columns, with lines that ``min_sites`` or more sites share cut from ``text``.
 
     Lines end at a line feed, and are compared without the white space around them. Blank lines
     always stay. With ``keep_first``, the smallest ``doc_id`` that holds a line keeps it, so that a
     widely mirrored article survives once. ``n_lines`` and ``n_removed`` are added, and replace
     columns of those names. A sketch has 2 ** ``sketch_bits`` registers.
 
-    A null text stays null and counts as one blank line; a text that loses all lines becomes empty. A
-    null site counts as no site, but its rows are cleaned too. Rows with a null or repeated id are
+    A null text stays null and counts as one blank line; a text that loses all lines becomes empty.
+    A null site counts as no site, but its rows are cleaned too. Rows with a null or repeated id are
     cleaned like any other, and no rows give no rows.
     """
     lines = F.split(whole_text(), "\n")

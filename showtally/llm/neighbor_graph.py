@@ -1,9 +1,10 @@
 """A graph of nearest neighbors by cosine, refined by NN-descent until an audit is satisfied.
 
 Lists start from the leaves of random projection trees. Each round then introduces every point's
-neighbors to each other, since a neighbor of a neighbor is likely a neighbor. A list that fills up with
-links, edges at or above the threshold, doubles in size. One that is full of links even at the largest
-size marks its point as ``crowded``; such a point leaves the descent and must be counted another way.
+neighbors to each other, since a neighbor of a neighbor is likely a neighbor. A list that fills up
+with links, edges at or above the threshold, doubles in size. One that is full of links even at the
+largest size marks its point as ``crowded``; such a point leaves the descent and must be counted
+another way.
 """
 
 import math
@@ -37,10 +38,11 @@ _NO_FLOOR = -2.0
 class Descent:
     """How to search.
 
-    Lists hold ``neighbors`` points and double up to ``doublings`` times. ``trees`` trees with leaves
-    of about ``leaf_size`` seed them, and as many more are added after each failed audit. The audit
-    compares ``probes`` points, the only ones broadcast, with all others. The search ends once recall
-    reaches ``min_recall`` and a round has raised the number of links by at most ``min_gain``.
+    Lists hold ``neighbors`` points and double up to ``doublings`` times. ``trees`` trees with
+    leaves of about ``leaf_size`` seed them, and as many more are added after each failed audit. The
+    audit compares ``probes`` points, the only ones broadcast, with all others. The search ends once
+    recall reaches ``min_recall`` and a round has raised the number of links by at most
+    ``min_gain``.
     """
 
     threshold: float = 0.9
@@ -60,7 +62,7 @@ class Descent:
 
 
 class NeighborGraph(NamedTuple):
-    """The ``lists``, pairs that ``connect`` all that any link seen connects, and the audited recall."""
+    """The ``lists``, edges that ``connect`` whatever the links seen do, and the recall."""
 
     lists: DataFrame
     connect: DataFrame
@@ -93,7 +95,7 @@ def build_neighbor_graph(points: DataFrame, search: Descent) -> NeighborGraph:
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
-    """The rows in double precision and of length 1, scaled first so that squares cannot overflow."""
+    """The rows in double precision and of length 1, scaled first lest their squares overflow."""
     scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True).astype(np.float64)
     return scaled / np.sqrt(np.vecdot(scaled, scaled))[:, None]
 
@@ -131,7 +133,9 @@ def _neighborhoods(lists: DataFrame, search: Descent) -> DataFrame:
     )
 
 
-def _compare(meetings: DataFrame, points: DataFrame, lists: DataFrame | None, search: Descent) -> DataFrame:
+def _compare(
+    meetings: DataFrame, points: DataFrame, lists: DataFrame | None, search: Descent
+) -> DataFrame:
     """Propose edges that would improve a list. Rows without a cosine only record a connection."""
     guests = points.select("node", "vector")
     if lists is None:
@@ -158,7 +162,8 @@ def _merge(lists: DataFrame | None, proposals: DataFrame, search: Descent) -> Da
     n_links = F.count_if(F.col("cosine") >= search.threshold).over(Window.partitionBy("node"))
     place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("cosine"), "neighbor"))
     sizes = [search.neighbors << doubling for doubling in range(search.doublings)]
-    size = F.coalesce(*(F.when(F.col("n_links") < n, n) for n in sizes), F.lit(search.max_neighbors))
+    with_room = (F.when(F.col("n_links") < size, size) for size in sizes)
+    size = F.coalesce(*with_room, F.lit(search.max_neighbors))
     crowded = F.col("n_links") >= search.max_neighbors
     floor = F.when(crowded, math.inf).when(F.col("place") == size, F.col("cosine"))
     return (
@@ -166,13 +171,15 @@ def _merge(lists: DataFrame | None, proposals: DataFrame, search: Descent) -> Da
         .agg(F.max("cosine").alias("cosine"), F.min("fresh").alias("fresh"))
         .withColumns({"place": place, "n_links": n_links})
         .where(F.col("place") <= size)
-        .select("node", "neighbor", "cosine", "fresh", crowded.alias("crowded"), floor.alias("floor"))
+        .withColumns({"crowded": crowded, "floor": floor})
+        .drop("place", "n_links")
     )
 
 
 def _true_link_counts(points: DataFrame, search: Descent) -> DataFrame:
     """By brute force, ``n_true`` links for each probe that has any."""
-    probes = points.select("node", "vector").orderBy(F.xxhash64("node")).limit(search.probes).toArrow()
+    shuffled = points.select("node", "vector").orderBy(F.xxhash64("node"))
+    probes = shuffled.limit(search.probes).toArrow()
     nodes = probes["node"].to_numpy()
     blocks = _by_width(probes["vector"].combine_chunks())
     shared = points.sparkSession.sparkContext.broadcast(
@@ -204,7 +211,8 @@ def _by_width(vectors: pa.ListArray) -> list[tuple[np.ndarray, np.ndarray]]:
 def _sign(trees: int, seed: int, batches: Batches) -> Batches:
     for batch in batches:
         for rows, units in _by_width(batch["vector"]):
-            planes = np.random.default_rng(seed).normal(size=(trees, units.shape[1], _SIGNATURE_BITS))
+            shape = search.trees, units.shape[1], _SIGNATURE_BITS
+            planes = np.random.default_rng(seed).normal(size=shape)
             signatures = [(units @ tree > 0) @ (1 << np.arange(_SIGNATURE_BITS)) for tree in planes]
             yield pa.record_batch(
                 {
@@ -236,16 +244,18 @@ def _propose(search: Descent, batches: Batches) -> Batches:
 
 
 def _local_join(guests: dict[str, np.ndarray], search: Descent) -> list[tuple[np.ndarray, ...]]:
-    """For each guest, a list's worth of the best others, and a forest that spans all their links."""
+    """For each guest, a list's worth of the best others, and a forest that spans all links."""
     nodes, fresh, units = guests["node"], guests["fresh"], unit_rows(guests["vector"])
     cosines = units @ units.T
     np.fill_diagonal(cosines, _NO_FLOOR)
     best = np.argsort(-cosines, axis=1)[:, : search.max_neighbors]
     values = np.take_along_axis(cosines, best, axis=1)
     fits = (np.arange(best.shape[1]) < search.neighbors) | (values >= search.threshold)
-    row, place = np.nonzero(fits & (values > guests["floor"][:, None]) & (fresh[:, None] | fresh[best]))
+    improves = (values > guests["floor"][:, None]) & (fresh[:, None] | fresh[best])
+    row, place = np.nonzero(fits & improves)
     edges = [(nodes[row], nodes[best[row, place]], values[row, place])]
     if values[:, 0].max() >= search.threshold:
-        leaves, roots = spanning_stars(*(nodes[end] for end in np.nonzero(cosines >= search.threshold)))
+        left, right = np.nonzero(cosines >= search.threshold)
+        leaves, roots = spanning_stars(nodes[left], nodes[right])
         edges.append((leaves, roots, np.full(len(leaves), np.nan)))
     return edges

@@ -2,8 +2,8 @@
 
 A document is cut along the binary digits of its length: 2,600 tokens become 1024, 1024, 512, 32 and
 8. Each piece is a sequence of its own, so none crosses documents, none is padded and no token is
-dropped. Sequences of equal length form a bucket, and a bucket is dealt into batches that all hold the
-same number of tokens. Nothing is shuffled.
+dropped. Sequences of equal length form a bucket, and a bucket is dealt into batches that all hold
+the same number of tokens. Nothing is shuffled.
 """
 
 import os

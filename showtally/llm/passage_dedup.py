@@ -1,8 +1,9 @@
 """Finding and removing passages that repeat across documents, even with edits.
 
-Seeds are k-mers of words. Each is joined only to its first occurrence in the corpus, so a passage in
-a million documents makes a million matches, not their square. The matches between two documents are
-chained, and the words along each chain are aligned. Only those words travel, never whole sources.
+Seeds are k-mers of words. Each is joined only to its first occurrence in the corpus, so a passage
+in a million documents makes a million matches, not their square. The matches between two documents
+are chained, and the words along each chain are aligned. Only those words travel, never whole
+sources.
 """
 
 import re
@@ -83,14 +84,17 @@ def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     """One row per id with all columns, and the given passages cut from ``text``.
 
     The first document that holds a passage is never named as a copy, and so keeps it. Adds the
-    ``spans`` that were cut, in code points of the old text, ``removed_words``, and the ``source_ids``
-    that still hold them. These replace columns of the same names. A null text stays null.
+    ``spans`` that were cut, in code points of the old text, ``removed_words``, and the
+    ``source_ids`` that still hold them. These replace columns of the same names. A null text stays
+    null.
     """
 
     @F.arrow_udf("text string, spans array<struct<start: long, end: long>>, removed_words long")
     def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
         span = pa.struct({"start": pa.int64(), "end": pa.int64()})
-        fields = pa.struct({"text": pa.string(), "spans": pa.list_(span), "removed_words": pa.int64()})
+        fields = pa.struct(
+            {"text": pa.string(), "spans": pa.list_(span), "removed_words": pa.int64()}
+        )
         return pa.array((_cut(a.as_py(), b.as_py()) for a, b in zip(texts, ranges)), fields)
 
     keep_batches_small(documents.sparkSession)
@@ -111,7 +115,7 @@ def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
 
 
 def _anchors(seeds: DataFrame) -> DataFrame:
-    """Each occurrence of a seed, beside its first occurrence if that lies in an earlier document."""
+    """Each occurrence of a seed, beside its first one if that lies in an earlier document."""
     firsts = stage(
         seeds.groupBy("seed")
         .agg(F.min(F.struct("doc_id", "position")).alias("first"), F.max("doc_id").alias("last_id"))
@@ -171,7 +175,8 @@ def _excerpt(batches: Batches) -> Batches:
     for batch in batches:
         for text, requests in zip(batch["text"], groups_in(batch["requests"])):
             words = chaining.word_hashes(text.as_py()).astype(np.uint32)
-            for chain_id, is_copy, start, end in zip(*(field.tolist() for field in requests.values())):
+            fields = (field.tolist() for field in requests.values())
+            for chain_id, is_copy, start, end in zip(*fields):
                 excerpt = words[start:end].tobytes()
                 excerpts.append({"chain_id": chain_id, "is_copy": is_copy, "words": excerpt})
                 if (size := size + len(excerpt)) > _EXCERPT_BYTES_AT_ONCE:
@@ -190,7 +195,9 @@ def _align(margin: int, min_words: int, min_identity: float, batches: Batches) -
         passages = []
         for row in batch.to_pylist():
             shift, copy, positions = side(row["words"], row["positions"])
-            source_shift, source, source_positions = side(row["source_words"], row["source_positions"])
+            source_shift, source, source_positions = side(
+                row["source_words"], row["source_positions"]
+            )
             chain = list(zip(positions, source_positions))
             passages += (
                 {

@@ -121,7 +121,7 @@ def toxicity_weights(spark: SparkSession, data_dir: str) -> dict[str, float]:
 
 
 def sequence_layout(documents: DataFrame, *more: str) -> DataFrame:
-    """The documents packed into sequences of up to 1024 tokens, with a checksum of each one's ids."""
+    """The documents packed into sequences of up to 1024 tokens, each with a checksum."""
     return packing.pack_sequences(documents, packing.tokenizer_file(TOKENIZER)).select(
         "doc_id",
         "start",

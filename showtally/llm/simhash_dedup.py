@@ -1,9 +1,10 @@
 """Near-duplicate documents by SimHash, searched with sharded BK-trees.
 
 Fingerprints that differ in at most r bits agree on all but r of any blocks their bits are cut into.
-Each distinct fingerprint is therefore filed under every such choice of blocks, and only those in one
-shard need to meet. A shard holds trees of bounded size. Each tree is built once and sent to every
-block of queries in its shard, so a crowded shard becomes many small searches and loses no link.
+Each distinct fingerprint is therefore filed under every such choice of blocks, and only those in
+one shard need to meet. A shard holds trees of bounded size. Each tree is built once and sent to
+every block of queries in its shard, so a crowded shard becomes many small searches and loses no
+link.
 """
 
 import math
@@ -40,7 +41,7 @@ def find_near_copies(
     key_blocks: int = 1,
     tree_size: int = 1024,
 ) -> DataFrame:
-    """For each row: ``doc_id``, its ``fingerprint``, and the smallest id it reaches, ``component_id``.
+    """Per row: ``doc_id``, ``fingerprint``, and the smallest id it reaches, ``component_id``.
 
     Fingerprints link if they differ in at most ``radius`` bits. The other two options only affect
     speed: more ``key_blocks`` file a fingerprint more often but under longer keys, which pays from
@@ -84,7 +85,7 @@ def drop_near_copies(documents: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def simhash(text: bytes, shingle_words: int) -> int:
-    """The bits that are set in over half of the XXH64 hashes of a text's shingles, as a signed long."""
+    """The bits set in over half of the XXH64 hashes of a text's shingles, as a signed long."""
     words = text.lower().split()
     width = min(shingle_words, len(words))
     shingles = map(b" ".join, zip(*(islice(words, shift, None) for shift in range(width))))

@@ -26,7 +26,9 @@ Weights = Mapping[str, float] | Sequence[float]
 
 # Stands in for the source as a key: it is never null, and sorts by code point with null last.
 _ORIGIN = "struct(source IS NULL AS unknown, coalesce(source, '') AS name) AS origin"
-_ROUNDED = "position long, node long, doc_id long, size long, whole long, words double, open boolean"
+_ROUNDED = (
+    "position long, node long, doc_id long, size long, whole long, words double, open boolean"
+)
 
 
 def plan_mix(
@@ -46,9 +48,9 @@ def plan_mix(
     point with null last. Also returns ``doc_id``, ``source``, ``size``, ``source_size``, ``target``
     and ``taken``, all in words. The result depends on the seed, not on row order or partitioning.
 
-    Null is a source like any other. A null or empty text has size 0 and is never taken. Rows without
-    an id are left out, and rows that share id and source are one document of their combined size.
-    Other columns are ignored, and no rows give no rows.
+    Null is a source like any other. A null or empty text has size 0 and is never taken. Rows
+    without an id are left out, and rows that share id and source are one document of their combined
+    size. Other columns are ignored, and no rows give no rows.
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
@@ -156,7 +158,7 @@ def _round_group(group: pa.Table) -> pa.Table:
 def pivot(
     sizes: Sequence[int], shares: Sequence[float], draws: Sequence[float]
 ) -> tuple[list[float], int]:
-    """Shift words until every share but one is 0 or its full size. Also returns that one's index."""
+    """Shift words until every share but one is 0 or its full size. Also says which is left."""
     shares, held = list(shares), 0
     for new in range(1, len(shares)):
         pool = shares[held] + shares[new]

@@ -1,8 +1,8 @@
 """Toxicity scores from the clause grammar, with its lexicon and weights fitted to labels.
 
 A match offends with the product of its term's weight and its grammar factors. A clause offends if
-any of its matches does, and a text if any of its clauses does. Fitting finds further insults, in any
-language, as word stems that crowd into toxic texts, and then tunes all weights to the labels.
+any of its matches does, and a text if any of its clauses does. Fitting finds further insults, in
+any language, as word stems that crowd into toxic texts, and then tunes all weights to the labels.
 """
 
 import math
@@ -50,9 +50,9 @@ def fit_toxicity(
     """Fit the weight of each term and factor to ``labels``, of ``doc_id`` and ``toxic`` as 0 or 1.
 
     Only texts are used as evidence. At most ``max_examples`` labeled documents, chosen by a hash of
-    their ids, are learned from, and at most ``max_terms`` new terms are learned. Null labels and ids
-    are skipped. Equal texts count once, as toxic if any label says so. Without labels, the result is
-    :data:`PRIOR_WEIGHTS`.
+    their ids, are learned from, and at most ``max_terms`` new terms are learned. Null labels and
+    ids are skipped. Equal texts count once, as toxic if any label says so. Without labels, the
+    result is :data:`PRIOR_WEIGHTS`.
     """
     keep_batches_small(documents.sparkSession)
     chosen = (
@@ -78,7 +78,7 @@ def fit_toxicity(
 
 
 def score_toxicity(documents: DataFrame, weights: Weights = PRIOR_WEIGHTS) -> DataFrame:
-    """For each row: ``doc_id``, a ``score`` from 0 to 1, ``n_clauses`` matched and the ``worst_clause``.
+    """Per row: ``doc_id``, a ``score`` from 0 to 1, ``n_clauses`` matched and the ``worst_clause``.
 
     Saying the same thing again adds nothing to a score. A null or empty text has no clause and gets
     the score of any unmatched text. Every row is scored by itself, whether its id is null or
@@ -126,7 +126,9 @@ def _readable_text() -> Column:
 def _verdict(weights: Weights) -> Column:
     weights = dict(weights)
     terms = weights.keys() - grammar.PRIOR_FACTORS.keys() - {UNMATCHED, DILUTED}
-    fields = pa.struct({"score": pa.float64(), "n_clauses": pa.int64(), "worst_clause": pa.string()})
+    fields = pa.struct(
+        {"score": pa.float64(), "n_clauses": pa.int64(), "worst_clause": pa.string()}
+    )
 
     @F.arrow_udf("score double, n_clauses long, worst_clause string")
     def verdict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -138,7 +140,7 @@ def _verdict(weights: Weights) -> Column:
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The stems and words that lie in toxic texts more than chance explains, among so many tried."""
+    """The terms that lie in toxic texts more than chance explains, given how many were tried."""
     counts, totals = stage_measured(
         examples.mapInArrow(_count_terms, "term string, toxic long, clean long, toxic_texts long")
         .groupBy("term")
@@ -184,8 +186,9 @@ def _count_terms(batches: Batches) -> Batches:
             for term in grammar.terms_of(word):
                 clean[term] += count
         if terms := list(toxic.keys() | clean.keys()):
-            columns = [[tally.get(term, 0) for term in terms] for tally in (toxic, clean, toxic_texts)]
-            yield pa.record_batch([terms, *columns], names=["term", "toxic", "clean", "toxic_texts"])
+            tallies = {"toxic": toxic, "clean": clean, "toxic_texts": toxic_texts}
+            counts = {name: [tally.get(t, 0) for t in terms] for name, tally in tallies.items()}
+            yield pa.record_batch({"term": terms, **counts})
 
 
 def _list_matches(terms: list[str], batches: Batches) -> Batches:
@@ -197,7 +200,9 @@ def _list_matches(terms: list[str], batches: Batches) -> Batches:
         yield pa.record_batch({"toxic": batch["toxic"].cast(pa.bool_()), "matches": matches})
 
 
-def _fit_weights(cases: list[tuple[bool, list[list[str]], int]], priors: Weights) -> dict[str, float]:
+def _fit_weights(
+    cases: list[tuple[bool, list[list[str]], int]], priors: Weights
+) -> dict[str, float]:
     """Expectation-maximization, taking each weight in a match as a gate that is open by chance."""
     if not cases:
         return dict(priors)

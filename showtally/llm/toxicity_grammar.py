@@ -1,9 +1,9 @@
 """A weighted finite-state grammar of abusive clauses.
 
-Five small transducers each read a stream of word classes, pass it on, and weigh what they see. Their
-composition is one machine that finds, clause by clause, the insults and threats and how much each
-counts. A weight is a product of named factors, each the share of a match's force that survives some
-circumstance. Keeping the names lets one machine serve both for fitting and for scoring.
+Five small transducers each read a stream of word classes, pass it on, and weigh what they see.
+Their composition is one machine that finds, clause by clause, the insults and threats and how much
+each counts. A weight is a product of named factors, each the share of a match's force that survives
+some circumstance. Keeping the names lets one machine serve both for fitting and for scoring.
 """
 
 import re
@@ -24,9 +24,12 @@ WORD_CLASSES = {
     "harm": "beat burn choke destroy hang hurt kill murder punch shoot stab strangle",
     "intent": "gonna going i'll shall wanna we'll will",
     "intensifier": "absolute complete damn filthy fucking such total utter",
-    "target": "he he's her him she she's them they they're you you're your yours yourself yourselves",
-    "negator": "ain't aren't cannot can't didn't don't isn't never no nobody not wasn't won't wouldn't",
-    "reporter": "alleged called calling claimed quoted replied reported said says shouted told wrote",
+    "target": "he he's her him she she's them they they're you you're your yours yourself "
+    "yourselves",
+    "negator": "ain't aren't cannot can't didn't don't isn't never no nobody not wasn't won't "
+    "wouldn't",
+    "reporter": "alleged called calling claimed quoted replied reported said says shouted told "
+    "wrote",
     "quote": '" “ ” „ « »',
     "pause": ", : but",
     "stop": ". ! ? ;",

@@ -30,7 +30,8 @@ _MIN_SYMBOL_COUNT = 5
 _MAX_COMMON_WORD_BYTES = 64
 _TEXT_BYTES_AT_ONCE = 4 << 20
 _ENCODED = (
-    "doc_id long, symbols binary, n_common long, common_log_counts double, other_words array<string>"
+    "doc_id long, symbols binary, "
+    "n_common long, common_log_counts double, other_words array<string>"
 )
 
 

@@ -40,6 +40,6 @@ ODD_ROWS = [
     (900, " \t\r\n\v\f", None),
     (901, "Twice the Same ROW", "b"),
     (901, "Twice the Same ROW", "b"),
-    (902, "ÄÖ İ no break \x1c \x00 😀 é", "É"),
+    (902, "ÄÖ İ no\u00a0break \x1c \x00 😀 e\u0301", "É"),
     (903, prose(60_000, seed=903), "b"),
 ]

@@ -20,7 +20,7 @@ LABELS = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
 def store_corpus(folder: Path, rows: list[tuple]) -> str:
     """Store documents given as (id, text, source), with no labels."""
     records = [
-        {"doc_id": doc_id, "text": text, "source": source, "n_chars": None if text is None else len(text)}
+        {"doc_id": doc_id, "text": text, "source": source, "n_chars": len(text) if text else None}
         for doc_id, text, source in rows
     ]
     pq.write_table(pa.Table.from_pylist(records, DOCUMENTS), folder / "documents.parquet")

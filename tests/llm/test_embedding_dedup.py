@@ -47,7 +47,8 @@ def test_pairs_clusters_crowds_and_odd_vectors(spark):
         (2001, [1e-300, 1e-300]),
         (2002, [1.0, 1.0, 0.0]),
     ]
-    found = find_similar_vectors(embeddings(spark, numbered(vectors) + odd), Descent(leaf_size=64), 40)
+    corpus = embeddings(spark, numbered(vectors) + odd)
+    found = find_similar_vectors(corpus, Descent(leaf_size=64), tile_size=40)
     assert_rows(
         found.drop("audited_recall"),
         all_pairs(vectors)

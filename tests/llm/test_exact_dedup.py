@@ -1,7 +1,7 @@
 """Exact deduplication against grouping by the texts themselves."""
 
-import hashlib
 from collections import defaultdict
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ def expected(choose) -> list[tuple]:
         if doc_id is not None:
             groups[text or ""].append(doc_id)
     return [
-        (doc_id, choose(ids), len(ids), doc_id == choose(ids), hashlib.sha256(text.encode()).digest())
+        (doc_id, choose(ids), len(ids), doc_id == choose(ids), sha256(text.encode()).digest())
         for text, ids in groups.items()
         for doc_id in ids
     ]

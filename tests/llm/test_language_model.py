@@ -78,7 +78,8 @@ def test_both_scores_equal_a_plain_computation(spark, model):
             score += math.log10(joint.sum() * within_symbol)
             belief = joint / joint.sum() @ model.chain.moves
         base = sum(math.log10((counts[token] + 0.1) / total) for token in tokens)
-        expected.append((doc_id, len(tokens), sum(token in counts for token in tokens), base, score))
+        n_known = sum(token in counts for token in tokens)
+        expected.append((doc_id, len(tokens), n_known, base, score))
     assert_rows(score_documents(corpus, model), expected)
 
 

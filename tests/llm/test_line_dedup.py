@@ -20,18 +20,19 @@ def plainly_cleaned(rows, min_sites: int, keep_first: bool) -> list[tuple]:
         kept = [
             line
             for line in lines
-            if len(sites[line.strip()]) < min_sites or keep_first and doc_id == min(holders[line.strip()])
+            if len(sites[line.strip()]) < min_sites
+            or (keep_first and doc_id == min(holders[line.strip()]))
         ]
         cleaned.append((doc_id, text and "\n".join(kept), len(lines), len(lines) - len(kept)))
     return cleaned
 
 
-@pytest.mark.parametrize(("min_sites", "sketch_bits", "keep_first"), [(3, 10, True), (100, 6, False)])
-def test_the_threshold_is_exact_even_with_coarse_sketches(spark, min_sites, sketch_bits, keep_first):
+@pytest.mark.parametrize(("min_sites", "bits", "keep_first"), [(3, 10, True), (100, 6, False)])
+def test_the_threshold_is_exact_even_with_coarse_sketches(spark, min_sites, bits, keep_first):
     # "spread n" is on n sites, for every n up to 300.
     rows = [
-        (site, "\n".join([f"own {site}", "", *(f"spread {n}" for n in range(site + 1, 301))]), f"s{site}")
-        for site in range(300)
+        (s, "\n".join([f"own {s}", "", *(f"spread {n}" for n in range(s + 1, 301))]), f"s{s}")
+        for s in range(300)
     ]
     rows += [(number, "the footer of one large site", "s0") for number in range(1000, 1400)]
     rows += [
@@ -43,7 +44,9 @@ def test_the_threshold_is_exact_even_with_coarse_sketches(spark, min_sites, sket
         (502, "spread 300\nlong\n" * 10_000, "s1"),
     ]
     corpus = documents(spark, rows)
-    cleaned = remove_boilerplate(corpus, min_sites=min_sites, sketch_bits=sketch_bits, keep_first=keep_first)
+    cleaned = remove_boilerplate(
+        corpus, min_sites=min_sites, sketch_bits=bits, keep_first=keep_first
+    )
     assert cleaned.columns == [*corpus.columns, "n_lines", "n_removed"]
     found = cleaned.select("doc_id", "text", "n_lines", "n_removed")
     assert_rows(found, plainly_cleaned(rows, min_sites, keep_first))

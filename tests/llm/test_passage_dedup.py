@@ -17,7 +17,9 @@ def test_the_fenwick_tree_gives_the_scores_of_the_quadratic_recurrence(anchors):
     expected = []
     for x, y in anchors:
         earlier = [
-            score - 0.05 * (x - a + y - b) for (a, b), score in zip(anchors, expected) if a < x and b < y
+            score - 0.05 * (x - a + y - b)
+            for (a, b), score in zip(anchors, expected)
+            if a < x and b < y
         ]
         expected.append(1 + max([0, *earlier]))
     assert chaining.chain_scores(anchors, 0.05)[0] == pytest.approx(expected)
@@ -44,10 +46,10 @@ def test_nineteen_shared_words_always_share_a_seed(seed):
 def test_planted_passages_are_found_and_cut(spark):
     passage, exactly_fifty, too_short = prose(120, 1), prose(50, 2), prose(49, 3)
     words = passage.split()
-    edited = " ".join([*words[:30], "changed", *words[31:60], "two", "more", *words[60:88], *words[90:]])
+    edited = " ".join([*words[:30], "new", *words[31:60], "a", "b", *words[60:88], *words[90:]])
     long_text = ODD_ROWS[-1][1]
     rows = [
-        (1, f"{prose(10, 10)} {passage} {prose(200, 11)} {exactly_fifty} {prose(5, 12)} {too_short}"),
+        (1, f"{prose(10, 10)} {passage} {prose(200, 11)} {exactly_fifty} and {too_short}"),
         (2, f"😀 before\n{passage.upper()}\nafter"),
         (3, f"{prose(300, 13)} {edited} end"),
         (4, f"{exactly_fifty} {prose(30, 14)} {passage}"),
@@ -81,7 +83,7 @@ def test_planted_passages_are_found_and_cut(spark):
     assert {doc_id: row["text"] for doc_id, row in cleaned.items()} == untouched | changed
     assert [tuple(span) for span in cleaned[2]["spans"]] == [(9, 9 + len(passage))]
     assert (cleaned[4]["removed_words"], cleaned[4]["source_ids"]) == (170, [1])
-    assert (cleaned[1]["removed_words"], cleaned[1]["spans"], cleaned[1]["source_ids"]) == (0, [], [])
+    assert [cleaned[1][name] for name in ("removed_words", "spans", "source_ids")] == [0, [], []]
 
 
 def test_no_rows(spark):

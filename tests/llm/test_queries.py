@@ -24,7 +24,8 @@ def test_queries_match_their_statements(spark, medium_tables, query):
 
 def test_digests_of_findings_fingerprints_and_sequences(spark, tmp_path):
     # The credentials are made up for the test.
-    folder = store_corpus(tmp_path, [(1, "é token=0123456789abcdef db://a:madeup@b", "a"), (2, None, None)])
+    text = "é token=0123456789abcdef db://a:madeup@b"
+    folder = store_corpus(tmp_path, [(1, text, "a"), (2, None, None)])
     base = "assign:8:24,hex:8:24"
     assert_rows(
         queries.secret_findings(spark, folder),
@@ -36,5 +37,6 @@ def test_digests_of_findings_fingerprints_and_sequences(spark, tmp_path):
     assert_rows(queries.near_copies(spark, folder).where("doc_id = 2"), [(2, "0" * 16, 2)])
     only_an_end = queries.packed_sequences(spark, folder).where("doc_id = 2")
     assert_rows(
-        only_an_end.drop("sequence_id", "batch_id"), [(2, 0, 1, zlib.crc32(np.zeros(1, "<u4")), 1, 0)]
+        only_an_end.drop("sequence_id", "batch_id"),
+        [(2, 0, 1, zlib.crc32(np.zeros(1, "<u4")), 1, 0)],
     )

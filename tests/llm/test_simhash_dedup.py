@@ -27,7 +27,7 @@ def bits_apart(left: int, right: int) -> int:
     return ((left ^ right) % 2**64).bit_count()
 
 
-@given(st.text("abAÄ \n\x0b\x1c ", max_size=30))
+@given(st.text("abAÄ \n\x0b\x1c\u00a0", max_size=30))
 def test_fingerprints(text):
     assert simhash(text.encode(), 3) == plain_simhash(text)
 
@@ -55,7 +55,8 @@ def test_components_equal_those_of_all_pairs(spark, options):
     random.Random(3).shuffle(texts)
     rows = list(enumerate(texts)) + ODD_ROWS
     prints = [(row[0], plain_simhash(row[1])) for row in rows if row[0] is not None]
-    roots = smallest_reachable((a, b) for a, x in prints for b, y in prints if bits_apart(x, y) <= 2)
+    links = ((a, b) for a, x in prints for b, y in prints if bits_apart(x, y) <= 2)
+    roots = smallest_reachable(links)
     assert len(set(roots.values())) < len({fingerprint for _, fingerprint in prints}) - 10
 
     corpus = documents(spark, rows)

@@ -55,7 +55,7 @@ def test_stems_of_an_unknown_language_carry_over_to_unseen_words(spark):
         return "".join(choose.choices(string.ascii_lowercase, k=length))
 
     rows = [
-        (n, " ".join([word(6) for _ in range(30)] + ["grömp" + word(3) for _ in range(2 * (n % 5 == 0))]))
+        (n, " ".join("grömp" + word(3) if n % 5 == 0 and i > 29 else word(6) for i in range(32)))
         for n in range(200)
     ]
     labels = [(n, int(n % 5 == 0)) for n in range(100)] + [(None, 1), (901, None), (0, 0), (900, 1)]
@@ -75,12 +75,14 @@ def test_odd_rows_stay_and_the_end_of_a_long_text_is_read(spark):
 
 def test_without_rows_the_prior_weights_stand(spark):
     nothing = documents(spark, [])
-    assert fit_toxicity(nothing, spark.createDataFrame([], "doc_id long, toxic int")) == PRIOR_WEIGHTS
+    no_labels = spark.createDataFrame([], "doc_id long, toxic int")
+    assert fit_toxicity(nothing, no_labels) == PRIOR_WEIGHTS
     assert score_toxicity(nothing).isEmpty()
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, medium_tables):
-    judged = queries.toxicity_scores(spark, medium_tables).join(read_labels(spark, medium_tables), "doc_id")
+    labels = read_labels(spark, medium_tables)
+    judged = queries.toxicity_scores(spark, medium_tables).join(labels, "doc_id")
     flagged = dict(judged.where("held_out").groupBy("toxic").agg(F.avg("predicted")).collect())
     assert flagged[1] > 0.8
     assert flagged[0] < 0.03
