@@ -21,7 +21,8 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines that many sources share from all but the first document that holds them.
 
-    So a widely mirrored article survives once. All rows stay, and ``n_chars`` follows a changed text.
+    So a widely mirrored article survives once. All rows stay, and ``n_chars`` follows a changed
+    text.
     """
     cleaned = line_dedup.remove_boilerplate(docs.select(*DOCUMENT_COLUMNS), keep_first=True)
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
