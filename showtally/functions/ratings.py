@@ -52,7 +52,7 @@ def drop_adjusted(score: str) -> Column:
 
 
 def drop_adjusted_order(score: str) -> Column:
-    """A key that sorts like :func:`drop_adjusted` of a whole score, and is equal for equal fractions.
+    """A key that sorts like :func:`drop_adjusted` of a whole score, but ties equal fractions.
 
     It is the quotient to 36 decimals, by long division of the counters in millionths, which tells
     any two such fractions apart. Counters with more decimals, or from 10^11 on, divide as doubles.

@@ -10,7 +10,7 @@ _TABULATED_DEGREES = 200
 
 @cache
 def critical_value_sql(degrees: str, confidence: float) -> str:
-    """SQL for the t within which ``confidence`` of the mass lies; null below 1 degree of freedom."""
+    """SQL for the t within which ``confidence`` of the mass lies; null for 0 ``degrees``."""
     tabulated = (
         f"WHEN {n} THEN {_critical_value(n, confidence):.17e}" for n in range(1, _TABULATED_DEGREES)
     )

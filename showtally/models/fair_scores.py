@@ -32,7 +32,8 @@ class PlacedVotes:
         """Each vote with the row that the vector has for its key."""
         every_part = F.expr("explode(sequence(0L, coalesce(parts, 1) - 1))")
         spread = vector.join(self._split, self._key, "left").withColumn("part", every_part)
-        return self._votes.join(self._place(spread.drop("parts")).hint("merge"), [self._key, "part"])
+        placed = self._place(spread.drop("parts")).hint("merge")
+        return self._votes.join(placed, [self._key, "part"])
 
     def close(self) -> None:
         """Free the cache."""

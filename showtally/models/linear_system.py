@@ -22,8 +22,9 @@ def solve(cells: DataFrame, tolerance: Column, dense_unknowns: int = 0) -> DataF
     """Solve a system given as one row per unordered pair of ``key`` and ``other_key``.
 
     Each row has a ``coefficient``; those on the diagonal also have the right-hand side, ``target``.
-    They are returned with ``solution`` added and ``coefficient`` renamed to ``diagonal``. The system
-    is iterated on the cluster to ``tolerance``, unless it has at most ``dense_unknowns`` unknowns.
+    They are returned with ``solution`` added and ``coefficient`` renamed to ``diagonal``. The
+    system is iterated on the cluster to ``tolerance``, unless it has at most ``dense_unknowns``
+    unknowns.
     """
     on_diagonal = F.col("key") == F.col("other_key")
     cells, measured = stage_measured(cells, n_unknowns=F.count_if(on_diagonal))

@@ -47,7 +47,7 @@ def recommend_titles(events: DataFrame, k: int = CHART_LENGTH, n_tastes: int = 1
 
 
 def _rankings(training: DataFrame, members: DataFrame, n_members: int) -> DataFrame:
-    """The ``appeal`` and ``position`` of each title with everyone and with each taste that lists it."""
+    """Each title's ``appeal`` and ``position`` with everyone and each taste that lists it."""
     counts = training.join(members, "member_id").groupBy("item_id", "taste").count()
     prior = f"sum(count) OVER (PARTITION BY item_id) * {_PRIOR_MEMBERS} / {max(n_members, 1)}"
     appeals = counts.withColumn("prior", F.expr(prior)).selectExpr(
@@ -62,7 +62,7 @@ def _offers(members: DataFrame, rankings: DataFrame) -> DataFrame:
     places = (
         members.withColumn("start", F.expr(f"explode(sequence(1L, depth, {_BLOCK}L))"))
         .repartition(shuffle_partitions(members.sparkSession), "member_id", "start")
-        .withColumn("position", F.expr(f"explode(sequence(start, least(start + {_BLOCK - 1}, depth)))"))
+        .selectExpr("*", f"explode(sequence(start, least(start + {_BLOCK - 1}, depth))) position")
     )
     return lookup(places, rankings, ["taste", "position"], "member_id").select(*ENTRY_KEY, "appeal")
 

@@ -21,7 +21,7 @@ _MIN_GAIN = 0.02
 
 
 def taste_groups(entries: DataFrame, n_tastes: int) -> DataFrame:
-    """The likeliest ``taste`` of each member, from written, distinct ``member_id`` and ``item_id``."""
+    """Each member's likeliest ``taste``, from written pairs of ``member_id`` and ``item_id``."""
     weights = [f"weight_{taste}" for taste in range(n_tastes)]
     noise = {name: F.xxhash64("member_id", F.lit(name)) / 2.0**62 for name in weights}
     members = stage(_normalized(entries.select("member_id").distinct().withColumns(noise), weights))
@@ -61,7 +61,7 @@ def _sweep(entries: DataFrame, members: DataFrame, weights: list[str]) -> tuple[
 
 
 def _normalized(log_weights: DataFrame, weights: list[str]) -> DataFrame:
-    """Weights that sum to 1 from their logarithms, and ``log_ratio``, the log of their former mean."""
+    """Weights that sum to 1 from their logs, and ``log_ratio``, the log of their former mean."""
     return (
         log_weights.withColumn("peak", F.greatest(*weights))
         .withColumn("total", F.expr(" + ".join(f"exp({weight} - peak)" for weight in weights)))

@@ -52,7 +52,9 @@ def vote_shape_clusters(
 
 def _best_fit(points: DataFrame, k: int, attempts: int) -> KMeansModel:
     """Every attempt runs until no center moves by more than 0.0001."""
-    k_means = partial(KMeans, k=k, initSteps=4, maxIter=_MAX_STEPS, tol=1e-4, predictionCol="cluster")
+    k_means = partial(
+        KMeans, k=k, initSteps=4, maxIter=_MAX_STEPS, tol=1e-4, predictionCol="cluster"
+    )
     fits = (partial(k_means(seed=seed).fit, points) for seed in range(attempts))
     best = min(concurrently(points.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
     if best.summary.numIter == _MAX_STEPS:

@@ -15,8 +15,8 @@ _RUN = rf"\A{_DATE}(?: to (?:{_DATE}|\?))?\z"
 def airing_calendar(titles: DataFrame) -> DataFrame:
     """Rows that start, end and are on air in each quarter, and the mean score of those on air.
 
-    A run is one real day, as ``Apr 3, 1998``, or two in order, or one followed by ``to ?``. Rows are
-    reduced to their first and last quarter before any run is spread over its quarters.
+    A run is one real day, as ``Apr 3, 1998``, or two in order, or one followed by ``to ?``. Rows
+    are reduced to their first and last quarter before any run is spread over its quarters.
     """
     dated = with_rating(titles.where(F.col("aired").rlike(_RUN))).select(
         "score",

@@ -36,13 +36,11 @@ def top_partners(
     k: int,
     long_list: int = LONG_LIST,
     max_giants: int = MAX_GIANTS,
-    min_members: int = 1,
 ) -> DataFrame:
     """Each title's ``k`` partners with the most shared members, ties by ascending id.
 
     ``entries`` holds distinct pairs of ``member_id`` and ``item_id`` and is read several times.
-    In the result, ``n_members`` counts the shared members, at least ``min_members``, and
-    ``n_listings`` all members of the title.
+    In the result, ``n_members`` counts the shared members, and ``n_listings`` all of the title's.
     """
     long_lists = stage(entries.groupBy("member_id").count().where(F.col("count") > long_list))
     if long_lists.isEmpty():
@@ -62,7 +60,7 @@ def top_partners(
             F.expr("sum(n_lists) + coalesce(max(n_giants), 0)").alias("n_members"),
             *(F.max(flag).alias(flag) for flag in ("low_leads", "high_leads")),
         )
-        .where(F.col("n_members") >= min_members)
+        .where("n_members > 0")
         .selectExpr("n_members", both_ways)
         .where("kept")
     )

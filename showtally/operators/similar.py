@@ -1,8 +1,8 @@
 """For every title, the titles closest to it in genres, by Jaccard index. The result is exact.
 
 Titles are never paired. Those with the same tags share one list. Among the titles of one size that
-hold a given subset of a title's tags, only the best scored can make its list, so each subset keeps a
-few candidates and each tag set looks up its own subsets. A set with too many subsets for that is
+hold a given subset of a title's tags, only the best scored can make its list, so each subset keeps
+a few candidates and each tag set looks up its own subsets. A set with too many subsets for that is
 compared instead with the sets with which it shares a tag.
 """
 
@@ -19,8 +19,10 @@ from showtally.sources.scratch import stage
 MANY_TAGS = 10
 
 
-def similar_titles(titles: DataFrame, k: int = CHART_LENGTH, many_tags: int = MANY_TAGS) -> DataFrame:
-    """Each tagged id's ``k`` most similar others. Ties go to the higher score, then the lower id."""
+def similar_titles(
+    titles: DataFrame, k: int = CHART_LENGTH, many_tags: int = MANY_TAGS
+) -> DataFrame:
+    """Each tagged id's ``k`` most similar others. Ties go by higher score, then lower id."""
     by_score = [F.desc_nulls_last("similar_score"), "similar_id"]
     by_similarity = [F.desc("similarity"), *by_score]
     similarity = F.expr("n_shared / (size(tags) + other_size - n_shared)")
@@ -42,7 +44,8 @@ def similar_titles(titles: DataFrame, k: int = CHART_LENGTH, many_tags: int = MA
         .unionByName(_through_tags(sets, leaders.where(~is_small), many_sets=True))
         .unionByName(_through_tags(sets.where(~is_small), leaders.where(is_small), many_sets=False))
     )
-    lists = stage(top_k(candidates.withColumn("similarity", similarity), k + 1, by_similarity, ["tags"]))
+    rated = candidates.withColumn("similarity", similarity)
+    lists = stage(top_k(rated, k + 1, by_similarity, by=["tags"]))
     others = lookup(tagged, lists, ["tags"], "item_id").where("item_id != similar_id")
     return top_k(others, k, by_similarity, by=["item_id"]).select(
         "item_id", "position", "similar_id", "n_shared", "similarity", "similar_score"

@@ -113,7 +113,8 @@ def vote_weighted_top_titles(
 def drop_adjusted_ranking(titles: DataFrame, completed_above: float = COMPLETED_ABOVE) -> DataFrame:
     """Every chart entrant's rank by published and by drop-adjusted score. Ties share a rank."""
     columns = ("item_id", "score", "median_index", "adjusted_score")
-    figures = stage(with_metrics(chart_entrants(titles, completed_above)).select(*columns, *COUNTERS))
+    entrants = with_metrics(chart_entrants(titles, completed_above))
+    figures = stage(entrants.select(*columns, *COUNTERS))
     order = ratings.drop_adjusted_order("median_index").alias("adjusted")
     by_score = stage(with_standings(figures, ["score"]).select(*columns, "score_standing", order))
     return with_standings(by_score, ["adjusted"]).selectExpr(

@@ -59,7 +59,7 @@ AIRING_CALENDAR = f"""
               FROM {sql.TYPED} WHERE regexp_full_match(aired, '{_DAY}( to ({_DAY}|[?]))?'))
         WHERE began <= ended OR began NOT NULL AND ends_with(aired, '?')
     ), quarters AS (
-        SELECT unnest(range(min(first_quarter), max(greatest(first_quarter, last_quarter)) + 1)) AS q
+        SELECT unnest(range(min(first_quarter), max(greatest(first_quarter, last_quarter)) + 1)) q
         FROM runs)
     SELECT (q // 4)::INT AS air_year, (q % 4 + 1)::INT AS air_quarter,
            count(*) FILTER (q = first_quarter) AS n_starts,

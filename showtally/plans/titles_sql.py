@@ -77,6 +77,7 @@ SIMILAR_TITLES = f"""
         GROUP BY a.item_id, a.n_tags, b.item_id, b.n_tags, b.score)
     SELECT item_id,
            (row_number() OVER (PARTITION BY item_id
-               ORDER BY similarity DESC, similar_score DESC NULLS LAST, similar_id))::INT AS position,
+               ORDER BY similarity DESC, similar_score DESC NULLS LAST, similar_id))::INT
+               AS position,
            similar_id, n_shared, similarity, similar_score
     FROM pairs QUALIFY position <= 10"""

@@ -56,7 +56,7 @@ def stage_measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, R
 
 @contextmanager
 def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a write's shuffle files when it ends, not at some later garbage collection."""
+    """Have Spark drop a write's shuffle files when it ends, not at a later garbage collection."""
     if spark.conf.get(_FREE_SHUFFLE_FILES) == "true":
         yield
         return

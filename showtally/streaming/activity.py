@@ -41,8 +41,8 @@ class TitleMedians(TakeBackJob):
 class DailyGenreActivity(SummaryJob):
     """Keeps each genre's events, completions, drops and mean vote per day.
 
-    A late event corrects the day on which it happened. Spark's state store remembers every event id,
-    so a redelivered event is recognized however late it comes.
+    A late event corrects the day on which it happened. Spark's state store remembers every event
+    id, so a redelivered event is recognized however late it comes.
     """
 
     schema = LIST_EVENTS

@@ -105,7 +105,7 @@ def _present(captures: DataFrame) -> DataFrame:
 
 
 def _with_odd_score(titles: DataFrame) -> DataFrame:
-    """Add the score if no sum could give it back exactly, else 0. Such scores are counted instead."""
+    """Add the score if no sum could give it back exactly, else 0. Such scores get counted."""
     numeric = titles.withColumn("odd_score", lenient_double("score"))
     return numeric.withColumn("odd_score", score_parts("odd_score")["score_rest"])
 

@@ -1,8 +1,9 @@
 """Jobs on feeds in which a newer row replaces the earlier ones of its key.
 
 Spark's state store remembers the newest row of every key, removals included, and a batch holds that
-row for each key it touches. So a late row neither overwrites nor revives anything, and since there is
-no watermark, none is ever too late. The current rows are published as a plain table after each batch.
+row for each key it touches. So a late row neither overwrites nor revives anything, and since there
+is no watermark, none is ever too late. The current rows are published as a plain table after each
+batch.
 """
 
 from abc import abstractmethod

@@ -39,11 +39,12 @@ def test_partners_are_exact_however_lists_are_treated(spark, long_list, max_gian
     assert_rows(top_partners(entries, 4, long_list, max_giants), count_every_pair(lists, 4))
 
 
-def test_partners_with_too_few_shared_members_can_be_left_out(spark):
-    lists = [{1, 2, 3}, {1, 2}, {3, 4}]
+def test_many_long_lists_that_overlap(spark):
+    dice = random.Random(0)
+    lists = [set(dice.sample(range(700), 510)) for _ in range(20)]
     pairs = [{"member_id": m, "item_id": item} for m, titles in enumerate(lists) for item in titles]
-    found = top_partners(spark.createDataFrame(pyarrow.Table.from_pylist(pairs)), 4, min_members=2)
-    assert_rows(found, [(1, 1, 2, 2, 2), (2, 1, 1, 2, 2)])
+    entries = spark.createDataFrame(pyarrow.Table.from_pylist(pairs))
+    assert_rows(top_partners(entries, 4), count_every_pair(lists, 4))
 
 
 def test_lists_with_billions_of_pairs_are_not_paired(spark):

@@ -124,7 +124,8 @@ def test_families_are_found_among_more_than_a_thousand_genres(spark):
     # A bridge weighs 0.5, and chance would give two families 301 x 301 / 90,300, about 1.
     rows = [title(n, genres=genres) for n, genres in enumerate(families * 100 + bridges)]
     found = genre_graph.communities(frame(spark, TITLES, rows)).select("tag", "community")
-    assert_rows(found, [(f"{family} {n}", f"{family} 0") for family in range(300) for n in range(4)])
+    expected = [(f"{family} {n}", f"{family} 0") for family in range(300) for n in range(4)]
+    assert_rows(found, expected)
 
 
 def test_predictions_with_thousands_of_studios(spark):

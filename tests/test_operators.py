@@ -152,7 +152,8 @@ def test_critical_values_match_the_printed_table(spark):
 def test_the_calendar_has_empty_quarters_and_runs_without_end(catalog):
     runs = {"Mar 31, 2000 to Apr 1, 2000": "6", "Feb 29, 2000": "8", "Oct 1, 2000 to ?": "Unknown"}
     runs["Jan 1, 2001"] = "5"
-    junk = ["Feb 29, 1999", "Apr 03, 1998", "1998", "May 2, 1998 to May 1, 1998", "apr 3, 1998", None]
+    junk = ["Feb 29, 1999", "Apr 03, 1998", "1998", "May 2, 1998 to May 1, 1998"]
+    junk += ["apr 3, 1998", None]
     junk += ["Apr 3, 1998 to Apr 31, 1998", "Apr 3, 1998\n"]
     rows = [title(aired=aired, score=runs.get(aired)) for aired in (*runs, *junk)]
     expected = [(2000, 1, 2, 1, 2, 7.0), (2000, 2, 0, 1, 1, 6.0), (2000, 3, 0, 0, 0, None)]
