@@ -17,7 +17,8 @@ from tests.llm.helpers import ODD_ROWS, documents, prose
 FILE = tokenizer_file("byte_bpe_50k.json")
 TOKENIZER = Tokenizer.from_file(FILE)
 ENCODER = token_ids.BatchEncoder(Path(FILE).read_text("utf-8"))
-FRAGMENTS = [*"  \n\n\t\u00a0\u0085\u2003.,!'sté×ж中😀\u03017<", "'ll", "...", "word", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\n\t\u00a0\u0085\u2003.,!'sté×ж中😀\u03017<"]
+FRAGMENTS += ["'ll", "...", "word", "<|endoftext|>"]
 
 
 def plain_ids(text: str | None, tokenizer: Tokenizer = TOKENIZER) -> list[int]:
