@@ -32,7 +32,9 @@ def taste_groups(entries: DataFrame, n_tastes: int) -> DataFrame:
         release(earlier)
         if fit - earlier_fit <= _MIN_GAIN * max(abs(fit), 1):
             break
-    likeliest = F.array_position(F.array(*weights), F.greatest(*weights))
+    # Rounded, so that members about whom nothing is known are not grouped by rounding noise.
+    rounded = F.array(*(F.round(weight, 6) for weight in weights))
+    likeliest = F.array_position(rounded, F.array_max(rounded))
     return members.select("member_id", likeliest.alias("taste"))
 
 

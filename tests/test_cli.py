@@ -56,5 +56,5 @@ def test_only_versions_that_nothing_reads_are_listed_as_superseded(spark, tmp_pa
 
     assert main(["superseded", str(tmp_path)]) == 0
     listed = [path.rpartition("-")[0] for path in capsys.readouterr().out.splitlines()]
-    expected = ["report/v00000001", "job/totals/v00000001", "job/totals/v00000002"]
+    expected = ["job/totals/v00000001", "job/totals/v00000002", "report/v00000001"]
     assert listed == [f"{tmp_path}/{folder}" for folder in expected]
