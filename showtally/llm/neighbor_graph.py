@@ -211,7 +211,7 @@ def _by_width(vectors: pa.ListArray) -> list[tuple[np.ndarray, np.ndarray]]:
 def _sign(trees: int, seed: int, batches: Batches) -> Batches:
     for batch in batches:
         for rows, units in _by_width(batch["vector"]):
-            shape = search.trees, units.shape[1], _SIGNATURE_BITS
+            shape = trees, units.shape[1], _SIGNATURE_BITS
             planes = np.random.default_rng(seed).normal(size=shape)
             signatures = [(units @ tree > 0) @ (1 << np.arange(_SIGNATURE_BITS)) for tree in planes]
             yield pa.record_batch(
