@@ -10,6 +10,7 @@ import pytest
 from showtally.llm import queries, queries_sql
 from tests.compare import assert_rows
 from tests.llm.stored import store_corpus
+from tests.test_lost_executors import lose_the_executor
 
 
 @pytest.mark.parametrize("query", [queries.exact_copies, queries.boilerplate_lines])
@@ -40,3 +41,11 @@ def test_digests_of_findings_fingerprints_and_sequences(spark, tmp_path):
         only_an_end.drop("sequence_id", "batch_id"),
         [(2, 0, 1, zlib.crc32(np.zeros(1, "<u4")), 1, 0)],
     )
+
+
+@pytest.mark.parametrize("query", [queries.source_mix, queries.repeated_passages])
+def test_a_result_outlives_its_executor(spark, small_tables, query):
+    result = query(spark, small_tables)
+    before = result.toArrow()
+    lose_the_executor(spark)
+    assert_rows(result, before)
