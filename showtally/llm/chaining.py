@@ -35,7 +35,8 @@ def word_hashes(text: bytes) -> np.ndarray:
 def minimizers(words: np.ndarray, k: int, window: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash and position of each k-mer that is the smallest of ``window`` consecutive ones.
 
-    Two texts that share k + window - 1 words therefore share a seed.
+    Two texts that share k + window - 1 words therefore share a seed, and a text's seeds are at most
+    ``window`` words apart.
     """
     if len(words) < k + window - 1:
         return np.empty(0, np.int64), np.empty(0, np.int32)
@@ -45,12 +46,45 @@ def minimizers(words: np.ndarray, k: int, window: int) -> tuple[np.ndarray, np.n
     chosen = np.zeros(len(kmers), bool)
     chosen[smallest + np.arange(len(smallest))] = True
     positions = np.flatnonzero(chosen).astype(np.int32)
-    # In a run of one repeated word every k-mer ties. One of them per window is enough.
-    is_echo = (np.diff(kmers[positions]) == 0) & (np.diff(positions // window) == 0)
-    positions = positions[np.append(True, ~is_echo)]
+    # In a run of one repeated word every k-mer ties. The first and last per window are enough.
+    differs = (np.diff(kmers[positions]) != 0) | (np.diff(positions // window) != 0)
+    positions = positions[np.append(True, differs) | np.append(differs, True)]
     return kmers[positions], positions
 
 
+def all_kmers(
+    words: np.ndarray, k: int, stretches: list[list[int]]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and position of each k-mer within the stretches, a repeated one once per k words."""
+    found = [(start, *minimizers(words[start:end], k, 1)) for start, end in stretches]
+    kmers = np.concatenate([hashes for _, hashes, _ in found])
+    positions = np.concatenate([start + offsets for start, _, offsets in found])
+    _, firsts = np.unique(kmers ^ (positions // k), return_index=True)
+    return kmers[firsts], positions[firsts]
+
+
+def unexplained_stretches(
+    anchored: np.ndarray, passages: list[list[int]], k: int, window: int, min_words: int
+) -> Iterator[list[int]]:
+    """Stretches of ``min_words`` or more, outside the passages, with an anchor in each window."""
+    anchored = np.sort(anchored)
+    breaks = np.flatnonzero(np.diff(anchored) > window)
+    starts = np.maximum(anchored[np.append(0, breaks + 1)] - window + 1, 0)
+    ends = anchored[np.append(breaks, -1)] + window - 1 + k
+    is_open = np.ones(ends[-1], bool)
+    for start, end in passages:
+        is_open[start:end] = False
+    is_long = ends - starts >= min_words
+    for start, end in zip(starts[is_long], ends[is_long]):
+        runs = start + runs_of(is_open[start:end])
+        yield from runs[runs[:, 1] - runs[:, 0] >= min_words].tolist()
+
+
+def runs_of(flags: np.ndarray) -> np.ndarray:
+    """The start and exclusive end of each run of true flags."""
+    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
+
+
 def chain_scores(anchors: list[Anchor], gap_cost: float) -> tuple[list[float], list[int]]:
     """For each anchor, the score of the best chain that ends in it, and its predecessor or -1.
 
@@ -118,11 +152,26 @@ def align(
     edit_cost = min_identity / max(1 - min_identity, 1e-12)
     first = 0
     while first < len(blocks):
-        last, identity = _best_stretch(blocks, first, edit_cost)
-        (start, source_start, _), (final, source_final, size) = blocks[first], blocks[last]
-        if final + size - start >= min_words:
-            yield Passage(start, final + size, source_start, source_final + size, identity)
-        first = last + 1
+        last, edits = _best_stretch(blocks, first, edit_cost)
+        stretch, first = blocks[first : last + 1], last + 1
+        found = _widened(copy, source, stretch, edits)
+        if found.end - found.start >= min_words:
+            yield found
+        elif len(stretch) > 1:
+            runs = (_widened(copy, source, [block], 0) for block in stretch)
+            yield from (run for run in runs if run.end - run.start >= min_words)
+
+
+def _widened(copy: list, source: list, blocks: list[tuple[int, int, int]], edits: int) -> Passage:
+    """The blocks with the equal words around them, which the chain may have led to a repeat."""
+    (start, source_start, _), (final, source_final, size) = blocks[0], blocks[-1]
+    end, source_end = final + size, source_final + size
+    matches = sum(size for _, _, size in blocks)
+    while start and source_start and copy[start - 1] == source[source_start - 1]:
+        start, source_start, matches = start - 1, source_start - 1, matches + 1
+    while end < len(copy) and source_end < len(source) and copy[end] == source[source_end]:
+        end, source_end, matches = end + 1, source_end + 1, matches + 1
+    return Passage(start, end, source_start, source_end, matches / (matches + edits))
 
 
 def _equal_runs(left: list, right: list) -> list[tuple[int, int, int]]:
@@ -145,10 +194,10 @@ def _common_prefix(left: list, right: list) -> int:
 
 def _best_stretch(
     blocks: list[tuple[int, int, int]], first: int, edit_cost: float
-) -> tuple[int, float]:
-    """The block at which the stretch from ``first`` scores highest, and its identity there."""
+) -> tuple[int, int]:
+    """The block at which the stretch from ``first`` scores highest, and its edits up to there."""
     matches, edits = blocks[first][2], 0
-    best_score, best = matches, (first, 1.0)
+    best_score, best = matches, (first, 0)
     for index in range(first + 1, len(blocks)):
         start, source_start, size = blocks[index - 1]
         next_start, next_source, next_size = blocks[index]
@@ -157,5 +206,5 @@ def _best_stretch(
             break
         matches += next_size
         if (score := matches - edit_cost * edits) >= best_score:
-            best_score, best = score, (index, matches / (matches + edits))
+            best_score, best = score, (index, edits)
     return best

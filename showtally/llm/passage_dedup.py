@@ -4,6 +4,10 @@ Seeds are k-mers of words. Each is joined only to its first occurrence in the co
 in a million documents makes a million matches, not their square. The matches between two documents
 are chained, and the words along each chain are aligned. Only those words travel, never whole
 sources.
+
+A passage can hide behind short quotations of it, which then hold the first occurrence of each of
+its seeds. So wherever all seeds repeat and yet no passage was found, a second round takes every run
+of a passage's least length as a seed. The first occurrence of such a seed is always a true source.
 """
 
 import re
@@ -23,6 +27,7 @@ from showtally.sources.scratch import release, stage
 _TEXT_BYTES_AT_ONCE = 4 << 20
 _EXCERPT_BYTES_AT_ONCE = 4 << 20
 _REQUESTS_PER_ROW = 1000
+_SEEDS = "doc_id long, seed array<long>, position array<int>"
 _CHAINS = "doc_id long, source_id long, positions array<int>, source_positions array<int>"
 _PASSAGES = (
     "doc_id long, source_id long, start long, end long, source_start long, source_end long, "
@@ -42,8 +47,9 @@ def find_repeated_passages(
 
     ``start``, ``end``, ``source_start`` and ``source_end`` count words from 0, ends excluded, and
     ``identity`` is the share of the alignment that matches. White space and the case of A-Z are
-    ignored. A passage is found through any one seed that first occurs in a copy of it, and has a
-    seed in every ``seed_words + window - 1`` unedited words. Passages may overlap.
+    ignored. Outside the passages, no two documents share ``min_words`` words in a row. An edited
+    passage without so long a run is found through any one seed that first occurs in a copy of it,
+    and has a seed in every ``seed_words + window - 1`` unedited words. Passages may overlap.
 
     Null, empty and short texts have no passages. Rows without an id are left out, and of rows that
     share one, the greatest text counts. Other columns are ignored, and no rows give no rows.
@@ -54,29 +60,18 @@ def find_repeated_passages(
     )
     # So far around its seeds a chain is aligned: enough to see a whole passage from one end of it.
     margin = min_words + seed_words + window
-    seeds = stage(
-        texts.mapInArrow(
-            partial(_seed, seed_words, window), "doc_id long, seed array<long>, position array<int>"
-        )
-    )
-    chains = stage(
-        _anchors(seeds.selectExpr("doc_id", "inline(arrays_zip(seed, position))"))
-        .groupBy("doc_id", "source_id")
-        .agg(F.collect_list(F.struct("position", "source_position")).alias("anchors"))
-        .mapInArrow(partial(_chain, 2 * margin), _CHAINS)
-        .withColumn("chain_id", F.monotonically_increasing_id())
-    )
-    release(seeds)
-    excerpts = stage(_excerpts(chains, one_per_id(texts), margin))
-    copies = excerpts.where("is_copy").selectExpr("chain_id", "words")
-    sources = excerpts.where("NOT is_copy").selectExpr("chain_id", "words AS source_words")
-    passages = stage(
-        chains.join(copies, "chain_id")
-        .join(sources, "chain_id")
-        .mapInArrow(partial(_align, margin, min_words, min_identity), _PASSAGES)
-        .distinct()
-    )
-    release(chains, excerpts)
+    align = partial(_aligned, margin=margin, min_words=min_words, min_identity=min_identity)
+    chains = _chained(texts.mapInArrow(partial(_seed, seed_words, window), _SEEDS), margin)
+    passages = align(chains, one_per_id(texts))
+    stretches = stage(_unexplained(chains, passages, seed_words, window, min_words))
+    release(chains)
+
+    if not stretches.isEmpty():
+        doubted = stage(one_per_id(texts.join(stretches, "doc_id")))
+        chains = _chained(doubted.mapInArrow(partial(_seed_stretches, min_words), _SEEDS), margin)
+        passages = passages.union(align(chains, doubted.drop("stretches"))).distinct()
+        release(doubted, chains)
+    release(stretches)
     return passages
 
 
@@ -114,15 +109,75 @@ def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     )
 
 
+def _chained(seeds: DataFrame, margin: int) -> DataFrame:
+    """The written chains from each document to those, itself included, where its seeds began."""
+    seeds = stage(seeds)
+    chains = stage(
+        _anchors(seeds.selectExpr("doc_id", "inline(arrays_zip(seed, position))"))
+        .groupBy("doc_id", "source_id")
+        .agg(F.collect_list(F.struct("position", "source_position")).alias("anchors"))
+        .mapInArrow(partial(_chain, 2 * margin), _CHAINS)
+        .withColumn("chain_id", F.monotonically_increasing_id())
+    )
+    release(seeds)
+    return chains
+
+
+def _aligned(
+    chains: DataFrame, texts: DataFrame, margin: int, min_words: int, min_identity: float
+) -> DataFrame:
+    """The written passages along the chains that lead to an earlier document."""
+    chains = chains.where("source_id < doc_id")
+    excerpts = stage(_excerpts(chains, texts, margin))
+    copies = excerpts.where("is_copy").selectExpr("chain_id", "words")
+    sources = excerpts.where("NOT is_copy").selectExpr("chain_id", "words AS source_words")
+    passages = stage(
+        chains.join(copies, "chain_id")
+        .join(sources, "chain_id")
+        .mapInArrow(partial(_align, margin, min_words, min_identity), _PASSAGES)
+        .distinct()
+    )
+    release(excerpts)
+    return passages
+
+
+def _unexplained(
+    chains: DataFrame, passages: DataFrame, seed_words: int, window: int, min_words: int
+) -> DataFrame:
+    """Per document that has any, the ``stretches`` in which a passage may still hide."""
+
+    @F.arrow_udf("array<array<int>>")
+    def stretches(anchored: pa.Array, ranges: pa.Array) -> pa.Array:
+        find = partial(
+            chaining.unexplained_stretches, k=seed_words, window=window, min_words=min_words
+        )
+        found = [list(find(a.values.to_numpy(), b.as_py())) for a, b in zip(anchored, ranges)]
+        return pa.array(found, pa.list_(pa.list_(pa.int32())))
+
+    ranges = passages.select("doc_id", F.array("start", "end").alias("range"))
+    return (
+        chains.unionByName(ranges, allowMissingColumns=True)
+        .groupBy("doc_id")
+        .agg(
+            F.flatten(F.collect_list("positions")).alias("anchored"),
+            F.collect_list("range").alias("ranges"),
+        )
+        .select("doc_id", F.explode(stretches("anchored", "ranges")).alias("stretch"))
+        .groupBy("doc_id")
+        .agg(F.collect_list("stretch").alias("stretches"))
+    )
+
+
 def _anchors(seeds: DataFrame) -> DataFrame:
-    """Each occurrence of a seed, beside its first one if that lies in an earlier document."""
+    """Each later occurrence of a seed that several documents hold, beside its first one."""
     firsts = stage(
         seeds.groupBy("seed")
         .agg(F.min(F.struct("doc_id", "position")).alias("first"), F.max("doc_id").alias("last_id"))
         .where("first.doc_id < last_id")
         .selectExpr("seed", "first.doc_id AS source_id", "first.position AS source_position")
     )
-    return lookup(seeds, firsts, ["seed"], "doc_id").where("source_id < doc_id")
+    matches = lookup(seeds, firsts, ["seed"], "doc_id")
+    return matches.where("source_id < doc_id OR source_position < position")
 
 
 def _excerpts(chains: DataFrame, texts: DataFrame, margin: int) -> DataFrame:
@@ -154,6 +209,18 @@ def _seed(seed_words: int, window: int, batches: Batches) -> Batches:
         )
 
 
+def _seed_stretches(min_words: int, batches: Batches) -> Batches:
+    for batch in bounded(batches, "text", _TEXT_BYTES_AT_ONCE):
+        found = (
+            chaining.all_kmers(chaining.word_hashes(row["text"]), min_words, row["stretches"])
+            for row in batch.to_pylist()
+        )
+        seeds, positions = zip(*found)
+        yield pa.record_batch(
+            {"doc_id": batch["doc_id"], "seed": lists_of(seeds), "position": lists_of(positions)}
+        )
+
+
 def _chain(max_gap: int, batches: Batches) -> Batches:
     for batch in batches:
         rows, chains = [], []
@@ -223,8 +290,7 @@ def _cut(text: str | None, ranges: list[list[int]] | None) -> tuple[str | None,
     is_cut = np.zeros(len(words), bool)
     for start, end in ranges:
         is_cut[start:end] = True
-    runs = np.flatnonzero(np.diff(is_cut, prepend=False, append=False)).reshape(-1, 2)
-    spans = [(words[start][0], words[end - 1][1]) for start, end in runs]
+    spans = [(words[start][0], words[end - 1][1]) for start, end in chaining.runs_of(is_cut)]
     edges = [0, *(edge for span in spans for edge in span), len(text)]
     kept = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
     return kept, spans, int(is_cut.sum())

@@ -1,5 +1,8 @@
 """Chaining against the quadratic recurrence, and planted passages with and without edits."""
 
+import random
+from collections import defaultdict
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -86,6 +89,44 @@ def test_planted_passages_are_found_and_cut(spark):
     assert [cleaned[1][name] for name in ("removed_words", "spans", "source_ids")] == [0, [], []]
 
 
+def test_a_passage_is_found_though_all_its_seeds_first_occur_in_short_quotations(spark):
+    passage, refrain = prose(90, 1), "a b c d e "
+    words = passage.split()
+    rows = [(n, f"{prose(60, 100 + n)} {' '.join(words[n : n + 40])}") for n in range(0, 60, 10)]
+    rows += [(100, passage), (101, f"{prose(5, 2)} {passage}"), (102, passage)]
+    rows += [(200, refrain * 6), (201, refrain * 40), (202, refrain * 40)]
+    corpus = documents(spark, rows)
+    cleaned = remove_passages(corpus, find_repeated_passages(corpus)).where("removed_words > 0")
+    cuts = cleaned.select("doc_id", "removed_words", "source_ids").collect()
+    assert sorted(map(tuple, cuts)) == [(101, 90, [100]), (102, 90, [100]), (202, 200, [201])]
+
+
+def test_a_chain_that_strays_to_an_earlier_repeat_still_yields_the_whole_passage():
+    passage = list(range(55))
+    source = [*passage[:20], *range(100, 130), *passage]
+    found = chaining.align(passage, source, [(3, 3), (25, 75), (40, 90)], 50, 0.8)
+    assert list(found) == [(0, 55, 50, 105, 1.0)]
+
+
+def test_no_fifty_words_in_a_row_survive_in_two_documents(spark):
+    choose = random.Random(0)
+    texts = []
+    for family in range(40):
+        phrases = [prose(choose.randint(1, 30), 10 * family + n) for n in range(2 + family % 5)]
+        texts += (" ".join(choose.choices(phrases, k=choose.randint(2, 9))) for _ in range(30))
+    cut = defaultdict(set)
+    for row in find_repeated_passages(documents(spark, list(enumerate(texts)))).collect():
+        assert row["end"] - row["start"] >= 50 and row["identity"] >= 0.8
+        cut[row["doc_id"]].update(range(row["start"], row["end"]))
+
+    holders = defaultdict(set)
+    for doc_id, words in enumerate(map(str.split, texts)):
+        for start in range(len(words) - 49):
+            if cut[doc_id].isdisjoint(range(start, start + 50)):
+                holders[tuple(words[start : start + 50])].add(doc_id)
+    assert {frozenset(ids) for ids in holders.values() if len(ids) > 1} == set()
+
+
 def test_no_rows(spark):
     nothing = documents(spark, [])
     assert remove_passages(nothing, find_repeated_passages(nothing)).isEmpty()
