@@ -46,6 +46,13 @@ def lists_of(arrays: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, np.concatenate(arrays))
 
 
+def rows_in(column: pa.ListArray) -> Iterator[np.ndarray]:
+    """Each row of a column of lists of numbers, as an array."""
+    values = column.flatten().to_numpy()
+    for start, end in pairwise(offsets_of(column.value_lengths().to_numpy()).tolist()):
+        yield values[start:end]
+
+
 def groups_in(column: pa.ListArray) -> Iterator[dict[str, np.ndarray]]:
     """Each row of a column of collected structs, as one array per field.
 

@@ -1,14 +1,13 @@
 """Seeding, collinear chaining and alignment of two sequences of words."""
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
 
 Anchor = tuple[int, int]
 
@@ -40,16 +39,19 @@ def minimizers(words: np.ndarray, k: int, window: int) -> tuple[np.ndarray, np.n
     """
     if len(words) < k + window - 1:
         return np.empty(0, np.int64), np.empty(0, np.int32)
-    powers = np.cumprod(np.full(k, _ODD_MULTIPLIER))
-    kmers = (sliding_window_view(words, k) @ powers).view(np.int64)
-    smallest = sliding_window_view(kmers, window).argmin(axis=1)
+    kmers = np.correlate(words, np.full(k, _ODD_MULTIPLIER).cumprod()).view(np.int64)
+    n_windows = len(kmers) - window + 1
+    windows = np.ndarray((n_windows, window), np.int64, kmers, strides=kmers.strides * 2)
     chosen = np.zeros(len(kmers), bool)
-    chosen[smallest + np.arange(len(smallest))] = True
-    positions = np.flatnonzero(chosen).astype(np.int32)
+    chosen[windows.argmin(axis=1) + np.arange(n_windows)] = True
+    positions = chosen.nonzero()[0].astype(np.int32)
+    seeds = kmers[positions]
+    if (differs := seeds[1:] != seeds[:-1]).all():
+        return seeds, positions
     # In a run of one repeated word every k-mer ties. The first and last per window are enough.
-    differs = (np.diff(kmers[positions]) != 0) | (np.diff(positions // window) != 0)
-    positions = positions[np.append(True, differs) | np.append(differs, True)]
-    return kmers[positions], positions
+    differs |= np.diff(positions // window) != 0
+    kept = np.append(True, differs) | np.append(differs, True)
+    return seeds[kept], positions[kept]
 
 
 def all_kmers(
@@ -67,22 +69,25 @@ def unexplained_stretches(
     anchored: np.ndarray, passages: list[list[int]], k: int, window: int, min_words: int
 ) -> Iterator[list[int]]:
     """Stretches of ``min_words`` or more, outside the passages, with an anchor in each window."""
-    anchored = np.sort(anchored)
-    breaks = np.flatnonzero(np.diff(anchored) > window)
-    starts = np.maximum(anchored[np.append(0, breaks + 1)] - window + 1, 0)
-    ends = anchored[np.append(breaks, -1)] + window - 1 + k
-    is_open = np.ones(ends[-1], bool)
-    for start, end in passages:
-        is_open[start:end] = False
-    is_long = ends - starts >= min_words
-    for start, end in zip(starts[is_long], ends[is_long]):
-        runs = start + runs_of(is_open[start:end])
-        yield from runs[runs[:, 1] - runs[:, 0] >= min_words].tolist()
-
-
-def runs_of(flags: np.ndarray) -> np.ndarray:
-    """The start and exclusive end of each run of true flags."""
-    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
+    covered = merged(passages)
+    for first, beyond in merged((position, position + window) for position in anchored.tolist()):
+        start, end = max(first - window + 1, 0), beyond - 1 + k
+        nearby = covered[max(bisect_left(covered, [start]) - 1, 0) : bisect_left(covered, [end])]
+        for passage_start, passage_end in [*nearby, (end, end)]:
+            if passage_start - start >= min_words:
+                yield [start, passage_start]
+            start = max(start, passage_end)
+
+
+def merged(ranges: Iterable[Sequence[int]]) -> list[list[int]]:
+    """Ranges of a start and an exclusive end in order, joined where they touch or overlap."""
+    joined = []
+    for start, end in sorted(ranges):
+        if not joined or start > joined[-1][1]:
+            joined.append([start, end])
+        elif end > joined[-1][1]:
+            joined[-1][1] = end
+    return joined
 
 
 def chain_scores(anchors: list[Anchor], gap_cost: float) -> tuple[list[float], list[int]]:

@@ -10,7 +10,7 @@ its seeds. So wherever all seeds repeat and yet no passage was found, a second r
 of a passage's least length as a seed. The first occurrence of such a seed is always a true source.
 """
 
-import re
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showtally.llm import chaining
-from showtally.llm.batches import Batches, bounded, groups_in, keep_batches_small, lists_of
-from showtally.llm.corpus import WORD, enclose, one_per_id, restore, whole_text
+from showtally.llm.batches import Batches, bounded, groups_in, keep_batches_small, lists_of, rows_in
+from showtally.llm.corpus import enclose, one_per_id, restore, whole_text
 from showtally.operators.skew import lookup, split_groups
 from showtally.sources.scratch import release, stage
 
@@ -55,19 +55,19 @@ def find_repeated_passages(
     share one, the greatest text counts. Other columns are ignored, and no rows give no rows.
     """
     keep_batches_small(documents.sparkSession)
-    texts = documents.where("doc_id IS NOT NULL").select(
-        F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text")
+    texts = _with_unique_ids(
+        documents.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
     )
     # So far around its seeds a chain is aligned: enough to see a whole passage from one end of it.
     margin = min_words + seed_words + window
     align = partial(_aligned, margin=margin, min_words=min_words, min_identity=min_identity)
     chains = _chained(texts.mapInArrow(partial(_seed, seed_words, window), _SEEDS), margin)
-    passages = align(chains, one_per_id(texts))
+    passages = align(chains, texts)
     stretches = stage(_unexplained(chains, passages, seed_words, window, min_words))
     release(chains)
 
     if not stretches.isEmpty():
-        doubted = stage(one_per_id(texts.join(stretches, "doc_id")))
+        doubted = stage(texts.join(stretches, "doc_id"))
         chains = _chained(doubted.mapInArrow(partial(_seed_stretches, min_words), _SEEDS), margin)
         passages = passages.union(align(chains, doubted.drop("stretches"))).distinct()
         release(doubted, chains)
@@ -97,8 +97,9 @@ def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
         F.collect_set(F.array("start", "end")).alias("ranges"),
         F.sort_array(F.collect_set("source_id")).alias("source_ids"),
     )
-    rows = enclose(documents, "doc_id").join(found, "doc_id", "left")
-    rows = one_per_id(rows.withColumn("text", F.col("row.text")))
+    rows = enclose(documents, "doc_id", "text")
+    rows = rows.withColumn("row", F.col("row").withField("text", F.lit("")))
+    rows = _with_unique_ids(rows).join(stage(found), "doc_id", "left")
     rows = rows.withColumn("cut", cut(F.when(F.isnotnull("ranges"), F.col("text")), "ranges"))
     return restore(
         rows,
@@ -109,6 +110,13 @@ def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     )
 
 
+def _with_unique_ids(rows: DataFrame) -> DataFrame:
+    """:func:`one_per_id`, without its sort of all texts where the ids alone show no repeat."""
+    rows = rows.where("doc_id IS NOT NULL")
+    repeated = rows.groupBy("doc_id").count().where("count > 1")
+    return rows if repeated.isEmpty() else one_per_id(rows)
+
+
 def _chained(seeds: DataFrame, margin: int) -> DataFrame:
     """The written chains from each document to those, itself included, where its seeds began."""
     seeds = stage(seeds)
@@ -151,7 +159,7 @@ def _unexplained(
         find = partial(
             chaining.unexplained_stretches, k=seed_words, window=window, min_words=min_words
         )
-        found = [list(find(a.values.to_numpy(), b.as_py())) for a, b in zip(anchored, ranges)]
+        found = [list(find(*row)) for row in zip(rows_in(anchored), ranges.to_pylist())]
         return pa.array(found, pa.list_(pa.list_(pa.int32())))
 
     ranges = passages.select("doc_id", F.array("start", "end").alias("range"))
@@ -254,22 +262,22 @@ def _excerpt(batches: Batches) -> Batches:
 
 
 def _align(margin: int, min_words: int, min_identity: float, batches: Batches) -> Batches:
-    def side(words: bytes, positions: list[int]) -> tuple[int, list[int], list[int]]:
-        shift = max(positions[0] - margin, 0)
-        return shift, np.frombuffer(words, np.uint32).tolist(), [p - shift for p in positions]
+    def sides(excerpts: pa.Array, chains: pa.Array) -> Iterator[tuple[int, list[int], list[int]]]:
+        for words, positions in zip(excerpts.to_pylist(), rows_in(chains)):
+            shift = max(positions.item(0) - margin, 0)
+            yield shift, np.frombuffer(words, np.uint32).tolist(), (positions - shift).tolist()
 
     for batch in bounded(batches, "words", _EXCERPT_BYTES_AT_ONCE):
         passages = []
-        for row in batch.to_pylist():
-            shift, copy, positions = side(row["words"], row["positions"])
-            source_shift, source, source_positions = side(
-                row["source_words"], row["source_positions"]
-            )
+        for ids, (shift, copy, positions), (source_shift, source, source_positions) in zip(
+            batch.select(["doc_id", "source_id"]).to_pylist(),
+            sides(batch["words"], batch["positions"]),
+            sides(batch["source_words"], batch["source_positions"]),
+        ):
             chain = list(zip(positions, source_positions))
             passages += (
                 {
-                    "doc_id": row["doc_id"],
-                    "source_id": row["source_id"],
+                    **ids,
                     "start": shift + found.start,
                     "end": shift + found.end,
                     "source_start": source_shift + found.source_start,
@@ -286,11 +294,11 @@ def _cut(text: str | None, ranges: list[list[int]] | None) -> tuple[str | None,
     """Remove ranges of words, merged where they touch. The white space around them stays."""
     if text is None:
         return None, [], 0
-    words = [word.span() for word in re.finditer(WORD, text)]
-    is_cut = np.zeros(len(words), bool)
-    for start, end in ranges:
-        is_cut[start:end] = True
-    spans = [(words[start][0], words[end - 1][1]) for start, end in chaining.runs_of(is_cut)]
+    points = np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4")
+    is_blank = (points == ord(" ")) | ((points >= ord("\t")) & (points <= ord("\r")))
+    words = (is_blank[1:] != is_blank[:-1]).nonzero()[0].reshape(-1, 2)
+    runs = [run for start, end in chaining.merged(ranges) if len(run := words[start:end])]
+    spans = [(run.item(0), run.item(-1)) for run in runs]
     edges = [0, *(edge for span in spans for edge in span), len(text)]
     kept = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
-    return kept, spans, int(is_cut.sum())
+    return kept, spans, sum(map(len, runs))

@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -46,6 +47,19 @@ def test_nineteen_shared_words_always_share_a_seed(seed):
     assert left & right
 
 
+@given(st.sets(st.integers(0, 60), min_size=1), ANCHORS)
+def test_unexplained_stretches_hold_exactly_the_open_and_anchored_runs(anchored, ranges):
+    passages = [[start, start + 1 + size % 5] for start, size in ranges[:3]]
+    expected = [
+        start
+        for start in range(70)
+        if all(anchored & {n, n + 1, n + 2} for n in range(start, start + 3))
+        and all(end <= start or start + 6 <= begin for begin, end in passages)
+    ]
+    found = chaining.unexplained_stretches(np.array(list(anchored)), passages, 2, 3, 6)
+    assert [n for start, end in found for n in range(start, end - 5)] == expected
+
+
 def test_planted_passages_are_found_and_cut(spark):
     passage, exactly_fifty, too_short = prose(120, 1), prose(50, 2), prose(49, 3)
     words = passage.split()
