@@ -6,7 +6,7 @@ from showtally.jobs.load import load_lines
 from showtally.jobs.reports import digest, malformed_rows, publish_reports
 from showtally.operators import delivery
 from showtally.schema import REQUIRED_COLUMNS
-from showtally.sources.catalog_csv import read_catalog_csv, write_catalog_csv
+from showtally.sources.catalog_csv import read_exported_csv, write_catalog_csv
 from showtally.sources.scratch import scratch_folder, stage
 from showtally.sources.tables import read_catalog_lines, read_titles
 
@@ -49,4 +49,4 @@ def catalog_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog as it comes back from an export to quoted CSV files."""
     path = scratch_folder(spark, "export").child("catalog").path
     write_catalog_csv(read_titles(spark, data_dir), path)
-    return read_catalog_csv(spark, path)
+    return read_exported_csv(spark, path)

@@ -30,6 +30,30 @@ def write_catalog_csv(titles: DataFrame, path: str, rows_per_file: int = 500_000
     writer.csv(path, lineSep="\n", emptyValue="")
 
 
+def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read what :func:`write_catalog_csv` wrote in a single pass, against the declared columns.
+
+    Headers are checked as the scan meets them. One that differs fails the job, naming its file and
+    the columns that it lacks. Use :func:`read_catalog_csv` for files of another layout.
+    """
+    schema = StructType([StructField(column, StringType()) for column in CSV_HEADERS])
+    reader = spark.read.options(**_DIALECT)
+    rows = reader.csv(path, schema, header=False, multiLine=True, lineSep="\n")
+    declared, fields = F.lit(list(CSV_HEADERS.values())), F.array(*CSV_HEADERS)
+    fault = F.format_string(
+        "%s has an unexpected header; missing columns: [%s]",
+        F.col("_metadata.file_path"),
+        F.array_join(F.array_except(declared, fields), ", "),
+    )
+    is_record = (
+        F.when(id_or_null("item_id").isNotNull(), True)
+        .when(F.isnull("item_id") & ~F.arrays_overlap(fields, declared).eqNullSafe(True), True)
+        .when(fields == declared, False)
+        .otherwise(F.raise_error(fault))
+    )
+    return rows.where(is_record).withColumn("item_id", id_or_null("item_id"))
+
+
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read files that share one header, in any column order, leaving their text as it is.
 

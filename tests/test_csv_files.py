@@ -5,11 +5,12 @@ import gzip
 import random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from showtally.errors import RejectedInputError
 from showtally.jobs.load import load_files
 from showtally.schema import CATALOG_LINES, CSV_HEADERS, REQUIRED_COLUMNS, TITLES
-from showtally.sources.catalog_csv import read_catalog_csv, write_catalog_csv
+from showtally.sources.catalog_csv import read_catalog_csv, read_exported_csv, write_catalog_csv
 from showtally.sources.delivered_files import read_delivery, write_delivery
 from tests.builders import csv_text, frame, title
 from tests.compare import assert_rows
@@ -77,6 +78,7 @@ def test_any_text_survives_the_exchange(spark, tmp_path):
     write_catalog_csv(frame(spark, TITLES, rows), f"{tmp_path}/out", rows_per_file=400)
 
     assert_rows(read_catalog_csv(spark, f"{tmp_path}/out"), frame(spark, TITLES, rows))
+    assert_rows(read_exported_csv(spark, f"{tmp_path}/out"), frame(spark, TITLES, rows))
     names = {}
     for path in tmp_path.glob("out/*.csv"):
         with path.open(newline="") as file:
@@ -97,6 +99,14 @@ def test_the_exchange_names_a_missing_column(spark, tmp_path):
         read_catalog_csv(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("lost", ["item_id", "votes_10"])
+def test_the_single_pass_over_an_export_names_a_missing_column(spark, tmp_path, lost):
+    (tmp_path / "a.csv").write_text(csv_text([title(1)] * 9, list(CSV_HEADERS)))
+    (tmp_path / "b.csv").write_text(csv_text([title(2)], [c for c in CSV_HEADERS if c != lost]))
+    with pytest.raises(SparkRuntimeException, match=rf"b.csv .* columns: \[{CSV_HEADERS[lost]}\]"):
+        read_exported_csv(spark, str(tmp_path)).collect()
+
+
 def test_the_exchange_refuses_mixed_layouts(spark, tmp_path):
     (tmp_path / "a.csv").write_text(csv_text([title(1)]))
     (tmp_path / "b.csv").write_text(csv_text([title(2)], REQUIRED_COLUMNS[::-1]))
