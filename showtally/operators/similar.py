@@ -1,12 +1,17 @@
 """For every title, the titles closest to it in genres, by Jaccard index. The result is exact.
 
-Titles are never paired. Those with the same tags share one list. Among the titles of one size that
-hold a given subset of a title's tags, only the best scored can make its list, so each subset keeps
-a few candidates and each tag set looks up its own subsets. A set with too many subsets for that is
-compared instead with the sets with which it shares a tag.
+Titles with the same tags share one list, so the search runs over distinct tag sets. Among the
+titles of one size that hold a given subset of tags, only the best scored can make any list. These
+few form a shelf, and each tag set visits the shelves of its own subsets.
+
+A full shelf fills a list by itself, which gives the set a floor: a similarity that its whole list
+is sure to reach. Floors follow from sizes alone, and no candidate below one is ever produced.
+
+A set with too many subsets to list is compared through single tags instead, and only where the
+sizes and the tags still to come leave it a chance to reach the floor.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showtally.operators.genres import title_tags
@@ -14,18 +19,26 @@ from showtally.operators.ranking import CHART_LENGTH, top_k
 from showtally.operators.skew import lookup
 from showtally.operators.titles import with_rating
 from showtally.session import shuffle_partitions
-from showtally.sources.scratch import stage
+from showtally.sources.scratch import release, stage
 
 MANY_TAGS = 10
 
+_CANDIDATE = ("set_id", "own_size", "similar_id", "similar_score", "other_size")
+
 
 def similar_titles(
     titles: DataFrame, k: int = CHART_LENGTH, many_tags: int = MANY_TAGS
 ) -> DataFrame:
-    """Each tagged id's ``k`` most similar others. Ties go by higher score, then lower id."""
+    """Each tagged id's ``k`` most similar others. Ties go by higher score, then lower id.
+
+    Sets of up to ``many_tags`` tags have their subsets listed. That affects only the speed.
+    """
     by_score = [F.desc_nulls_last("similar_score"), "similar_id"]
     by_similarity = [F.desc("similarity"), *by_score]
-    similarity = F.expr("n_shared / (size(tags) + other_size - n_shared)")
+    is_small = F.size("tags") <= many_tags
+    tasks = shuffle_partitions(titles.sparkSession)
+    # A title may be on the list of its own tag set.
+    length = k + 1
 
     tagged = stage(
         title_tags(with_rating(titles), F.max("score").alias("score")).where("size(tags) > 0")
@@ -33,43 +46,78 @@ def similar_titles(
     offered = tagged.selectExpr(
         "tags", "size(tags) AS other_size", "item_id AS similar_id", "score AS similar_score"
     )
-    # One more than k throughout, since a title may be on the list of its own tag set.
-    leaders = top_k(offered, k + 1, by_score, by=["tags"])
-    leaders = stage(leaders.repartition(shuffle_partitions(titles.sparkSession), "similar_id"))
-    sets, leaders = leaders.where("position = 1").select("tags"), leaders.drop("position")
+    leaders = stage(top_k(offered, length, by_score, by=["tags"]).repartition(tasks, "similar_id"))
+    shelved = _subsets(leaders.where(is_small), many_tags).drop("n_shared")
+    shelves = stage(top_k(shelved, length, by_score, by=["subset", "other_size"]))
 
-    is_small = F.size("tags") <= many_tags
-    candidates = (
-        _through_subsets(sets.where(is_small), leaders.where(is_small), k + 1, by_score)
-        .unionByName(_through_tags(sets, leaders.where(~is_small), many_sets=True))
-        .unionByName(_through_tags(sets.where(~is_small), leaders.where(is_small), many_sets=False))
+    sets = leaders.where("position = 1").selectExpr(
+        "similar_id AS set_id", "tags", "other_size AS own_size"
     )
-    rated = candidates.withColumn("similarity", similarity)
-    lists = stage(top_k(rated, k + 1, by_similarity, by=["tags"]))
+    floors = _floors(_subsets(sets, many_tags), shelves.where(F.col("position") == length))
+    sets = stage(sets.join(floors, "set_id").repartition(tasks, "set_id"))
+
+    visits = _subsets(sets.where(is_small), many_tags).where("n_shared / own_size >= floor")
+    found = _reaching_floor(lookup(visits, shelves, ["subset"], "set_id"))
+    found = found.union(_through_tags(sets, leaders, many_tags))
+    # A candidate lies on several shelves. That of the largest subset shows what it truly shares.
+    candidates = found.groupBy(*_CANDIDATE).agg(F.max("n_shared").alias("n_shared"))
+    rated = candidates.withColumn("similarity", _jaccard("n_shared"))
+    best = top_k(rated, length, by_similarity, by=["set_id"])
+    lists = stage(best.join(sets.select("set_id", "tags"), "set_id"))
+    release(leaders, shelves, sets)
+
     others = lookup(tagged, lists, ["tags"], "item_id").where("item_id != similar_id")
     return top_k(others, k, by_similarity, by=["item_id"]).select(
         "item_id", "position", "similar_id", "n_shared", "similarity", "similar_score"
     )
 
 
-def _through_subsets(sets: DataFrame, leaders: DataFrame, k: int, by_score: list) -> DataFrame:
-    """Candidates per set. ``n_shared`` can be too low only for those that make no list anyway."""
-    subset = """explode(transform(
-        sequence(1, shiftleft(1, size(tags)) - 1),
-        mask -> filter(tags, (tag, index) -> getbit(mask, index) = 1)
-    )) AS subset"""
-    offers = leaders.selectExpr("*", subset).drop("tags")
-    best = stage(top_k(offers, k, by_score, by=["subset", "other_size"]))
-    found = lookup(sets.selectExpr("tags", subset), best, ["subset"], "tags")
-    return found.groupBy(*leaders.columns).agg(F.max(F.size("subset")).alias("n_shared"))
-
-
-def _through_tags(sets: DataFrame, leaders: DataFrame, many_sets: bool) -> DataFrame:
-    """All leaders that share a tag with each set. The larger side is the one that gets spread."""
-    own = sets.withColumn("tag", F.explode("tags"))
-    offers = leaders.withColumn("tag", F.explode("tags")).drop("tags")
-    if many_sets:
-        shared = lookup(own, offers, ["tag"], "tags")
-    else:
-        shared = lookup(offers, own, ["tag"], "similar_id")
-    return shared.groupBy(*leaders.columns).agg(F.count("*").cast("int").alias("n_shared"))
+def _jaccard(n_shared: str) -> Column:
+    return F.expr(f"{n_shared} / (own_size + other_size - {n_shared})")
+
+
+def _subsets(rows: DataFrame, many_tags: int) -> DataFrame:
+    """Replace ``tags`` by each ``subset`` of its first ``many_tags``, of ``n_shared`` tags."""
+    masks = F.expr(f"explode(sequence(1, shiftleft(1, least(size(tags), {many_tags})) - 1))")
+    chosen = (F.expr(f"IF(getbit(mask, {n}) = 1, get(tags, {n}), NULL)") for n in range(many_tags))
+    # No tag holds the separator at which lists are split, so this text names the subset exactly.
+    described = {"subset": F.concat_ws(", ", *chosen), "n_shared": F.bit_count("mask")}
+    return rows.withColumn("mask", masks).withColumns(described).drop("tags", "mask")
+
+
+def _floors(subsets: DataFrame, full_shelves: DataFrame) -> DataFrame:
+    """Per set, the best similarity that a full shelf guarantees, or 0 without one."""
+    smallest = full_shelves.groupBy("subset").agg(F.min("other_size").alias("other_size"))
+    return (
+        lookup(subsets, smallest, ["subset"], "set_id", "left")
+        .groupBy("set_id")
+        .agg(F.zeroifnull(F.max(_jaccard("n_shared"))).alias("floor"))
+    )
+
+
+def _through_tags(sets: DataFrame, leaders: DataFrame, many_tags: int) -> DataFrame:
+    """The candidates that reach a set's floor where either of the two has very many tags.
+
+    Tags are sorted, so two sets share no more than either has left from their first common tag on.
+    """
+
+    def by_tag(rows: DataFrame, side: str) -> DataFrame:
+        placed = rows.select("*", F.posexplode("tags").alias("index", "tag"))
+        placed = placed.withColumn(f"{side}_left", F.size("tags") - F.col("index"))
+        return placed.withColumnRenamed("tags", f"{side}_tags").drop("index")
+
+    own = by_tag(sets, "own").where(f"own_left / greatest(own_size, {many_tags + 1}) >= floor")
+    offers = by_tag(leaders, "other")
+    large_set, large_offer = F.col("own_size") > many_tags, F.col("other_size") > many_tags
+    # Each join spreads its numerous side over the tasks, and repeats the few large sets.
+    met = lookup(own, offers.where(large_offer), ["tag"], "set_id").unionByName(
+        lookup(offers.where(~large_offer), own.where(large_set), ["tag"], "similar_id")
+    )
+    hopeful = met.where(_jaccard("least(own_left, other_left)") >= F.col("floor"))
+    return _reaching_floor(
+        hopeful.withColumn("n_shared", F.size(F.array_intersect("own_tags", "other_tags")))
+    )
+
+
+def _reaching_floor(met: DataFrame) -> DataFrame:
+    return met.where(_jaccard("n_shared") >= F.col("floor")).select(*_CANDIDATE, "n_shared")
