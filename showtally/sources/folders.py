@@ -23,6 +23,11 @@ class Folder:
         """The folder of that name inside this one. Nothing is created."""
         return type(self)(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def qualified(self) -> Self:
+        """The same folder under its full address."""
+        file_system, path = self._resolve()
+        return type(self)(self.spark, file_system.makeQualified(path).toString())
+
     def new_child(self, prefix: str) -> "OwnFolder":
         """A folder inside this one whose name nobody has used. Nothing is created."""
         return OwnFolder(self.spark, self.child(f"{prefix}-{uuid.uuid4().hex}").path)

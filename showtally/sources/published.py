@@ -7,17 +7,19 @@ from the number whether a batch has been applied already.
 """
 
 import re
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from showtally.session import concurrently
+from showtally.session import concurrently, shuffle_partitions
 from showtally.sources.folders import Folder, OwnFolder
 from showtally.sources.scratch import scratch_folder
 
-_VERSION_FOLDER = re.compile(r"v([0-9]+)-[0-9a-f]+")
+_VERSION_FOLDER = re.compile(r"v([0-9]+)(?:x(?P<buckets>[0-9]+))?-[0-9a-f]+")
 _COMPLETE_MARK = "_SUCCESS"
 _WRITE_COMPLETE_MARK = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -60,9 +62,7 @@ class PublishedTable:
         """Write a version, by default the next one, and return it as a scan."""
         if version is None:
             version = max(self._versions, default=0) + 1
-        target = self.folder.new_child(f"v{version:08d}")
-        frame.write.option(_WRITE_COMPLETE_MARK, "true").parquet(target.path)
-        self._versions[version] = self._written[version] = target
+        self._versions[version] = self._written[version] = self._store(frame, f"v{version:08d}")
         self._schema = frame.schema
         return self.read(version)
 
@@ -79,6 +79,70 @@ class PublishedTable:
             del self._versions[version]
             self._written.pop(version).remove()
 
+    def _store(self, frame: DataFrame, prefix: str) -> OwnFolder:
+        target = self.folder.new_child(prefix)
+        frame.write.option(_WRITE_COMPLETE_MARK, "true").parquet(target.path)
+        return target
+
+
+class BucketedTable(PublishedTable):
+    """A published table in Spark's buckets, so that a join on its ``key`` does not shuffle it.
+
+    The number of buckets is that of the shuffle partitions at the first write, and is kept in the
+    folder name, as in ``v00000002x200-<id>``. Other readers see plain Parquet.
+    """
+
+    def __init__(self, folder: Folder, key: Sequence[str]):
+        # Spark would look for a relative table location in its warehouse.
+        super().__init__(folder.qualified())
+        self._key = list(key)
+        self._buckets = self._stored_buckets() or shuffle_partitions(folder.spark)
+
+    def by_bucket(self, rows: DataFrame) -> DataFrame:
+        """Arrange rows as the table is, which lets each task write a single file."""
+        return rows.repartition(self._buckets, *self._key)
+
+    def matched(self, rows: DataFrame, how: str) -> DataFrame:
+        """The newest version's semi or anti join with the keys of ``rows``. Only those move."""
+        keys = self.by_bucket(rows.select(*self._key)).hint("merge")
+        return self._read_buckets().join(keys, self._key, how)
+
+    def _read_buckets(self) -> DataFrame:
+        plain, spark = self.read(), self.folder.spark
+        if not self._stored_buckets():
+            return self.by_bucket(plain)
+        key = ", ".join(f"`{column}`" for column in self._key)
+        location = re.sub(r"(['\\])", r"\\\1", self._versions[self.versions[-1]].path)
+        with _passing_table(spark) as name:
+            spark.sql(
+                f"CREATE TABLE {name} ({plain.schema.toNullable().toDDL()}) USING parquet "
+                f"CLUSTERED BY ({key}) INTO {self._buckets} BUCKETS LOCATION '{location}'"
+            )
+            return spark.table(name)
+
+    def _stored_buckets(self) -> int:
+        if not self._versions:
+            return 0
+        newest = self._versions[self.versions[-1]]
+        return int(_VERSION_FOLDER.fullmatch(newest.name)["buckets"] or 0)
+
+    def _store(self, frame: DataFrame, prefix: str) -> OwnFolder:
+        target = self.folder.new_child(f"{prefix}x{self._buckets}")
+        writer = frame.write.option(_WRITE_COMPLETE_MARK, "true").bucketBy(self._buckets, self._key)
+        with _passing_table(frame.sparkSession) as name:
+            writer.saveAsTable(name, format="parquet", path=target.path)
+        return target
+
+
+@contextmanager
+def _passing_table(spark: SparkSession) -> Iterator[str]:
+    """A name for an external table, which is how Spark learns of buckets. Its files outlast it."""
+    name = f"showtally_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """The given output folder or, for None, a new one that lasts as long as the application."""

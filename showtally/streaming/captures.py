@@ -33,9 +33,7 @@ class CatalogUpsert(_CaptureJob):
 
     def __init__(self, spark: SparkSession, output: str, titles: DataFrame):
         super().__init__(spark, output)
-        if not self._table.versions:
-            original = titles.selectExpr("item_id", "bigint(NULL) AS update_id", *REPORT_COLUMNS)
-            self._table.write(original, INITIAL_VERSION)
+        self._start_from(titles.selectExpr("item_id", "bigint(NULL) AS update_id", *REPORT_COLUMNS))
 
     def table_rows(self, newest: DataFrame) -> DataFrame:
         return _present(newest).select("item_id", "update_id", *REPORT_COLUMNS)
@@ -84,8 +82,7 @@ class GenreStatsRefresh(TakeBackJob, _CaptureJob):
 
     def __init__(self, spark: SparkSession, output: str, titles: DataFrame):
         super().__init__(spark, output)
-        if not self._table.versions:
-            self._table.write(titles.select("item_id", *GENRE_COLUMNS), INITIAL_VERSION)
+        self._start_from(titles.select("item_id", *GENRE_COLUMNS))
         if not self._totals.versions:
             self._add([self.totals(self._table.read())], INITIAL_VERSION)
         self._publish(INITIAL_VERSION)

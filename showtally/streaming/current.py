@@ -3,7 +3,7 @@
 Spark's state store remembers the newest row of every key, removals included, and a batch holds that
 row for each key it touches. So a late row neither overwrites nor revives anything, and since there
 is no watermark, none is ever too late. The current rows are published as a plain table after each
-batch.
+batch. That table is bucketed by key, so only the batch is ever shuffled.
 """
 
 from abc import abstractmethod
@@ -13,8 +13,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from showtally.operators.totals import negated
 from showtally.operators.versions import latest_rows
-from showtally.sources.published import PublishedTable
-from showtally.streaming.job import StreamJob, SummaryJob
+from showtally.sources.published import BucketedTable
+from showtally.streaming.job import INITIAL_VERSION, StreamJob, SummaryJob
 
 
 class UpsertJob(StreamJob):
@@ -28,7 +28,7 @@ class UpsertJob(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self._table = PublishedTable(self.output.child(self.table_name))
+        self._table = BucketedTable(self.output.child(self.table_name), self.row_key)
 
     @abstractmethod
     def table_rows(self, newest: DataFrame) -> DataFrame:
@@ -43,16 +43,21 @@ class UpsertJob(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         if not self._table.has_reached(version):
-            rows = self.table_rows(batch).unionByName(self._stored(batch, "left_anti"))
-            self._table.replace(rows, version)
+            arrived = self._table.by_bucket(self.table_rows(batch))
+            self._table.replace(arrived.unionByName(self._stored(batch, "left_anti")), version)
 
     def result(self) -> DataFrame:
         return self._table.read()
 
+    def _start_from(self, rows: DataFrame) -> None:
+        """Store the rows that the table holds before any batch, unless it exists already."""
+        if not self._table.versions:
+            self._table.write(self._table.by_bucket(rows), INITIAL_VERSION)
+
     def _stored(self, batch: DataFrame, how: str) -> DataFrame:
         if not self._table.versions:
             return self.table_rows(batch).limit(0)
-        return self._table.read().join(batch.select(*self.row_key), list(self.row_key), how)
+        return self._table.matched(batch, how)
 
 
 class TakeBackJob(SummaryJob, UpsertJob):

@@ -11,6 +11,8 @@ from showtally.operators import delivery, summaries, tag_rankings, tag_stats, ti
 from showtally.operators.ordering import walk_groups
 from showtally.plans.listing import named_queries
 from showtally.schema import AUDIENCE
+from showtally.sources.folders import Folder
+from showtally.sources.published import BucketedTable
 from showtally.sources.scratch import stage
 from showtally.sources.tables import read_catalog_lines, read_titles
 
@@ -141,3 +143,21 @@ def test_headers_are_located_without_reading_any_text(spark, small_tables, expla
     plan = explain(delivery.file_headers(read_catalog_lines(spark, small_tables)))
     assert "ReadSchema: struct<file_id:bigint,line_no:bigint>" in plan
     assert re.search(r"Sort .*\n.*Filter .*line_no#\d+L <= Subquery", plan)
+
+
+def test_a_batch_meets_the_stored_rows_without_moving_them(spark, tmp_path, configure, explain):
+    folder = Folder(spark, f"{tmp_path}/member's table")
+    table = BucketedTable(folder, ["id"])
+    table.write(table.by_bucket(spark.range(1000)))
+
+    configure({"spark.sql.shuffle.partitions": "13"})
+    resumed, batch = BucketedTable(folder, ["id"]), spark.range(990, 1010)
+    kept = resumed.matched(batch, "left_anti")
+    plan = explain(kept)
+    assert "Bucketed: true" in plan and "Exchange" not in plan.partition("FileScan")[0]
+
+    merged = resumed.write(resumed.by_bucket(batch).union(kept))
+    assert sorted(row["id"] for row in merged.collect()) == list(range(1010))
+    assert len(merged.inputFiles()) <= 2 * 8
+    assert resumed.matched(spark.range(2000), "left_semi").count() == 1010
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from showtally.sources.folders import Folder
-from showtally.sources.published import PublishedTable, publish, read_published
+from showtally.sources.published import BucketedTable, PublishedTable, publish, read_published
 from showtally.sources.scratch import scratch_folder, stage
 
 
@@ -34,6 +34,14 @@ def test_a_writer_removes_only_its_own_superseded_versions(spark, tmp_path):
     assert (tmp_path / "table" / "notes").exists()
 
 
+def test_a_plain_table_can_be_continued_in_buckets(spark, tmp_path):
+    publish(spark.range(20), str(tmp_path), "table")
+    table = BucketedTable(Folder(spark, f"{tmp_path}/table"), ["id"])
+    table.write(table.matched(spark.range(5), "left_anti"))
+    assert table.matched(spark.range(10), "left_semi").count() == 5
+    assert read_published(spark, str(tmp_path), "table").count() == 15
+
+
 def test_reading_an_unpublished_table_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nothing has been published"):
         read_published(spark, str(tmp_path), "table")
