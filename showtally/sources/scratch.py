@@ -7,9 +7,10 @@ which it cannot do while one side of the join ends in an aggregation.
 """
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
-from functools import partial
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import partial, wraps
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -19,6 +20,7 @@ from showtally.sources.folders import Folder, OwnFolder
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _staged_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
@@ -30,6 +32,8 @@ def stage(frame: DataFrame) -> DataFrame:
     """Compute a frame now and return it as a scan of a written table."""
     spark = frame.sparkSession
     folder = scratch_folder(spark, "stage")
+    if removals := _removals.get():
+        removals.callback(folder.remove)
     with _freeing_shuffle_files(spark):
         frame.write.mode("append").parquet(folder.path)
     staged = spark.read.schema(frame.schema).parquet(folder.path)
@@ -43,6 +47,25 @@ def release(*staged: DataFrame) -> None:
         _staged_folders.pop(frame).remove()
 
 
+def tidy[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Have an operator :func:`stage` its result, and remove the tables it staged on the way.
+
+    They are removed even if it fails. Tables staged by other threads are left alone.
+    """
+
+    @wraps(operator)
+    def run(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        with ExitStack() as removals:
+            outer = _removals.set(removals)
+            try:
+                result = operator(*arguments, **options)
+            finally:
+                _removals.reset(outer)
+            return stage(result)
+
+    return run
+
+
 def stage_all(*frames: DataFrame) -> list[DataFrame]:
     """:func:`stage` several frames as concurrent Spark jobs."""
     return concurrently(frames[0].sparkSession, *(partial(stage, frame) for frame in frames))

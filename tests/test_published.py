@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 
 from showtally.sources.folders import Folder
 from showtally.sources.published import BucketedTable, PublishedTable, publish, read_published
-from showtally.sources.scratch import scratch_folder, stage
+from showtally.sources.scratch import scratch_folder, stage, tidy
 
 
 def test_a_failed_write_leaves_the_earlier_table_in_place(spark, tmp_path):
@@ -53,6 +53,25 @@ def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_a_tidy_operator_leaves_only_its_result(spark):
+    given = stage(spark.range(3))
+    shared = Folder(spark, scratch_folder(spark, "probe").path.rpartition("/")[0])
+    before = len(shared.children())
+
+    @tidy
+    def doubled(rows, times):
+        if times < 0:
+            raise ValueError(stage(rows).count())
+        rows = stage(rows.selectExpr("2 * id AS id"))
+        return doubled(rows, times - 1) if times > 1 else rows
+
+    with pytest.raises(ValueError):
+        doubled(given, -1)
+    assert sorted(row["id"] for row in doubled(given, 2).collect()) == [0, 4, 8]
+    assert len(shared.children()) == before + 1
+    assert given.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
