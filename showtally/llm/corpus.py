@@ -60,6 +60,12 @@ def one_per_id(rows: DataFrame) -> DataFrame:
     return ranked.where("_place = 1").drop("_place")
 
 
+def keep_ids(documents: DataFrame, chosen: DataFrame) -> DataFrame:
+    """:func:`one_per_id`, with all its columns, for each ``doc_id`` among the ``chosen`` rows."""
+    rows = one_per_id(enclose(documents, "doc_id", "text")).drop("text")
+    return restore(rows.join(chosen.select("doc_id"), "doc_id", "left_semi"))
+
+
 def _read(spark: SparkSession, data_dir: str, table: str, columns: dict[str, str]) -> DataFrame:
     stored = spark.read.parquet(f"{data_dir}/{table}.parquet")
     return stored.select(*(F.col(name).cast(kind) for name, kind in columns.items()))

@@ -12,13 +12,14 @@ from showtally.llm.components import connected_components
 from showtally.llm.crowded_links import count_crowded_links
 from showtally.llm.neighbor_graph import Descent, build_neighbor_graph
 from showtally.operators.skew import lookup
-from showtally.sources.scratch import stage
+from showtally.sources.scratch import stage, tidy
 
 _IS_USABLE = """coalesce(
     forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0), false
 )"""
 
 
+@tidy
 def find_similar_vectors(
     embeddings: DataFrame, search: Descent = Descent(), tile_size: int = 1024
 ) -> DataFrame:

@@ -16,10 +16,10 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showtally.llm.corpus import whole_text
+from showtally.llm.corpus import keep_ids, whole_text
 from showtally.operators.skew import lookup
 from showtally.session import shuffle_partitions
-from showtally.sources.scratch import stage
+from showtally.sources.scratch import stage, tidy
 
 
 def sha256(text: Column) -> Column:
@@ -27,6 +27,7 @@ def sha256(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+@tidy
 def find_exact_copies(
     documents: DataFrame,
     *,
@@ -66,6 +67,11 @@ def find_exact_copies(
     )
 
 
+def drop_exact_copies(documents: DataFrame, groups: DataFrame) -> DataFrame:
+    """Keep one row, with all its columns, for each id that is ``kept`` in the ``groups``."""
+    return keep_ids(documents, groups.where("kept"))
+
+
 def _merge_runs(
     rows: DataFrame, key: Sequence[str], rank: Column, bits_per_round: int
 ) -> DataFrame:

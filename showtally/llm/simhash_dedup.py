@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from showtally.llm import bk_tree
 from showtally.llm.batches import Batches, keep_batches_small, lists_of
 from showtally.llm.components import connected_components, spanning_stars
-from showtally.llm.corpus import enclose, one_per_id, restore, whole_text
+from showtally.llm.corpus import keep_ids, whole_text
 from showtally.operators.skew import lookup, split_groups
 from showtally.session import shuffle_partitions
-from showtally.sources.scratch import stage
+from showtally.sources.scratch import stage, tidy
 
 _SHINGLE_SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
@@ -33,6 +33,7 @@ _TREES = (
 )
 
 
+@tidy
 def find_near_copies(
     documents: DataFrame,
     *,
@@ -79,9 +80,7 @@ def find_near_copies(
 
 def drop_near_copies(documents: DataFrame, components: DataFrame) -> DataFrame:
     """Keep one row, with all its columns, for each id that names one of the ``components``."""
-    keepers = components.where("doc_id = component_id").select("doc_id")
-    rows = one_per_id(enclose(documents, "doc_id", "text")).drop("text")
-    return restore(rows.join(keepers, "doc_id", "left_semi"))
+    return keep_ids(documents, components.where("doc_id = component_id"))
 
 
 def simhash(text: bytes, shingle_words: int) -> int:

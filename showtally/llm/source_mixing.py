@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from showtally.llm.corpus import WORD, enclose, restore, whole_text
 from showtally.operators.ordering import numbered, running_total
 from showtally.operators.skew import lookup
-from showtally.sources.scratch import stage, stage_measured
+from showtally.sources.scratch import stage, stage_measured, tidy
 
 Weights = Mapping[str, float] | Sequence[float]
 
@@ -31,6 +31,7 @@ _ROUNDED = (
 )
 
 
+@tidy
 def plan_mix(
     documents: DataFrame,
     weights: Weights,
