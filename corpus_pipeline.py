@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from showtally.llm import line_dedup, queries, simhash_dedup, source_mixing, toxicity
 from showtally.llm.corpus import DOCUMENT_COLUMNS, read_documents
-from showtally.sources.scratch import release, stage
+from showtally.sources.scratch import release, tidy
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,10 +56,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the stored documents through all stages."""
+    """Take the stored documents through all stages, leaving only the last one's table behind."""
     docs = read_documents(spark, sf_dir)
     for number, (_, apply) in enumerate(STAGES):
-        docs, consumed = stage(apply(spark, docs, sf_dir)), docs
+        docs, consumed = tidy(apply)(spark, docs, sf_dir), docs
         if number:
             release(consumed)
     return docs
