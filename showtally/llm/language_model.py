@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showtally.llm import hmm
@@ -27,6 +27,7 @@ _RUNS_AT_ONCE = 512
 _SYMBOL_BYTES_AT_ONCE = 2 << 20
 # Each state is smoothed toward the overall symbol shares, by this many tokens per symbol.
 _PRIOR_TOKENS_PER_SYMBOL = 0.25
+_TOTALS = ("smoothing", "n_texts", "n_tokens", "n_types")
 
 
 @dataclass(frozen=True)
@@ -114,6 +115,32 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def save_language_model(model: LanguageModel, folder: str) -> None:
+    """Write the model as Parquet tables in a new folder, to score other corpora with it later."""
+    vocabulary, spark = model.vocabulary, model.vocabulary.counts.sparkSession
+    arrays = {**model.chain._asdict(), "symbol_mass": vocabulary.symbol_mass}
+    parameters = {name: [values.tolist()] for name, values in arrays.items()}
+    parameters |= {name: [getattr(vocabulary, name)] for name in _TOTALS}
+    vocabulary.counts.write.parquet(f"{folder}/counts")
+    spark.createDataFrame(vocabulary.common.value).write.parquet(f"{folder}/common")
+    # These come last, so that a model whose save was interrupted cannot be loaded.
+    spark.createDataFrame(pa.table(parameters)).write.parquet(f"{folder}/parameters")
+
+
+def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
+    """Read what :func:`save_language_model` wrote. The full word counts stay on the cluster."""
+    parameters = spark.read.parquet(f"{folder}/parameters").first()
+    common = spark.read.parquet(f"{folder}/common").orderBy(F.desc("count"), "word").toArrow()
+    vocabulary = Vocabulary(
+        counts=spark.read.parquet(f"{folder}/counts"),
+        common=spark.sparkContext.broadcast(common),
+        symbol_mass=np.array(parameters["symbol_mass"]),
+        **{name: parameters[name] for name in _TOTALS},
+    )
+    chain = hmm.Hmm(*(np.array(parameters[name]) for name in hmm.Hmm._fields))
+    return LanguageModel(vocabulary, chain)
+
+
 def _sum_counts(chain: hmm.Hmm, sequences: DataFrame) -> np.ndarray:
     """The expectation step. Its result is as large as the chain, however large the corpus."""
     states = len(chain.start)

@@ -9,7 +9,12 @@ import numpy as np
 import pytest
 
 from showtally.llm import hmm
-from showtally.llm.language_model import fit_language_model, score_documents
+from showtally.llm.language_model import (
+    fit_language_model,
+    load_language_model,
+    save_language_model,
+    score_documents,
+)
 from showtally.llm.vocabulary import SYMBOL
 from tests.compare import assert_rows
 from tests.llm.helpers import ODD_ROWS, documents, words_of
@@ -102,9 +107,18 @@ def test_held_out_text_beats_word_counts_and_its_own_shuffle(spark, model):
     assert natural["score"] > shuffled["score"] + 10
 
 
-def test_a_model_of_no_rows_still_scores(spark):
+def test_a_saved_model_scores_as_the_fitted_one(spark, model, tmp_path):
+    corpus = documents(spark, [(1000, sentences(1000)), *ODD_ROWS[:-1]])
+    save_language_model(model, str(tmp_path))
+    loaded = load_language_model(spark, str(tmp_path))
+    assert_rows(score_documents(corpus, loaded), score_documents(corpus, model))
+
+
+def test_a_model_of_no_rows_still_scores(spark, tmp_path):
     nothing = documents(spark, [])
     model = fit_language_model(nothing, warm_up_steps=1, full_steps=1)
+    save_language_model(model, str(tmp_path))
+    assert load_language_model(spark, str(tmp_path)).vocabulary.n_tokens == 0
     assert score_documents(nothing, model).isEmpty()
     (row,) = score_documents(documents(spark, [(1, "two words")]), model).collect()
     assert row[:4] == pytest.approx((1, 3, 0, 0.0))
