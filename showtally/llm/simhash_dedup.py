@@ -39,14 +39,14 @@ def find_near_copies(
     *,
     shingle_words: int = 3,
     radius: int = 2,
-    key_blocks: int = 1,
+    key_blocks: int | None = None,
     tree_size: int = 1024,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``fingerprint``, and the smallest id it reaches, ``component_id``.
 
     Fingerprints link if they differ in at most ``radius`` bits. The other two options only affect
-    speed: more ``key_blocks`` file a fingerprint more often but under longer keys, which pays from
-    billions of documents on, and a tree holds about ``tree_size`` fingerprints at most.
+    speed. A tree holds about ``tree_size`` fingerprints at most. More ``key_blocks`` file each one
+    more often but under longer keys; by default there are :func:`enough_key_blocks`.
 
     A text with fewer words than a shingle is one shingle. A text without words, or null, has
     fingerprint 0 and links like any other. Rows without an id are left out; repeated rows each get
@@ -64,7 +64,9 @@ def find_near_copies(
         )
     )
     distinct = stage(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    trees = stage(_shard_trees(distinct, _key_masks(radius, key_blocks), tree_size))
+    n_distinct = distinct.count()
+    masks = _key_masks(radius, key_blocks or enough_key_blocks(n_distinct, radius, tree_size))
+    trees = stage(_shard_trees(distinct, n_distinct, masks, tree_size))
     stars = connected_components(_links(trees, radius)).toDF("fingerprint", "root")
 
     rooted = stage(
@@ -96,6 +98,20 @@ def simhash(text: bytes, shingle_words: int) -> int:
     return np.packbits(2 * votes > voters).view(np.int64).item()
 
 
+def enough_key_blocks(n_fingerprints: int, radius: int, tree_size: int) -> int:
+    """The number of blocks per key that makes a fingerprint visit the fewest trees.
+
+    Under keys that are too short, unrelated fingerprints crowd each shard, and the work grows with
+    the square of the corpus. At radius 2, one block suits up to some billions of fingerprints.
+    """
+
+    def visits(blocks: int) -> float:
+        n_keys = 2 ** (64 * blocks / (radius + blocks))
+        return math.comb(radius + blocks, blocks) * max(1, n_fingerprints / n_keys / tree_size)
+
+    return min(range(1, max(2, 65 - radius)), key=visits)
+
+
 def _key_masks(radius: int, key_blocks: int) -> list[int]:
     """Bit masks, on at least one of which any two fingerprints within the radius agree."""
     bits = np.left_shift(1, np.arange(64))
@@ -103,9 +119,11 @@ def _key_masks(radius: int, key_blocks: int) -> list[int]:
     return [sum(chosen) for chosen in combinations(blocks, key_blocks)]
 
 
-def _shard_trees(distinct: DataFrame, masks: list[int], tree_size: int) -> DataFrame:
+def _shard_trees(
+    distinct: DataFrame, n_distinct: int, masks: list[int], tree_size: int
+) -> DataFrame:
     # Shards are half full on average, so only those with a crowded key need several trees.
-    n_shards = max(1, math.ceil(2 * len(masks) * distinct.count() / tree_size))
+    n_shards = max(1, math.ceil(2 * len(masks) * n_distinct / tree_size))
     keys = (F.xxhash64(F.col("fingerprint").bitwiseAND(mask), F.lit(mask)) for mask in masks)
     shards = F.array_distinct(F.array(*(F.pmod(key, n_shards) for key in keys)))
     filed = distinct.select("fingerprint", F.explode(shards).alias("shard"))

@@ -9,7 +9,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from showtally.llm import bk_tree
-from showtally.llm.simhash_dedup import drop_near_copies, find_near_copies, simhash
+from showtally.llm.simhash_dedup import (
+    drop_near_copies,
+    enough_key_blocks,
+    find_near_copies,
+    simhash,
+)
 from tests.compare import assert_rows
 from tests.llm.helpers import ODD_ROWS, documents, prose, words_of
 from tests.llm.reachability import smallest_reachable
@@ -67,5 +72,11 @@ def test_components_equal_those_of_all_pairs(spark, options):
     assert sorted(row["doc_id"] for row in kept.collect()) == sorted(set(roots.values()))
 
 
+def test_keys_grow_with_the_corpus_and_the_radius():
+    assert [enough_key_blocks(n, 2, 1024) for n in (0, 10**9, 10**11, 10**13)] == [1, 1, 2, 3]
+    # At radius 8, three blocks make 165 keys of 5.4 trees each, and four make 495 keys of one.
+    assert [enough_key_blocks(10**9, radius, 1024) for radius in (0, 3, 8)] == [1, 2, 4]
+
+
 def test_no_rows(spark):
     assert find_near_copies(documents(spark, [])).isEmpty()
