@@ -11,10 +11,11 @@ from showtally.functions import ratings
 from showtally.functions.means import SCORE_TOTALS, mean_score, score_totals
 from showtally.functions.numbers import row_sum
 from showtally.functions.tags import elements_after, known_tags, set_label, split_tags, tag_set
+from showtally.operators.skew import lookup
 from showtally.operators.titles import with_median, with_numbers, with_rating
 from showtally.operators.totals import add_up
 from showtally.schema import COUNTERS, MISSING, VOTES
-from showtally.sources.scratch import stage, stage_measured
+from showtally.sources.scratch import stage, stage_measured, tidy
 
 
 def tag_occurrences(titles: DataFrame) -> DataFrame:
@@ -95,6 +96,7 @@ def genre_set_stats(titles: DataFrame) -> DataFrame:
     )
 
 
+@tidy
 def frequent_genre_sets(
     titles: DataFrame, min_titles: int = 10, min_share: Fraction = Fraction(1, 200)
 ) -> DataFrame:
@@ -125,7 +127,8 @@ def frequent_genre_sets(
         # A frequent set of n + 1 tags has n + 1 frequent subsets of n tags.
         if level.count() <= len(levels):
             break
-        branches = grown.join(level, "chosen", "left_semi")
+        growing = lookup(grown.where("size(rest) > 0"), level, ["chosen"], "rest", "left_semi")
+        branches = stage(growing)
 
     return reduce(DataFrame.unionByName, levels).select(
         *_describe_set("chosen"),
