@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from showtally.jobs.rejects import publish_with_rejects
 from showtally.operators import delivery
 from showtally.sources.catalog_csv import read_catalog_csv
-from showtally.sources.delivered_files import read_delivery
+from showtally.sources.delivered_files import open_delivery
 from showtally.sources.scratch import stage
 
 RowCheck = Callable[[DataFrame], DataFrame]
@@ -29,7 +29,9 @@ def load_files(
     """
     if verbatim:
         return _publish(read_catalog_csv(spark, source), {}, output, strict, bad_rows)
-    return load_lines(read_delivery(spark, source), output, strict=strict, bad_rows=bad_rows)
+    with open_delivery(spark, source) as files:
+        headers = delivery.file_headers(files.first_lines)
+        return _publish(*_parse(files.lines, headers), output, strict, bad_rows)
 
 
 def load_lines(
@@ -41,12 +43,17 @@ def load_lines(
     A strict run stops if there is any, or if ``bad_rows`` finds any in the new catalog, and leaves
     an earlier catalog in place.
     """
-    headers = stage(delivery.file_headers(lines))
+    return _publish(*_parse(lines, delivery.file_headers(lines)), output, strict, bad_rows)
+
+
+def _parse(lines: DataFrame, headers: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The catalog rows, and the tables of what had to be left out."""
+    headers = stage(headers)
     rejects = {
         "rejected_files": delivery.rejected_files(headers),
         "unreadable_lines": delivery.unreadable_lines(lines),
     }
-    return _publish(delivery.catalog_rows(lines, headers), rejects, output, strict, bad_rows)
+    return delivery.catalog_rows(lines, headers), rejects
 
 
 def _publish(

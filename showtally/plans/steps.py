@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showtally.functions import tags
+from showtally.jobs.load import load_files
 from showtally.jobs.rejects import publish_with_rejects
 from showtally.jobs.reports import digest, malformed_rows, publish_reports
 from showtally.operators import delivery, genres, summaries, tag_rankings, titles
 from showtally.operators import tag_stats as stats
 from showtally.operators.strict import accepted_rows, tagged_titles
 from showtally.schema import AUDIENCE, COUNTERS, CSV_HEADERS, MISSING
-from showtally.sources.delivered_files import read_delivery, write_delivery
+from showtally.sources.delivered_files import write_delivery
 from showtally.sources.scratch import scratch_folder, stage
 from showtally.sources.tables import read_catalog_lines, read_titles
 
@@ -19,10 +20,10 @@ _LIST_COLUMNS = ("genres", "studios", "producers", "licensors")
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog read from CSV files on disk, after restoring them from the archived lines."""
-    path = scratch_folder(spark, "delivery").child("files").path
-    write_delivery(read_catalog_lines(spark, data_dir), path)
-    lines = read_delivery(spark, path)
-    return delivery.catalog_rows(lines, stage(delivery.file_headers(lines))).select(*CSV_HEADERS)
+    work = scratch_folder(spark, "delivery")
+    files, output = work.child("files").path, work.child("output").path
+    write_delivery(read_catalog_lines(spark, data_dir), files)
+    return load_files(spark, files, output).select(*CSV_HEADERS)
 
 
 def drop_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:

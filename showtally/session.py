@@ -1,7 +1,8 @@
 """The Spark session: the settings that the library is tuned for, and running jobs side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -37,6 +38,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def fixed_file_splits(spark: SparkSession) -> Iterator[None]:
+    """Have all scans of the same files cut them alike, even if executors come and go meanwhile."""
+    setting = "spark.sql.files.minPartitionNum"
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, within the caller's job group."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -3,15 +3,67 @@
 For files on disk, ``file_id`` is the file's address.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from showtally.sources.scratch import stage
+from showtally.session import fixed_file_splits
+from showtally.sources.scratch import release, stage
+
+_SPLIT = ["file_id", "split_start"]
+
+
+class Delivery(NamedTuple):
+    """All numbered ``lines`` of some files, and their ``first_lines`` as a small table."""
+
+    lines: DataFrame
+    first_lines: DataFrame
+
+
+@contextmanager
+def open_delivery(spark: SparkSession, path: str) -> Iterator[Delivery]:
+    """A CSV file, or all files in and below a folder. They can be read until the block ends.
+
+    A large file is read by many tasks. One light pass notes the size and the first line of each
+    split. Later scans add the sizes of the earlier splits to their own count, so no line is copied
+    or sorted to find its number.
+    """
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    counted = locate_lines(text).withColumn("counter", F.monotonically_increasing_id())
+    with fixed_file_splits(spark):
+        splits = stage(describe_splits(counted))
+        lines = counted.join(splits.drop("first_line"), _SPLIT, "left")
+        first_splits = splits.where("lines_before = 0")
+        try:
+            yield Delivery(
+                lines.select("file_id", _line_number().alias("line_no"), "line_text"),
+                first_splits.selectExpr("file_id", "1L AS line_no", "first_line AS line_text"),
+            )
+        finally:
+            release(splits)
+
+
+def describe_splits(counted: DataFrame) -> DataFrame:
+    """Per split: ``first_line``, ``first_counter``, ``n_lines`` and the ``lines_before`` it."""
+    up_to_split = Window.partitionBy("file_id").orderBy("split_start")
+    # Beside a collecting aggregate, Spark hashes the groups where it would else sort all the text.
+    splits = counted.groupBy(*_SPLIT).agg(
+        F.collect_set("split_start").alias("starts"),
+        F.min_by("line_text", "counter").alias("first_line"),
+        F.min("counter").alias("first_counter"),
+        F.count("*").alias("n_lines"),
+    )
+    return splits.withColumn("lines_before", F.sum("n_lines").over(up_to_split) - F.col("n_lines"))
 
 
-def read_delivery(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered lines of a CSV file, or of all files in and below a folder."""
-    return number_lines(locate_lines(spark.read.text(path, lineSep="\n", recursiveFileLookup=True)))
+def _line_number() -> Column:
+    place = F.col("counter") - F.col("first_counter") + 1
+    fault = F.raise_error(F.format_string("%s changed while it was being read", "file_id"))
+    is_known = place.between(1, F.col("n_lines"))
+    return F.when(is_known, F.col("lines_before") + place).otherwise(fault)
 
 
 def locate_lines(text: DataFrame) -> DataFrame:
@@ -31,25 +83,6 @@ def with_line_order(located: DataFrame) -> DataFrame:
     return located.withColumn("line_no", F.struct("split_start", F.monotonically_increasing_id()))
 
 
-def number_lines(located: DataFrame) -> DataFrame:
-    """Number the lines of :func:`locate_lines` from 1 within their files.
-
-    A large file is read by many tasks. Each counts the lines of its own split, and the sizes of
-    the earlier splits are added afterwards, so no line is shuffled to find its number.
-    """
-    split = ["file_id", "split_start"]
-    counted = stage(located.withColumn("counter", F.monotonically_increasing_id()))
-    up_to_split = Window.partitionBy("file_id").orderBy("split_start")
-    shifts = (
-        counted.groupBy(*split)
-        .agg(F.count("*").alias("n_lines"), F.max("counter").alias("last_counter"))
-        .select(*split, (F.sum("n_lines").over(up_to_split) - F.col("last_counter")).alias("shift"))
-    )
-    return counted.join(stage(shifts), split).selectExpr(
-        "file_id", "counter + shift AS line_no", "line_text"
-    )
-
-
 def write_delivery(
     lines: DataFrame, path: str, *, by: tuple[str, ...] = (), lines_per_file: int = 1_000_000
 ) -> None:

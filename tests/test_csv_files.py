@@ -11,7 +11,7 @@ from showtally.errors import RejectedInputError
 from showtally.jobs.load import load_files
 from showtally.schema import CATALOG_LINES, CSV_HEADERS, REQUIRED_COLUMNS, TITLES
 from showtally.sources.catalog_csv import read_catalog_csv, read_exported_csv, write_catalog_csv
-from showtally.sources.delivered_files import read_delivery, write_delivery
+from showtally.sources.delivered_files import open_delivery, write_delivery
 from tests.builders import csv_text, frame, title
 from tests.compare import assert_rows
 
@@ -23,12 +23,33 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, configure, tmp_pa
         (tmp_path / name).write_text("".join(f"{name} {n + 1}\n" for n in range(length)))
     assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 8
 
-    lines = read_delivery(spark, str(tmp_path)).collect()
+    with open_delivery(spark, str(tmp_path)) as files:
+        lines = files.lines.collect()
+        assert_rows(files.first_lines, [tuple(line) for line in lines if line["line_no"] == 1])
     assert len(lines) == sum(lengths.values())
     for file, line_no, text in lines:
         assert text == f"{file.rpartition('/')[2]} {line_no}"
 
 
+def test_line_numbers_hold_when_the_cluster_shrinks(spark, configure, tmp_path):
+    configure({"spark.sql.files.openCostInBytes": "1"})
+    (tmp_path / "file").write_text("".join(f"{n + 1}\n" for n in range(900)))
+    with open_delivery(spark, str(tmp_path)) as files:
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", "1")
+        try:
+            assert files.lines.where("string(line_no) = line_text").count() == 900
+        finally:
+            spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
+
+
+def test_a_file_that_gains_lines_in_mid_load_is_named(spark, tmp_path):
+    (tmp_path / "file").write_text("one line\n")
+    with open_delivery(spark, str(tmp_path)) as files:
+        (tmp_path / "file").write_text("two\nmore\n")
+        with pytest.raises(SparkRuntimeException, match="file changed while"):
+            files.lines.collect()
+
+
 def test_files_load_whatever_their_layout_and_encoding_marks(spark, tmp_path):
     (tmp_path / "in" / "nested").mkdir(parents=True)
     wide = csv_text([title(1, studios="One, Two")], list(CSV_HEADERS)[::-1])

@@ -11,6 +11,7 @@ from showtally.operators import delivery, summaries, tag_rankings, tag_stats, ti
 from showtally.operators.ordering import walk_groups
 from showtally.plans.listing import named_queries
 from showtally.schema import AUDIENCE
+from showtally.sources.delivered_files import describe_splits, open_delivery
 from showtally.sources.folders import Folder
 from showtally.sources.published import BucketedTable
 from showtally.sources.scratch import stage
@@ -161,3 +162,14 @@ def test_a_batch_meets_the_stored_rows_without_moving_them(spark, tmp_path, conf
     assert len(merged.inputFiles()) <= 2 * 8
     assert resumed.matched(spark.range(2000), "left_semi").count() == 1010
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+def test_delivered_text_is_neither_copied_nor_sorted(spark, tmp_path, explain):
+    (tmp_path / "file").write_text("header\nline\n")
+    with open_delivery(spark, str(tmp_path)) as files:
+        assert "FileScan text" in explain(files.lines)
+        assert "FileScan text" not in explain(files.first_lines)
+    counted = spark.range(9).selectExpr(
+        "id % 2 AS file_id", "id % 3 AS split_start", "id AS counter", "string(id) AS line_text"
+    )
+    assert "SortAggregate" not in explain(describe_splits(counted))
