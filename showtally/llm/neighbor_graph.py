@@ -10,13 +10,13 @@ another way.
 import math
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import batched
+from itertools import batched, count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from showtally.errors import NotConvergedError
@@ -28,10 +28,14 @@ from showtally.sources.scratch import release, stage
 
 _SIGNATURE_BITS = 62
 _GROUPS_AT_ONCE = 256
-_ROWS_AT_ONCE = 1024
+_ROWS_AT_ONCE = 256
+# Draws of probes double in size so many times, which bounds a broadcast but not their number.
+_DRAW_DOUBLINGS = 3
 _PROPOSALS = "node long, neighbor long, cosine double"
 # Below any cosine: the floor of a list that still has room.
 _NO_FLOOR = -2.0
+# Stands for a chance of 0 where its logarithm is taken.
+_TINY = 1e-12
 
 
 @dataclass(frozen=True)
@@ -39,9 +43,11 @@ class Descent:
     """How to search.
 
     Lists hold ``neighbors`` points and double up to ``doublings`` times. ``trees`` trees with
-    leaves of about ``leaf_size`` seed them, and as many more are added after each failed audit. The
-    audit compares ``probes`` points, the only ones broadcast, with all others. The search ends once
-    recall reaches ``min_recall`` and a round has raised the number of links by at most
+    leaves of about ``leaf_size`` seed them. More are added until a pair at the threshold has shared
+    a leaf with a chance of ``min_recall``, however deep the leaves lie, and after each failed
+    audit. The audit compares ``probes`` points with all others, and draws more until
+    ``linked_probes`` uncrowded ones have links or no point is left. The search ends once recall
+    reaches ``min_recall`` and a round has raised the uncrowded points' links by at most
     ``min_gain``.
     """
 
@@ -54,6 +60,7 @@ class Descent:
     min_recall: float = 0.98
     min_gain: float = 0.005
     max_rounds: int = 30
+    linked_probes: int = 200
 
     @property
     def max_neighbors(self) -> int:
@@ -76,20 +83,26 @@ def build_neighbor_graph(points: DataFrame, search: Descent) -> NeighborGraph:
     """
     keep_batches_small(points.sparkSession)
     is_link = F.col("cosine") >= search.threshold
-    truth = stage(_true_link_counts(points, search))
-    lists, connections, n_links, recall = None, [], 0, 0.0
+    truth = _true_link_counts(points, search)
+    lists, connections, forests, planted, trees, recall = None, [], [], 0, search.trees, 0.0
     for step in range(search.max_rounds):
         meetings = [] if lists is None else [_neighborhoods(lists, search)]
-        if lists is None or recall < search.min_recall:
-            meetings.append(_leaves(points, search, seed=step))
+        if trees:
+            forests.append(stage(_leaves(points, search, trees, seed=step)))
+            meetings.append(forests[-1].drop("chance"))
         proposals = stage(_compare(reduce(DataFrame.unionByName, meetings), points, lists, search))
         connections.append(stage(proposals.where("cosine IS NULL").drop("cosine").distinct()))
         lists, previous = stage(_merge(lists, proposals.dropna(), search)), lists
         release(proposals, *([] if previous is None else [previous]))
 
-        n_links, n_earlier = lists.where(is_link).count(), n_links
+        if trees:
+            planted += trees
+            lacking = _lacking_trees(reduce(DataFrame.union, forests), planted, lists, search)
         recall = _recall(lists.where(is_link), truth, search)
-        if step and recall >= search.min_recall and n_links <= n_earlier * (1 + search.min_gain):
+        # The lacking trees are spread over half of the rounds left, to keep each shuffle small.
+        portion = math.ceil(lacking / max((search.max_rounds - step) // 2, 1))
+        trees = max(search.trees, portion) if lacking or recall < search.min_recall else 0
+        if step and not trees and _has_settled(lists.where(is_link), search):
             return NeighborGraph(lists, reduce(DataFrame.union, connections), recall)
     raise NotConvergedError(f"recall is {recall:.3f} after {search.max_rounds} rounds")
 
@@ -100,23 +113,52 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.sqrt(np.vecdot(scaled, scaled))[:, None]
 
 
-def _leaves(points: DataFrame, search: Descent, seed: int) -> DataFrame:
+def _leaves(points: DataFrame, search: Descent, trees: int, seed: int) -> DataFrame:
     """Meetings of the points on the same side of some random hyperplanes.
 
     A leaf that is too full is cut by further hyperplanes and, if these cannot part it, by hash.
+    ``chance`` is how likely a link at the threshold is to survive all cuts around the point.
     """
     depth = (max(points.count() - 1, 0) // search.leaf_size).bit_length()
-    signed = stage(
-        points.mapInArrow(
-            partial(_sign, search.trees, seed), "node long, width long, signatures array<long>"
-        )
-    )
+    sign = partial(_sign, trees, seed)
+    signed = stage(points.mapInArrow(sign, "node long, width long, signatures array<long>"))
     sides = signed.select("node", "width", F.posexplode("signatures").alias("tree", "signature"))
     leaves = sides.withColumn("meeting", F.xxhash64("width", "tree", F.col("signature") % 2**depth))
-    for bits in (F.shiftright("signature", depth), F.xxhash64("node", "tree", F.lit(seed))):
+    same_side = 1 - math.acos(min(max(search.threshold, -1), 1)) / math.pi
+    leaves = leaves.withColumn("chance", F.lit(same_side**depth))
+    for bits, survival in (
+        (F.shiftright("signature", depth), same_side),
+        (F.xxhash64("node", "tree", F.lit(seed)), 0.5),
+    ):
         parts = split_groups(leaves, ["meeting"], bits, 2 * search.leaf_size)
-        leaves = parts.withColumn("meeting", F.xxhash64("meeting", "part")).drop("part", "parts")
-    return leaves.selectExpr("struct(width, meeting AS id) AS meeting", "node", "true AS fresh")
+        chance = F.col("chance") * F.pow(survival, F.log2("parts"))
+        cut = {"meeting": F.xxhash64("meeting", "part"), "chance": chance}
+        leaves = parts.withColumns(cut).drop("part", "parts")
+    return leaves.selectExpr(
+        "struct(width, meeting AS id) AS meeting", "node", "true AS fresh", "chance"
+    )
+
+
+def _lacking_trees(leaves: DataFrame, planted: int, lists: DataFrame, search: Descent) -> int:
+    """How many more trees it takes for the uncrowded points' weakest links to meet often enough."""
+    never = F.exp(F.sum(F.log(F.greatest(1 - F.col("chance"), F.lit(_TINY)))))
+    missed = (
+        leaves.groupBy("node")
+        .agg(never.alias("missed"))
+        .join(lists.where("crowded").select("node").distinct(), "node", "left_anti")
+        .agg(F.avg("missed"))
+        .first()[0]
+    )
+    allowed = max(1 - search.min_recall, _TINY)
+    if missed is None or missed <= allowed:
+        return 0
+    return math.ceil(planted * (math.log(allowed) / min(math.log(missed), -_TINY) - 1))
+
+
+def _has_settled(links: DataFrame, search: Descent) -> bool:
+    """Whether the last round added few links, leaving aside the full lists of crowded points."""
+    counts = dict(links.where("NOT crowded").groupBy("fresh").count().collect())
+    return counts.get(True, 0) <= counts.get(False, 0) * search.min_gain
 
 
 def _neighborhoods(lists: DataFrame, search: Descent) -> DataFrame:
@@ -178,25 +220,47 @@ def _merge(lists: DataFrame | None, proposals: DataFrame, search: Descent) -> Da
 
 def _true_link_counts(points: DataFrame, search: Descent) -> DataFrame:
     """By brute force, ``n_true`` links for each probe that has any."""
-    shuffled = points.select("node", "vector").orderBy(F.xxhash64("node"))
-    probes = shuffled.limit(search.probes).toArrow()
+    undrawn = points.select("node", "vector", F.xxhash64("node").alias("lot"))
+    draws, n_linked = [], 0
+    for draw in count():
+        size = search.probes << min(draw, _DRAW_DOUBLINGS)
+        probes = undrawn.orderBy("lot").limit(size).toArrow()
+        draws.append(_probe(points, probes, search.threshold))
+        n_linked += draws[-1].where(F.col("n_true") < search.max_neighbors).count()
+        if n_linked >= search.linked_probes or probes.num_rows < max(size, 1):
+            return reduce(DataFrame.union, draws)
+        undrawn = undrawn.where(F.col("lot") > probes["lot"][-1].as_py())
+
+
+def _probe(points: DataFrame, probes: pa.Table, threshold: float) -> DataFrame:
     nodes = probes["node"].to_numpy()
     blocks = _by_width(probes["vector"].combine_chunks())
     shared = points.sparkSession.sparkContext.broadcast(
         {units.shape[1]: (nodes[rows], units) for rows, units in blocks}
     )
-    return (
-        points.mapInArrow(partial(_count_links, shared, search.threshold), "node long, n_true long")
+    truth = stage(
+        points.mapInArrow(partial(_count_links, shared, threshold), "node long, n_true long")
         .groupBy("node")
         .agg(F.sum("n_true").alias("n_true"))
     )
+    shared.destroy()
+    return truth
 
 
 def _recall(links: DataFrame, truth: DataFrame, search: Descent) -> float:
     """The mean share of a probe's links that its list holds, as far as a list can hold them."""
-    found = links.join(F.broadcast(truth), "node", "left_semi").groupBy("node").count()
+    found = links.join(truth, "node", "left_semi").groupBy("node").count()
     share = F.coalesce("count", F.lit(0)) / F.least("n_true", F.lit(search.max_neighbors))
-    return truth.join(found, "node", "left").agg(F.coalesce(F.avg(share), F.lit(1.0))).first()[0]
+    return _lower_mean(truth.join(found, "node", "left"), share, search)
+
+
+def _lower_mean(probes: DataFrame, share: Column, search: Descent) -> float:
+    """The mean over the crowded or the uncrowded probes, whichever is lower.
+
+    There are no probes only if every point was drawn and none has a link, so that none is missed.
+    """
+    means = probes.groupBy(F.col("n_true") >= search.max_neighbors).agg(F.avg(share))
+    return min((mean for _, mean in means.collect()), default=1.0)
 
 
 def _by_width(vectors: pa.ListArray) -> list[tuple[np.ndarray, np.ndarray]]:

@@ -28,6 +28,11 @@ def all_pairs(vectors: np.ndarray) -> list[tuple]:
     return [(n, int(linked[n].sum()) - 1, roots[n], roots[n] == n) for n in range(len(vectors))]
 
 
+def pairs_at(cosine: float, n_pairs: int, random: np.random.Generator) -> np.ndarray:
+    axes = np.linalg.qr(random.normal(size=(n_pairs, 64, 2))).Q
+    return np.vstack([axes[:, :, 0], axes @ [cosine, math.sqrt(1 - cosine**2)]])
+
+
 def test_pairs_clusters_crowds_and_odd_vectors(spark):
     random = np.random.default_rng(0)
 
@@ -71,5 +76,14 @@ def test_descent_finds_what_the_trees_missed(spark):
     assert found[0]["audited_recall"] >= 0.95
 
 
+def test_a_crowd_does_not_hide_missed_pairs_from_the_audit(spark):
+    random = np.random.default_rng(2)
+    crowd = random.normal(size=64) + 0.01 * random.normal(size=(1500, 64))
+    vectors = np.vstack([pairs_at(0.901, 40, random), crowd, random.normal(size=(3000, 64))])
+    search = Descent(trees=4, leaf_size=40, probes=100)
+    found = find_similar_vectors(embeddings(spark, numbered(vectors)), search)
+    assert found.where("vec_id < 80 AND n_links = 1").count() >= 78
+
+
 def test_no_rows(spark):
     assert find_similar_vectors(embeddings(spark, [])).isEmpty()
