@@ -3,6 +3,9 @@
 No pair is ever listed. Crowded points within half the threshold angle of their component's center,
 its core, are all linked with each other, so those links follow from the core's size. The other
 pairs that involve a crowded point are compared in tiles of bounded size, which report only counts.
+
+The search may miss every link between a crowd and another component. So each tile of crowded points
+is first compared with all outside points that the triangle inequality does not rule out.
 """
 
 import math
@@ -13,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showtally.llm.batches import Batches, groups_in
+from showtally.llm.batches import Batches, groups_in, lists_of
 from showtally.llm.neighbor_graph import unit_rows
 from showtally.operators.skew import lookup, split_groups
 from showtally.session import shuffle_partitions
@@ -21,6 +24,45 @@ from showtally.sources.scratch import stage
 
 # Keeps rounding errors from admitting a point to the core.
 _SAFETY = 1e-9
+# Keeps rounding errors, which the arc cosine magnifies, from putting a point out of a tile's reach.
+_ANGLE_SAFETY = 1e-6
+
+
+def find_bridges(members: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    """A written ``root`` and ``other_root`` for all components that a crowded point's link joins.
+
+    ``members`` is as for :func:`count_crowded_links`, but its components may be incomplete.
+    """
+    by_node, points = F.xxhash64("node"), F.collect_list(F.struct("root", "vector"))
+    tiles = stage(
+        split_groups(members.where("crowded"), ["root"], by_node, tile_size)
+        .groupBy("root", "part")
+        .agg(F.min("node").alias("tile"), points.alias("points"))
+    )
+    balls = stage(
+        tiles.mapInArrow(
+            partial(_enclose, threshold), "root long, tile long, vector array<double>, reach double"
+        )
+    )
+    near = stage(
+        _blocks(members.select("node", "root", "vector"), "node", tile_size)
+        .crossJoin(stage(_blocks(balls, "tile", tile_size)))
+        .toDF("points", "balls")
+        .mapInArrow(_within_reach, "node long, tile long")
+    )
+    if near.isEmpty():
+        return near.toDF("root", "other_root")
+    visitors = stage(
+        split_groups(near, ["tile"], by_node, tile_size)
+        .join(members, "node")
+        .groupBy("tile", "part")
+        .agg(points.alias("visitors"))
+    )
+    return stage(
+        lookup(visitors, tiles.select("tile", "points"), ["tile"], "part")
+        .mapInArrow(partial(_bridge, threshold), "root long, other_root long")
+        .distinct()
+    )
 
 
 def count_crowded_links(members: DataFrame, threshold: float, tile_size: int) -> DataFrame:
@@ -72,6 +114,53 @@ def _count_in_tiles(placed: DataFrame, threshold: float, tile_size: int) -> Data
     return pairs.mapInArrow(partial(_count, threshold), "node long, n_links long")
 
 
+def _blocks(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """The rows, collected into blocks of about ``size`` vectors of one length."""
+    block = F.pmod(F.xxhash64(key), max(math.ceil(rows.count() / size), 1))
+    return (
+        rows.withColumn("block", block)
+        .repartition(shuffle_partitions(rows.sparkSession), "block")
+        .groupBy("block", F.size("vector"))
+        .agg(F.collect_list(F.struct(*rows.columns)).alias("rows"))
+        .select("rows")
+    )
+
+
+def _enclose(threshold: float, batches: Batches) -> Batches:
+    """Each tile's most central point, and the least cosine to it of any link of the tile."""
+    for batch in batches:
+        centers, reaches = [], []
+        for tile in groups_in(batch["points"]):
+            units = unit_rows(tile["vector"])
+            centers.append(units[np.argmax(units @ units.sum(axis=0))].copy())
+            angles = np.arccos(np.clip([(units @ centers[-1]).min(), threshold], -1, 1))
+            angle = angles.sum() + _ANGLE_SAFETY
+            reaches.append(math.cos(angle) if angle < math.pi else -math.inf)
+        yield (
+            batch.select(["root", "tile"])
+            .append_column("vector", lists_of(centers))
+            .append_column("reach", pa.array(reaches))
+        )
+
+
+def _within_reach(batches: Batches) -> Batches:
+    for batch in batches:
+        for points, balls in zip(groups_in(batch["points"]), groups_in(batch["balls"])):
+            if points["vector"].shape[1] == balls["vector"].shape[1]:
+                is_near = unit_rows(points["vector"]) @ balls["vector"].T >= balls["reach"]
+                point, ball = np.nonzero(is_near & (points["root"][:, None] != balls["root"]))
+                yield pa.record_batch({"node": points["node"][point], "tile": balls["tile"][ball]})
+
+
+def _bridge(threshold: float, batches: Batches) -> Batches:
+    for batch in batches:
+        for tile, visitors in zip(groups_in(batch["points"]), groups_in(batch["visitors"])):
+            linked = unit_rows(visitors["vector"]) @ unit_rows(tile["vector"]).T >= threshold
+            others = np.unique(visitors["root"][linked.any(axis=1)])
+            roots = np.full(len(others), tile["root"][0])
+            yield pa.record_batch({"root": roots, "other_root": others})
+
+
 def _count(threshold: float, batches: Batches) -> Batches:
     for batch in batches:
         for left, right in zip(groups_in(batch["left_points"]), groups_in(batch["right_points"])):

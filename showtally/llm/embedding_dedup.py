@@ -1,16 +1,16 @@
 """Near-duplicates by the cosine of their embeddings, from a graph refined by NN-descent.
 
 Identical vectors are searched once. The graph's edges at or above the threshold are the links.
-Where a point has more of them than a list holds, its links within its component are counted
-exactly.
+Where a point has more of them than a list holds, its links are found and counted exactly, also
+those that lead out of its component in the graph.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showtally.llm.components import connected_components
-from showtally.llm.crowded_links import count_crowded_links
-from showtally.llm.neighbor_graph import Descent, build_neighbor_graph
+from showtally.llm.crowded_links import count_crowded_links, find_bridges
+from showtally.llm.neighbor_graph import Descent, audit, build_neighbor_graph
 from showtally.operators.skew import lookup
 from showtally.sources.scratch import stage, tidy
 
@@ -25,8 +25,8 @@ def find_similar_vectors(
 ) -> DataFrame:
     """Per ``vec_id``: ``n_links``, the smallest id it reaches, ``component_id``, and ``kept``.
 
-    No pair below ``search.threshold`` is ever linked. ``audited_recall`` is the share of links that
-    the search was measured to find.
+    No pair below ``search.threshold`` is ever linked. ``audited_recall`` is the share of their true
+    links that probes have in the result: the crowded or the uncrowded ones, whichever fare worse.
 
     An ``embedding`` that is null, empty or zero, or holds a null or non-finite value, links with
     nothing, and so do vectors of different lengths. Rows without an id are left out, and of rows
@@ -53,15 +53,25 @@ def find_similar_vectors(
 
     counts = _count_listed_links(graph.lists.where(F.col("cosine") >= search.threshold), members)
     if not members.where("crowded").isEmpty():
+        members = _bridged(members, find_bridges(members, search.threshold, tile_size))
         counts = counts.unionByName(count_crowded_links(members, search.threshold, tile_size))
-    totals = counts.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    totals = stage(counts.groupBy("node").agg(F.sum("n_links").alias("n_links")))
     answers = lookup(rows, members.join(totals, "node", "left"), ["vector"], "vec_id", "left")
     return answers.selectExpr(
         "vec_id",
         "coalesce(n_links, 0) + coalesce(copies - 1, 0) AS n_links",
         "coalesce(root, vec_id) AS component_id",
         "coalesce(root, vec_id) = vec_id AS kept",
-    ).withColumn("audited_recall", F.lit(graph.recall))
+    ).withColumn("audited_recall", F.lit(audit(totals, graph, search)))
+
+
+def _bridged(members: DataFrame, bridges: DataFrame) -> DataFrame:
+    """The members, with one ``root`` for the components that the bridges join."""
+    if bridges.isEmpty():
+        return members
+    merges = connected_components(bridges).toDF("root", "merged")
+    moved = lookup(members, merges, ["root"], "node", "left")
+    return stage(moved.withColumn("root", F.coalesce("merged", "root")).drop("merged"))
 
 
 def _count_listed_links(links: DataFrame, members: DataFrame) -> DataFrame:

@@ -31,6 +31,7 @@ _GROUPS_AT_ONCE = 256
 _ROWS_AT_ONCE = 256
 # Draws of probes double in size so many times, which bounds a broadcast but not their number.
 _DRAW_DOUBLINGS = 3
+_TRUTH = "node long, n_true long, n_true_copies long"
 _PROPOSALS = "node long, neighbor long, cosine double"
 # Below any cosine: the floor of a list that still has room.
 _NO_FLOOR = -2.0
@@ -69,16 +70,17 @@ class Descent:
 
 
 class NeighborGraph(NamedTuple):
-    """The ``lists``, edges that ``connect`` whatever the links seen do, and the recall."""
+    """The ``lists``, edges that ``connect`` what the links seen do, and the audit's ``truth``."""
 
     lists: DataFrame
     connect: DataFrame
-    recall: float
+    truth: DataFrame
 
 
 def build_neighbor_graph(points: DataFrame, search: Descent) -> NeighborGraph:
     """Search a written table of distinct ``node`` ids and finite, non-zero ``vector`` values.
 
+    Each point counts for its ``copies`` in :func:`audit`.
     A list is rows of ``node``, ``neighbor``, ``cosine`` and the node's ``crowded``.
     """
     keep_batches_small(points.sparkSession)
@@ -103,10 +105,16 @@ def build_neighbor_graph(points: DataFrame, search: Descent) -> NeighborGraph:
         portion = math.ceil(lacking / max((search.max_rounds - step) // 2, 1))
         trees = max(search.trees, portion) if lacking or recall < search.min_recall else 0
         if step and not trees and _has_settled(lists.where(is_link), search):
-            return NeighborGraph(lists, reduce(DataFrame.union, connections), recall)
+            return NeighborGraph(lists, reduce(DataFrame.union, connections), truth)
     raise NotConvergedError(f"recall is {recall:.3f} after {search.max_rounds} rounds")
 
 
+def audit(totals: DataFrame, graph: NeighborGraph, search: Descent) -> float:
+    """The mean share of all of a probe's links, to copies too, that its final ``n_links`` holds."""
+    share = F.coalesce("n_links", F.lit(0)) / F.col("n_true_copies")
+    return _lower_mean(graph.truth.join(totals, "node", "left"), share, search)
+
+
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
     """The rows in double precision and of length 1, scaled first lest their squares overflow."""
     scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True).astype(np.float64)
@@ -219,7 +227,7 @@ def _merge(lists: DataFrame | None, proposals: DataFrame, search: Descent) -> Da
 
 
 def _true_link_counts(points: DataFrame, search: Descent) -> DataFrame:
-    """By brute force, ``n_true`` links for each probe that has any."""
+    """By brute force, ``n_true`` links to ``n_true_copies`` rows for each probe that has any."""
     undrawn = points.select("node", "vector", F.xxhash64("node").alias("lot"))
     draws, n_linked = [], 0
     for draw in count():
@@ -239,9 +247,9 @@ def _probe(points: DataFrame, probes: pa.Table, threshold: float) -> DataFrame:
         {units.shape[1]: (nodes[rows], units) for rows, units in blocks}
     )
     truth = stage(
-        points.mapInArrow(partial(_count_links, shared, threshold), "node long, n_true long")
+        points.mapInArrow(partial(_count_links, shared, threshold), _TRUTH)
         .groupBy("node")
-        .agg(F.sum("n_true").alias("n_true"))
+        .agg(F.sum("n_true").alias("n_true"), F.sum("n_true_copies").alias("n_true_copies"))
     )
     shared.destroy()
     return truth
@@ -294,8 +302,15 @@ def _count_links(probes: Broadcast, threshold: float, batches: Batches) -> Batch
                 if units.shape[1] in probes.value:
                     nodes, probe_units = probes.value[units.shape[1]]
                     is_other = nodes[:, None] != block["node"].to_numpy()[rows]
-                    counts = ((probe_units @ units.T >= threshold) & is_other).sum(axis=1)
-                    yield pa.record_batch({"node": nodes[counts > 0], "n_true": counts[counts > 0]})
+                    linked = (probe_units @ units.T >= threshold) & is_other
+                    linked = linked[has_links := linked.any(axis=1)]
+                    yield pa.record_batch(
+                        {
+                            "node": nodes[has_links],
+                            "n_true": linked.sum(axis=1),
+                            "n_true_copies": linked @ block["copies"].to_numpy()[rows],
+                        }
+                    )
 
 
 def _propose(search: Descent, batches: Batches) -> Batches:

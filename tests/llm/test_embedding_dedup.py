@@ -85,5 +85,16 @@ def test_a_crowd_does_not_hide_missed_pairs_from_the_audit(spark):
     assert found.where("vec_id < 80 AND n_links = 1").count() >= 78
 
 
+def test_linked_crowds_that_share_no_leaf_are_one_component(spark):
+    random = np.random.default_rng(3)
+    centers = pairs_at(0.91, 10, random)
+    vectors = np.repeat(centers, 40, axis=0) + 1e-6 * random.normal(size=(800, 64))
+    found = find_similar_vectors(
+        embeddings(spark, numbered(vectors)), Descent(trees=1, leaf_size=64), tile_size=30
+    )
+    assert found.where("kept").count() == 10
+    assert_rows(found, [(*row, 1.0) for row in all_pairs(vectors)])
+
+
 def test_no_rows(spark):
     assert find_similar_vectors(embeddings(spark, [])).isEmpty()
