@@ -13,7 +13,7 @@ Anchor = tuple[int, int]
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # A passage ends where its score has fallen by more than so many edits in a row would cost.
-_MAX_EDITS_IN_A_ROW = 12
+MAX_EDITS_IN_A_ROW = 12
 
 
 class Passage(NamedTuple):
@@ -31,6 +31,18 @@ def word_hashes(text: bytes) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, text.lower().split()), np.uint64)
 
 
+def kmer_hashes(words: np.ndarray, k: int) -> np.ndarray:
+    """A 64-bit hash of each run of k words."""
+    if len(words) < k:
+        return np.empty(0, np.int64)
+    return np.correlate(words, np.full(k, _ODD_MULTIPLIER).cumprod()).view(np.int64)
+
+
+def cost_of_edit(min_identity: float) -> float:
+    """The matches that make up for an edit, rounded so that exactly ``min_identity`` is enough."""
+    return round(min_identity / max(1 - min_identity, 1e-12), 9)
+
+
 def minimizers(words: np.ndarray, k: int, window: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash and position of each k-mer that is the smallest of ``window`` consecutive ones.
 
@@ -39,7 +51,7 @@ def minimizers(words: np.ndarray, k: int, window: int) -> tuple[np.ndarray, np.n
     """
     if len(words) < k + window - 1:
         return np.empty(0, np.int64), np.empty(0, np.int32)
-    kmers = np.correlate(words, np.full(k, _ODD_MULTIPLIER).cumprod()).view(np.int64)
+    kmers = kmer_hashes(words, k)
     n_windows = len(kmers) - window + 1
     windows = np.ndarray((n_windows, window), np.int64, kmers, strides=kmers.strides * 2)
     chosen = np.zeros(len(kmers), bool)
@@ -154,7 +166,7 @@ def align(
         )
         if size
     ]
-    edit_cost = min_identity / max(1 - min_identity, 1e-12)
+    edit_cost = cost_of_edit(min_identity)
     first = 0
     while first < len(blocks):
         last, edits = _best_stretch(blocks, first, edit_cost)
@@ -207,7 +219,7 @@ def _best_stretch(
         start, source_start, size = blocks[index - 1]
         next_start, next_source, next_size = blocks[index]
         edits += max(next_start - start, next_source - source_start) - size
-        if matches - edit_cost * edits < max(0, best_score - edit_cost * _MAX_EDITS_IN_A_ROW):
+        if matches - edit_cost * edits < max(0, best_score - edit_cost * MAX_EDITS_IN_A_ROW):
             break
         matches += next_size
         if (score := matches - edit_cost * edits) >= best_score:

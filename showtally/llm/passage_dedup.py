@@ -8,6 +8,9 @@ sources.
 A passage can hide behind short quotations of it, which then hold the first occurrence of each of
 its seeds. So wherever all seeds repeat and yet no passage was found, a second round takes every run
 of a passage's least length as a seed. The first occurrence of such a seed is always a true source.
+
+Both are shortcuts that settle the bulk of the copies cheaply. The words they leave are searched
+exhaustively by :mod:`showtally.llm.edited_passages`, with seeds that no passage can lack.
 """
 
 from collections.abc import Iterator
@@ -21,6 +24,8 @@ from pyspark.sql import functions as F
 from showtally.llm import chaining
 from showtally.llm.batches import Batches, bounded, groups_in, keep_batches_small, lists_of, rows_in
 from showtally.llm.corpus import enclose, one_per_id, restore, whole_text
+from showtally.llm.edited_passages import add_edited_passages
+from showtally.llm.extension import Criteria
 from showtally.operators.skew import lookup, split_groups
 from showtally.sources.scratch import release, stage
 
@@ -48,8 +53,9 @@ def find_repeated_passages(
     ``start``, ``end``, ``source_start`` and ``source_end`` count words from 0, ends excluded, and
     ``identity`` is the share of the alignment that matches. White space and the case of A-Z are
     ignored. Outside the passages, no two documents share ``min_words`` words in a row. An edited
-    passage without so long a run is found through any one seed that first occurs in a copy of it,
-    and has a seed in every ``seed_words + window - 1`` unedited words. Passages may overlap.
+    passage is found however its edits are spread, if each of its beginnings and endings has
+    ``min_identity`` and no part of it costs more than twelve edits in a row. ``seed_words`` and
+    ``window`` only tune the shortcut that goes first. Passages may overlap.
 
     Null, empty and short texts have no passages. Rows without an id are left out, and of rows that
     share one, the greatest text counts. Other columns are ignored, and no rows give no rows.
@@ -72,7 +78,7 @@ def find_repeated_passages(
         passages = passages.union(align(chains, doubted.drop("stretches"))).distinct()
         release(doubted, chains)
     release(stretches)
-    return passages
+    return add_edited_passages(texts, passages, Criteria(min_words, min_identity))
 
 
 def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -115,6 +116,22 @@ def test_a_passage_is_found_though_all_its_seeds_first_occur_in_short_quotations
     assert sorted(map(tuple, cuts)) == [(101, 90, [100]), (102, 90, [100]), (202, 200, [201])]
 
 
+def test_passages_are_found_however_evenly_their_edits_are_spread(spark):
+    # Made-up copies, with a word changed, inserted or dropped after every few.
+    rows, expected = [], {}
+    for number, (run, edit, _) in enumerate(product((4, 5, 7, 9, 11, 19), range(3), range(4))):
+        words, source, copy = prose(run * (60 // run + 1), number).split(), [], []
+        for start in range(0, len(words), run):
+            source += [f"old{number}"] * (start > 0 and edit != 1) + words[start : start + run]
+            copy += [f"new{number}"] * (start > 0 and edit != 2) + words[start : start + run]
+        rows.append((number, " ".join([prose(20, 1000 + number), *source])))
+        rows.append((100 + number, " ".join([*copy, prose(20, 2000 + number)])))
+        expected[100 + number] = len(copy)
+    corpus = documents(spark, rows)
+    cleaned = remove_passages(corpus, find_repeated_passages(corpus)).where("removed_words > 0")
+    assert dict(cleaned.select("doc_id", "removed_words").collect()) == expected
+
+
 def test_a_chain_that_strays_to_an_earlier_repeat_still_yields_the_whole_passage():
     passage = list(range(55))
     source = [*passage[:20], *range(100, 130), *passage]
