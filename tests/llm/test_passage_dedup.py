@@ -116,6 +116,15 @@ def test_a_passage_is_found_though_all_its_seeds_first_occur_in_short_quotations
     assert sorted(map(tuple, cuts)) == [(101, 90, [100]), (102, 90, [100]), (202, 200, [201])]
 
 
+def test_an_edited_passage_is_found_behind_short_quotations(spark):
+    words = prose(90, 1).split()
+    rows = [(n, f"{prose(60, 100 + n)} {' '.join(words[n : n + 40])}") for n in range(0, 60, 10)]
+    # A made-up edit that leaves no 50 equal words in a row.
+    rows += [(100, " ".join(words)), (101, " ".join([prose(5, 2), *words[:45], "x", *words[46:]]))]
+    found = find_repeated_passages(documents(spark, rows)).collect()
+    assert list(map(tuple, found)) == [(101, 100, 5, 95, 0, 90, 89 / 90)]
+
+
 def test_passages_are_found_however_evenly_their_edits_are_spread(spark):
     # Made-up copies, with a word changed, inserted or dropped after every few.
     rows, expected = [], {}
