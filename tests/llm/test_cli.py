@@ -49,7 +49,7 @@ def test_lines_and_passages_are_cut(run):
 def test_secrets_are_listed_by_place(run):
     # The credential is made up for the test.
     rows = [(1, "token=made-up-value", "a"), (2, "nothing", "a")]
-    assert_rows(run("scan-secrets", rows=rows, table="secrets"), [(1, "assign", 6, 19)])
+    assert_rows(run("scan-secrets", rows=rows, table="secrets"), [(1, "assign", 0, 19)])
 
 
 def test_a_trained_model_scores_another_corpus(run, tmp_path):

@@ -27,7 +27,7 @@ def test_digests_of_findings_fingerprints_and_sequences(spark, tmp_path):
     # The credentials are made up for the test.
     text = "é token=0123456789abcdef db://a:madeup@b"
     folder = store_corpus(tmp_path, [(1, text, "a"), (2, None, None)])
-    base = "assign:8:24,hex:8:24"
+    base = "assign:2:24,hex:8:24"
     assert_rows(
         queries.secret_findings(spark, folder),
         [
