@@ -1,6 +1,6 @@
 """Personal title charts, from what members of the same taste list."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showtally.models.holdout import Evaluated, is_held_out
@@ -9,15 +9,12 @@ from showtally.operators.lists import ENTRY_KEY, current_entries
 from showtally.operators.ordering import running_total
 from showtally.operators.ranking import CHART_LENGTH, top_k
 from showtally.operators.skew import lookup
-from showtally.session import shuffle_partitions
 from showtally.sources.scratch import stage, stage_measured
 
 # A taste's chart is pulled toward everyone's, as if so many average members shared the taste.
 _PRIOR_MEMBERS = 50
 # Real tastes are numbered from 1.
 _EVERYONE = 0
-# Chart places are generated in blocks of this many, so that a long list is spread over tasks.
-_BLOCK = 1000
 
 
 def recommend_titles(events: DataFrame, k: int = CHART_LENGTH, n_tastes: int = 16) -> Evaluated:
@@ -34,49 +31,55 @@ def recommend_titles(events: DataFrame, k: int = CHART_LENGTH, n_tastes: int = 1
 
     # So far down a chart, ``k`` titles are sure to be new to the member.
     depths = training.groupBy("member_id").agg((F.count("*") + k).alias("depth"))
-    members, (n_members,) = stage_measured(
-        depths.join(taste_groups(training, n_tastes), "member_id"), n_members=F.count("*")
+    members, (n_members, depth) = stage_measured(
+        depths.join(taste_groups(training, n_tastes), "member_id"),
+        n_members=F.count("*"),
+        depth=F.zeroifnull(F.max("depth")),
     )
-    rankings = stage(_rankings(training, members, n_members))
-    most_listed = _offers(members.withColumn("taste", F.lit(_EVERYONE).cast("long")), rankings)
-    charts = stage(_charts(_offers(members, rankings).union(most_listed), entries, k))
-    evaluation = entries.agg(F.count_if("held_out").alias("n_held_out")).withColumns(
-        {"hits": _hits(charts), "most_listed_hits": _hits(_charts(most_listed, entries, k))}
+    grouped = stage(training.join(members.hint("merge"), "member_id"))
+    rankings = _rankings(grouped, n_members, n_tastes, depth)
+    # Every member gets two charts: that of their taste, and everyone's to compare it with.
+    both = grouped.withColumn("taste", F.explode(F.array("taste", F.lit(_EVERYONE))))
+    charts, is_personal = _charts(both, rankings, k), F.col("taste") != _EVERYONE
+
+    held_out = entries.where("held_out")
+    hits = charts.join(held_out, list(ENTRY_KEY), "left_semi").agg(
+        F.count_if(is_personal).alias("hits"), F.count_if(~is_personal).alias("most_listed_hits")
     )
-    return Evaluated(charts.select("member_id", "position", "item_id"), evaluation)
+    evaluation = hits.select(held_out.agg(F.count("*")).scalar().alias("n_held_out"), "*")
+    return Evaluated(charts.where(is_personal).drop("taste"), evaluation)
 
 
-def _rankings(training: DataFrame, members: DataFrame, n_members: int) -> DataFrame:
-    """Each title's ``appeal`` and ``position`` with everyone and each taste that lists it."""
-    counts = training.join(members, "member_id").groupBy("item_id", "taste").count()
+def _rankings(grouped: DataFrame, n_members: int, n_tastes: int, depth: int) -> DataFrame:
+    """The ``place`` of the first ``depth`` titles with everyone and with each taste."""
+    counts = grouped.groupBy("item_id", "taste").count()
     prior = f"sum(count) OVER (PARTITION BY item_id) * {_PRIOR_MEMBERS} / {max(n_members, 1)}"
     appeals = counts.withColumn("prior", F.expr(prior)).selectExpr(
         "item_id", f"stack(2, taste, count + prior, {_EVERYONE}L, prior) AS (taste, appeal)"
     )
-    ranked = running_total(appeals.distinct(), ["taste"], [F.desc("appeal"), "item_id"], F.lit(1))
-    return ranked.selectExpr("taste", "total_before + 1 AS position", "item_id", "appeal")
+    # Everyone's leading titles compete in every taste, even where no member lists them.
+    tastes = f"IF(taste = {_EVERYONE}, sequence({_EVERYONE}L, {n_tastes}L), array(taste))"
+    offers = _leading(appeals.distinct(), depth).withColumn("taste", F.explode(F.expr(tastes)))
+    return _leading(offers.groupBy("taste", "item_id").agg(F.max("appeal").alias("appeal")), depth)
 
 
-def _offers(members: DataFrame, rankings: DataFrame) -> DataFrame:
-    """For each member, the ranking of their taste down to their ``depth``."""
-    places = (
-        members.withColumn("start", F.expr(f"explode(sequence(1L, depth, {_BLOCK}L))"))
-        .repartition(shuffle_partitions(members.sparkSession), "member_id", "start")
-        .selectExpr("*", f"explode(sequence(start, least(start + {_BLOCK - 1}, depth))) position")
-    )
-    return lookup(places, rankings, ["taste", "position"], "member_id").select(*ENTRY_KEY, "appeal")
+def _leading(appeals: DataFrame, depth: int) -> DataFrame:
+    ranked = running_total(appeals, ["taste"], [F.desc("appeal"), "item_id"], F.lit(1))
+    placed = ranked.selectExpr("taste", "total_before + 1 AS place", "item_id", "appeal")
+    return stage(placed.where(F.col("place") <= depth))
 
 
-def _charts(offers: DataFrame, entries: DataFrame, k: int) -> DataFrame:
-    """Each member's ``k`` offers with the most appeal, but for their training entries."""
-    candidates = (
-        offers.unionByName(entries, allowMissingColumns=True)
-        .groupBy(*ENTRY_KEY)
-        .agg(F.max("appeal").alias("appeal"), F.max("held_out").alias("held_out"))
-        .where("appeal IS NOT NULL AND held_out IS NOT FALSE")
+def _charts(listed: DataFrame, rankings: DataFrame, k: int) -> DataFrame:
+    """Per member and taste, the titles in the first ``k`` places that the member has not listed."""
+    taken = stage(
+        lookup(listed, rankings, ["taste", "item_id"], "member_id", "left")
+        .groupBy("member_id", "taste")
+        .agg(F.expr("collect_list(IF(place <= depth, place, NULL)) AS taken"))
     )
-    return top_k(candidates, k, [F.desc("appeal"), "item_id"], by=["member_id"])
-
-
-def _hits(charts: DataFrame) -> Column:
-    return charts.agg(F.count_if("held_out")).scalar()
+    free = f"slice(array_except(sequence(1L, size(taken) + {k}), taken), 1, {k})"
+    places = taken.selectExpr("member_id", "taste", f"posexplode({free}) AS (index, place)")
+    charts = lookup(places, rankings, ["taste", "place"], "member_id", "left").selectExpr(
+        "member_id", "index + 1 AS position", "item_id", "taste"
+    )
+    # Filtered only once written, as an inner join would let Spark broadcast the members' places.
+    return stage(charts).where("item_id IS NOT NULL")

@@ -3,73 +3,93 @@
 Every member belongs to each taste with some weight. A sweep sums these weights per title, and then
 weighs each member anew by how typical the member's titles are of each taste, judged by the other
 members alone. Every entry takes part in every sweep, and no two titles or members are ever paired.
+
+Members and titles are dealt into blocks once. In a sweep, a member's weights go once to each block
+of titles, however many entries the member has there, and one sum per taste comes back.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from showtally.functions.means import steady_sum
-from showtally.operators.skew import lookup
+from showtally.models import taste_blocks
 from showtally.sources.scratch import release, stage, stage_measured
 
-# A title's mix of tastes is pulled toward the overall mix, as if so many more members listed it.
-_PRIOR_MEMBERS = 3
 # The fit ends once a sweep improves the log likelihood ratio by less than this share.
 _MIN_GAIN = 0.02
+_ENTRIES_PER_MEMBER_BLOCK = 500_000
+# The larger these blocks are, the fewer of them a member's weights have to reach.
+_ENTRIES_PER_TITLE_BLOCK = 4_000_000
+_MIN_BLOCKS = 4
+
+_MEMBERS = from_arrow_schema(taste_blocks.MEMBERS)
+_TITLES = from_arrow_schema(taste_blocks.TITLES)
+_MESSAGES = from_arrow_schema(taste_blocks.MESSAGES)
+
+# Executors need not have this library installed to run the catalog's jobs.
+cloudpickle.register_pickle_by_value(taste_blocks)
 
 
 def taste_groups(entries: DataFrame, n_tastes: int) -> DataFrame:
     """Each member's likeliest ``taste``, from written pairs of ``member_id`` and ``item_id``."""
-    weights = [f"weight_{taste}" for taste in range(n_tastes)]
-    noise = {name: F.xxhash64("member_id", F.lit(name)) / 2.0**62 for name in weights}
-    members = stage(_normalized(entries.select("member_id").distinct().withColumns(noise), weights))
+    n_entries = entries.count()
+    members, titles = _blocks(entries, n_entries, n_tastes)
+    titles = stage(titles)
+    figures = {"fit": F.sum("fit")} | {
+        f"share_{taste}": (F.sum(F.col("totals")[taste]) + 1) / (n_entries + n_tastes)
+        for taste in range(n_tastes)
+    }
+    members, (_, *shares) = stage_measured(members, **figures)
     fit = -math.inf
-    while not members.isEmpty():
+    while n_entries:
         earlier, earlier_fit = members, fit
-        members, fit = _sweep(entries, members, weights)
+        members, (fit, *shares) = stage_measured(_sweep(members, titles, shares), **figures)
         release(earlier)
         if fit - earlier_fit <= _MIN_GAIN * max(abs(fit), 1):
             break
-    # Rounded, so that members about whom nothing is known are not grouped by rounding noise.
-    rounded = F.array(*(F.round(weight, 6) for weight in weights))
-    likeliest = F.array_position(rounded, F.array_max(rounded))
-    return members.select("member_id", likeliest.alias("taste"))
+    release(titles)
+    return members.mapInArrow(taste_blocks.likeliest, "member_id long, taste long")
 
 
-def _sweep(entries: DataFrame, members: DataFrame, weights: list[str]) -> tuple[DataFrame, float]:
-    weighted = entries.join(members, "member_id")
-    titles, shares = stage_measured(
-        weighted.groupBy("item_id").agg(
-            F.count("*").alias("n_members"), *(steady_sum(w).alias(f"all_{w}") for w in weights)
-        ),
-        **{w: F.expr(f"(sum(all_{w}) + 1) / (sum(n_members) + {len(weights)})") for w in weights},
+def _blocks(entries: DataFrame, n_entries: int, n_tastes: int) -> tuple[DataFrame, DataFrame]:
+    """The blocks of members, with weights that depend on the ids alone, and those of titles."""
+    member_block, title_block = (
+        F.pmod(F.xxhash64(key), max(math.ceil(n_entries / size), _MIN_BLOCKS))
+        for key, size in [
+            ("member_id", _ENTRIES_PER_MEMBER_BLOCK),
+            ("item_id", _ENTRIES_PER_TITLE_BLOCK),
+        ]
+    )
+    placed = entries.withColumns({"member_block": member_block, "title_block": title_block})
+    noise = (F.xxhash64("member_id", F.lit(f"weight_{n}")) / 2.0**62 for n in range(n_tastes))
+    members = (
+        placed.repartition("member_block")
+        .groupBy("member_block", "member_id")
+        .agg(F.count("*").alias("n_titles"), F.collect_set("title_block").alias("title_blocks"))
+        .withColumn("noise", F.array(*noise))
+    )
+    return (
+        members.groupBy("member_block").applyInArrow(taste_blocks.member_block, _MEMBERS),
+        placed.groupBy("title_block").applyInArrow(taste_blocks.title_block, _TITLES),
     )
 
-    def log_lift(weight: str) -> Column:
-        of_others = f"greatest(all_{weight} - {weight}, 0D) / {shares[weight]!r}D"
-        return F.expr(f"ln(({of_others} + {_PRIOR_MEMBERS}) / (n_members - 1 + {_PRIOR_MEMBERS}))")
 
+def _sweep(members: DataFrame, titles: DataFrame, shares: list[float]) -> DataFrame:
+    # Tastes are judged independently, so several tasks share a block of titles.
+    firsts = F.expr(f"explode(sequence(0L, {len(shares) - 1}L, {taste_blocks.TASTES_AT_ONCE}L))")
+    weights = members.mapInArrow(taste_blocks.send_weights, _MESSAGES)
     evidence = (
-        lookup(weighted, titles, ["item_id"], "member_id")
-        .withColumns({weight: log_lift(weight) for weight in weights})
-        .groupBy("member_id")
-        .agg(*(steady_sum(weight).alias(weight) for weight in weights))
+        titles.withColumn("first_taste", firsts)
+        .groupBy("title_block", "first_taste")
+        .cogroup(weights.groupBy("title_block", "first_taste"))
+        .applyInArrow(lambda block, sent: taste_blocks.judge(block, sent, shares), _MESSAGES)
     )
-    members, (fit,) = stage_measured(_normalized(evidence, weights), fit=F.sum("log_ratio"))
-    release(titles)
-    return members, fit
-
-
-def _normalized(log_weights: DataFrame, weights: list[str]) -> DataFrame:
-    """Weights that sum to 1 from their logs, and ``log_ratio``, the log of their former mean."""
     return (
-        log_weights.withColumn("peak", F.greatest(*weights))
-        .withColumn("total", F.expr(" + ".join(f"exp({weight} - peak)" for weight in weights)))
-        .selectExpr(
-            "member_id",
-            f"peak + ln(total / {len(weights)}) AS log_ratio",
-            *(f"exp({weight} - peak) / total AS {weight}" for weight in weights),
-        )
+        members.withColumn("weights", F.lit(b""))
+        .groupBy("member_block")
+        .cogroup(evidence.groupBy("member_block"))
+        .applyInArrow(taste_blocks.reweigh, _MEMBERS)
     )
