@@ -9,8 +9,13 @@ is sure to reach. Floors follow from sizes alone, and no candidate below one is
 
 A set with too many subsets to list is compared through single tags instead, and only where the
 sizes and the tags still to come leave it a chance to reach the floor.
+
+Tag sets compress very well and are then multiplied into their subsets, so Spark would take tables
+of many millions of rows for small ones. None of them may be broadcast.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +29,13 @@ from showtally.sources.scratch import release, stage
 MANY_TAGS = 10
 
 _CANDIDATE = ("set_id", "own_size", "similar_id", "similar_score", "other_size")
+# Sorts compare the hash first, which is much faster than comparing names that begin alike.
+_SUBSET = ("subset_hash", "subset")
+# One in so many titles is tried first, to raise the floors of the large sets.
+_SCOUT_RATIO = 32
+_SIGNATURE_WORDS = 4
+
+_lookup = partial(lookup, may_broadcast=False)
 
 
 def similar_titles(
@@ -40,6 +52,12 @@ def similar_titles(
     # A title may be on the list of its own tag set.
     length = k + 1
 
+    def best_of(found: DataFrame) -> DataFrame:
+        # A candidate lies on several shelves. That of the largest subset shows what it shares.
+        candidates = found.groupBy(*_CANDIDATE).agg(F.max("n_shared").alias("n_shared"))
+        rated = candidates.withColumn("similarity", _jaccard("n_shared"))
+        return top_k(rated, length, by_similarity, by=["set_id"])
+
     tagged = stage(
         title_tags(with_rating(titles), F.max("score").alias("score")).where("size(tags) > 0")
     )
@@ -48,25 +66,29 @@ def similar_titles(
     )
     leaders = stage(top_k(offered, length, by_score, by=["tags"]).repartition(tasks, "similar_id"))
     shelved = _subsets(leaders.where(is_small), many_tags).drop("n_shared")
-    shelves = stage(top_k(shelved, length, by_score, by=["subset", "other_size"]))
+    shelves = stage(top_k(shelved, length, by_score, by=[*_SUBSET, "other_size"]))
 
     sets = leaders.where("position = 1").selectExpr(
         "similar_id AS set_id", "tags", "other_size AS own_size"
     )
     floors = _floors(_subsets(sets, many_tags), shelves.where(F.col("position") == length))
-    sets = stage(sets.join(floors, "set_id").repartition(tasks, "set_id"))
+    rough = stage(sets.join(floors.hint("merge"), "set_id"))
+    scouts = leaders.where(is_small & (F.xxhash64("similar_id") % _SCOUT_RATIO == 0))
+    trial = best_of(_of_large_sets(rough.where(~is_small), scouts))
+    reached = trial.where(F.col("position") == length).select("set_id", "similarity")
+    sets = stage(
+        rough.join(reached.hint("merge"), "set_id", "left")
+        .selectExpr("set_id", "tags", "own_size", "greatest(floor, similarity) AS floor")
+        .repartition(tasks, "set_id")
+    )
 
     visits = _subsets(sets.where(is_small), many_tags).where("n_shared / own_size >= floor")
-    found = _reaching_floor(lookup(visits, shelves, ["subset"], "set_id"))
-    found = found.union(_through_tags(sets, leaders, many_tags))
-    # A candidate lies on several shelves. That of the largest subset shows what it truly shares.
-    candidates = found.groupBy(*_CANDIDATE).agg(F.max("n_shared").alias("n_shared"))
-    rated = candidates.withColumn("similarity", _jaccard("n_shared"))
-    best = top_k(rated, length, by_similarity, by=["set_id"])
-    lists = stage(best.join(sets.select("set_id", "tags"), "set_id"))
-    release(leaders, shelves, sets)
-
-    others = lookup(tagged, lists, ["tags"], "item_id").where("item_id != similar_id")
+    found = _reaching_floor(_lookup(visits, shelves, _SUBSET, "set_id"))
+    best = best_of(found.union(_through_tags(sets, leaders, many_tags)))
+    lists = stage(best.join(sets.select("set_id", "tags").hint("merge"), "set_id"))
+    release(leaders, shelves, rough, sets)
+
+    others = _lookup(tagged, lists, ["tags"], "item_id").where("item_id != similar_id")
     return top_k(others, k, by_similarity, by=["item_id"]).select(
         "item_id", "position", "similar_id", "n_shared", "similarity", "similar_score"
     )
@@ -81,39 +103,58 @@ def _subsets(rows: DataFrame, many_tags: int) -> DataFrame:
     masks = F.expr(f"explode(sequence(1, shiftleft(1, least(size(tags), {many_tags})) - 1))")
     chosen = (F.expr(f"IF(getbit(mask, {n}) = 1, get(tags, {n}), NULL)") for n in range(many_tags))
     # No tag holds the separator at which lists are split, so this text names the subset exactly.
-    described = {"subset": F.concat_ws(", ", *chosen), "n_shared": F.bit_count("mask")}
+    subset = F.concat_ws(", ", *chosen)
+    described = {"subset_hash": F.hash(subset), "subset": subset, "n_shared": F.bit_count("mask")}
     return rows.withColumn("mask", masks).withColumns(described).drop("tags", "mask")
 
 
 def _floors(subsets: DataFrame, full_shelves: DataFrame) -> DataFrame:
     """Per set, the best similarity that a full shelf guarantees, or 0 without one."""
-    smallest = full_shelves.groupBy("subset").agg(F.min("other_size").alias("other_size"))
+    smallest = full_shelves.groupBy(*_SUBSET).agg(F.min("other_size").alias("other_size"))
     return (
-        lookup(subsets, smallest, ["subset"], "set_id", "left")
+        _lookup(subsets, smallest, _SUBSET, "set_id", "left")
         .groupBy("set_id")
         .agg(F.zeroifnull(F.max(_jaccard("n_shared"))).alias("floor"))
     )
 
 
 def _through_tags(sets: DataFrame, leaders: DataFrame, many_tags: int) -> DataFrame:
-    """The candidates that reach a set's floor where either of the two has very many tags.
+    """The candidates that reach a set's floor where either of the two has very many tags."""
+    is_large = F.size("tags") > many_tags
+    own = _by_tag(sets, "own").where(f"own_left / greatest(own_size, {many_tags + 1}) >= floor")
+    # Each join spreads its numerous side over the tasks, and repeats the few large sets.
+    met = _lookup(own, _by_tag(leaders.where(is_large), "other"), ["tag"], "set_id")
+    return _compared(met).union(_of_large_sets(sets.where(is_large), leaders.where(~is_large)))
 
-    Tags are sorted, so two sets share no more than either has left from their first common tag on.
-    """
 
-    def by_tag(rows: DataFrame, side: str) -> DataFrame:
-        placed = rows.select("*", F.posexplode("tags").alias("index", "tag"))
-        placed = placed.withColumn(f"{side}_left", F.size("tags") - F.col("index"))
-        return placed.withColumnRenamed("tags", f"{side}_tags").drop("index")
+def _of_large_sets(sets: DataFrame, leaders: DataFrame) -> DataFrame:
+    offers = _by_tag(leaders, "other")
+    return _compared(_lookup(offers, _by_tag(sets, "own"), ["tag"], "similar_id"))
 
-    own = by_tag(sets, "own").where(f"own_left / greatest(own_size, {many_tags + 1}) >= floor")
-    offers = by_tag(leaders, "other")
-    large_set, large_offer = F.col("own_size") > many_tags, F.col("other_size") > many_tags
-    # Each join spreads its numerous side over the tasks, and repeats the few large sets.
-    met = lookup(own, offers.where(large_offer), ["tag"], "set_id").unionByName(
-        lookup(offers.where(~large_offer), own.where(large_set), ["tag"], "similar_id")
-    )
-    hopeful = met.where(_jaccard("least(own_left, other_left)") >= F.col("floor"))
+
+def _by_tag(rows: DataFrame, side: str) -> DataFrame:
+    """A row per ``tag``, with the number of tags left and a signature with a bit for each tag."""
+    signature = {
+        f"{side}_bits_{word}": F.expr(
+            f"aggregate(tags, 0L, (bits, name) -> bits | shiftleft("
+            f"bigint(pmod(xxhash64(name), {_SIGNATURE_WORDS}) = {word}), hash(name) & 63))"
+        )
+        for word in range(_SIGNATURE_WORDS)
+    }
+    placed = rows.withColumns(signature).select("*", F.posexplode("tags").alias("index", "tag"))
+    placed = placed.withColumn(f"{side}_left", F.size("tags") - F.col("index"))
+    return placed.withColumnRenamed("tags", f"{side}_tags").drop("index")
+
+
+def _compared(met: DataFrame) -> DataFrame:
+    """The pairs that reach the floor. Two cheap bounds spare most of them a comparison of tags.
+
+    Tags are sorted, so two sets share no more than either has left from their first common tag on.
+    And each bit that only the other's signature has stands for a tag that they do not share.
+    """
+    unshared = (f"bit_count(other_bits_{n} & ~own_bits_{n})" for n in range(_SIGNATURE_WORDS))
+    most = f"least(own_left, other_left, other_size - {' - '.join(unshared)})"
+    hopeful = met.where(_jaccard(most) >= F.col("floor"))
     return _reaching_floor(
         hopeful.withColumn("n_shared", F.size(F.array_intersect("own_tags", "other_tags")))
     )

@@ -16,21 +16,34 @@ _MAX_HOT_KEYS = 100_000
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: Column | str, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread: Column | str,
+    how: str = "inner",
+    *,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join ``rows`` to a table with few rows per key, dealing each hot key over many tasks.
 
     The rows of a hot key are salted by ``spread``, any value that varies among them, and the
     table's rows are repeated for each salt. A sample finds the hot keys; it decides only where rows
     meet, never the result. ``rows`` is read twice. ``how`` is an inner or any left join.
+
+    Spark decides on a broadcast by the size of the files behind a side. Pass
+    ``may_broadcast=False`` where a side is far larger than those, as it is after an explode.
     """
+
+    def hinted(side: DataFrame) -> DataFrame:
+        return side if may_broadcast else side.hint("merge")
+
     key_hash = F.xxhash64(*(F.col(key).cast(dict(rows.dtypes)[key]) for key in keys))
     sampled = rows.select(key_hash.alias("_key")).sample(_SAMPLE_FRACTION, seed=0)
     salts = F.floor(F.count("*") / (_SAMPLE_FRACTION * _ROWS_PER_SALT))
     frequent = sampled.groupBy("_key").agg(salts.alias("_salts")).where("_salts > 1")
     hot = stage(frequent.orderBy(F.desc("_salts")).limit(_MAX_HOT_KEYS))
     if hot.isEmpty():
-        return rows.join(table, list(keys), how)
+        return rows.join(hinted(table), list(keys), how)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.withColumn("_key", key_hash).join(F.broadcast(hot), "_key", "left")
@@ -39,7 +52,7 @@ def lookup(
     n_salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(shuffle_partitions(rows.sparkSession)))
     dealt = salted(rows, F.pmod(F.xxhash64(spread), n_salts))
     repeated = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return dealt.join(hinted(repeated), [*keys, "_salt"], how).drop("_salt")
 
 
 def split_groups(rows: DataFrame, keys: Sequence[str], bits: Column, size: int) -> DataFrame:

@@ -7,15 +7,16 @@ import pytest
 from pyspark.sql import DataFrame
 
 from showtally.models.fair_scores import PlacedVotes
-from showtally.operators import delivery, summaries, tag_rankings, tag_stats, titles
+from showtally.operators import delivery, similar, summaries, tag_rankings, tag_stats, titles
 from showtally.operators.ordering import walk_groups
 from showtally.plans.listing import named_queries
-from showtally.schema import AUDIENCE
+from showtally.schema import AUDIENCE, TITLES
 from showtally.sources.delivered_files import describe_splits, open_delivery
 from showtally.sources.folders import Folder
 from showtally.sources.published import BucketedTable
 from showtally.sources.scratch import stage
 from showtally.sources.tables import read_catalog_lines, read_titles
+from tests import builders
 
 GENRE_COLUMNS = {"genres", "score", *AUDIENCE}
 # HotSpot interprets any method with more bytecode than this.
@@ -80,6 +81,19 @@ def test_charts_per_group_are_cut_before_their_shuffle(spark, small_tables, exec
     assert re.search(r"hashpartitioning\(tag#\d+, 8\).*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_similar_titles_broadcast_nothing_but_hot_keys(spark, executed_plan, monkeypatch):
+    plans = []
+
+    def recorded(frame: DataFrame) -> DataFrame:
+        plans.append(executed_plan(frame))
+        return stage(frame)
+
+    monkeypatch.setattr(similar, "stage", recorded)
+    rows = [builders.title(n, genres=", ".join("ABCDEFGHIJKL"[n % 4 : n])) for n in range(13)]
+    plans.append(executed_plan(similar.similar_titles(builders.frame(spark, TITLES, rows))))
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", "\n".join(plans))) <= {"_key"}
+
+
 def test_the_anchor_filter_reaches_the_scan(spark, small_tables, explain):
     plan = explain(tag_stats.partner_stats(read_titles(spark, small_tables)))
     assert "StringContains(genres,Comedy)" in plan
