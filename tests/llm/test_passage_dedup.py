@@ -10,7 +10,14 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from showtally.llm import chaining, extension, families
+from showtally.llm import (
+    chaining,
+    edited_passages,
+    extension,
+    families,
+    kmer_buckets,
+    passage_dedup,
+)
 from showtally.llm.passage_dedup import find_repeated_passages, remove_passages
 from tests.llm.helpers import ODD_ROWS, documents, prose
 
@@ -225,6 +232,108 @@ def test_pruning_loses_no_word_that_an_alignment_from_any_start_reaches(seed):
     assert is_open.tolist() == expected.tolist()
 
 
+@pytest.mark.parametrize("step", [1, -1])
+def test_a_near_copy_is_not_aligned_again_for_an_edge_that_no_passage_reaches(monkeypatch, step):
+    monkeypatch.setattr(extension, "_extend", lambda *_: pytest.fail("aligned in vain"))
+    # A made-up near copy whose outermost four words cannot pay for the two edits beside them.
+    source, copy = np.arange(300), np.arange(300)
+    copy[[100, 200, 294, 295]] = [7, 8, 20, 30]
+    runs = extension.runs_of(copy[::step]), extension.runs_of(source[::step])
+    is_open = (source >= 294)[::step].copy()
+    assert not list(extension.passages_between(*runs, is_open, extension.Criteria(50, 0.8)))
+
+
+@pytest.mark.parametrize("identity", [0.5, 0.7, 0.8, 0.9, 1.0])
+def test_giving_up_at_edges_and_dead_ends_changes_no_passage(monkeypatch, identity):
+    dice, criteria = np.random.default_rng(0), extension.Criteria(20, identity)
+    cases = []
+    for _ in range(150):
+        # Made-up texts, some with runs of one word, and copies with random edits of every kind.
+        lengths = np.where(dice.random(50) < 0.05, dice.integers(1, 30, 50), 1)
+        source = np.repeat(dice.integers(0, dice.choice([6, 500]), 50), lengths)
+        copy = np.repeat(source, dice.choice(3, len(source), p=[0.03, 0.94, 0.03]))
+        copy = np.where(dice.random(len(copy)) < dice.random() / 5, dice.permutation(copy), copy)
+        is_open = np.ones(len(copy), bool)
+        is_open[dice.integers(15) : len(copy) - dice.integers(15)] = False
+        cases.append((extension.runs_of(copy), extension.runs_of(source), is_open))
+
+    def search() -> list[list[chaining.Passage]]:
+        return [list(extension.passages_between(a, b, c.copy(), criteria)) for a, b, c in cases]
+
+    found = search()
+    monkeypatch.setattr(extension, "_can_reach_open", lambda *_: True)
+    monkeypatch.setattr(extension, "_is_dead_end", lambda *_: False)
+    assert found == search()
+    assert any(found) and not all(found)
+
+
+def test_words_get_equal_codes_exactly_where_they_are_equal():
+    # Made-up texts: random signs, and words of every length that differ in a single byte.
+    choose, signs = random.Random(0), "aAzZ@[`{Ää \t\n\v\f\r\x00\x08\x0e\x1c\x85\xa0😀"
+    texts = ["".join(choose.choices(signs, k=n % 30)).encode() for n in range(2000)]
+    for size, sign in product(range(40), [b"y", b"Y", b"\x00"]):
+        texts.append(b" ".join(b"x" * n + sign + b"x" * (size - n) for n in range(size + 1)))
+    codes = chaining.word_codes(pa.array([b"not these", *texts])[1:])
+    pairs = {
+        pair
+        for text, row in zip(texts, codes, strict=True)
+        for pair in zip(text.lower().split(), row.astype(np.uint32).tolist(), strict=True)
+    }
+    assert len(pairs) == len({word for word, _ in pairs}) == len({code for _, code in pairs})
+
+
+def test_short_words_are_dealt_into_buckets_without_a_call_for_each(monkeypatch):
+    monkeypatch.setattr(chaining.xxhash, "xxh3_64_intdigest", lambda _: pytest.fail("hashed"))
+    batch = pa.record_batch({"doc_id": [1], "text": [b"one two three four five sixteen-bytes-16"]})
+    (bucket,) = edited_passages._scatter(4, 1, [batch])
+    assert kmer_buckets.unpack(bucket, edited_passages._ENTRY)["position"].tolist() == [0, 1, 2]
+
+
+@given(st.lists(st.sampled_from([0, 1, 5, -1, 1 << 62, 1 << 62 | 5, -1 << 63])))
+def test_kmers_are_grouped_by_all_their_bits(values):
+    order, sizes = kmer_buckets._grouped(np.array(values, np.int64))
+    groups = [sorted(group.tolist()) for group in np.split(order, sizes.cumsum())[:-1]]
+    expected = [[n for n, other in enumerate(values) if other == value] for value in set(values)]
+    assert sorted(groups) == sorted(expected)
+
+
+def test_exactly_the_seeds_that_several_documents_hold_become_rows(spark):
+    # Made-up texts: a line in all of them, one in two far apart, and one twice in a single text.
+    rows = [
+        (n, f"{prose(30, 999)} {prose(30, 500 + n % 20)} {prose(30, n)} {prose(30, n)}".encode())
+        for n in range(40)
+    ]
+    places = defaultdict(list)
+    for doc_id, text in rows:
+        for seed, position in zip(*chaining.minimizers(chaining.word_hashes(text), 8, 12)):
+            places[seed].append((doc_id, seed, position))
+    expected = [row for held in places.values() if held[0][0] < held[-1][0] for row in held]
+    texts = spark.createDataFrame(rows, "doc_id long, text binary")
+    seeds = passage_dedup._shared_seeds(texts, sum(len(text) for _, text in rows), 8, 12)
+    assert sorted(map(tuple, seeds.collect())) == sorted(expected)
+
+
+def test_unrelated_words_around_a_passage_are_not_aligned(monkeypatch):
+    monkeypatch.setattr(chaining, "SequenceMatcher", lambda *_, **__: pytest.fail("aligned"))
+    passage, around = list(range(60)), list(range(100, 170))
+    copy, source = around + passage + around, around[::-1] + passage + around[::-1]
+    found = chaining.align(copy, source, [(75, 75), (120, 120)], 50, 0.8)
+    assert list(found) == [(70, 130, 70, 130, 1.0)]
+
+
+@pytest.mark.parametrize("identity", [0.5, 0.7, 0.8, 0.9, 1.0])
+def test_leaving_out_unrelated_words_changes_no_passage(monkeypatch, identity):
+    choose, cases = random.Random(0), []
+    for _ in range(1000):
+        # Made-up texts of few distinct words, so that many match by chance around the shared ones.
+        words = range(choose.choice([2, 4, 9, 300]))
+        a, b, c, d, middle = (choose.choices(words, k=choose.randrange(1, 25)) for _ in range(5))
+        cases.append((a + middle + b, c + middle + d, [(len(a), len(c))], 12, identity))
+    found = [list(chaining.align(*case)) for case in cases]
+    monkeypatch.setattr(chaining, "_corners", lambda a, b, c, _: [(0, 0), *c, (len(a), len(b))])
+    assert found == [list(chaining.align(*case)) for case in cases]
+
+
 def test_no_rows(spark):
     nothing = documents(spark, [])
     assert remove_passages(nothing, find_repeated_passages(nothing)).isEmpty()
